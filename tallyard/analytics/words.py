@@ -118,14 +118,11 @@ def top_words_per_group(documents: DataFrame, group: str, text: str, k: int = 10
     A document's distinct words are listed ahead of all its words. Both counts then come from one
     aggregation, and nothing is shuffled per document.
     """
-    split = documents.select(group, words(text).alias("all")).withColumn(
-        "once", F.array_distinct("all")
-    )
-    listed = split.select(
-        group, F.size("once").alias("n_distinct"), F.concat("once", "all").alias("entries")
-    )
-    entries = listed.select(group, "n_distinct", F.posexplode("entries").alias("place", "word"))
-    marks_document = F.col("place") < F.col("n_distinct")
+    split = documents.select(group, words(text).alias("all"))
+    split = split.withColumn("once", F.array_distinct("all")).withColumn("n_once", F.size("once"))
+    listed = F.posexplode(F.concat("once", "all")).alias("place", "word")
+    entries = split.select(group, "n_once", listed)
+    marks_document = F.col("place") < F.col("n_once")
     counts = entries.groupBy(group, "word").agg(
         F.count_if(~marks_document).alias("n"), F.count_if(marks_document).alias("n_documents")
     )

@@ -24,8 +24,13 @@ def slot_count(text: Column) -> Column:
 
     " 7", "+7", "07" and "7.5" give 7; "", "7x", "1e3" and "4294967295" give null.
     """
-    whole_part = F.substring_index(text, ".", 1).try_cast("int")
-    return F.when(text.rlike(PADDED_NUMBER), whole_part).when(text.rlike(PADDED_FRACTION), 0)
+    # Nearly all values are one or two digits, which comparisons tell far faster than a pattern.
+    is_short = (F.octet_length(text) <= 2) & text.between("0", "99")
+    return (
+        F.when(is_short & F.substring(text, -1, 1).between("0", "9"), text.try_cast("int"))
+        .when(text.rlike(PADDED_NUMBER), F.substring_index(text, ".", 1).try_cast("int"))
+        .when(text.rlike(PADDED_FRACTION), 0)
+    )
 
 
 def clock_time(text: Column) -> Column:

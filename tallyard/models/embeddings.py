@@ -26,7 +26,7 @@ def product_vectors(baskets: Baskets, size: int = 16, steps: int = 5, seed: int
     The dot product of two vectors is their cosine similarity.
     """
     axes = [f"v{index}" for index in range(size + 1)]
-    hot_baskets, hot_items = baskets.groups.hot(), baskets.hot_items
+    hot_baskets, hot_items = baskets.groups.hot, baskets.hot_items
     several = baskets.groups.sizes.where(F.col("_size") > 1)
     members = materialize(hot_baskets.join(baskets.members, several, ["basket"], "semi"))
     damping = F.count("*") + PRIOR_SUPPORT

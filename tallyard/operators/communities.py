@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from tallyard.operators.components import name_groups
 from tallyard.operators.graph import Graph
 from tallyard.operators.skew import HotKeys, salted_join
-from tallyard.settings import Settings
-from tallyard.workspace import materialize, materialize_measured, refresh_estimate, write_and_read
+from tallyard.workspace import materialize, refresh_estimate, write_and_read
 
 # The share of vertices that may move in one step. If all did, neighbours would swap for ever.
 MOVING_PERCENT = 70
@@ -26,9 +25,7 @@ def communities(arcs: DataFrame, steps_per_level: tuple[int, ...] = (6, 4, 3)) -
     then become the vertices of the next level.
     """
     network = graph = Graph(arcs)
-    nodes, totals = materialize_measured(
-        network.degrees().drop("n_links"), n=F.count("*"), weight=F.sum("strength")
-    )
+    nodes = network.degrees.drop("n_links")
     labels = nodes.select("vertex", F.col("vertex").alias("label"))
     for level, steps in enumerate(steps_per_level):
         if not graph.n_arcs:
@@ -36,10 +33,10 @@ def communities(arcs: DataFrame, steps_per_level: tuple[int, ...] = (6, 4, 3)) -
         state = nodes.withColumn("label", F.col("vertex"))
         with graph:
             for step in range(1, steps + 1):
-                state = materialize(_move(graph, state, totals["weight"], seed=(level, step)))
+                state = materialize(_move(graph, state, network.total_weight, seed=(level, step)))
                 state = refresh_estimate(state, step)
         moves = state.select(F.col("vertex").alias("label"), F.col("label").alias("moved_to"))
-        moved = salted_join(labels, moves, ["label"], max_rows=totals["n"])
+        moved = salted_join(labels, moves, ["label"], max_rows=network.n_vertices)
         labels = write_and_read(moved.select("vertex", F.col("moved_to").alias("label")))
         if level + 1 < len(steps_per_level):
             nodes = write_and_read(state.groupBy("label").sum("strength").toDF("vertex", "strength"))
@@ -67,8 +64,7 @@ def _move(graph: Graph, state: DataFrame, total_weight: float, seed: tuple[int,
 
     # A community's volume bounds the number of vertices that it pulls at.
     volumes = state.groupBy("label").agg(F.sum("strength").alias("volume"))
-    may_be_hot = graph.n_arcs > Settings.of(state.sparkSession).hot_key_rows
-    large = HotKeys.from_sizes(volumes, ["label"], "volume") if may_be_hot else HotKeys()
+    large = HotKeys.from_sizes(volumes, ["label"], "volume", graph.n_vertices)
     options = large.join(pulls, volumes, ["label"])
     options = graph.hubs.join(options, state.withColumnRenamed("label", "current"), ["vertex"])
 

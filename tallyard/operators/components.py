@@ -1,18 +1,24 @@
-"""Connected components by randomised contraction.
+"""Connected components by repeated local contraction.
 
-In each step every vertex merges into the first of its neighbourhood, in a fresh pseudo-random
-order (Bögeholz et al., "In-database connected component analysis", 2020). The graph shrinks by a
-constant share per step, so even a long chain takes only logarithmically many.
+In each step every task merges the vertices that its own links connect (Lattanzi et al.,
+"Filtering: a method for solving graph problems in MapReduce", 2011). A vertex that ends up under
+different roots in different tasks links those roots for the next step. Links travel with their
+first end in a pseudo-random order, so the graph shrinks by a constant share per step and even a
+long chain takes only logarithmically many. Any division of the links is correct, so a hub's are
+simply split over several tasks.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.operators.pairs import PAIR, both_directions
-from tallyard.operators.skew import HotKeys, salted_join
-from tallyard.workspace import materialize_counted, refresh_estimate
+from tallyard.operators.pairs import PAIR
+from tallyard.operators.skew import salted_join
+from tallyard.settings import Settings
+from tallyard.workspace import materialize_counted, materialize_measured
 
 
 def connected_components(
@@ -23,24 +29,33 @@ def connected_components(
     ``links`` has ``item_a`` and ``item_b``. Each value of the ``scope`` columns is a graph of its
     own. A vertex without links is a component by itself.
     """
-    key = [*scope, "vertex"]
-    links, n_links = materialize_counted(links.select(*scope, *PAIR))
+    labelled = vertices.join(component_labels(links, scope), [*scope, "vertex"], "left")
+    return name_groups(labelled.withColumn("label", F.coalesce("label", "vertex")), scope)
+
+
+def component_labels(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each linked ``vertex`` with a ``label``: one vertex that stands for its whole component."""
     merges = []
-    while n_links:
-        step = len(merges) + 1
-        leaders, n_vertices = materialize_counted(_choose_leaders(links, scope, step))
-        merges.append((leaders, n_vertices))
-        links, n_links = materialize_counted(_contract(links, n_links, leaders, scope))
-        links = refresh_estimate(links, step)
-
-    # A finished component's last leader names it: no other component ever holds that vertex.
-    labels = vertices.select(*key, F.col("vertex").alias("label")).limit(0)
-    for leaders, n_vertices in reversed(merges):
-        above = labels.withColumnRenamed("vertex", "leader")
-        known = salted_join(leaders, above, [*scope, "leader"], "left", n_vertices)
-        labels = known.select(*key, F.coalesce("label", "leader").alias("label"))
-    labelled = vertices.join(labels, key, "left").withColumn("label", F.coalesce("label", "vertex"))
-    return name_groups(labelled, scope)
+    while True:
+        # The second step under one order sweeps up the stars that the first leaves behind.
+        roots, seen = materialize_measured(
+            _local_roots(links, scope, seed=len(merges) // 2),
+            n_vertices=F.count("*"),
+            n_split=F.count_if(F.size("roots") > 1),
+        )
+        leader = F.col("roots")[0]
+        merges.append((roots.select(*scope, "vertex", leader.alias("label")), seen["n_vertices"]))
+        if not seen["n_split"]:
+            break
+        followers = F.explode(F.slice("roots", 2, F.size("roots")))
+        links = roots.select(*scope, leader.alias("item_a"), followers.alias("item_b")).distinct()
+
+    labels, _ = merges.pop()
+    for earlier, n_vertices in reversed(merges):
+        later = labels.toDF(*scope, "label", "final")
+        known = salted_join(earlier, later, [*scope, "label"], "left", n_vertices)
+        labels = known.select(*scope, "vertex", F.coalesce("final", "label").alias("label"))
+    return labels
 
 
 def name_groups(labelled: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -53,28 +68,54 @@ def name_groups(labelled: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return named.drop("label").withColumnRenamed("least", "label")
 
 
-def _choose_leaders(links: DataFrame, scope: Sequence[str], step: int) -> DataFrame:
-    def place(vertex: str):
-        return F.struct(F.xxhash64(F.lit(step), vertex).alias("draw"), F.col(vertex).alias("id"))
-
-    first = F.min(F.least(place("vertex"), place("neighbour")))
-    arcs = both_directions(links, "vertex", "neighbour")
-    return arcs.groupBy(*scope, "vertex").agg(first["id"].alias("leader"))
-
-
-def _contract(links: DataFrame, n_links: int, leaders: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """The distinct links between different leaders."""
-    joined = links
-    for side in "ab":
-        keys = [*scope, f"item_{side}"]
-        ends = leaders.withColumnsRenamed({"vertex": f"item_{side}", "leader": f"leader_{side}"})
-        joined = HotKeys.of(links, keys, n_links).join(joined, ends, keys)
-    return (
-        joined.where(F.col("leader_a") != F.col("leader_b"))
-        .select(
-            *scope,
-            F.least("leader_a", "leader_b").alias("item_a"),
-            F.greatest("leader_a", "leader_b").alias("item_b"),
-        )
-        .distinct()
+def _local_roots(links: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
+    """Per ``vertex`` the ``roots`` it got in the tasks that saw it, in the order of ``seed``.
+
+    The links are sorted within each task, so that a task that is run again gives the same roots.
+    """
+
+    def draw(vertex: str) -> Column:
+        return F.xxhash64(F.lit(seed), vertex)
+
+    first_end = F.least(*map(draw, PAIR)).alias("first_end")
+    placed = links.select(*scope, *PAIR, first_end).hint("rebalance", *scope, "first_end")
+    drawn = placed.sortWithinPartitions(*scope, "first_end", *PAIR).select(
+        *scope, *PAIR, draw("item_a").alias("draw_a"), draw("item_b").alias("draw_b")
     )
+    links_at_once = Settings.of(links.sparkSession).pairs_per_task
+    schema = links.select(*scope, *PAIR).toDF(*scope, "vertex", "root").schema
+    rooted = drawn.mapInPandas(_contractor(list(scope), links_at_once), schema.simpleString())
+    in_order = F.sort_array(F.collect_set(F.struct(draw("root").alias("draw"), "root")))
+    return rooted.groupBy(*scope, "vertex").agg(in_order["root"].alias("roots"))
+
+
+def _contractor(scope: list[str], links_at_once: int):
+    """A task's work: the first-drawn connected vertex for each one, a bounded chunk at a time."""
+
+    def find_roots(links: pd.DataFrame) -> pd.DataFrame:
+        names = ["draw", *scope, "vertex"]
+        sides = [links[[f"draw_{s}", *scope, f"item_{s}"]].set_axis(names, axis=1) for s in "ab"]
+        ends = pd.concat(sides, ignore_index=True)
+        numbers = ends.groupby(names).ngroup().to_numpy()
+        vertices = ends.iloc[np.unique(numbers, return_index=True)[1], 1:]
+
+        parent = np.arange(len(vertices))
+        a, b = numbers.reshape(2, -1)
+        while (a != b).any():
+            np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+            while (parent[parent] != parent).any():
+                parent = parent[parent]
+            a, b = parent[a], parent[b]
+        return vertices.assign(root=vertices["vertex"].to_numpy()[parent])
+
+    def contract(batches):
+        waiting = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= links_at_once:
+                yield find_roots(pd.concat(waiting))
+                waiting = []
+        if waiting:
+            yield find_roots(pd.concat(waiting))
+
+    return contract

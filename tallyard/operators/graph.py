@@ -5,24 +5,41 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.operators.skew import HotKeys
-from tallyard.settings import shuffle_partitions
-from tallyard.workspace import materialize, materialize_counted, materialize_measured
+from tallyard.settings import Settings, shuffle_partitions
+from tallyard.workspace import materialize, materialize_measured
 
-ARCS_PER_TASK = 100_000
+ARCS_PER_TASK = 15_000
 STEPS_PER_CHECKPOINT = 5
 
 
 class Graph:
     """A graph whose ``arcs`` (``vertex``, ``neighbour``, ``weight``) list each link both ways.
 
-    Inside a ``with`` block the arcs stay partitioned and sorted, so that a step shuffles only the
+    ``degrees`` has each vertex's ``n_links`` and their total weight, its ``strength``.
+
+    Inside a ``with`` block the arcs stay partitioned and sorted, so that a step moves only the
     vertices' values. The arcs of a hub are dealt out over all partitions. They rest on a
     checkpoint, from which a lost partition is rebuilt.
     """
 
     def __init__(self, arcs: DataFrame):
-        self.arcs, self.n_arcs = materialize_counted(arcs)
-        self.hubs = HotKeys.of(self.arcs, ["vertex"], self.n_arcs)
+        settings = Settings.of(arcs.sparkSession)
+        self.arcs = materialize(arcs)
+        self.degrees, size = materialize_measured(
+            self.arcs.groupBy("vertex").agg(
+                F.count("*").alias("n_links"), F.sum("weight").alias("strength")
+            ),
+            n_vertices=F.count("*"),
+            n_arcs=F.sum("n_links"),
+            weight=F.sum("strength"),
+            most_links=F.max("n_links"),
+        )
+        self.n_vertices = size["n_vertices"]
+        self.n_arcs = size["n_arcs"] or 0
+        self.total_weight = size["weight"] or 0
+        self.hubs = HotKeys.from_sizes(self.degrees, ["vertex"], "n_links", size["most_links"] or 0)
+        self.has_few_vertices = self.n_vertices <= settings.broadcast_rows
+
         self._keys = ["vertex", "_salt"] if self.hubs else ["vertex"]
         dealt = self.hubs.scatter(self.arcs, ["vertex"]) if self.hubs else self.arcs
         tasks = min(self.n_arcs // ARCS_PER_TASK + 1, shuffle_partitions(arcs.sparkSession))
@@ -35,38 +52,40 @@ class Graph:
     def __exit__(self, *error) -> None:
         self._placed.unpersist()
 
-    def degrees(self) -> DataFrame:
-        """Each vertex's ``n_links`` and their total weight, its ``strength``."""
-        return self.arcs.groupBy("vertex").agg(
-            F.count("*").alias("n_links"), F.sum("weight").alias("strength")
-        )
-
     def send(self, values: DataFrame) -> DataFrame:
-        """Pass each vertex's row to its neighbours: per arc the receiving ``vertex``, the arc's
-        ``weight`` and the sender's other columns."""
+        """Pass each vertex's row to its neighbours.
+
+        Gives, per arc, the receiving ``vertex``, the ``weight`` and the sender's other columns.
+        With few vertices their values are broadcast, and grouping by receiver needs no shuffle.
+        """
         others = [name for name in values.columns if name != "vertex"]
+        if self.has_few_vertices:
+            senders = F.broadcast(values.withColumnRenamed("vertex", "neighbour"))
+            return self._placed.join(senders, "neighbour").select("vertex", "weight", *others)
         senders = self.hubs.replicate(values, ["vertex"]) if self.hubs else values
         sent = self._placed.join(senders.hint("merge"), self._keys)
         return sent.select(F.col("neighbour").alias("vertex"), "weight", *others)
 
 
 def pagerank(arcs: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
-    """``n_links`` and the weighted PageRank, ``centrality``, after exactly ``steps`` updates."""
-    links = Graph(arcs)
-    degrees, n_vertices = materialize_counted(links.degrees())
-    shares = links.hubs.join(links.arcs, degrees, ["vertex"]).select(
-        "vertex", "neighbour", (F.col("weight") / F.col("strength")).alias("weight")
-    )
-    start = 1 / max(n_vertices, 1)
-    update = (1 - damping) * start + damping * F.sum(F.col("centrality") * F.col("weight"))
-
-    ranks = degrees.select("vertex", F.lit(start).alias("centrality"))
-    with Graph(shares) as graph:
+    """``n_links`` and the weighted PageRank, ``centrality``, after exactly ``steps`` updates.
+
+    A vertex's degrees are summed up again from what it receives, which spares a join per step.
+    """
+    with Graph(arcs) as graph:
+        even = 1 / max(graph.n_vertices, 1)
+        received = F.sum(F.col("centrality") * F.col("weight") / F.col("strength"))
+        update = (
+            F.count("*").alias("n_links"),
+            F.sum("weight").alias("strength"),
+            ((1 - damping) * even + damping * received).alias("centrality"),
+        )
+        ranks = graph.degrees.withColumn("centrality", F.lit(even))
         for step in range(1, steps + 1):
-            ranks = graph.send(ranks).groupBy("vertex").agg(update.alias("centrality"))
+            ranks = graph.send(ranks).groupBy("vertex").agg(*update)
             if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
                 ranks = materialize(ranks)
-    return degrees.join(ranks, "vertex").select("vertex", "n_links", "centrality")
+    return ranks.drop("strength")
 
 
 def core_numbers(arcs: DataFrame) -> DataFrame:
@@ -80,8 +99,7 @@ def core_numbers(arcs: DataFrame) -> DataFrame:
     from_highest = Window.partitionBy("vertex").orderBy(F.desc("core"))
     supported = F.least(F.col("core"), F.sum("n").over(from_highest))
     with Graph(arcs) as graph:
-        degrees = materialize(graph.degrees())
-        cores, total = degrees.select("vertex", F.col("n_links").alias("core")), graph.n_arcs
+        cores, total = graph.degrees.select("vertex", F.col("n_links").alias("core")), graph.n_arcs
         while total:
             for _ in range(STEPS_PER_CHECKPOINT):
                 heard = graph.send(cores).groupBy("vertex", "core").agg(F.count("*").alias("n"))
@@ -91,4 +109,4 @@ def core_numbers(arcs: DataFrame) -> DataFrame:
             if metrics["total"] == total:
                 break
             total = metrics["total"]
-    return degrees.join(cores, "vertex").select("vertex", "n_links", "core")
+    return graph.degrees.join(cores, "vertex").select("vertex", "n_links", "core")

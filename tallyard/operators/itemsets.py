@@ -26,7 +26,7 @@ def frequent_itemsets(baskets: Baskets, min_count: int, max_size: int) -> DataFr
         frequent = counts.where(F.col("n") >= min_count)
         if size < max_size:
             frequent = materialize(frequent)
-            hot = HotKeys.from_sizes(frequent, members, "n")
+            hot = HotKeys.from_sizes(frequent, members, "n", baskets.n_baskets)
             extensions = hot.join(occurrences, frequent.select(*members), members, "semi")
             names = {"item_a": f"prefix_{size - 1}", "item_b": "item"}
             baskets = Baskets(extensions.withColumnsRenamed(names), [*baskets.scope, names["item_a"]])

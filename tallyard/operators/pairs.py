@@ -40,7 +40,7 @@ class Baskets:
     """
 
     def __init__(self, members: DataFrame, scope: Sequence[str] = ()):
-        self.members, self.n_members = materialize_counted(members)
+        self.members = materialize(members)
         self.scope = list(scope)
         self.basket_key = [*scope, "basket"]
         self.item_key = [*scope, "item"]
@@ -54,9 +54,13 @@ class Baskets:
     def n_baskets(self) -> int:
         return self.groups.n_groups
 
+    @property
+    def n_members(self) -> int:
+        return self.groups.n_rows
+
     @cached_property
     def hot_items(self) -> HotKeys:
-        return HotKeys.of(self.members, self.item_key, self.n_members)
+        return HotKeys.of(self.members, self.item_key, self.n_baskets)
 
     def supports(self) -> DataFrame:
         """Each item's ``support``: the number of baskets that hold it."""
@@ -145,8 +149,7 @@ def mark_held_back(members: DataFrame, groups: Groups, hot_items: HotKeys) -> Da
     item_key = [*basket_key[:-1], "item"]
     large = groups.sizes.where(F.col("_size") > Settings.of(members.sparkSession).tile_rows)
     holders = (
-        groups.hot()
-        .join(members, large, basket_key)
+        groups.hot.join(members, large, basket_key)
         .groupBy(*item_key)
         .agg(F.max(F.struct("_size", "basket"))["basket"].alias("_holder"))
     )

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.geo import arc_length
-from tallyard.operators.components import connected_components, name_groups
+from tallyard.operators.components import component_labels, name_groups
+from tallyard.operators.pairs import PAIR
 from tallyard.operators.skew import salted_join
 from tallyard.settings import Settings
 from tallyard.workspace import materialize, materialize_counted, write_and_read
@@ -58,14 +59,12 @@ def chains(points: DataFrame, radius: float) -> DataFrame:
     targets = boxed.select("layer", F.col("cube").alias("id"), *AXES)
     reached = _best_targets(boxed, targets, radius + 1, in_reach, ("layer", "id", "cube", "target"))
     links = reached.where(F.col("cube") < F.col("target")).select("layer", "cube", "target")
-    joined = connected_components(
-        cubes.select("layer", F.col("cube").alias("vertex")),
-        links.distinct().toDF("layer", "item_a", "item_b"),
-        scope=["layer"],
+    labels = component_labels(links.distinct().toDF("layer", *PAIR), ["layer"])
+    labels = labels.withColumnRenamed("vertex", "cube")
+    labelled = salted_join(boxed, labels, ["layer", "cube"], "left", n_points).select(
+        "layer", F.col("id").alias("vertex"), F.coalesce("label", "cube").alias("label")
     )
-    labels = joined.select("layer", F.col("vertex").alias("cube"), "label")
-    labelled = salted_join(boxed, labels, ["layer", "cube"], max_rows=n_points)
-    named = name_groups(labelled.select("layer", F.col("id").alias("vertex"), "label"), ["layer"])
+    named = name_groups(labelled, ["layer"])
     return named.withColumnRenamed("vertex", "id")
 
 

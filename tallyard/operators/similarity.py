@@ -57,7 +57,7 @@ def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
 def _shareable_members(baskets: Baskets, min_size: int) -> DataFrame:
     """Items in at least two large enough baskets, with their ``level`` and the basket's ``size``."""
     sizes = baskets.groups.sizes.toDF("basket", "size").where(F.col("size") >= min_size)
-    members = baskets.groups.hot().join(baskets.members, sizes, ["basket"])
+    members = baskets.groups.hot.join(baskets.members, sizes, ["basket"])
     supports = members.groupBy("item").agg(F.count("*").alias("support"))
     band = F.floor(F.log2("support") * LEVELS_PER_DOUBLING)
     level = band * TIE_LEVELS + F.pmod(F.xxhash64("item"), TIE_LEVELS)

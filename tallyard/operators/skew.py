@@ -33,9 +33,14 @@ class HotKeys:
         return cls.from_sizes(sizes, keys, "_size")
 
     @classmethod
-    def from_sizes(cls, sizes: DataFrame, keys: Sequence[str], size: str) -> "HotKeys":
-        """Take the hot keys from a table that has each key's number of rows."""
-        hot = sizes.where(F.col(size) > Settings.of(sizes.sparkSession).hot_key_rows)
+    def from_sizes(
+        cls, sizes: DataFrame, keys: Sequence[str], size: str, max_rows: int | None = None
+    ) -> "HotKeys":
+        """The same from a table that has each key's number of rows."""
+        threshold = Settings.of(sizes.sparkSession).hot_key_rows
+        if max_rows is not None and max_rows <= threshold:
+            return cls()
+        hot = sizes.where(F.col(size) > threshold)
         largest = hot.orderBy(F.desc(size)).limit(MAX_HOT_KEYS).select(F.xxhash64(*keys))
         return cls(tuple(row[0] for row in largest.collect()))
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +29,9 @@ class Groups:
         totals = sizes.agg(F.count("*"), F.sum(size), F.sum(size / 2 * (size - 1)), F.max(size))
         return cls(tuple(keys), sizes, *(value or 0 for value in totals.first()))
 
+    @cached_property
     def hot(self) -> HotKeys:
-        if self.largest <= Settings.of(self.sizes.sparkSession).hot_key_rows:
-            return HotKeys()
-        return HotKeys.from_sizes(self.sizes, self.keys, "_size")
+        return HotKeys.from_sizes(self.sizes, self.keys, "_size", self.largest)
 
     def join(self, left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
         """The pairs of a ``left`` and a ``right`` row of one group that meet ``condition``.
@@ -46,9 +46,8 @@ class Groups:
         if self.largest > settings.tile_rows:
             large = self.sizes.where(F.col("_size") > settings.tile_rows)
             cuts = large.select(*keys, F.ceil(F.col("_size") / settings.tile_rows).alias("_blocks"))
-            hot = self.hot()
-            left = _to_tiles(hot.join(left, cuts, keys, "left"), own="_row", across="_column")
-            right = _to_tiles(hot.join(right, cuts, keys, "left"), own="_column", across="_row")
+            left = _to_tiles(self.hot.join(left, cuts, keys, "left"), own="_row", across="_column")
+            right = _to_tiles(self.hot.join(right, cuts, keys, "left"), own="_column", across="_row")
             keys += ["_row", "_column"]
 
         # Adaptive execution sizes tasks by their input, which says little about a join's output.

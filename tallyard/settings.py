@@ -15,6 +15,9 @@ class Settings:
     hot_key_rows: int = 500_000
     """A key with more rows than this is split over several tasks."""
 
+    broadcast_rows: int = 200_000
+    """A table of ids and numbers that was counted to have at most this many rows is broadcast."""
+
     tile_rows: int = 1_000
     """A group with more rows than this is paired in tiles of about this many rows a side."""
 
