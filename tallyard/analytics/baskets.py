@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyard.functions import clock
 from tallyard.operators.pairs import Baskets
 from tallyard.operators.skew import salted_join
 
@@ -19,6 +20,26 @@ def memberships(reviews: DataFrame, *values: Column | str) -> DataFrame:
     )
 
 
+def timed_memberships(reviews: DataFrame) -> DataFrame:
+    """The memberships whose ``review_time`` is a possible time."""
+    return memberships(reviews.where(clock.is_calendar_time(F.col("review_time"))), "review_time")
+
+
+def first_reviewed(reviews: DataFrame) -> DataFrame:
+    """Per ``basket`` and ``item`` the time ``t`` of the earliest review."""
+    return timed_memberships(reviews).groupBy("basket", "item").agg(F.min("review_time").alias("t"))
+
+
+def latest_per_membership(reviews: DataFrame, value: str) -> DataFrame:
+    """Per ``basket`` and ``item`` the time, the id and one more ``value`` of the latest review.
+
+    A missing time counts as the earliest, and the greater id wins a tie.
+    """
+    review = F.struct("review_time", "review_id", value).alias("review")
+    latest = memberships(reviews, review).groupBy("basket", "item").agg(F.max("review").alias("r"))
+    return latest.select("basket", "item", "r.*")
+
+
 def product_baskets(reviews: DataFrame) -> Baskets:
     return Baskets(memberships(reviews).distinct())
 

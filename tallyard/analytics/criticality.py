@@ -4,11 +4,10 @@ A *time slot* is a station with a weekday and an hour. Its *criticality* is the
 readings that are busy, and it is *critical* if that share reaches a limit.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.analytics.readings import is_busy, located, week_hour_of_reading, with_calendar
-from tallyard.functions.parsing import slot_count
+from tallyard.analytics.readings import is_busy, week_hour_of_reading, with_calendar
 from tallyard.operators.skew import HotKeys
 
 DEFAULT_LIMIT_PERCENT = 15
@@ -55,9 +54,9 @@ def with_listings(slots: DataFrame, stations: DataFrame) -> DataFrame:
     A slot of an unlisted station appears once, with nulls. A station has few slots but may be
     listed any number of times, so it is the listings of such an id that are dealt out.
     """
-    listings = stations.withColumnRenamed("station_id", "station").drop("station_name")
-    listings = listings.withColumn("station", F.col("station").cast(slots.schema["station"].dataType))
-    listings = listings.where(F.col("station").isNotNull())
+    station = F.col("station_id").cast(slots.schema["station"].dataType)
+    listings = stations.withColumn("station", station).drop("station_id", "station_name")
+    listings = listings.dropna(subset="station")
     hot = HotKeys.of(listings, ["station"])
     if not hot:
         return slots.join(listings, "station", "left")
@@ -82,101 +81,3 @@ def criticality_report(
 def register_timeslot_view(readings: DataFrame, stations: DataFrame, name: str) -> None:
     """Offer all time slots with their listings, critical or not, as a temporary SQL view."""
     report_columns(with_listings(timeslots(readings), stations)).createOrReplaceTempView(name)
-
-
-def timeslot_profile(readings: DataFrame) -> DataFrame:
-    """Every time slot with its counts, and with ``emptiness``: the share with no slot in use."""
-    is_empty = F.coalesce(slot_count(F.col("used_slots")), F.lit(0)) == 0
-    return timeslots(readings, F.count(F.when(is_empty, 1)).alias("empty_rows")).select(
-        "station",
-        "dayofweek",
-        "number_dayofweek",
-        "hour",
-        "total_rows",
-        F.col("busy_rows").alias("busy_hours"),
-        "criticality",
-        "empty_rows",
-        (F.col("empty_rows") / F.col("total_rows")).alias("emptiness"),
-    )
-
-
-def limit_sweep(readings: DataFrame) -> DataFrame:
-    """For each limit from 0 to 100 percent: the slots, stations and busy readings that qualify.
-
-    Each slot and station is counted once, at the highest limit it meets, and the 101 counts are
-    then summed from the top.
-    """
-    counts = timeslot_counts(located(readings))
-    slots = counts.withColumn("limit_percent", F.expr("INT(100 * busy_rows DIV total_rows)"))
-    place = F.row_number().over(Window.partitionBy("station").orderBy(F.desc("limit_percent")))
-    marks = slots.select("limit_percent", F.lit(1), (place == 1).cast("int"), "busy_rows")
-    zeros = readings.sparkSession.range(101, numPartitions=1).selectExpr("INT(id)", "0", "0", "0")
-
-    measures = ("n_timeslots", "n_stations", "busy_rows")
-    from_top = Window.orderBy(F.desc("limit_percent"))
-    return (
-        marks.union(zeros)
-        .toDF("limit_percent", *measures)
-        .groupBy("limit_percent")
-        .agg(*(F.sum(F.sum(name)).over(from_top).alias(name) for name in measures))
-    )
-
-
-def worst_timeslots(readings: DataFrame, limit_percent: float = DEFAULT_LIMIT_PERCENT) -> DataFrame:
-    """Per station its first critical slot in the report's order, and how many it has."""
-    in_order = Window.partitionBy("station").orderBy(*report_order())
-    whole_week = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        timeslots(located(readings))
-        .where(is_critical(limit_percent))
-        .withColumn("n_critical", F.count("*").over(whole_week))
-        .withColumn("place", F.row_number().over(in_order))
-        .where(F.col("place") == 1)
-        .select(*TIMESLOT, "criticality", "n_critical")
-    )
-
-
-def recheck_with_valid_values(
-    readings: DataFrame, limit_percent: float = DEFAULT_LIMIT_PERCENT
-) -> DataFrame:
-    """The critical slots, and whether they are ``confirmed`` without their unreadable values."""
-    invalid = F.count("*") - F.count(slot_count(F.col("free_slots")))
-    valid_share = F.expr("try_divide(busy_rows - invalid_rows, total_rows - invalid_rows)")
-    confirmed = F.coalesce(is_critical(limit_percent, "valid_criticality"), F.lit(False))
-    return (
-        timeslots(located(readings), invalid.alias("invalid_rows"))
-        .where(is_critical(limit_percent))
-        .select(*TIMESLOT, "criticality", "invalid_rows", valid_share.alias("valid_criticality"))
-        .withColumn("confirmed", confirmed)
-    )
-
-
-def weekly_change(readings: DataFrame) -> DataFrame:
-    """Each station's criticality per calendar week, next to that of the week just before."""
-    day = F.col("ts").cast("date")
-    monday = F.date_sub(day, F.weekday(day)).alias("week_start")
-    weeks = located(readings).groupBy("station", monday).agg(*reading_counts())
-    history = Window.partitionBy("station").orderBy("week_start")
-    adjacent = F.lag("week_start").over(history) == F.date_sub("week_start", 7)
-    return (
-        weeks.select("station", "week_start", "total_rows", busy_share())
-        .withColumn("previous_criticality", F.when(adjacent, F.lag("criticality").over(history)))
-        .withColumn("worse", F.col("criticality") > F.col("previous_criticality"))
-    )
-
-
-def sample_estimate(stored_readings: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataFrame:
-    """The network's criticality per weekday and hour, from a random ``fraction`` of the readings.
-
-    The readings must come straight from Parquet files. Each is drawn by a hash of its place in its
-    file, so repeats are drawn independently and the sample does not depend on how files are split.
-    """
-    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index", "station", "ts")
-    sample = located(stored_readings.where(place / 2.0**64 + 0.5 <= fraction))
-    return rate(sample.groupBy(week_hour_of_reading()).agg(*reading_counts())).select(
-        "dayofweek",
-        "hour",
-        F.col("total_rows").alias("sampled_rows"),
-        F.col("busy_rows").alias("sampled_busy"),
-        F.col("criticality").alias("criticality_estimate"),
-    )

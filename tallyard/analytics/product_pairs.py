@@ -1,16 +1,23 @@
-"""What product pairs tell: rules, partners, recommendations, trends and preferences."""
+"""What product pairs tell: rules, partners, trends and preferences."""
 
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.analytics.baskets import memberships
+from tallyard.analytics.baskets import (
+    first_reviewed,
+    latest_per_membership,
+    memberships,
+    timed_memberships,
+)
 from tallyard.analytics.review_texts import is_rated
 from tallyard.functions import clock
+from tallyard.functions.shares import hash_draw
 from tallyard.operators.itemsets import frequent_itemsets
-from tallyard.operators.pairs import PAIR, Baskets, both_directions, pair_side
+from tallyard.operators.pairs import PAIR, Baskets, both_directions
 from tallyard.operators.ranking import top_k
+from tallyard.operators.tiles import pair_side
 from tallyard.workspace import materialize
 
 
@@ -18,7 +25,7 @@ def _partners_with_supports(baskets: Baskets) -> DataFrame:
     """Shared pairs in both directions, with ``support_a`` and ``support_b`` of their items."""
     partners = both_directions(baskets.pair_counts(), *PAIR)
     for side in "ab":
-        supports = pair_side(baskets.supports(), side, ())
+        supports = pair_side(baskets.supports(), side)
         partners = baskets.hot_items.join(partners, supports, [f"item_{side}"])
     return partners
 
@@ -52,35 +59,10 @@ def top_partners(baskets: Baskets, k: int = 10) -> DataFrame:
     return top_k(scored, [F.desc("similarity"), F.desc("n"), "partner_id"], k, ["product_id"])
 
 
-def recommendations(baskets: Baskets, k: int = 5, partners_per_product: int = 20) -> DataFrame:
-    """Each user's ``k`` strongest new products.
-
-    Every product of the user votes for its most shared partners with the pair's count, and
-    ``strength`` sums the votes. The user's own products join the same aggregation as vetoes.
-    """
-    shared = both_directions(baskets.pair_counts(), "item", "partner")
-    partners = top_k(shared, [F.desc("n"), "partner"], partners_per_product, ["item"])
-    votes = baskets.hot_items.join(baskets.members, partners, ["item"])
-    ballots = votes.select("basket", F.col("partner").alias("item"), "n").unionByName(
-        baskets.members, allowMissingColumns=True
-    )
-    candidates = (
-        ballots.groupBy(F.col("basket").alias("user_id"), F.col("item").alias("product_id"))
-        .agg(F.sum("n").alias("strength"), F.bool_or(F.isnull("n")).alias("owned"))
-        .where(~F.col("owned"))
-        .drop("owned")
-    )
-    return top_k(candidates, [F.desc("strength"), "product_id"], k, ["user_id"])
-
-
-def _timed_memberships(reviews: DataFrame) -> DataFrame:
-    return memberships(reviews.where(clock.is_calendar_time(F.col("review_time"))), "review_time")
-
-
 def top_pairs_by_year(reviews: DataFrame, k: int = 100) -> DataFrame:
     """Each year's ``k`` most shared pairs, with their count in the year before, however low."""
     year = F.year(clock.utc_date(F.col("review_time"))).alias("review_year")
-    members = _timed_memberships(reviews).select(year, "basket", "item").distinct()
+    members = timed_memberships(reviews).select(year, "basket", "item").distinct()
     baskets = Baskets(members, scope=["review_year"])
     leading = materialize(baskets.top_pairs(k))
 
@@ -95,9 +77,9 @@ def top_pairs_by_year(reviews: DataFrame, k: int = 100) -> DataFrame:
 
 def follow_ups(reviews: DataFrame, within_days: int = 90, min_count: int = 2) -> DataFrame:
     """How many users first review ``next_item`` soon after ``first_item``, and their mean delay."""
-    firsts = _timed_memberships(reviews).groupBy("basket", "item").agg(F.min("review_time").alias("t"))
     delay = F.abs(F.col("t_b") - F.col("t_a"))
-    close = Baskets(firsts).occurrences(min_count, where=delay.between(1, within_days * clock.DAY))
+    soon = delay.between(1, within_days * clock.DAY)
+    close = Baskets(first_reviewed(reviews)).occurrences(min_count, where=soon)
     return (
         close.groupBy(
             F.expr("IF(t_a < t_b, item_a, item_b)").alias("first_item"),
@@ -109,14 +91,8 @@ def follow_ups(reviews: DataFrame, within_days: int = 90, min_count: int = 2) ->
 
 
 def latest_ratings(reviews: DataFrame) -> DataFrame:
-    """Per ``basket`` and ``item`` the time, id and score of the latest rated review.
-
-    A missing time counts as the earliest, and the greater id wins a tie.
-    """
-    review = F.struct("review_time", "review_id", "score").alias("review")
-    rated = memberships(reviews.where(is_rated()), review)
-    latest = rated.groupBy("basket", "item").agg(F.max("review").alias("review"))
-    return latest.select("basket", "item", "review.*")
+    """Per ``basket`` and ``item`` the time, id and ``score`` of the latest rated review."""
+    return latest_per_membership(reviews.where(is_rated()), "score")
 
 
 def pair_preferences(reviews: DataFrame, min_count: int = 2) -> DataFrame:
@@ -150,7 +126,9 @@ def frequent_sets(
     )
 
 
-def frequent_pair_estimates(reviews: DataFrame, one_in: int = 1_000, hits: int = 1_000) -> DataFrame:
+def frequent_pair_estimates(
+    reviews: DataFrame, one_in: int = 1_000, hits: int = 1_000
+) -> DataFrame:
     """The pairs that at least ``one_in`` of all users share, each with an ``estimate`` of them.
 
     Users are drawn at random, enough for a pair at the threshold to be seen ``hits`` times; the
@@ -161,7 +139,6 @@ def frequent_pair_estimates(reviews: DataFrame, one_in: int = 1_000, hits: int =
     members = memberships(reviews)
     n_users = members.agg(F.hll_sketch_estimate(F.hll_sketch_agg("basket"))).first()[0]
     rate = min(1.0, one_in * hits / max(n_users, 1))
-    draw = F.xxhash64("basket") / 2.0**64 + 0.5
-    baskets = Baskets(members.where(draw <= rate).distinct())
+    baskets = Baskets(members.where(hash_draw("basket") <= rate).distinct())
     counts = baskets.pair_counts(max(2, ceil(0.75 * baskets.n_baskets / one_in)))
     return counts.select(*PAIR, F.round(F.col("n") / rate).cast("bigint").alias("estimate"))

@@ -16,6 +16,11 @@ def is_busy() -> Column:
     return F.coalesce(slot_count(F.col("free_slots")), F.lit(0)) == 0
 
 
+def is_empty() -> Column:
+    """Whether a reading shows no slot in use. A missing or unreadable value counts as none."""
+    return F.coalesce(slot_count(F.col("used_slots")), F.lit(0)) == 0
+
+
 def hour_of_reading() -> Column:
     return clock.hour_number(F.col("ts")).alias("hour_number")
 

@@ -1,6 +1,6 @@
 """Stations among their neighbours: by district and by distance."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.analytics.criticality import (
@@ -12,7 +12,7 @@ from tallyard.analytics.criticality import (
     timeslot_counts,
     timeslots,
 )
-from tallyard.analytics.readings import hour_of_reading, is_busy, located, with_calendar
+from tallyard.analytics.readings import hour_of_reading, is_busy, is_empty, located, with_calendar
 from tallyard.functions import geo
 from tallyard.operators import proximity
 from tallyard.operators.pairs import Baskets
@@ -65,17 +65,6 @@ def full_together(readings: DataFrame, stations: DataFrame, k: int = 10) -> Data
     return pairs.withColumnsRenamed({"item_a": "station_a", "item_b": "station_b"})
 
 
-def _slot_points(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """Time slots as points: a ``layer`` per hour of the week, with the station as ``id``."""
-    slots = timeslot_counts(located(readings)).select("station", "week_hour", busy_share())
-    placed = slots.join(positions(stations), "station", "left")
-    return placed.withColumnsRenamed({"station": "id", "week_hour": "layer"})
-
-
-def _as_timeslots(points: DataFrame) -> DataFrame:
-    return with_calendar(points.withColumnsRenamed({"id": "station", "layer": "week_hour"}))
-
-
 def nearby_alternatives(
     readings: DataFrame,
     stations: DataFrame,
@@ -83,16 +72,27 @@ def nearby_alternatives(
     limit_percent: float = DEFAULT_LIMIT_PERCENT,
 ) -> DataFrame:
     """Each critical slot with the nearest station in reach that is not critical then, if any."""
-    points = materialize(_slot_points(readings, stations))
+    points = _slot_points(readings, stations)
     critical = is_critical(limit_percent)
-    placed = points.dropna(subset="x")
-    found = proximity.nearest(placed.where(critical), placed.where(~critical), radius_m)
-    return _as_timeslots(points.where(critical).join(found, ["layer", "id"], "left")).select(
-        *TIMESLOT,
-        "criticality",
-        F.col("target").alias("alternative"),
-        F.col("distance").alias("distance_m"),
-    )
+    found = _nearest_for_slots(points, critical, ~critical, radius_m)
+    return found.withColumnRenamed("target", "alternative")
+
+
+def rebalancing_moves(
+    readings: DataFrame,
+    stations: DataFrame,
+    radius_m: float = 2_000,
+    limit_percent: float = DEFAULT_LIMIT_PERCENT,
+) -> DataFrame:
+    """Each critical slot with the nearest ``destination`` in reach for its surplus, if any.
+
+    That is a station which at the same time is often empty, by the same limit, and not critical.
+    """
+    points = _slot_points(readings, stations, F.avg(is_empty().cast("int")).alias("emptiness"))
+    critical = is_critical(limit_percent)
+    runs_empty = ~critical & (F.col("emptiness") >= limit_percent / 100)
+    found = _nearest_for_slots(points, critical, runs_empty, radius_m)
+    return found.withColumnRenamed("target", "destination")
 
 
 def hotspots(
@@ -101,9 +101,34 @@ def hotspots(
     radius_m: float = 400,
     limit_percent: float = DEFAULT_LIMIT_PERCENT,
 ) -> DataFrame:
-    """Each critical slot with its ``hotspot``: the stations critical at the same time that steps
-    of at most ``radius_m`` lead to, named by the least of them."""
+    """Each critical slot with its ``hotspot``, named by the least station in it.
+
+    A hotspot is the stations critical at the same time that steps of at most ``radius_m`` join.
+    """
     points = _slot_points(readings, stations).where(is_critical(limit_percent)).dropna(subset="x")
     return _as_timeslots(proximity.chains(points.drop("criticality"), radius_m)).select(
         *TIMESLOT, F.col("label").alias("hotspot"), F.col("n_members").alias("n_stations")
     )
+
+
+def _slot_points(readings: DataFrame, stations: DataFrame, *extra: Column) -> DataFrame:
+    """Time slots as points: a ``layer`` per hour of the week, with the station as ``id``."""
+    slots = timeslot_counts(located(readings), *extra).select("*", busy_share()).drop(*COUNTERS)
+    placed = slots.join(positions(stations), "station", "left")
+    return placed.withColumnsRenamed({"station": "id", "week_hour": "layer"})
+
+
+def _as_timeslots(points: DataFrame) -> DataFrame:
+    return with_calendar(points.withColumnsRenamed({"id": "station", "layer": "week_hour"}))
+
+
+def _nearest_for_slots(
+    points: DataFrame, is_seeker: Column, is_target: Column, radius_m: float
+) -> DataFrame:
+    """Each seeking slot with its nearest ``target`` and ``distance_m``, null if there is none."""
+    points = materialize(points.where(is_seeker | is_target))
+    placed = points.dropna(subset="x")
+    found = proximity.nearest(placed.where(is_seeker), placed.where(is_target), radius_m)
+    return _as_timeslots(points.where(is_seeker).join(found, ["layer", "id"], "left")).select(
+        *TIMESLOT, "criticality", "target", F.col("distance").alias("distance_m")
+    )

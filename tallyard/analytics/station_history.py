@@ -140,17 +140,25 @@ def latest_reading() -> Column:
 
 
 def hourly_snapshots(readings: DataFrame, valid_hours: int = 2) -> DataFrame:
-    """Each station's latest usable reading at every full hour, if under ``valid_hours`` old."""
-    ts = F.col("ts")
+    """Each station's latest usable reading at every full hour, if under ``valid_hours`` old.
+
+    Readings are first reduced to the latest one before each full hour, so the calendar bounds a
+    station's rows. That reading then also serves the following hours, until a newer one does.
+    """
+    ts, first = F.col("ts"), F.col("first_hour")
     hour = clock.hour_number(ts)
     next_full_hour = hour + (ts > clock.from_hour_number(hour)).cast("int")
-    served = usable(readings).withColumn("first", next_full_hour)
-    served = served.withColumn("later", F.explode(F.lit(list(range(valid_hours)))))
-    snapshots = served.groupBy("station", F.expr("first + later").alias("hour")).agg(latest_reading())
-    return snapshots.select(
-        "station",
-        clock.from_hour_number(F.col("hour")).alias("snapshot_ts"),
-        F.col("latest.ts").alias("reading_ts"),
-        "latest.used_slots",
-        "latest.free_slots",
+    hours = usable(readings).groupBy("station", next_full_hour.alias("first_hour"))
+    superseded = F.lead(first).over(Window.partitionBy("station").orderBy(first))
+    return (
+        hours.agg(latest_reading())
+        .withColumn("last_hour", F.least(superseded, first + valid_hours) - 1)
+        .withColumn("hour", F.explode(F.sequence(first, "last_hour")))
+        .select(
+            "station",
+            clock.from_hour_number(F.col("hour")).alias("snapshot_ts"),
+            F.col("latest.ts").alias("reading_ts"),
+            "latest.used_slots",
+            "latest.free_slots",
+        )
     )

@@ -19,6 +19,11 @@ def whole_number(text: Column, data_type: str = "bigint") -> Column:
     return F.when(text.rlike(WHOLE_NUMBER), text.try_cast(data_type))
 
 
+def decimal_number(text: Column) -> Column:
+    """Digits with an optional sign and at most one decimal point, as a double."""
+    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+
+
 def slot_count(text: Column) -> Column:
     """A 32-bit count as sensors send it: padding is trimmed and decimals are cut off.
 

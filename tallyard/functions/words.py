@@ -3,9 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A word is a whole run of Unicode letters, numbers and underscores that holds one of a-z. The
-# second alternative consumes any other run in one step, which keeps matching linear in time.
-WORD_PATTERN = r"([\p{L}\p{N}_&&[^a-z]]*+[a-z][\p{L}\p{N}_]*+)|[\p{L}\p{N}_]++"
+WORD_CHARACTER = r"[\p{L}\p{N}_]"
+OTHER_THAN_A_TO_Z = f"[[^a-z]&&{WORD_CHARACTER}]"
+
+# A word is a whole run of word characters that holds one of a-z. The usual case comes first and
+# needs no Unicode tables. The last alternative consumes any other run in one step, which keeps
+# matching linear in time.
+WORD_PATTERN = (
+    f"([a-z]+{WORD_CHARACTER}*|{OTHER_THAN_A_TO_Z}+[a-z]{WORD_CHARACTER}*) ?|{WORD_CHARACTER}+"
+)
 
 
 def words(text: Column | str) -> Column:

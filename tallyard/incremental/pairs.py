@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyard.analytics.baskets import memberships
 from tallyard.incremental.base import IncrementalTable
-from tallyard.operators.pairs import PAIR, held_back_occurrences, mark_held_back, pair_side
+from tallyard.operators.held_items import held_occurrences, mark_held
+from tallyard.operators.pairs import PAIR
 from tallyard.operators.skew import HotKeys, salted_join
-from tallyard.operators.tiles import Groups
-from tallyard.settings import Settings
+from tallyard.operators.tiles import Groups, pair_side
 from tallyard.sinks.merges import BUCKET, Changes, read_counts, upsert, with_bucket
 from tallyard.sinks.store import Transaction, every_partition
 from tallyard.workspace import materialize, materialize_counted
@@ -22,7 +22,7 @@ class ProductPairCounts(IncrementalTable):
     A delivery pairs only its new products with their users' others. Two tables are committed
     together: ``baskets``, and ``pairs``, which also keeps the pairs that occurred once.
 
-    As in :mod:`tallyard.operators.pairs`, very large baskets have items ``held`` back, so that
+    Very large baskets have items ``held`` back (:mod:`tallyard.operators.held_items`), so that
     their pairs are never stored wholesale. A pair's ``n_listed`` counts the baskets in which
     neither item is held; the rest of ``n`` is looked up. An item is released for good as soon as a
     larger basket has it.
@@ -32,26 +32,11 @@ class ProductPairCounts(IncrementalTable):
         arrivals = Changes.by_hash(memberships(rows).distinct(), ["basket"], transaction)
         involved = Changes.by_column(_involved_members(transaction, arrivals), BUCKET)
         groups = Groups.of(involved.rows, ["basket"])
-        any_large = groups.largest > Settings.of(rows.sparkSession).tile_rows
-        members = _decide_held(involved.rows, groups, any_large)
+        members = _decide_held(involved.rows, groups)
+
         changed = members.where("is_new OR held != was_held").drop("is_new", "was_held")
         upsert(transaction, "baskets", replace(involved, rows=changed), ["basket", "item"])
-
-        added = Changes.by_hash(_newly_listed_pairs(members, groups), PAIR, transaction)
-        looks_up = any_large or not members.where("was_held").isEmpty()
-        touched = every_partition if looks_up else added.touches
-        counts = added.rows
-        if transaction.has_table("pairs"):
-            stored = transaction.read("pairs", touched).select(*counts.columns)
-            listed = stored.withColumns({"n": F.col("n_listed"), "n_before": F.col("n_listed")})
-            counts = _summed(counts.unionByName(listed))
-        if any_large:
-            counts, n_pairs = materialize_counted(counts)
-            marked = members.select("basket", "item", "is_new", "held")
-            found = _count(held_back_occurrences(counts, marked, (), n_pairs), listed=F.lit(False))
-            counts = _summed(counts.unionByName(with_bucket(found, PAIR, transaction)))
-        stamped = counts.withColumn("commit", F.lit(transaction.number))
-        transaction.rewrite("pairs", stamped, BUCKET, touched)
+        _merge_pairs(transaction, members, groups)
 
     def read(self) -> DataFrame:
         counts = read_counts(self.store.snapshot(), "pairs", ["n"])
@@ -64,8 +49,9 @@ def _involved_members(transaction: Transaction, arrivals: Changes) -> DataFrame:
     if transaction.has_table("baskets"):
         holding = transaction.read("baskets").where("held").select("basket", BUCKET).distinct()
         holders = Changes.by_column(holding, BUCKET)
+        buckets = arrivals.partitions | holders.partitions
+        near = transaction.read("baskets", lambda bucket: bucket in buckets)
         users = arrivals.rows.select("basket").union(holders.rows.select("basket")).distinct()
-        near = transaction.read("baskets", lambda part: arrivals.touches(part) or holders.touches(part))
         stored = salted_join(near, users, ["basket"], "semi")
         members = members.unionByName(stored.withColumn("is_new", F.lit(False)))
     return members.groupBy("basket", "item", BUCKET).agg(
@@ -73,11 +59,33 @@ def _involved_members(transaction: Transaction, arrivals: Changes) -> DataFrame:
     )
 
 
-def _decide_held(members: DataFrame, groups: Groups, any_large: bool) -> DataFrame:
-    if not any_large:
+def _decide_held(members: DataFrame, groups: Groups) -> DataFrame:
+    """Add ``held``. A membership whose pairs are in the stored counts stays listed."""
+    if not groups.n_large:
         return members.withColumn("held", F.lit(False))
-    marked = mark_held_back(members, groups, HotKeys.of(members, ["item"], groups.n_rows))
-    return materialize(marked.withColumn("held", F.expr("held AND (is_new OR was_held)")))
+    marked = mark_held(members, groups, HotKeys.of(members, ["item"], groups.n_groups))
+    held = F.col("held") & (F.col("is_new") | F.col("was_held"))
+    return materialize(marked.drop("holder").withColumn("held", held))
+
+
+def _merge_pairs(transaction: Transaction, members: DataFrame, groups: Groups) -> None:
+    """Add the newly listed pairs to the stored ones, and look all up among the held items."""
+    added = Changes.by_hash(_newly_listed_pairs(members, groups), PAIR, transaction)
+    involves_holders = groups.n_large or not members.where("was_held").isEmpty()
+    touched = every_partition if involves_holders else added.touches
+
+    counts = added.rows
+    if transaction.has_table("pairs"):
+        stored = transaction.read("pairs", touched).select(*counts.columns)
+        listed = stored.withColumns({"n": F.col("n_listed"), "n_before": F.col("n_listed")})
+        counts = _summed(counts.unionByName(listed))
+    if groups.n_large:
+        counts, n_pairs = materialize_counted(counts)
+        marked = members.select("basket", "item", "is_new", "held")
+        found = _count(held_occurrences(counts, marked, (), n_pairs), listed=F.lit(False))
+        counts = _summed(counts.unionByName(with_bucket(found, PAIR, transaction)))
+    stamped = counts.withColumn("commit", F.lit(transaction.number))
+    transaction.rewrite("pairs", stamped, BUCKET, touched)
 
 
 def _newly_listed_pairs(members: DataFrame, groups: Groups) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Load raw review or register files into a typed table, setting unusable lines aside."""
+"""Load raw review, register or station files into a typed table, setting unusable lines aside."""
 
 import argparse
 
@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from tallyard.jobs.running import logged
 from tallyard.sinks.folders import write_table
-from tallyard.sources.review_files import parse_reviews
-from tallyard.sources.station_files import parse_register
-from tallyard.sources.text import read_lines
+from tallyard.sources.review_files import check_reviews
+from tallyard.sources.station_files import check_register, check_station_list
 from tallyard.sources.verdicts import OK
 
-PARSERS = {"reviews": parse_reviews, "register": parse_register}
+READERS = {"reviews": check_reviews, "register": check_register, "stations": check_station_list}
 
 
 def add_arguments(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("kind", choices=PARSERS, help="what the files hold")
+    parser.add_argument("kind", choices=READERS, help="what the files hold")
     parser.add_argument("--input_path", required=True, help="a file, folder or glob")
     parser.add_argument("--table_path", required=True, help="the Parquet table of good rows")
     parser.add_argument("--quarantine_path", required=True, help="the Parquet table of bad lines")
@@ -30,14 +29,14 @@ def run(
 
     Readings are partitioned by ``reading_date``. The quarantine has ``status`` and ``bad_line``.
     """
-    parsed = PARSERS[kind](read_lines(spark, input_path))
+    checked = READERS[kind](spark, input_path)
     ok = F.col("status") == OK
-    rows = parsed.where(ok).drop("status", "bad_line")
+    rows = checked.where(ok).drop("status", "bad_line")
     if kind == "register":
         dated = rows.withColumn("reading_date", F.col("ts").cast("date"))
         table = write_table(dated, table_path, partition_by="reading_date")
     else:
         table = write_table(rows, table_path)
-    quarantine = write_table(parsed.where(~ok).select("status", "bad_line"), quarantine_path)
+    quarantine = write_table(checked.where(~ok).select("status", "bad_line"), quarantine_path)
     stored = table.withColumn("status", F.lit(OK)).unionByName(quarantine, allowMissingColumns=True)
-    return stored.select(*parsed.columns)
+    return stored.select(*checked.columns)

@@ -10,8 +10,7 @@ from tallyard.jobs.running import logged, show_ranking
 from tallyard.operators.pairs import pair_order
 from tallyard.operators.ranking import top_k
 from tallyard.sinks.folders import write_text
-from tallyard.sources.review_files import review_keys
-from tallyard.sources.text import read_lines
+from tallyard.sources.review_files import read_review_keys
 from tallyard.workspace import materialize
 
 DEFAULT_OUTPUT = "output/product_pairs"
@@ -41,7 +40,7 @@ def run(
 
     They are saved in rank order, in place of an earlier run's, as lines like ``(('B1', 'B3'), 3)``.
     """
-    reviews = review_keys(read_lines(spark, input_path))
+    reviews = read_review_keys(spark, input_path)
     if id_characters:
         ranked = materialize(top_k(id_character_pairs(reviews), pair_order(), top))
     else:

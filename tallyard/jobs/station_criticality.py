@@ -13,8 +13,7 @@ from tallyard.analytics.criticality import DEFAULT_LIMIT_PERCENT, criticality_re
 from tallyard.filesystem import Location
 from tallyard.jobs.running import logged
 from tallyard.sinks.folders import write_csv
-from tallyard.sources.station_files import register_readings, station_list
-from tallyard.sources.text import read_lines
+from tallyard.sources.station_files import read_register, read_station_list
 from tallyard.workspace import materialize
 
 SHIPPED_CONFIG = "*_cfg.json"
@@ -69,8 +68,8 @@ def run(spark: SparkSession, config: Config | str | None = None) -> DataFrame:
     """Write the report in place of an earlier run's, show its first rows and return it."""
     if not isinstance(config, Config):
         config = load_config(spark, config)
-    readings = register_readings(read_lines(spark, config.input_register))
-    stations = station_list(read_lines(spark, config.input_stations))
+    readings = read_register(spark, config.input_register)
+    stations = read_station_list(spark, config.input_stations)
     report = materialize(criticality_report(readings, stations, config.criticality_limit))
     write_csv(report, config.output_results)
     report.show(config.display_amount)

@@ -1,6 +1,5 @@
 """The frequent values of a column, in one pass and bounded memory."""
 
-from collections.abc import Iterator
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -8,55 +7,26 @@ from pyspark.sql import functions as F
 
 from tallyard.workspace import materialize_measured
 
-# A task counts this many values at a time before it shrinks its summary again.
-VALUES_PER_STEP = 500_000
-
 
 def heavy_hitters(rows: DataFrame, column: str, share: float, error: float) -> DataFrame:
-    """The strings in ``column`` that make up ``share`` of all, each with an ``estimate``.
+    """The values in ``column`` that make up ``share`` of all, each with an ``estimate``.
 
-    Every task keeps a Misra-Gries summary of at most ``1 / error`` counters, and the summaries
-    are added up (Agarwal et al., "Mergeable summaries", 2012). Of N values, an estimate is never
-    too high and at most ``error * N`` too low, however the rows are ordered or divided. So every
-    value with ``share * N`` occurrences is reported, and none below ``(share - error) * N``.
+    Every task fills a frequent-items sketch of its own, and the sketches' counts are added up per
+    value, so no task has to merge them all. Of N values, an estimate is off by at most
+    ``error * N``, however the rows are ordered or divided. Every value with ``share * N``
+    occurrences is reported, and none below ``(share - 1.5 * error) * N``.
     """
     if not 0 < error < share:
         raise ValueError(f"error must lie between 0 and share, got {error} and {share}")
-    values = rows.select(F.col(column).alias("value")).dropna()
-    summaries = values.mapInArrow(_summariser(ceil(1 / error)), "value string, n long")
-    counters, totals = materialize_measured(
-        summaries.groupBy("value").agg(F.sum("n").alias("n")), n=F.sum("n")
+
+    # Counting too high and cutting the list off each cost a task under half of the allowed error.
+    listed, tracked = ceil(2 / error), ceil(6 / error)
+    sketch = F.call_function("approx_top_k", F.col(column), F.lit(listed), F.lit(tracked))
+    tasks = rows.dropna(subset=column).groupBy(F.spark_partition_id().alias("task"))
+    summaries, overall = materialize_measured(
+        tasks.agg(F.count("*").alias("n"), sketch.alias("counters")), n=F.sum("n")
     )
-    frequent = F.col("value").isNotNull() & (F.col("n") >= (share - error) * (totals["n"] or 0))
-    return counters.where(frequent).toDF(column, "estimate")
-
-
-def _summariser(capacity: int):
-    """A task's summary. What its counters gave up is returned under a null value."""
-    step = VALUES_PER_STEP
-
-    def summarise(batches: Iterator) -> Iterator:
-        import numpy as np
-        import pyarrow as pa
-
-        def absorb(summary: pa.Table, arrays: list[pa.Array]) -> pa.Table:
-            fresh = pa.chunked_array(arrays, pa.string()).value_counts().flatten()
-            both = pa.concat_tables([summary, pa.table(fresh, schema=summary.schema)])
-            added = both.group_by("value", use_threads=False).aggregate([("n", "sum")])
-            n = added["n_sum"].to_numpy()
-            if len(n) > capacity:
-                n = n - np.partition(n, -capacity - 1)[-capacity - 1]
-            return pa.table([added["value"], n], schema=summary.schema).filter(n > 0)
-
-        schema = pa.schema([("value", pa.string()), ("n", pa.int64())])
-        summary, waiting, absorbed, seen = schema.empty_table(), [], 0, 0
-        for batch in batches:
-            waiting.append(batch.column(0).cast(pa.string()))
-            seen += batch.num_rows
-            if seen - absorbed >= step:
-                summary, waiting, absorbed = absorb(summary, waiting), [], seen
-        summary = absorb(summary, waiting)
-        yield from summary.to_batches()
-        yield pa.record_batch([[None], [seen - int(summary["n"].to_numpy().sum())]], schema=schema)
-
-    return summarise
+
+    counters = summaries.select(F.inline("counters").alias(column, "estimate"))
+    estimates = counters.groupBy(column).agg(F.sum("estimate").alias("estimate"))
+    return estimates.where(F.col("estimate") >= (share - error) * (overall["n"] or 0))

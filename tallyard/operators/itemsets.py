@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.operators.pairs import PAIR, Baskets
+from tallyard.operators.pairs import Baskets
 from tallyard.operators.skew import HotKeys
 from tallyard.workspace import materialize
 
@@ -20,15 +20,16 @@ def frequent_itemsets(baskets: Baskets, min_count: int, max_size: int) -> DataFr
     """
     found = []
     for size in range(2, max_size + 1):
-        members = [*baskets.scope, *PAIR]
+        items = baskets.pair_key
         occurrences = baskets.occurrences(min_count)
-        counts = occurrences.groupBy(*members).agg(F.count("*").alias("n"))
+        counts = occurrences.groupBy(*items).agg(F.count("*").alias("n"))
         frequent = counts.where(F.col("n") >= min_count)
         if size < max_size:
             frequent = materialize(frequent)
-            hot = HotKeys.from_sizes(frequent, members, "n", baskets.n_baskets)
-            extensions = hot.join(occurrences, frequent.select(*members), members, "semi")
-            names = {"item_a": f"prefix_{size - 1}", "item_b": "item"}
-            baskets = Baskets(extensions.withColumnsRenamed(names), [*baskets.scope, names["item_a"]])
-        found.append(frequent.select(F.array(*members).alias("items"), "n"))
+            hot = HotKeys.from_sizes(frequent, items, "n", baskets.n_baskets)
+            extensions = hot.join(occurrences, frequent.select(*items), items, "semi")
+            prefix = f"prefix_{size - 1}"
+            members = extensions.withColumnsRenamed({"item_a": prefix, "item_b": "item"})
+            baskets = Baskets(members, scope=[*baskets.scope, prefix])
+        found.append(frequent.select(F.array(*items).alias("items"), "n"))
     return reduce(DataFrame.unionByName, found)

@@ -1,12 +1,10 @@
 """Exact counts of the item pairs that several baskets share.
 
-Listing every pair of every basket costs the square of the basket's size. Three measures avoid that
-without changing any count:
+Listing every pair of every basket costs the square of the basket's size. Unless that work was
+measured to be small, three measures avoid it without changing any count:
 
 * Items too rare to reach the wanted count are dropped first.
-* In very large baskets each item is *held back* from the largest basket that has it. A pair that
-  two baskets share still shows up in the smaller of them, and is then looked up among the
-  held-back items. So the largest basket is never expanded, and the others only where they overlap.
+* Very large baskets are looked up instead of expanded (:mod:`tallyard.operators.held_items`).
 * What remains is paired in tiles of bounded size (:mod:`tallyard.operators.tiles`).
 """
 
@@ -17,10 +15,11 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.operators.held_items import held_occurrences, mark_held
 from tallyard.operators.ranking import top_k
 from tallyard.operators.skew import HotKeys, salted_join
-from tallyard.operators.tiles import Groups
-from tallyard.settings import Settings, task_slots
+from tallyard.operators.tiles import Groups, pair_side
+from tallyard.settings import task_slots
 from tallyard.workspace import materialize, materialize_counted
 
 PAIR = ("item_a", "item_b")
@@ -31,6 +30,14 @@ def pair_order() -> list[Column]:
     return [F.desc("n"), F.asc("item_a"), F.asc("item_b")]
 
 
+def both_directions(pairs: DataFrame, first: str, second: str) -> DataFrame:
+    """Each pair twice, with either item as ``first`` and the other as ``second``."""
+    forward = F.struct(F.col("item_a").alias(first), F.col("item_b").alias(second))
+    backward = F.struct(F.col("item_b").alias(first), F.col("item_a").alias(second))
+    others = [name for name in pairs.columns if name not in PAIR]
+    return pairs.select(F.inline(F.array(forward, backward)), *others)
+
+
 class Baskets:
     """Baskets of items, stored once as rows of ``basket`` and ``item``.
 
@@ -44,7 +51,7 @@ class Baskets:
         self.scope = list(scope)
         self.basket_key = [*scope, "basket"]
         self.item_key = [*scope, "item"]
-        self._settings = Settings.of(members.sparkSession)
+        self.pair_key = [*scope, *PAIR]
 
     @cached_property
     def groups(self) -> Groups:
@@ -54,17 +61,14 @@ class Baskets:
     def n_baskets(self) -> int:
         return self.groups.n_groups
 
-    @property
-    def n_members(self) -> int:
-        return self.groups.n_rows
-
     @cached_property
     def hot_items(self) -> HotKeys:
         return HotKeys.of(self.members, self.item_key, self.n_baskets)
 
-    def supports(self) -> DataFrame:
+    def supports(self, at_least: int = 1) -> DataFrame:
         """Each item's ``support``: the number of baskets that hold it."""
-        return self.members.groupBy(*self.item_key).agg(F.count("*").alias("support"))
+        supports = self.members.groupBy(*self.item_key).agg(F.count("*").alias("support"))
+        return supports.where(F.col("support") >= at_least)
 
     def restricted_to(self, items: DataFrame) -> "Baskets":
         wanted = items.select(*self.item_key)
@@ -79,12 +83,13 @@ class Baskets:
         where = F.lit(True) if where is None else where
         if min_count < 2 or self._is_light:
             return _expand(self.members, self.groups).where(where)
-        frequent = self.restricted_to(self.supports().where(F.col("support") >= min_count))
-        return frequent._shared_occurrences(where)
+        return self.restricted_to(self.supports(min_count))._shared_occurrences(where)
 
     def pair_counts(self, min_count: int = 2) -> DataFrame:
         """``item_a``, ``item_b`` and ``n`` of the pairs in at least ``min_count`` baskets."""
-        return self._count(self.occurrences(min_count), min_count)
+        if min_count < 2 or self._is_light:
+            return self._expanded_counts().where(F.col("n") >= min_count)
+        return self._count_among(self.supports(min_count), min_count)
 
     def top_pairs(self, k: int, min_count: int = 2) -> DataFrame:
         """Each scope's ``k`` most shared pairs, with their ``rank``.
@@ -95,12 +100,13 @@ class Baskets:
         if min_count < 2 or self._is_light:
             return top_k(self.pair_counts(min_count), pair_order(), k, self.scope)
 
-        supports = materialize(self.supports().where(F.col("support") >= min_count))
-        leaders = top_k(supports, [F.desc("support"), "item"], 3 * isqrt(2 * k), self.scope)
+        supports = materialize(self.supports(min_count))
+        n_leaders = 3 * isqrt(2 * k)
+        leaders = top_k(supports, [F.desc("support"), "item"], n_leaders, self.scope)
         first_list = top_k(self._count_among(leaders, min_count), pair_order(), k, self.scope)
         floors = first_list.where(F.col("rank") == k).select(*self.scope, F.col("n").alias("floor"))
         if self.scope:
-            supports = salted_join(supports, floors, self.scope, "left", self.n_members)
+            supports = salted_join(supports, floors, self.scope, "left", self.groups.n_rows)
         else:
             supports = supports.withColumn("floor", floors.scalar())
         contenders = supports.where(F.col("support") >= F.coalesce("floor", F.lit(min_count)))
@@ -109,77 +115,60 @@ class Baskets:
     @property
     def _is_light(self) -> bool:
         """Whether all pairs fit in one wave of tasks, so that no pruning pass would pay off."""
-        budget = self._settings.pairs_per_task * task_slots(self.members.sparkSession)
+        budget = self.groups.settings.pairs_per_task * task_slots(self.members.sparkSession)
         return self.groups.n_pairs <= budget
 
-    def _count(self, occurrences: DataFrame, min_count: int) -> DataFrame:
-        counts = occurrences.groupBy(*self.scope, *PAIR).agg(F.count("*").alias("n"))
-        return counts.where(F.col("n") >= min_count)
+    def _expanded_counts(self) -> DataFrame:
+        pairs = _expand(self.members, self.groups).groupBy(*self.pair_key)
+        return pairs.agg(F.count("*").alias("n"))
 
     def _count_among(self, items: DataFrame, min_count: int) -> DataFrame:
-        return self._count(self.restricted_to(items)._shared_occurrences(F.lit(True)), min_count)
+        return self.restricted_to(items)._shared_counts().where(F.col("n") >= min_count)
+
+    def _hold_back(self) -> tuple[DataFrame, DataFrame] | None:
+        """The marked members and the pairs of the listed ones, if that at least halves the work."""
+        if self._is_light or not self.groups.n_large:
+            return None
+        marked = materialize(mark_held(self.members, self.groups, self.hot_items))
+        listed = marked.where(~F.col("held")).drop("held")
+        listed_groups = Groups.of(listed, self.basket_key)
+        if 2 * listed_groups.n_pairs >= self.groups.n_pairs:
+            return None
+        return marked, _expand(listed, listed_groups)
+
+    def _look_up(self, pairs: DataFrame, marked: DataFrame) -> DataFrame:
+        distinct, n_pairs = materialize_counted(pairs.select(*self.pair_key).distinct())
+        return held_occurrences(distinct, marked, self.scope, n_pairs)
 
     def _shared_occurrences(self, where: Column) -> DataFrame:
-        """All occurrences of pairs that occur twice; holds items back if that halves the work."""
-        if not self._is_light and self.groups.largest > self._settings.tile_rows:
-            marked = materialize(mark_held_back(self.members, self.groups, self.hot_items))
-            listed = marked.where(~F.col("held")).drop("held")
-            listed_groups = Groups.of(listed, self.basket_key)
-            if 2 * listed_groups.n_pairs < self.groups.n_pairs:
-                direct = _expand(listed, listed_groups).where(where)
-                seen, n_seen = materialize_counted(direct.select(*self.scope, *PAIR).distinct())
-                found = held_back_occurrences(seen, marked, self.scope, n_seen)
-                return direct.unionByName(found.where(where))
-        return _expand(self.members, self.groups).where(where)
+        """All occurrences of the pairs that meet ``where`` in two baskets or more."""
+        held_back = self._hold_back()
+        if held_back is None:
+            return _expand(self.members, self.groups).where(where)
+        marked, listed_pairs = held_back
+        direct = listed_pairs.where(where)
+        found = self._look_up(direct.dropna(subset=["holder_a", "holder_b"]), marked)
+        return direct.drop("holder_a", "holder_b").unionByName(found.where(where))
 
+    def _shared_counts(self) -> DataFrame:
+        """Exact counts of all pairs in two baskets or more, and of some others.
 
-def pair_side(members: DataFrame, side: str, keys: Sequence[str]) -> DataFrame:
-    """Memberships as side ``a`` or ``b`` of a pair: all columns but ``keys`` get that suffix."""
-    return members.toDF(*(name if name in keys else f"{name}_{side}" for name in members.columns))
+        A pair is held in one basket at most: the smaller of its items' holders. If these are the
+        same, the pair is known to be there and need not be looked up.
+        """
+        held_back = self._hold_back()
+        if held_back is None:
+            return self._expanded_counts()
+        marked, listed_pairs = held_back
+        same_holder = F.col("holder_a") == F.col("holder_b")
+        seen = listed_pairs.select(*self.pair_key, F.lit(1), same_holder.cast("int"))
+        if self.groups.n_large > 1:
+            found = self._look_up(listed_pairs.where(~same_holder), marked)
+            seen = seen.union(found.select(*self.pair_key, F.lit(0), F.lit(1)))
+        n = F.sum("listed") + F.coalesce(F.max("held"), F.lit(0))
+        return seen.toDF(*self.pair_key, "listed", "held").groupBy(*self.pair_key).agg(n.alias("n"))
 
 
 def _expand(members: DataFrame, groups: Groups) -> DataFrame:
     left, right = (pair_side(members, side, groups.keys) for side in "ab")
     return groups.join(left, right, F.col("item_a") < F.col("item_b"))
-
-
-def mark_held_back(members: DataFrame, groups: Groups, hot_items: HotKeys) -> DataFrame:
-    """Add ``held``: whether the row's basket is larger than a tile and the item's largest."""
-    basket_key = list(groups.keys)
-    item_key = [*basket_key[:-1], "item"]
-    large = groups.sizes.where(F.col("_size") > Settings.of(members.sparkSession).tile_rows)
-    holders = (
-        groups.hot.join(members, large, basket_key)
-        .groupBy(*item_key)
-        .agg(F.max(F.struct("_size", "basket"))["basket"].alias("_holder"))
-    )
-    marked = hot_items.join(members, holders, item_key, "left")
-    return marked.withColumn("held", F.col("basket").eqNullSafe(F.col("_holder"))).drop("_holder")
-
-
-def held_back_occurrences(
-    pairs: DataFrame, marked: DataFrame, scope: Sequence[str], n_pairs: int
-) -> DataFrame:
-    """The occurrences of the ``n_pairs`` distinct ``pairs`` in which an item is ``held``.
-
-    An item is held in one basket at most, so a pair costs at most one probe per side.
-    """
-    basket_key = [*scope, "basket"]
-    held = marked.where("held").drop("held")
-    listed = marked.where(~F.col("held")).drop("held")
-    pairs = pairs.select(*scope, *PAIR)
-
-    def probe(side: str, other: str, partners: DataFrame) -> DataFrame:
-        holders = pair_side(held, side, basket_key)
-        probes = salted_join(pairs, holders, [*scope, f"item_{side}"], max_rows=n_pairs)
-        return probes.join(pair_side(partners, other, basket_key), [*basket_key, f"item_{other}"])
-
-    return probe("a", "b", marked.drop("held")).unionByName(probe("b", "a", listed))
-
-
-def both_directions(pairs: DataFrame, first: str, second: str) -> DataFrame:
-    """Each pair twice, with either item as ``first`` and the other as ``second``."""
-    forward = F.struct(F.col("item_a").alias(first), F.col("item_b").alias(second))
-    backward = F.struct(F.col("item_b").alias(first), F.col("item_a").alias(second))
-    others = [name for name in pairs.columns if name not in PAIR]
-    return pairs.select(F.inline(F.array(forward, backward)), *others)

@@ -1,10 +1,12 @@
 """Nearest points and chains of close points on the globe, without comparing all points.
 
-Points have an ``id`` and the ``x``, ``y`` and ``z`` of :func:`tallyard.functions.geo.cartesian`.
-They meet only within the same ``layer`` and in nearby cells of a grid in space.
+Points have an integer ``id`` and the ``x``, ``y`` and ``z`` of
+:func:`tallyard.functions.geo.cartesian`. They meet only within the same ``layer`` and in nearby
+cells of a grid in space.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 from math import sqrt
 
@@ -19,6 +21,7 @@ from tallyard.settings import Settings
 from tallyard.workspace import materialize, materialize_counted, write_and_read
 
 AXES = ("x", "y", "z")
+TARGET_AXES = ("to_x", "to_y", "to_z")
 CELL = ("cell_x", "cell_y", "cell_z")
 
 # Points within the same micrometre are one site. This bounds how often a cell can be subdivided.
@@ -36,10 +39,11 @@ def nearest(seekers: DataFrame, targets: DataFrame, radius: float) -> DataFrame:
     """
 
     def whole_metres(metres: Column) -> Column:
-        return F.when(F.round(metres) <= radius, F.round(metres).cast("int"))
+        rounded = F.floor(metres + 0.5).cast("int")
+        return F.when(rounded <= radius, rounded)
 
-    found = _best_targets(seekers, targets, radius + 1, whole_metres, per=("layer", "id"))
-    return found.withColumnRenamed("cost", "distance")
+    search = _GridSearch(radius + 1, whole_metres, per=("layer", "id"))
+    return search.best_targets(seekers, targets).withColumnRenamed("cost", "distance")
 
 
 def chains(points: DataFrame, radius: float) -> DataFrame:
@@ -49,89 +53,113 @@ def chains(points: DataFrame, radius: float) -> DataFrame:
     cube whose diagonal is below the radius belong together without being compared. What is left
     is whether two nearby cubes have any close pair, so a dense place adds no quadratic work.
     """
-    boxed, n_points = materialize_counted(points.withColumns(_cells(0.99 * radius / sqrt(3))))
+    boxed, n_points = materialize_counted(points.withColumns(_cells(AXES, 0.99 * radius / sqrt(3))))
     cubes = boxed.groupBy("layer", *CELL).agg(F.min("id").alias("cube"))
     boxed = materialize(salted_join(boxed, cubes, ["layer", *CELL], max_rows=n_points).drop(*CELL))
 
     def in_reach(metres: Column) -> Column:
         return F.when(metres <= radius, 0)
 
-    targets = boxed.select("layer", F.col("cube").alias("id"), *AXES)
-    reached = _best_targets(boxed, targets, radius + 1, in_reach, ("layer", "id", "cube", "target"))
+    search = _GridSearch(radius + 1, in_reach, per=("layer", "id", "cube", "target"))
+    reached = search.best_targets(boxed, boxed.select("layer", F.col("cube").alias("id"), *AXES))
     links = reached.where(F.col("cube") < F.col("target")).select("layer", "cube", "target")
     labels = component_labels(links.distinct().toDF("layer", *PAIR), ["layer"])
     labels = labels.withColumnRenamed("vertex", "cube")
     labelled = salted_join(boxed, labels, ["layer", "cube"], "left", n_points).select(
         "layer", F.col("id").alias("vertex"), F.coalesce("label", "cube").alias("label")
     )
-    named = name_groups(labelled, ["layer"])
-    return named.withColumnRenamed("vertex", "id")
+    return name_groups(labelled, ["layer"]).withColumnRenamed("vertex", "id")
 
 
-def _cells(side: float, prefix: str = "") -> dict[str, Column]:
-    return {cell: F.floor(F.col(prefix + axis) / side) for cell, axis in zip(CELL, AXES)}
-
-
-def _best_targets(
-    seekers: DataFrame,
-    targets: DataFrame,
-    reach: float,
-    cost: Callable[[Column], Column],
-    per: Sequence[str],
-) -> DataFrame:
-    """The least ``cost`` and then ``target`` for each value of the ``per`` columns.
+@dataclass(frozen=True)
+class _GridSearch:
+    """Finds the least ``cost`` and then ``target`` for each value of the ``per`` columns.
 
     ``cost`` maps metres to a number that never falls as they grow, or to null if they are too
-    many, as ``reach`` metres are. While some cell is crowded, seekers meet only the least target
-    of each of its parts, and follow only the parts that could still hold a better one.
+    many, as ``reach`` metres are. A cost with its target is an *offer*.
+
+    A seeker sends a *probe* to every cell in reach. While some cell is crowded, the cells are cut
+    into parts. A probe then meets only the least target of each part, and moves on into just those
+    parts that could hold a better offer than the best so far.
     """
-    place = [f"to_{axis}" for axis in AXES]
-    least = F.min(F.struct("target", *place)).alias("least")
-    kinds = ["layer", *(["target"] if "target" in per else [])]
-    sites = targets.select("layer", "id", *AXES).toDF("layer", "target", *place)
-    sites = sites.groupBy(*kinds, *_cells(SITE_METRES, "to_").values()).agg(least)
-    sites = materialize(sites.select("layer", "least.*"))
-
-    side = 2.0 * reach
-    probes = seekers
-    for cell, axis in zip(CELL, AXES):
-        first, last = (F.floor((F.col(axis) + shift) / side) for shift in (-reach, reach))
-        probes = probes.withColumn(cell, F.explode(F.sequence(first, last)))
-
-    steps = [F.col(axis) - F.col(to) for axis, to in zip(AXES, place)]
-    chord = F.sqrt(sum(step * step for step in steps))
-
-    def offer(chord_length: Column) -> Column:
-        price = cost(arc_length(chord_length))
-        return F.when(price.isNotNull(), F.struct(price.alias("cost"), "target"))
-
-    offers = []
-    while _is_crowded(sites, side):
+
+    reach: float
+    cost: Callable[[Column], Column]
+    per: tuple[str, ...]
+
+    def best_targets(self, seekers: DataFrame, targets: DataFrame) -> DataFrame:
+        sites = targets.select("layer", "id", *AXES).toDF("layer", "target", *TARGET_AXES)
+        sites = materialize(self._least_per_cell(sites, SITE_METRES).drop("n_sites"))
+        side = 2.0 * self.reach
+        probes = self._first_probes(seekers, side)
+
+        offers = []
+        while _is_crowded(sites, side):
+            met = write_and_read(self._meet_parts(probes, sites, side))
+            offers.append(met.select(*self.per, "offer"))
+            side /= SUBDIVISION
+            followed = met.where("promising").withColumns(_cells(TARGET_AXES, side))
+            probes = followed.select(*probes.columns).distinct()
+
+        met = salted_join(probes, sites.withColumns(_cells(TARGET_AXES, side)), ["layer", *CELL])
+        met = met.where(_chord() < self.reach).withColumn("offer", self._offer(_chord()))
+        offers.append(met.where(_beats_best("offer")).select(*self.per, "offer"))
+        all_offers = reduce(DataFrame.unionByName, offers).dropna(subset="offer")
+        best = all_offers.groupBy(*self.per).agg(F.min("offer").alias("best"))
+        return best.select(*(name for name in self.per if name != "target"), "best.*")
+
+    def _first_probes(self, seekers: DataFrame, side: float) -> DataFrame:
+        probes = seekers.withColumn("best", F.lit(None).cast("struct<cost:int,target:bigint>"))
+        for cell, axis in zip(CELL, AXES):
+            first = F.floor((F.col(axis) - self.reach) / side)
+            last = F.floor((F.col(axis) + self.reach) / side)
+            probes = probes.withColumn(cell, F.explode(F.sequence(first, last)))
+        return probes
+
+    def _meet_parts(self, probes: DataFrame, sites: DataFrame, side: float) -> DataFrame:
+        """The probes with the parts of their cells that give the best offer or are promising."""
         part_side = side / SUBDIVISION
-        parts = (
-            sites.withColumns(_cells(side, "to_"))
-            .groupBy(*kinds, *CELL, *_cells(part_side, "to_").values())
-            .agg(least, F.count("*").alias("n_sites"))
-            .select("layer", *CELL, "least.*", "n_sites")
+        parts = self._least_per_cell(sites, part_side).withColumns(_cells(TARGET_AXES, side))
+        # No site of a part is farther from its least one than the part's diagonal.
+        hope = self._offer(F.greatest(_chord() - 2 * part_side, F.lit(0.0)))
+        best = F.least("best", F.min("offer").over(Window.partitionBy(*self.per)))
+        return (
+            salted_join(probes, parts, ["layer", *CELL])
+            .withColumns({"offer": self._offer(_chord()), "hope": hope})
+            .where(_beats_best("hope"))
+            .withColumn("best", best)
+            .withColumn("promising", (F.col("n_sites") > 1) & _beats_best("hope"))
+            .where(F.col("promising") | (F.col("offer") == F.col("best")))
         )
-        hope = offer(F.greatest(chord - 2 * part_side, F.lit(0.0)))
-        met = salted_join(probes, parts, ["layer", *CELL])
-        met = met.withColumns({"offer": offer(chord), "hope": hope}).dropna(subset="hope")
-        met = met.withColumn("best", F.min("offer").over(Window.partitionBy(*per)))
-        promising = (F.col("n_sites") > 1) & F.coalesce(F.col("hope") < F.col("best"), F.lit(True))
-        met = write_and_read(met.where(promising | (F.col("offer") == F.col("best"))))
-        offers.append(met.select(*per, "offer"))
-        probes = met.where(promising).withColumns(_cells(part_side, "to_"))
-        probes, side = probes.select(*seekers.columns, *CELL).distinct(), part_side
-
-    met = salted_join(probes, sites.withColumns(_cells(side, "to_")), ["layer", *CELL])
-    offers.append(met.where(chord < reach).select(*per, offer(chord).alias("offer")))
-    valid = reduce(DataFrame.unionByName, offers).dropna(subset="offer")
-    best = valid.groupBy(*per).agg(F.min("offer").alias("best"))
-    return best.select(*(name for name in per if name != "target"), "best.*")
+
+    def _least_per_cell(self, sites: DataFrame, side: float) -> DataFrame:
+        """The site that stands for each cell, or for each cell and target, with ``n_sites``."""
+        kinds = ["layer", "target"] if "target" in self.per else ["layer"]
+        cells = sites.groupBy(*kinds, *_cells(TARGET_AXES, side).values()).agg(
+            F.min(F.struct("target", *TARGET_AXES)).alias("least"), F.count("*").alias("n_sites")
+        )
+        return cells.select("layer", "least.*", "n_sites")
+
+    def _offer(self, chord: Column) -> Column:
+        cost = self.cost(arc_length(chord))
+        return F.when(cost.isNotNull(), F.struct(cost.alias("cost"), "target"))
+
+
+def _cells(axes: tuple[str, ...], side: float) -> dict[str, Column]:
+    return {cell: F.floor(F.col(axis) / side) for cell, axis in zip(CELL, axes)}
+
+
+def _chord() -> Column:
+    """The straight distance between a seeker and a site."""
+    steps = [F.col(axis) - F.col(to) for axis, to in zip(AXES, TARGET_AXES)]
+    return F.sqrt(sum(step * step for step in steps))
+
+
+def _beats_best(offer: str) -> Column:
+    return F.coalesce(F.col(offer) < F.col("best"), F.col(offer).isNotNull())
 
 
 def _is_crowded(sites: DataFrame, side: float) -> bool:
-    populations = sites.groupBy("layer", *_cells(side, "to_").values()).count()
+    populations = sites.groupBy("layer", *_cells(TARGET_AXES, side).values()).count()
     limit = Settings.of(sites.sparkSession).cell_points
     return not populations.where(F.col("count") > limit).isEmpty()

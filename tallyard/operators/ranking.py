@@ -33,16 +33,19 @@ def rank_all(rows: DataFrame, order: Order, accumulate: str | None = None) -> Da
     shuffle partition, meet in one task. The sort is checkpointed because its range bounds come
     from a sample and could differ between two evaluations.
     """
-    ranges = materialize(rows.orderBy(*order).withColumn("_range", F.spark_partition_id()))
-    amounts = {"rank": F.lit(1)} | ({"running_total": F.col(accumulate)} if accumulate else {})
-
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    totals = ranges.groupBy("_range").agg(*(F.sum(a).alias(name) for name, a in amounts.items()))
-    offsets = totals.select(
-        "_range",
-        *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"_{name}") for name in amounts),
-    )
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    ranges = materialize(rows.orderBy(*order).withColumns(places))
+    amount = F.col(accumulate) if accumulate else F.lit(0)
+
+    def in_earlier_ranges(total: Column) -> Column:
+        return F.sum(total).over(Window.orderBy("_range")) - total
 
-    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running = [(F.col(f"_{name}") + F.sum(a).over(within)).alias(name) for name, a in amounts.items()]
-    return ranges.join(F.broadcast(offsets), "_range").select(*running, *rows.columns)
+    offsets = ranges.groupBy("_range").agg(
+        (in_earlier_ranges(F.count("*")) + 1 - F.min("_place")).alias("_rank_offset"),
+        in_earlier_ranges(F.sum(amount)).alias("_earlier_total"),
+    )
+    added = [(F.col("_place") + F.col("_rank_offset")).alias("rank")]
+    if accumulate:
+        within_range = F.sum(amount).over(Window.partitionBy("_range").orderBy("_place"))
+        added.append((F.col("_earlier_total") + within_range).alias("running_total"))
+    return ranges.join(F.broadcast(offsets), "_range").select(*added, *rows.columns)

@@ -11,9 +11,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyard.operators.pairs import Baskets, pair_side
+from tallyard.operators.pairs import Baskets
 from tallyard.operators.skew import salted_join
-from tallyard.operators.tiles import Groups
+from tallyard.operators.tiles import Groups, pair_side
 from tallyard.settings import Settings
 from tallyard.workspace import materialize, materialize_counted
 
@@ -110,6 +110,6 @@ def _overlaps(candidates: DataFrame, n_candidates: int, members: DataFrame) -> D
     probes = probes.withColumn("block_a", F.col("block_b") % n_blocks("size_a"))
     for side in "ab":
         keys = [f"basket_{side}", f"block_{side}"]
-        probes = salted_join(probes, pair_side(arrays, side, ()), keys, max_rows=n_candidates)
+        probes = salted_join(probes, pair_side(arrays, side), keys, max_rows=n_candidates)
     shared = F.size(F.array_intersect("items_a", "items_b"))
     return probes.groupBy(*candidates.columns).agg(F.sum(shared).alias("n_shared"))

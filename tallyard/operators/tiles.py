@@ -13,21 +13,38 @@ from tallyard.settings import Settings, shuffle_partitions, task_slots
 
 @dataclass(frozen=True)
 class Groups:
-    """The groups of a table, measured once so that pair work can be planned before it is done."""
+    """The groups of a table, measured once so that pair work can be planned before it is done.
+
+    ``sizes`` has each group's keys and ``_size``. A group is *large* if it exceeds a tile.
+    """
 
     keys: tuple[str, ...]
     sizes: DataFrame
+    settings: Settings
     n_groups: int
+    n_large: int
     n_rows: int
     n_pairs: float
     largest: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
+        settings = Settings.of(rows.sparkSession)
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
         size = F.col("_size")
-        totals = sizes.agg(F.count("*"), F.sum(size), F.sum(size / 2 * (size - 1)), F.max(size))
-        return cls(tuple(keys), sizes, *(value or 0 for value in totals.first()))
+        totals = sizes.agg(
+            F.count("*").alias("n_groups"),
+            F.count_if(size > settings.tile_rows).alias("n_large"),
+            F.sum(size).alias("n_rows"),
+            F.sum(size / 2 * (size - 1)).alias("n_pairs"),
+            F.max(size).alias("largest"),
+        ).first()
+        figures = {name: value or 0 for name, value in totals.asDict().items()}
+        return cls(tuple(keys), sizes, settings, **figures)
+
+    @property
+    def large(self) -> DataFrame:
+        return self.sizes.where(F.col("_size") > self.settings.tile_rows)
 
     @cached_property
     def hot(self) -> HotKeys:
@@ -41,27 +58,29 @@ class Groups:
         own. So every pair meets exactly once and no task gets a whole large group.
         """
         spark = left.sparkSession
-        settings = Settings.of(spark)
         keys = list(self.keys)
-        if self.largest > settings.tile_rows:
-            large = self.sizes.where(F.col("_size") > settings.tile_rows)
-            cuts = large.select(*keys, F.ceil(F.col("_size") / settings.tile_rows).alias("_blocks"))
-            left = _to_tiles(self.hot.join(left, cuts, keys, "left"), own="_row", across="_column")
-            right = _to_tiles(self.hot.join(right, cuts, keys, "left"), own="_column", across="_row")
+        if self.n_large:
+            left = self._to_tiles(left, own="_row", across="_column")
+            right = self._to_tiles(right, own="_column", across="_row")
             keys += ["_row", "_column"]
 
         # Adaptive execution sizes tasks by their input, which says little about a join's output.
-        wanted = int(self.n_pairs / settings.pairs_per_task)
+        wanted = int(self.n_pairs / self.settings.pairs_per_task)
         tasks = max(task_slots(spark), min(wanted, shuffle_partitions(spark)))
         left, right = (side.repartition(tasks, *keys) for side in (left, right))
         return left.hint("merge").join(right, keys).where(condition).drop("_row", "_column")
 
+    def _to_tiles(self, rows: DataFrame, own: str, across: str) -> DataFrame:
+        """Put each row in one block, and copy it to that block's tile with every opposite block."""
+        blocks = F.ceil(F.coalesce("_size", F.lit(1)) / self.settings.tile_rows).cast("int")
+        return (
+            self.hot.join(rows, self.large, self.keys, "left")
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), blocks).cast("int"))
+            .withColumn(across, F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .drop("_size")
+        )
+
 
-def _to_tiles(rows: DataFrame, own: str, across: str) -> DataFrame:
-    """Put each row in one block, and copy it to that block's tile with every opposite block."""
-    blocks = F.coalesce("_blocks", F.lit(1)).cast("int")
-    return (
-        rows.withColumn(own, F.pmod(F.xxhash64(*rows.columns), blocks).cast("int"))
-        .withColumn(across, F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .drop("_blocks")
-    )
+def pair_side(rows: DataFrame, side: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Rows as side ``a`` or ``b`` of a pair: all columns but ``keys`` get that suffix."""
+    return rows.toDF(*(name if name in keys else f"{name}_{side}" for name in rows.columns))

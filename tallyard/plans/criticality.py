@@ -5,7 +5,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.analytics import criticality, station_areas
+from tallyard.analytics import criticality, station_areas, timeslot_reports
 from tallyard.filesystem import Location
 from tallyard.incremental.stations import DailyOccupancy, TimeslotCounts
 from tallyard.jobs import station_criticality
@@ -55,32 +55,42 @@ def criticality_report_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_timeslot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's whole week: how often it is full and how often empty in each time slot."""
-    return criticality.timeslot_profile(_readings(spark, data_dir))
+    return timeslot_reports.timeslot_profile(_readings(spark, data_dir))
 
 
 def criticality_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How large the report would be at each criticality limit."""
-    return criticality.limit_sweep(_readings(spark, data_dir))
+    return timeslot_reports.limit_sweep(_readings(spark, data_dir))
 
 
 def station_worst_timeslot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's most critical time slot, and how many critical ones it has."""
-    return criticality.worst_timeslots(_readings(spark, data_dir))
+    return timeslot_reports.worst_timeslots(_readings(spark, data_dir))
+
+
+def station_critical_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's consecutive critical hours as periods, to plan shifts by."""
+    return timeslot_reports.critical_periods(_readings(spark, data_dir))
+
+
+def criticality_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The critical time slots with error margins, to tell sure ones from those of few readings."""
+    return timeslot_reports.confidence_bounds(_readings(spark, data_dir))
 
 
 def criticality_valid_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The critical time slots rechecked without unreadable values, to expose faulty sensors."""
-    return criticality.recheck_with_valid_values(_readings(spark, data_dir))
+    return timeslot_reports.recheck_with_valid_values(_readings(spark, data_dir))
 
 
 def criticality_weekly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's criticality from week to week."""
-    return criticality.weekly_change(_readings(spark, data_dir))
+    return timeslot_reports.weekly_change(_readings(spark, data_dir))
 
 
 def criticality_sample_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the network's criticality from a random tenth of the readings."""
-    return criticality.sample_estimate(_readings(spark, data_dir))
+    return timeslot_reports.sample_estimate(_readings(spark, data_dir))
 
 
 def district_criticality_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +108,11 @@ def station_nearby_alternatives(spark: SparkSession, data_dir: str) -> DataFrame
     return station_areas.nearby_alternatives(_readings(spark, data_dir), _stations(spark, data_dir))
 
 
+def station_rebalancing_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each critical time slot, the nearest station within 2 km that often runs empty then."""
+    return station_areas.rebalancing_moves(_readings(spark, data_dir), _stations(spark, data_dir))
+
+
 def critical_station_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of neighbouring stations that are critical at the same weekday and hour."""
     return station_areas.hotspots(_readings(spark, data_dir), _stations(spark, data_dir))
@@ -120,5 +135,5 @@ def stream_criticality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sliding_criticality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three-hour periods in which a station was critical, after all readings have streamed in."""
+    """The three-hour periods in which a station was critical, from a stream of all readings."""
     return backfill_stream(SlidingCriticalityStream, spark, data_dir)

@@ -4,9 +4,9 @@ from tallyard.plans.shared_sql import (
     COUNTS,
     READINGS,
     REGISTER_RECORDS,
+    STATION_RECORDS,
     clock_time,
     slot_count,
-    tab_records,
     whole_number,
 )
 
@@ -42,7 +42,7 @@ slots AS (
 listings AS (
     SELECT {whole_number("f[1]")} AS id, nullif(f[3], '') AS longitude,
            nullif(f[4], '') AS latitude, nullif(f[5], '') AS district
-    FROM {tab_records("station_tsv_lines", "id", "name", "longitude", "latitude", "district")})
+    FROM {STATION_RECORDS})
 SELECT station, dayofweek, hour, criticality, longitude, latitude, district
 FROM slots LEFT JOIN listings ON station = id WHERE 100 * busy_rows >= 15 * total_rows"""
 
@@ -71,6 +71,33 @@ FROM slots WHERE criticality >= 0.15
 QUALIFY row_number() OVER (
     PARTITION BY station ORDER BY criticality DESC, number_dayofweek, hour) = 1"""
 
+STATION_CRITICAL_PERIODS = f"""WITH RECURSIVE {_SLOTS},
+critical AS (
+    SELECT *, (number_dayofweek - 1) * 24 + hour::INT AS h,
+           count(*) OVER (PARTITION BY station) AS n_critical
+    FROM slots WHERE criticality >= 0.15),
+walked(station, dayofweek, hour, h, step) AS (
+    SELECT station, dayofweek, hour, h, 1 FROM critical c
+    WHERE n_critical = 168 AND h = 0 OR NOT EXISTS (
+        SELECT 1 FROM critical p WHERE p.station = c.station AND (p.h + 1) % 168 = c.h)
+    UNION ALL
+    SELECT w.station, w.dayofweek, w.hour, c.h, step + 1
+    FROM walked w JOIN critical c ON c.station = w.station AND c.h = (w.h + 1) % 168
+    WHERE step < 168)
+SELECT station, w.dayofweek, w.hour, count(*) AS n_hours, sum(total_rows)::BIGINT AS total_rows,
+       sum(busy_rows)::BIGINT AS busy_rows, sum(c.busy_rows) / sum(c.total_rows) AS criticality
+FROM walked w JOIN critical c USING (station, h) GROUP BY station, w.dayofweek, w.hour"""
+
+CRITICALITY_CONFIDENCE = f"""WITH {_SLOTS},
+terms AS (
+    SELECT *, 1.96 ** 2 / total_rows AS q,
+           1.96 * sqrt((criticality * (1 - criticality) + q / 4) / total_rows) AS margin
+    FROM slots WHERE criticality >= 0.15)
+SELECT station, dayofweek, hour, total_rows, criticality,
+       (criticality + q / 2 - margin) / (1 + q) AS low,
+       (criticality + q / 2 + margin) / (1 + q) AS high, low >= 0.15 AS certain
+FROM terms"""
+
 CRITICALITY_VALID_ONLY = f"""WITH {_SLOTS}
 SELECT station, dayofweek, hour, criticality, invalid_rows, valid_criticality,
        coalesce(valid_criticality >= 0.15, false) AS confirmed
@@ -113,6 +140,16 @@ options AS (
 SELECT station, dayofweek, hour, criticality, alternative, distance_m
 FROM slots LEFT JOIN options USING (station, dayofweek, hour) WHERE criticality >= 0.15"""
 
+STATION_REBALANCING_MOVES = f"""WITH {_SLOTS}, {_DISTANCES},
+options AS (
+    SELECT d.station, dayofweek, hour, other AS destination, round(metres)::INT AS distance_m
+    FROM distances d JOIN slots ON slots.station = other
+    WHERE round(metres) <= 2000 AND criticality < 0.15 AND 100 * empty_rows >= 15 * total_rows
+    QUALIFY row_number() OVER (
+        PARTITION BY d.station, dayofweek, hour ORDER BY round(metres), other) = 1)
+SELECT station, dayofweek, hour, criticality, destination, distance_m
+FROM slots LEFT JOIN options USING (station, dayofweek, hour) WHERE criticality >= 0.15"""
+
 CRITICAL_STATION_HOTSPOTS = f"""WITH RECURSIVE {_SLOTS}, {_DISTANCES},
 critical AS (
     SELECT station, dayofweek, hour FROM slots SEMI JOIN positions USING (station)

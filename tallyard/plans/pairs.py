@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.analytics import baskets, product_network, product_pairs
+from tallyard.analytics import baskets, lookalikes, product_network, product_pairs, recommendations
 from tallyard.incremental.pairs import ProductPairCounts
 from tallyard.jobs import product_pairs as pair_job
 from tallyard.models.embeddings import product_vectors
-from tallyard.operators.pairs import PAIR, Baskets, pair_order
+from tallyard.operators.pairs import Baskets, pair_order
 from tallyard.operators.ranking import rank_all
-from tallyard.operators.similarity import similar_baskets
 from tallyard.plans.backfill import backfill_stream, backfill_table
 from tallyard.sources.tables import read_table, unpack_lines
 from tallyard.streaming.reviews import FirstReviewFeed, ProductPairStream
@@ -50,6 +49,11 @@ def product_pair_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_all(_baskets(spark, data_dir).pair_counts(), pair_order())
 
 
+def order_part_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 pairs of parts that are most often in one order."""
+    return baskets.order_baskets(read_table(spark, data_dir, "lineitem")).top_pairs(100)
+
+
 def customer_part_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 pairs of parts that most customers have both bought."""
     orders, lineitem = (read_table(spark, data_dir, name) for name in ("orders", "lineitem"))
@@ -68,7 +72,12 @@ def product_top_partners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five new products for every user, from the partners of the products they have."""
-    return product_pairs.recommendations(_baskets(spark, data_dir))
+    return recommendations.recommend(_baskets(spark, data_dir))
+
+
+def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the recommendations foresee a user's newest product, next to the best sellers."""
+    return recommendations.hit_rates(_reviews(spark, data_dir))
 
 
 def product_pairs_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,16 +107,22 @@ def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of accounts that share five products or more, and half of all they review."""
-    similar = similar_baskets(_baskets(spark, data_dir), min_similarity=0.5, min_shared=5)
-    return similar.withColumnsRenamed({"basket_a": "user_a", "basket_b": "user_b"})
+    return lookalikes.similar_users(_baskets(spark, data_dir))
+
+
+def account_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole groups of accounts that are joined by chains of similar baskets."""
+    return lookalikes.account_rings(_baskets(spark, data_dir))
 
 
 def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products with five users or more that share half of them, such as variants."""
-    members = baskets.memberships(_reviews(spark, data_dir)).distinct()
-    audiences = Baskets(members.toDF("item", "basket"))
-    similar = similar_baskets(audiences, min_similarity=0.5, min_size=5)
-    return similar.select("basket_a", "basket_b", "similarity").toDF(*PAIR, "similarity")
+    return lookalikes.similar_products(_reviews(spark, data_dir))
+
+
+def product_copied_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs whose count is raised by one review being posted on both products."""
+    return lookalikes.copied_pairs(_reviews(spark, data_dir))
 
 
 def product_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,43 @@ pairs AS (
     FROM members a JOIN members b ON a.basket = b.basket AND a.item < b.item
     GROUP BY ALL HAVING n > 1)"""
 
-_BASKETS = f"""{REVIEWS},
-members AS (SELECT DISTINCT user_id AS basket, product_id AS item FROM keyed),
+_ARCS = f"""
 sizes AS (SELECT basket, count(*) AS size FROM members GROUP BY basket),
 supports AS (SELECT item, count(*) AS n_users FROM members GROUP BY item),
 {_PAIRS},
 arcs AS (SELECT * FROM pairs UNION ALL SELECT item_b, item_a, n FROM pairs)"""
 
+_BASKETS = f"""{REVIEWS},
+members AS (SELECT DISTINCT user_id AS basket, product_id AS item FROM keyed),
+{_ARCS}"""
+
+_FIRSTS = f"""{REVIEWS},
+firsts AS (
+    SELECT user_id, product_id, min(review_time) AS t
+    FROM timed SEMI JOIN keyed USING (review_id) GROUP BY ALL)"""
+
+_RECOMMENDED = """
+partners AS (
+    SELECT * FROM arcs
+    QUALIFY row_number() OVER (PARTITION BY item_a ORDER BY n DESC, item_b) <= 20),
+votes AS (
+    SELECT basket, item_b AS item, sum(n)::BIGINT AS strength
+    FROM members JOIN partners ON members.item = item_a GROUP BY basket, item_b),
+recommended AS (
+    SELECT basket AS user_id,
+           row_number() OVER (PARTITION BY basket ORDER BY strength DESC, item)::INT AS rank,
+           item AS product_id, strength
+    FROM votes ANTI JOIN members USING (basket, item) QUALIFY rank <= 5)"""
+
+_SIMILAR_USERS = f"""{_BASKETS},
+sized AS (SELECT * FROM members JOIN sizes USING (basket) WHERE size >= 5),
+alike AS (
+    SELECT a.basket AS user_a, b.basket AS user_b, count(*) AS n_shared,
+           a.size + b.size - count(*) AS n_either, n_shared / n_either AS similarity
+    FROM sized a JOIN sized b USING (item) WHERE a.basket < b.basket
+    GROUP BY a.basket, b.basket, a.size, b.size
+    HAVING n_shared >= 5 AND 2 * n_shared >= n_either)"""
+
 _EXPORT_MEMBERS = """
 members AS (
     SELECT DISTINCT split_part(line, ',', 3) AS basket, split_part(line, ',', 2) AS item
@@ -36,6 +66,10 @@ pairs AS (
     WHERE a.place < b.place GROUP BY ALL HAVING n > 1)
 {_TOP_100}"""
 
+ORDER_PART_PAIRS = f"""WITH
+members AS (SELECT DISTINCT l_orderkey AS basket, l_partkey AS item FROM lineitem),
+{_PAIRS} {_TOP_100}"""
+
 CUSTOMER_PART_PAIRS = f"""WITH
 members AS (
     SELECT DISTINCT o_custkey AS basket, l_partkey AS item
@@ -74,16 +108,26 @@ SELECT item_a AS product_id,
        item_b AS partner_id, n, similarity
 FROM scored QUALIFY rank <= 10"""
 
-USER_RECOMMENDATIONS = f"""WITH {_BASKETS},
-partners AS (
-    SELECT * FROM arcs QUALIFY row_number() OVER (PARTITION BY item_a ORDER BY n DESC, item_b) <= 20),
-votes AS (
-    SELECT basket, item_b AS item, sum(n)::BIGINT AS strength
-    FROM members JOIN partners ON members.item = item_a GROUP BY basket, item_b)
-SELECT basket AS user_id,
-       row_number() OVER (PARTITION BY basket ORDER BY strength DESC, item)::INT AS rank,
-       item AS product_id, strength
-FROM votes ANTI JOIN members USING (basket, item) QUALIFY rank <= 5"""
+USER_RECOMMENDATIONS = f"WITH {_BASKETS}, {_RECOMMENDED} SELECT * FROM recommended"
+
+RECOMMENDATION_HIT_RATE = f"""WITH {_FIRSTS},
+hidden AS (
+    SELECT * FROM firsts
+    QUALIFY count(*) OVER (PARTITION BY user_id) > 1
+        AND row_number() OVER (PARTITION BY user_id ORDER BY t DESC, product_id DESC) = 1),
+members AS (
+    SELECT user_id AS basket, product_id AS item
+    FROM firsts ANTI JOIN hidden USING (user_id, product_id)),
+{_ARCS}, {_RECOMMENDED},
+trials AS (
+    SELECT 'pairs' AS method, rank IS NOT NULL AS hit
+    FROM hidden LEFT JOIN recommended USING (user_id, product_id)
+    UNION ALL
+    SELECT 'best_sellers',
+           product_id IN (SELECT item FROM supports ORDER BY n_users DESC, item LIMIT 5)
+    FROM hidden)
+SELECT method, count(*) AS n_users, count(*) FILTER (hit) AS n_hits, avg(hit::INT) AS hit_rate
+FROM trials GROUP BY method"""
 
 PRODUCT_PAIRS_BY_YEAR = f"""WITH {REVIEWS},
 members AS (
@@ -101,10 +145,7 @@ FROM pairs c LEFT JOIN pairs p
   ON p.review_year = c.review_year - 1 AND p.item_a = c.item_a AND p.item_b = c.item_b
 WHERE c.n > 1 QUALIFY rank <= 100"""
 
-PRODUCT_FOLLOW_UPS = f"""WITH {REVIEWS},
-firsts AS (
-    SELECT user_id, product_id, min(review_time) AS t
-    FROM timed SEMI JOIN keyed USING (review_id) GROUP BY ALL)
+PRODUCT_FOLLOW_UPS = f"""WITH {_FIRSTS}
 SELECT a.product_id AS first_item, b.product_id AS next_item, count(*) AS n,
        avg(b.t - a.t) / 86400 AS mean_days
 FROM firsts a JOIN firsts b USING (user_id)
@@ -143,12 +184,27 @@ SELECT items, len(items)::INT AS n_items, count(*) AS n,
        count(*) / (SELECT count(*) FROM sizes) AS support
 FROM found GROUP BY items"""
 
-SIMILAR_REVIEWERS = f"""WITH {_BASKETS},
-sized AS (SELECT * FROM members JOIN sizes USING (basket) WHERE size >= 5)
-SELECT a.basket AS user_a, b.basket AS user_b, count(*) AS n_shared,
-       a.size + b.size - count(*) AS n_either, n_shared / n_either AS similarity
-FROM sized a JOIN sized b USING (item) WHERE a.basket < b.basket
-GROUP BY a.basket, b.basket, a.size, b.size HAVING n_shared >= 5 AND 2 * n_shared >= n_either"""
+SIMILAR_REVIEWERS = f"WITH {_SIMILAR_USERS} SELECT * FROM alike"
+
+ACCOUNT_RINGS = f"""WITH RECURSIVE {_SIMILAR_USERS},
+steps AS (SELECT user_a, user_b FROM alike UNION SELECT user_b, user_a FROM alike),
+reached(user_id, root) AS (
+    SELECT user_a, user_a FROM steps
+    UNION
+    SELECT user_b, root FROM reached JOIN steps ON user_id = user_a)
+SELECT user_id, min(root) AS ring, count(*) AS n_accounts FROM reached GROUP BY user_id"""
+
+PRODUCT_COPIED_PAIRS = f"""WITH {REVIEWS},
+latest AS (
+    SELECT * FROM keyed
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, product_id ORDER BY review_time DESC NULLS LAST, review_id DESC) = 1)
+SELECT a.product_id AS item_a, b.product_id AS item_b, count(*) AS n,
+       count(*) FILTER (a.review_text = b.review_text AND a.review_text <> ''
+                        AND a.review_time IS NOT DISTINCT FROM b.review_time) AS n_copied,
+       n_copied / n AS copied_share
+FROM latest a JOIN latest b USING (user_id)
+WHERE a.product_id < b.product_id GROUP BY item_a, item_b HAVING n > 1 AND n_copied > 0"""
 
 APPROX_SIMILAR_PRODUCTS = f"""WITH {_BASKETS},
 sized AS (SELECT * FROM members JOIN supports USING (item) WHERE n_users >= 5)

@@ -22,7 +22,8 @@ def reviews_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_words_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 words most typical of each star rating."""
-    return review_texts.typical_words(read_texts(spark, data_dir, "reviews", "score", "review_text"))
+    reviews = read_texts(spark, data_dir, "reviews", "score", "review_text")
+    return review_texts.typical_words(reviews)
 
 
 def review_rising_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,13 @@ def words_of(text: str) -> str:
 
 
 def whole_number(text: str, data_type: str = "BIGINT") -> str:
-    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN try_cast({text} AS {data_type}) END"
+    is_whole = f"regexp_full_match({text}, '[+-]?[0-9]+')"
+    return f"CASE WHEN {is_whole} THEN try_cast({text} AS {data_type}) END"
+
+
+def decimal_number(text: str) -> str:
+    is_decimal = rf"regexp_full_match({text}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')"
+    return f"CASE WHEN {is_decimal} THEN try_cast({text} AS DOUBLE) END"
 
 
 def slot_count(text: str) -> str:
@@ -42,6 +48,10 @@ REGISTER_RECORDS = tab_records(
     "register_tsv_lines", "station", "used_slots", "free_slots", "timestamp"
 )
 
+STATION_RECORDS = tab_records(
+    "station_tsv_lines", "id", "name", "longitude", "latitude", "district"
+)
+
 REVIEWS = """
 keyed AS (SELECT * FROM reviews WHERE user_id <> '' AND product_id <> ''),
 timed AS (

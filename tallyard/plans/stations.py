@@ -24,9 +24,17 @@ def register_tsv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.run(spark, "register", files, f"{output}/table", f"{output}/quarantine")
 
 
+def stations_tsv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station list files loaded into a typed table, together with the lines that were set aside."""
+    output = scratch_path(spark, "station-ingest")
+    files = unpack_lines(spark, data_dir, "station_tsv_lines")
+    return ingest.run(spark, "stations", files, f"{output}/table", f"{output}/quarantine")
+
+
 def register_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types that the values of each register file suggest."""
-    return infer_register_types(read_texts(spark, data_dir, "register_tsv_lines", "file_name", "line"))
+    lines = read_texts(spark, data_dir, "register_tsv_lines", "file_name", "line")
+    return infer_register_types(lines)
 
 
 def readings_clean(spark: SparkSession, data_dir: str) -> DataFrame:

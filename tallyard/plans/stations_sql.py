@@ -1,6 +1,13 @@
 """DuckDB SQL that states the results of the queries on the readings themselves."""
 
-from tallyard.plans.shared_sql import READINGS, REGISTER_RECORDS, clock_time, whole_number
+from tallyard.plans.shared_sql import (
+    READINGS,
+    REGISTER_RECORDS,
+    STATION_RECORDS,
+    clock_time,
+    decimal_number,
+    whole_number,
+)
 
 REGISTER_TSV_INGEST = f"""WITH
 typed AS (
@@ -15,7 +22,22 @@ SELECT * EXCLUDE (line, f) FROM judged WHERE status = 'ok'
 UNION ALL BY NAME
 SELECT status, line AS bad_line FROM judged WHERE status <> 'ok'"""
 
-REGISTER_TYPE_INFERENCE = rf"""WITH
+STATIONS_TSV_INGEST = f"""WITH
+typed AS (
+    SELECT line, f, {whole_number("f[1]")} AS station_id, nullif(f[2], '') AS station_name,
+           {decimal_number("f[3]")} AS longitude, {decimal_number("f[4]")} AS latitude,
+           nullif(f[5], '') AS district
+    FROM {STATION_RECORDS}),
+judged AS (
+    SELECT CASE WHEN len(f) <> 5 THEN 'bad_shape' WHEN station_id IS NULL THEN 'bad_station'
+                WHEN f[3] <> '' AND longitude IS NULL OR f[4] <> '' AND latitude IS NULL
+                THEN 'bad_number' ELSE 'ok' END AS status, *
+    FROM typed)
+SELECT * EXCLUDE (line, f) FROM judged WHERE status = 'ok'
+UNION ALL BY NAME
+SELECT status, line AS bad_line FROM judged WHERE status <> 'ok'"""
+
+REGISTER_TYPE_INFERENCE = f"""WITH
 cells AS (
     SELECT file_name, unnest(['station', 'used_slots', 'free_slots', 'timestamp']) AS column_name,
            nullif(unnest(f[1:4]), '') AS v
@@ -25,8 +47,7 @@ SELECT file_name, column_name,
            WHEN 0 THEN 'string'
            WHEN count({whole_number("v", "INT")}) THEN 'int'
            WHEN count({whole_number("v")}) THEN 'bigint'
-           WHEN count(*) FILTER (regexp_full_match(v, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)'))
-               THEN 'double'
+           WHEN count({decimal_number("v")}) THEN 'double'
            WHEN count({clock_time("v")}) THEN 'timestamp'
            ELSE 'string' END AS inferred_type,
        count(v) AS n_values, count(*) - count(v) AS n_missing

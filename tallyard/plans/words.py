@@ -55,6 +55,12 @@ def word_prefix_completions(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.prefix_completions(words.word_counts(_lines(spark, data_dir)))
 
 
+def document_common_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longer words of all documents that are more than 1 percent as frequent as the top one."""
+    documents = read_texts(spark, data_dir, "documents", "text")
+    return words.word_counts(documents, "text", min_length=4, percent_of_max=1)
+
+
 def language_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most frequent words in the documents of each language."""
     documents = read_texts(spark, data_dir, "documents", "lang", "text")

@@ -40,6 +40,11 @@ SELECT prefix, row_number() OVER (PARTITION BY prefix ORDER BY n DESC, word)::IN
        sum(n) OVER (PARTITION BY prefix)::BIGINT AS prefix_n
 FROM entries QUALIFY rank <= 10"""
 
+DOCUMENT_COMMON_WORDS = f"""WITH
+occurrences AS (SELECT unnest({words_of("text")}) AS word FROM documents)
+SELECT word, count(*) AS n FROM occurrences WHERE length(word) >= 4 GROUP BY word
+QUALIFY max(n) OVER () = 1 OR 100 * n > max(n) OVER ()"""
+
 LANGUAGE_TOP_WORDS = f"""WITH
 occurrences AS (SELECT lang, doc_id, unnest({words_of("text")}) AS word FROM documents),
 counts AS (

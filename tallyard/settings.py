@@ -12,7 +12,7 @@ PREFIX = "spark.tallyard."
 
 @dataclass(frozen=True)
 class Settings:
-    hot_key_rows: int = 500_000
+    hot_key_rows: int = 100_000
     """A key with more rows than this is split over several tasks."""
 
     broadcast_rows: int = 200_000

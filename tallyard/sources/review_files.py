@@ -7,10 +7,11 @@ anywhere, and the first line of a file need not be one.
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.parsing import field, whole_number
+from tallyard.sources.text import read_lines
 from tallyard.sources.verdicts import with_verdict
 
 HEADER_START = "Id,ProductId,UserId"
@@ -32,18 +33,20 @@ REVIEW_FIELDS = {
 CSV_OPTIONS = {"quote": '"', "escape": '"', "columnNameOfCorruptRecord": "misshapen"}
 
 
-def review_keys(lines: DataFrame) -> DataFrame:
+def read_review_keys(spark: SparkSession, path: str) -> DataFrame:
     """``user_id`` and ``product_id`` of each line that is no header; null where they are missing.
 
     Both stand before any field that may be quoted, so the rest of the line is never parsed.
     """
     fields = F.split(F.substring_index("line", ",", 3), ",")
-    keys = lines.select(field(fields, 2).alias("user_id"), field(fields, 1).alias("product_id"))
+    keys = read_lines(spark, path).select(
+        field(fields, 2).alias("user_id"), field(fields, 1).alias("product_id")
+    )
     is_header = F.col("user_id").eqNullSafe("UserId") & F.col("product_id").eqNullSafe("ProductId")
     return keys.where(~is_header)
 
 
-def parse_reviews(lines: DataFrame) -> DataFrame:
+def check_reviews(spark: SparkSession, path: str) -> DataFrame:
     """Type all ten fields, giving each line the first ``status`` that applies.
 
     ``bad_shape``: not ten fields. ``bad_number``: text in a number field, or a number too large
@@ -52,8 +55,10 @@ def parse_reviews(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     text_schema = ", ".join(f"{name} string" for name in (*REVIEW_FIELDS, "misshapen"))
-    records = lines.where((line != "") & ~line.startswith(HEADER_START)).select(
-        line, F.inline(F.array(F.from_csv(line, text_schema, CSV_OPTIONS)))
+    records = (
+        read_lines(spark, path)
+        .where((line != "") & ~line.startswith(HEADER_START))
+        .select(line, F.inline(F.array(F.from_csv(line, text_schema, CSV_OPTIONS))))
     )
     texts = {name: F.nullif(F.col(name), F.lit("")) for name in REVIEW_FIELDS}
     numbers = {

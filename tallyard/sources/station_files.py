@@ -1,15 +1,23 @@
 """Tab-separated, unquoted files of station readings (the register) and of the station list.
 
-Columns are found by the names in the header, which all files of one input share. Header lines are
-skipped wherever they stand, and input without one is read in the standard order.
+All files of one input have the same columns, found by the names in their first line. Files that
+start without a header are read in the standard order. Further header lines are skipped wherever
+they stand, because files are often joined end to end.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions.parsing import DECIMAL_NUMBER, clock_time, field, whole_number
+from tallyard.functions.parsing import (
+    DECIMAL_NUMBER,
+    clock_time,
+    decimal_number,
+    field,
+    whole_number,
+)
+from tallyard.sources.text import first_line, read_lines
 from tallyard.sources.verdicts import with_verdict
 
 # The standard headers.
@@ -17,56 +25,31 @@ REGISTER_COLUMNS = ("station", "used_slots", "free_slots", "timestamp")
 STATION_COLUMNS = ("id", "name", "longitude", "latitude", "district")
 
 
-def read_header(lines: DataFrame, required: Sequence[str], standard: Sequence[str]) -> list[str]:
-    """The column names in the first line that has all ``required`` ones."""
-    missing = F.array_except(F.lit(list(required)), F.split("line", "\t"))
-    header = lines.where(F.col("line").contains(required[0]) & (F.size(missing) == 0)).first()
-    return header["line"].split("\t") if header else list(standard)
-
-
-def split_records(lines: DataFrame, header: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
-    """The lines that are neither empty nor the header, and their fields by name."""
-    records = lines.where(~F.col("line").isin("", "\t".join(header)))
-    fields = {name: field(F.col("fields"), index) for index, name in enumerate(header)}
-    return records.withColumn("fields", F.split("line", "\t")), fields
-
-
-def _reading_values(fields: dict[str, Column]) -> dict[str, Column]:
-    """Slot values stay text, since unreadable ones have a meaning further on."""
-    return {
-        "station": whole_number(fields["station"]),
-        "used_slots": fields["used_slots"],
-        "free_slots": fields["free_slots"],
-        "ts": clock_time(fields["timestamp"]),
-    }
-
-
-def register_readings(lines: DataFrame) -> DataFrame:
+def read_register(spark: SparkSession, path: str) -> DataFrame:
     """One reading per line. What is missing or unreadable is null; extra fields are ignored."""
-    records, fields = split_records(lines, read_header(lines, REGISTER_COLUMNS, REGISTER_COLUMNS))
+    records, fields = _read_records(spark, path, REGISTER_COLUMNS, required=REGISTER_COLUMNS)
     return records.select(*(value.alias(name) for name, value in _reading_values(fields).items()))
 
 
-def parse_register(lines: DataFrame) -> DataFrame:
+def check_register(spark: SparkSession, path: str) -> DataFrame:
     """Type the readings strictly, giving each line the first ``status`` that applies.
 
     ``bad_shape``: not as many fields as the header. ``bad_station``: no 64-bit integer.
     ``bad_time``: no valid time. Otherwise ``ok``.
     """
-    header = read_header(lines, REGISTER_COLUMNS, REGISTER_COLUMNS)
-    records, fields = split_records(lines, header)
+    records, fields = _read_records(spark, path, REGISTER_COLUMNS, required=REGISTER_COLUMNS)
     values = _reading_values(fields)
     faults = {
-        "bad_shape": F.size("fields") != len(header),
+        "bad_shape": F.size("fields") != len(fields),
         "bad_station": values["station"].isNull(),
         "bad_time": values["ts"].isNull(),
     }
     return with_verdict(records, values, faults)
 
 
-def station_list(lines: DataFrame) -> DataFrame:
+def read_station_list(spark: SparkSession, path: str) -> DataFrame:
     """``station_id``, ``station_name`` and whatever other columns the list has, as written."""
-    records, fields = split_records(lines, read_header(lines, ("id", "name"), STATION_COLUMNS))
+    records, fields = _read_records(spark, path, STATION_COLUMNS, required=("id", "name"))
     return records.select(
         whole_number(fields.pop("id")).alias("station_id"),
         fields.pop("name").alias("station_name"),
@@ -74,13 +57,39 @@ def station_list(lines: DataFrame) -> DataFrame:
     )
 
 
+def check_station_list(spark: SparkSession, path: str) -> DataFrame:
+    """Type the station list strictly, giving each line the first ``status`` that applies.
+
+    ``bad_shape``: not as many fields as the header. ``bad_station``: the id is no 64-bit integer.
+    ``bad_number``: a coordinate is given but is no decimal number. Otherwise ``ok``.
+    """
+    records, fields = _read_records(spark, path, STATION_COLUMNS, required=STATION_COLUMNS)
+    values = {
+        "station_id": whole_number(fields["id"]),
+        "station_name": fields["name"],
+        "longitude": decimal_number(fields["longitude"]),
+        "latitude": decimal_number(fields["latitude"]),
+        "district": fields["district"],
+    }
+
+    def unreadable(name: str) -> Column:
+        return fields[name].isNotNull() & values[name].isNull()
+
+    faults = {
+        "bad_shape": F.size("fields") != len(fields),
+        "bad_station": values["station_id"].isNull(),
+        "bad_number": unreadable("longitude") | unreadable("latitude"),
+    }
+    return with_verdict(records, values, faults)
+
+
 def infer_register_types(lines: DataFrame) -> DataFrame:
     """The narrowest type that fits every value, per ``file_name`` and register column.
 
     Unlike a reader's schema inference this judges each file apart, all in one pass, and so shows
     which files would widen a column.
     """
-    records, fields = split_records(lines, REGISTER_COLUMNS)
+    records, fields = _split_records(lines, REGISTER_COLUMNS)
     cells = records.select("file_name", *(fields[name].alias(name) for name in REGISTER_COLUMNS))
     value = F.col("value")
     misfits = {
@@ -102,3 +111,29 @@ def infer_register_types(lines: DataFrame) -> DataFrame:
             F.count_if(value.isNull()).alias("n_missing"),
         )
     )
+
+
+def _read_records(
+    spark: SparkSession, path: str, standard: Sequence[str], required: Sequence[str]
+) -> tuple[DataFrame, dict[str, Column]]:
+    """Split files by their own header if it has the ``required`` names, else by the standard."""
+    names = first_line(spark, path).split("\t")
+    header = names if set(required) <= set(names) else standard
+    return _split_records(read_lines(spark, path), header)
+
+
+def _split_records(lines: DataFrame, header: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
+    """The lines that are neither empty nor the header, and their fields by name."""
+    records = lines.where(~F.col("line").isin("", "\t".join(header)))
+    fields = {name: field(F.col("fields"), index) for index, name in enumerate(header)}
+    return records.withColumn("fields", F.split("line", "\t")), fields
+
+
+def _reading_values(fields: dict[str, Column]) -> dict[str, Column]:
+    """Slot values stay text, since unreadable ones have a meaning further on."""
+    return {
+        "station": whole_number(fields["station"]),
+        "used_slots": fields["used_slots"],
+        "free_slots": fields["free_slots"],
+        "ts": clock_time(fields["timestamp"]),
+    }

@@ -4,7 +4,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.sources.tables import read_table, table_path
+from tallyard.sources.tables import table_path
 from tallyard.workspace import scratch_path
 
 # The columns of each table that the streaming jobs read.
@@ -30,13 +30,14 @@ def read_stream(
 def replay_table(spark: SparkSession, data_dir: str, name: str, n_batches: int = 3) -> DataFrame:
     """A stored table as a stream of about ``n_batches`` batches, to backfill a streaming job.
 
-    A table with enough files is streamed where it lies. A smaller one is first dealt out over
-    several files in the shared folder.
+    A table with enough files is streamed where it lies. A smaller one is first cut into runs of
+    consecutive rows in the shared folder, so that a batch is like a stretch of real arrivals.
     """
-    table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
-    n_files = len(table.inputFiles())
-    if n_files < n_batches:
-        rows = spark.read.schema(STREAM_SCHEMAS[name]).parquet(folder)
-        n_files, folder = n_batches * FILES_PER_REPLAYED_BATCH, scratch_path(spark, name)
-        rows.repartition(n_files).write.parquet(folder)
-    return read_stream(spark, folder, name, ceil(n_files / n_batches))
+    folder = table_path(data_dir, name)
+    rows = spark.read.schema(STREAM_SCHEMAS[name]).parquet(folder)
+    if len(rows.inputFiles()) < n_batches:
+        rows_per_file = ceil(rows.count() / (n_batches * FILES_PER_REPLAYED_BATCH))
+        folder = scratch_path(spark, name)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        rows = spark.read.schema(rows.schema).parquet(folder)
+    return read_stream(spark, folder, name, ceil(len(rows.inputFiles()) / n_batches))

@@ -14,18 +14,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Use all cores for costly per-row work even if the input has only a few splits.
+def read_texts(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
+    """Some columns of a table whose text is about to be parsed, which costs far more than reading.
 
-    Input with enough splits, as any large table has, is not shuffled.
+    A Parquet file can be split only between row groups and may have just one. So a table of a few
+    modest files is dealt out over all cores first. A large table is never shuffled for this.
     """
-    slots = task_slots(rows.sparkSession)
-    return rows.repartition(slots) if 2 * rows.rdd.getNumPartitions() <= slots else rows
-
-
-def read_texts(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
-    """Some columns of a table whose text is about to be split into words."""
-    return spread(read_table(spark, data_dir, name).select(*columns))
+    rows = read_table(spark, data_dir, name).select(*columns)
+    slots = task_slots(spark)
+    is_narrow = rows.rdd.getNumPartitions() <= slots and 2 * len(rows.inputFiles()) <= slots
+    return rows.repartition(slots) if is_narrow else rows
 
 
 def unpack_lines(spark: SparkSession, data_dir: str, name: str) -> str:

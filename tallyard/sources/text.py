@@ -1,10 +1,32 @@
 """Plain text files."""
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyard.settings import task_slots
+
+# A web server offers no listing and no splits, so one machine would have to fetch everything.
+WEB_SCHEMES = ("http", "https")
+
 
-from tallyard.sources.tables import spread
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    if urlsplit(path).scheme in WEB_SCHEMES:
+        raise ValueError(f"copy {path} to storage that the cluster can read, such as HDFS or S3")
+    return spark.read.text(path).select(F.col("value").alias("line"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per ``line`` of a file, folder or glob, given as a path or a storage URL."""
-    return spread(spark.read.text(path).select("value").toDF("line"))
+    """One row per ``line`` of a file, folder or glob, given as a path or a storage URL.
+
+    Input with only a few splits, such as one compressed file, is dealt out over all cores.
+    """
+    lines, slots = _scan(spark, path), task_slots(spark)
+    return lines.repartition(slots) if 2 * lines.rdd.getNumPartitions() <= slots else lines
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line with any content in one of the files; empty if there is none."""
+    row = _scan(spark, path).where(F.col("line") != "").first()
+    return row["line"] if row else ""
