@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyard.analytics.readings import fill, usable
 from tallyard.operators.ranking import top_k
-from tallyard.workspace import materialize_counted
+from tallyard.workspace import materialize
 
 HOURS = range(24)
 
@@ -23,12 +23,15 @@ def day_profiles(readings: DataFrame) -> DataFrame:
 def cluster_stations(readings: DataFrame, k: int = 4, seed: int = 0) -> DataFrame:
     """Each station's k-means ``cluster`` and the ``distance`` of its profile to the cluster's mean.
 
-    Clusters are numbered from 0 in the order of their least station.
+    Clusters are numbered from 0 in the order of their least station. There are fewer than ``k``
+    only if there are fewer different profiles.
     """
-    profiles, n_stations = materialize_counted(day_profiles(readings))
-    if n_stations:
+    profiles = materialize(day_profiles(readings))
+    n_clusters = len(profiles.select("profile").distinct().take(k))
+    if n_clusters > 1:
         points = profiles.withColumn("features", array_to_vector("profile"))
-        assigned = KMeans(k=k, seed=seed, maxIter=100, tol=1e-6).fit(points).transform(points)
+        learner = KMeans(k=n_clusters, seed=seed, maxIter=100, tol=1e-6)
+        assigned = learner.fit(points).transform(points)
     else:
         assigned = profiles.withColumn("prediction", F.lit(0))
 

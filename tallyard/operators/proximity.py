@@ -17,7 +17,7 @@ from tallyard.functions.geo import arc_length
 from tallyard.operators.components import component_labels, name_groups
 from tallyard.operators.pairs import PAIR
 from tallyard.operators.skew import salted_join
-from tallyard.settings import Settings
+from tallyard.settings import Settings, shuffle_partitions
 from tallyard.workspace import materialize, materialize_counted, write_and_read
 
 AXES = ("x", "y", "z")
@@ -92,6 +92,7 @@ class _GridSearch:
         sites = materialize(self._least_per_cell(sites, SITE_METRES).drop("n_sites"))
         side = 2.0 * self.reach
         probes = self._first_probes(seekers, side)
+        n_tasks = shuffle_partitions(seekers.sparkSession)
 
         offers = []
         while _is_crowded(sites, side):
@@ -99,11 +100,13 @@ class _GridSearch:
             offers.append(met.select(*self.per, "offer"))
             side /= SUBDIVISION
             followed = met.where("promising").withColumns(_cells(TARGET_AXES, side))
-            probes = followed.select(*probes.columns).distinct()
+            # A fixed number of tasks: few probes can still meet many sites.
+            probes = followed.select(*probes.columns).repartition(n_tasks, *self.per).distinct()
 
         met = salted_join(probes, sites.withColumns(_cells(TARGET_AXES, side)), ["layer", *CELL])
-        met = met.where(_chord() < self.reach).withColumn("offer", self._offer(_chord()))
-        offers.append(met.where(_beats_best("offer")).select(*self.per, "offer"))
+        # The chord is never longer than the arc, and much cheaper to measure.
+        contenders = met.where(_beats_best(self._offer(_chord())))
+        offers.append(contenders.select(*self.per, self._offer(_arc()).alias("offer")))
         all_offers = reduce(DataFrame.unionByName, offers).dropna(subset="offer")
         best = all_offers.groupBy(*self.per).agg(F.min("offer").alias("best"))
         return best.select(*(name for name in self.per if name != "target"), "best.*")
@@ -125,10 +128,10 @@ class _GridSearch:
         best = F.least("best", F.min("offer").over(Window.partitionBy(*self.per)))
         return (
             salted_join(probes, parts, ["layer", *CELL])
-            .withColumns({"offer": self._offer(_chord()), "hope": hope})
-            .where(_beats_best("hope"))
+            .where(_beats_best(hope))
+            .withColumn("offer", self._offer(_arc()))
             .withColumn("best", best)
-            .withColumn("promising", (F.col("n_sites") > 1) & _beats_best("hope"))
+            .withColumn("promising", (F.col("n_sites") > 1) & _beats_best(hope))
             .where(F.col("promising") | (F.col("offer") == F.col("best")))
         )
 
@@ -140,8 +143,8 @@ class _GridSearch:
         )
         return cells.select("layer", "least.*", "n_sites")
 
-    def _offer(self, chord: Column) -> Column:
-        cost = self.cost(arc_length(chord))
+    def _offer(self, metres: Column) -> Column:
+        cost = self.cost(metres)
         return F.when(cost.isNotNull(), F.struct(cost.alias("cost"), "target"))
 
 
@@ -155,8 +158,12 @@ def _chord() -> Column:
     return F.sqrt(sum(step * step for step in steps))
 
 
-def _beats_best(offer: str) -> Column:
-    return F.coalesce(F.col(offer) < F.col("best"), F.col(offer).isNotNull())
+def _arc() -> Column:
+    return arc_length(_chord())
+
+
+def _beats_best(offer: Column) -> Column:
+    return F.when(F.col("best").isNull(), offer.isNotNull()).otherwise(offer < F.col("best"))
 
 
 def _is_crowded(sites: DataFrame, side: float) -> bool:

@@ -51,8 +51,8 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """The same rows, column names and types."""
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(actual, expected)
