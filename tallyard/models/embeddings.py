@@ -1,81 +1,54 @@
 """A vector per product, close to those of products that similar users have.
 
-The vectors are the leading directions of the normalised product co-occurrence matrix, found by
-randomised subspace iteration (Halko et al., "Finding structure with randomness", 2011). The matrix
-is never formed: a step averages product vectors into baskets and sums them back, so its cost is
-linear in the memberships even for huge baskets.
+Products start at random points. Each step moves every basket to the mean of its products, and
+every product to the mean of its baskets. After a few steps the vectors are a random projection of
+where short walks from each product end (Chen et al., "Fast and accurate network embeddings via
+very sparse random projection", 2019), so two products can be close without sharing any user.
+No pairs are formed: the cost is linear in the memberships, also for huge baskets.
 """
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions.shares import hash_draw
 from tallyard.operators.pairs import Baskets
 from tallyard.workspace import materialize
 
-# Added to every product's support, so that a few rare products cannot claim a direction.
-PRIOR_SUPPORT = 3
+# A product closer than this to the mean of all differs from it only by rounding noise.
+NOISE_LEVEL = 1e-12
 
-# Directions this much weaker than the strongest are rounding noise.
-NOISE_LEVEL = 1e-13
 
-
-def product_vectors(baskets: Baskets, size: int = 16, steps: int = 5, seed: int = 0) -> DataFrame:
+def product_vectors(baskets: Baskets, size: int = 32, steps: int = 4, seed: int = 0) -> DataFrame:
     """``product_id``, ``n_users`` and a unit ``vector`` for each product that shares a basket.
 
-    The dot product of two vectors is their cosine similarity.
+    The dot product of two vectors is their cosine similarity. Vectors point away from the mean of
+    all, which mirrors only the best sellers that every walk passes.
     """
-    axes = [f"v{index}" for index in range(size + 1)]
     hot_baskets, hot_items = baskets.groups.hot, baskets.hot_items
     several = baskets.groups.sizes.where(F.col("_size") > 1)
     members = materialize(hot_baskets.join(baskets.members, several, ["basket"], "semi"))
-    damping = F.count("*") + PRIOR_SUPPORT
 
-    draws = [(F.xxhash64(F.lit(f"{seed}{axis}"), "item") / 2.0**63).alias(axis) for axis in axes]
-    placed = members.select("basket", *draws)
+    axes = [f"axis_{index}" for index in range(size)]
+    means = [(F.sum(axis) / F.count("*")).alias(axis) for axis in axes]
+    draws = {axis: hash_draw(F.lit(f"{seed} {axis}"), "item") - 0.5 for axis in axes}
+    placed = members.withColumns(draws)
+    # Averaging does not move the mean, so it can be taken at the start.
+    centre = F.lit([value or 0.0 for value in placed.agg(*means).first()])
     for _ in range(steps):
-        centres = placed.groupBy("basket").agg(*(F.avg(axis).alias(axis) for axis in axes))
-        products = hot_baskets.join(members, centres, ["basket"]).groupBy("item")
-        spread = products.agg(*((F.sum(axis) / damping).alias(axis) for axis in axes))
-        placed = hot_items.join(members, spread, ["item"])
-    sums = F.array(*(F.sum(axis) / F.sqrt(damping) for axis in axes))
-    raw = materialize(products.agg(sums.alias("raw")))
-
-    turned = raw.select("item", F.array(*map(_dot_raw, _directions(raw, len(axes)))).alias("vector"))
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
-    unit = turned.withColumn("length", length).select(
-        "item", F.transform("vector", lambda value: value / F.col("length")).alias("vector")
+        centres = placed.groupBy("basket").agg(*means)
+        products = hot_baskets.join(members, centres, ["basket"]).groupBy("item").agg(*means)
+        placed = hot_items.join(members, products, ["item"])
+
+    point = F.array(*axes)
+    offset = F.zip_with(point, centre, lambda value, mean: value - mean)
+    direction = F.when(_length(offset) > NOISE_LEVEL, offset).otherwise(point)
+    vectors = (
+        products.select("item", direction.alias("direction"))
+        .withColumn("length", _length(F.col("direction")))
+        .select("item", F.transform("direction", lambda value: value / F.col("length")))
     )
-    return baskets.supports().join(unit, "item").toDF("product_id", "n_users", "vector")
-
-
-def _dot_raw(direction: np.ndarray) -> Column:
-    return F.expr(" + ".join(f"raw[{i}] * {weight:.17e}D" for i, weight in enumerate(direction)))
-
-
-def _directions(raw: DataFrame, width: int) -> np.ndarray:
-    """``width - 1`` rows that turn the raw columns into uncorrelated ones of equal length.
-
-    The strongest direction only mirrors popularity. It is left out, unless the data has so few
-    directions that there is room for it.
-    """
-
-    def gram_parts(batches):
-        import pyarrow as pa
+    return baskets.supports().join(vectors, "item").toDF("product_id", "n_users", "vector")
 
-        total = np.zeros((width, width))
-        for batch in batches:
-            block = batch.column(0).flatten().to_numpy().reshape(-1, width)
-            total += block.T @ block
-        yield pa.record_batch({"place": np.arange(total.size), "value": total.ravel()})
 
-    parts = raw.select("raw").mapInArrow(gram_parts, "place long, value double")
-    gram = np.zeros(width * width)
-    for place, value in parts.groupBy("place").sum("value").collect():
-        gram[place] = value
-    strengths, vectors = np.linalg.eigh(gram.reshape(width, width))
-    real = strengths > NOISE_LEVEL * strengths[-1]
-    scale = np.where(real, 1 / np.sqrt(np.where(real, strengths, 1)), 0)
-    signs = np.sign(vectors[np.abs(vectors).argmax(axis=0), np.arange(width)])
-    strongest_first = (vectors * signs * scale).T[::-1]
-    return strongest_first[1:] if real.all() else strongest_first[:-1]
+def _length(vector: Column) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))

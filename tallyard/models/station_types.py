@@ -20,9 +20,10 @@ def day_profiles(readings: DataFrame) -> DataFrame:
     return profiles.agg(in_order["fill"].alias("profile")).where(F.size("profile") == len(HOURS))
 
 
-def cluster_stations(readings: DataFrame, k: int = 4, seed: int = 0) -> DataFrame:
+def cluster_stations(readings: DataFrame, k: int = 4, starts: int = 3) -> DataFrame:
     """Each station's k-means ``cluster`` and the ``distance`` of its profile to the cluster's mean.
 
+    A single run can end with two types in one cluster, so the best of several ``starts`` is kept.
     Clusters are numbered from 0 in the order of their least station. There are fewer than ``k``
     only if there are fewer different profiles.
     """
@@ -30,8 +31,9 @@ def cluster_stations(readings: DataFrame, k: int = 4, seed: int = 0) -> DataFram
     n_clusters = len(profiles.select("profile").distinct().take(k))
     if n_clusters > 1:
         points = profiles.withColumn("features", array_to_vector("profile"))
-        learner = KMeans(k=n_clusters, seed=seed, maxIter=100, tol=1e-6)
-        assigned = learner.fit(points).transform(points)
+        learner = KMeans(k=n_clusters, maxIter=100, tol=1e-6)
+        models = [learner.setSeed(seed).fit(points) for seed in range(starts)]
+        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
     else:
         assigned = profiles.withColumn("prediction", F.lit(0))
 

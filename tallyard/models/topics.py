@@ -16,8 +16,9 @@ from tallyard.workspace import materialize, materialize_counted
 MIN_REVIEWS = 3
 MAX_REVIEW_SHARE = 0.1
 
-# Online learning updates the topics from this many randomly drawn reviews at a time.
-REVIEWS_PER_STEP = 2_000
+# Online learning updates the topics from at least this many randomly drawn reviews at a time, and
+# from more if all steps together would otherwise see fewer than there are.
+MIN_REVIEWS_PER_STEP = 2_000
 
 
 @dataclass(frozen=True)
@@ -62,11 +63,11 @@ def learn_topics(
         maxIter=steps,
         seed=seed,
         learningOffset=1.0,
-        subsamplingRate=min(1.0, REVIEWS_PER_STEP / n_reviews),
+        subsamplingRate=min(1.0, max(MIN_REVIEWS_PER_STEP / n_reviews, 1 / steps)),
     ).fit(counts)
 
-    weights = model.topicsMatrix().toArray().T
-    leading = [[vocabulary[i] for i in (-topic).argsort(kind="stable")[:n_words]] for topic in weights]
+    strongest_first = (-model.topicsMatrix().toArray().T).argsort(kind="stable")
+    leading = [[vocabulary[index] for index in topic[:n_words]] for topic in strongest_first]
     inferred = model.transform(counts).select(
         "review_id", vector_to_array("topicDistribution").alias("mix")
     )
