@@ -27,9 +27,25 @@ JOBS = {
 }
 
 
+def spark_option(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not (key and equals):
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
 def build_parser() -> argparse.ArgumentParser:
-    """Options that are left out are not passed on, so each job's own defaults apply."""
+    """Job options that are left out are not passed on, so each job's own defaults apply."""
     parser = argparse.ArgumentParser(prog="tallyard")
+    parser.add_argument("--master", help="the cluster, if spark-submit does not name it")
+    parser.add_argument(
+        "--conf",
+        type=spark_option,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a Spark option for a new session; may be repeated",
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     for name, job in JOBS.items():
         command = commands.add_parser(
@@ -48,9 +64,9 @@ def print_queries() -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
-    command = arguments.pop("command")
+    command, master, options = (arguments.pop(name) for name in ("command", "master", "conf"))
     if command == "list":
         print_queries()
     else:
-        with command_session(f"tallyard {command}") as spark:
+        with command_session(f"tallyard {command}", master, dict(options)) as spark:
             JOBS[command].run(spark, **arguments)

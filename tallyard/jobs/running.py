@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +26,9 @@ def logged(job_name: str) -> Iterator[None]:
 
 
 @contextmanager
-def command_session(app_name: str) -> Iterator[SparkSession]:
+def command_session(
+    app_name: str, master: str | None, options: Mapping[str, str]
+) -> Iterator[SparkSession]:
     """The running session, or else a new one that is stopped afterwards. Turns the job log on."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
@@ -34,7 +36,7 @@ def command_session(app_name: str) -> Iterator[SparkSession]:
     if running is not None:
         yield running
     else:
-        with start_session(app_name) as spark:
+        with start_session(app_name, master, options) as spark:
             yield spark
 
 

@@ -1,29 +1,25 @@
 """Spark sessions for the command line. Library functions use whichever session they are given."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Jobs run unattended: they serve no web page, and drop checkpoints that nothing refers to.
+DEFAULT_OPTIONS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+}
+
 
 def start_session(
-    app_name: str,
-    *,
-    master: str | None = None,
-    packages: Sequence[str] = (),
-    files: Sequence[str] = (),
-    options: Mapping[str, str] | None = None,
+    app_name: str, master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or join the running one. What is not given is left to ``spark-submit``."""
-    chosen = {
-        "spark.master": master,
-        "spark.jars.packages": ",".join(packages),
-        "spark.files": ",".join(files),
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        **(options or {}),
-    }
-    given = {key: value for key, value in chosen.items() if value}
-    return SparkSession.builder.appName(app_name).config(map=given).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
+    return builder.config(map={**DEFAULT_OPTIONS, **(options or {})}).getOrCreate()
 
 
 @contextmanager
