@@ -8,9 +8,13 @@ from tallyard.operators.pairs import Baskets
 from tallyard.operators.skew import salted_join
 
 
+def has_keys() -> Column:
+    """Whether a review names a user and a product. Ids are taken exactly as written."""
+    return (F.col("user_id") != "") & (F.col("product_id") != "")
+
+
 def keyed_reviews(reviews: DataFrame) -> DataFrame:
-    """The reviews that name a user and a product. Ids are taken exactly as written."""
-    return reviews.where((F.col("user_id") != "") & (F.col("product_id") != ""))
+    return reviews.where(has_keys())
 
 
 def memberships(reviews: DataFrame, *values: Column | str) -> DataFrame:

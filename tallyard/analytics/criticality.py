@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.analytics.readings import is_busy, week_hour_of_reading, with_calendar
+from tallyard.functions.parsing import slot_count
 from tallyard.operators.skew import HotKeys
 
 DEFAULT_LIMIT_PERCENT = 15
@@ -71,9 +72,18 @@ def report_columns(rows: DataFrame) -> DataFrame:
 
 
 def criticality_report(
-    readings: DataFrame, stations: DataFrame, limit_percent: float = DEFAULT_LIMIT_PERCENT
+    readings: DataFrame,
+    stations: DataFrame,
+    limit_percent: float = DEFAULT_LIMIT_PERCENT,
+    skip_unreadable: bool = False,
 ) -> DataFrame:
-    """The critical time slots with their stations' listings, most critical first."""
+    """The critical time slots with their stations' listings, most critical first.
+
+    A reading whose ``free_slots`` is missing or unreadable counts as busy, or with
+    ``skip_unreadable`` not at all.
+    """
+    if skip_unreadable:
+        readings = readings.where(slot_count(F.col("free_slots")).isNotNull())
     critical = timeslots(readings).where(is_critical(limit_percent))
     return report_columns(with_listings(critical, stations).orderBy(*report_order()))
 

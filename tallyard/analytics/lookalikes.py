@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyard.analytics.baskets import latest_per_membership, memberships
 from tallyard.operators.components import component_labels, name_groups
+from tallyard.operators.copies import trace_copies
 from tallyard.operators.pairs import PAIR, Baskets
 from tallyard.operators.similarity import similar_baskets
+from tallyard.workspace import materialize
 
 
 def similar_users(baskets: Baskets, min_similarity: float = 0.5, min_shared: int = 5) -> DataFrame:
@@ -18,9 +20,14 @@ def similar_users(baskets: Baskets, min_similarity: float = 0.5, min_shared: int
 def account_rings(baskets: Baskets, min_similarity: float = 0.5, min_shared: int = 5) -> DataFrame:
     """Each user who resembles another, with the ``ring`` that chains of such pairs form.
 
-    A ring is named by its least user, and ``n_accounts`` is its size.
+    A ring is named by its least user, and ``n_accounts`` is its size. A user whose basket is a copy
+    of another's is linked to that one alone, so any number of clones adds no pairs.
     """
-    links = similar_users(baskets, min_similarity, min_shared).select("user_a", "user_b")
+    users = materialize(trace_copies(baskets.members, min_shared))
+    is_original = F.col("basket") == F.col("original")
+    members = baskets.groups.hot.join(baskets.members, users.where(is_original), ["basket"], "semi")
+    similar = similar_users(Baskets(members), min_similarity, min_shared)
+    links = similar.select("user_a", "user_b").union(users.where(~is_original))
     rings = name_groups(component_labels(links.toDF(*PAIR)))
     return rings.select("vertex", "label", "n_members").toDF("user_id", "ring", "n_accounts")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.words import words
+from tallyard.functions.words import is_word, pieces, words
 from tallyard.operators.pairs import Baskets
 from tallyard.operators.skew import HotKeys
 from tallyard.workspace import materialize_measured
@@ -35,9 +35,8 @@ def collocations(lines: DataFrame, min_count: int = 5) -> DataFrame:
 
 def top_line_pairs(lines: DataFrame, k: int = 100, min_length: int = 4) -> DataFrame:
     """The ``k`` pairs of words that most lines hold both of, at any distance."""
-    members = lines.select(
-        F.struct("file_name", "line_no").alias("basket"),
-        F.explode(F.array_distinct(words("line"))).alias("item"),
-    )
-    pairs = Baskets(members.where(F.length("item") >= min_length)).top_pairs(k)
+    numbered = lines.select(F.monotonically_increasing_id().alias("basket"), "line")
+    members = numbered.select("basket", F.explode(F.array_distinct(pieces("line"))).alias("item"))
+    is_long_word = (F.length("item") >= min_length) & is_word(F.col("item"))
+    pairs = Baskets(members.where(is_long_word)).top_pairs(k)
     return pairs.withColumnsRenamed({"item_a": "word_a", "item_b": "word_b"})

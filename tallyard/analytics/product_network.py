@@ -22,7 +22,8 @@ def _products(baskets: Baskets) -> DataFrame:
 def components(baskets: Baskets) -> DataFrame:
     """Every product with the least product and the size of its connected ``component``."""
     found = connected_components(_products(baskets), baskets.pair_counts())
-    return found.select("vertex", "label", "n_members").toDF("product_id", "component", "n_products")
+    labelled = found.select("vertex", "label", "n_members")
+    return labelled.toDF("product_id", "component", "n_products")
 
 
 def centrality(baskets: Baskets) -> DataFrame:

@@ -129,16 +129,24 @@ def audit_station_list(readings: DataFrame, stations: DataFrame) -> DataFrame:
     return both.select("station", "n_readings", "n_listings", status.alias("status"))
 
 
-def fill_quantiles(readings: DataFrame, accuracy: int = 1_000) -> DataFrame:
+def fill_quantiles(readings: DataFrame, sketch_size: int = 2_000) -> DataFrame:
     """The 10th, 50th and 90th percentile of fill per station, and under a null station overall.
 
-    They come from mergeable sketches, with a rank error of about ``1 / accuracy``.
+    They come from KLL sketches, whose rank error is about ``3 / sketch_size``. The overall sketch
+    is merged from those of the stations, so no reading is ever shuffled.
     """
-    percents = (10, 50, 90)
-    sketch = F.percentile_approx("fill", [percent / 100 for percent in percents], accuracy)
-    groups = usable(readings).select("station", fill().alias("fill")).rollup("station")
-    return groups.agg(F.count("*").alias("n_readings"), sketch.alias("fills")).select(
-        "station",
-        "n_readings",
-        *(F.col("fills")[place].alias(f"p{percent}") for place, percent in enumerate(percents)),
+    stations = (
+        usable(readings)
+        .select("station", fill().alias("fill"))
+        .groupBy("station")
+        .agg(F.kll_sketch_agg_double("fill", sketch_size).alias("sketch"))
+    )
+    overall = stations.groupBy(F.lit(None).alias("station")).agg(
+        F.kll_merge_agg_double("sketch", sketch_size).alias("sketch")
     )
+    percentiles = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)).alias(f"p{percent}")
+        for percent in (10, 50, 90)
+    ]
+    n_readings = F.kll_sketch_get_n_double("sketch").alias("n_readings")
+    return stations.unionByName(overall).select("station", n_readings, *percentiles)

@@ -46,9 +46,12 @@ def hit_rates(reviews: DataFrame, k: int = 5) -> DataFrame:
 
     offered = recommend(known, k).select("user_id", "product_id", "rank")
     trials = hidden.join(offered.toDF("basket", "item", "rank"), ["basket", "item"], "left")
-    best_sellers = known.supports().orderBy(F.desc("support"), "item").limit(k)
-    is_best_seller = F.array_contains(best_sellers.agg(F.collect_list("item")).scalar(), F.col("item"))
-    hits = {"pairs": F.col("rank").isNotNull(), "best_sellers": is_best_seller}
+    leaders = known.supports().orderBy(F.desc("support"), "item").limit(k)
+    best_sellers = leaders.agg(F.collect_list("item")).scalar()
+    hits = {
+        "pairs": F.col("rank").isNotNull(),
+        "best_sellers": F.array_contains(best_sellers, F.col("item")),
+    }
     return (
         trials.withColumns(hits)
         .unpivot([], list(hits), "method", "hit")

@@ -44,12 +44,13 @@ def rising_words(reviews: DataFrame, k: int = 20, min_count: int = 5) -> DataFra
 
     history = Window.partitionBy("word").orderBy("quarter_start")
     quarter_before = F.add_months("quarter_start", -3)
-    previous_n = F.when(F.lag("quarter_start").over(history) == quarter_before, F.lag("n").over(history))
+    adjacent = F.lag("quarter_start").over(history) == quarter_before
+    previous_n = F.when(adjacent, F.lag("n").over(history)).otherwise(0)
     # The calendar bounds this list. Summing n lets it share the shuffle of the counts.
     totals = counts.groupBy("quarter_start").agg(F.sum("n").alias("n"))
     quarters = totals.where(F.col("n") > 0).agg(F.collect_list("quarter_start")).scalar()
     compared = (
-        counts.withColumn("previous_n", previous_n.otherwise(0))
+        counts.withColumn("previous_n", previous_n)
         .where((F.col("n") >= min_count) & F.array_contains(quarters, quarter_before))
         .withColumn("growth", F.col("n") / (F.col("previous_n") + 1))
     )

@@ -13,6 +13,7 @@ from tallyard.analytics.criticality import (
     timeslots,
 )
 from tallyard.analytics.readings import hour_of_reading, is_busy, is_empty, located, with_calendar
+from tallyard.analytics.station_history import hourly_snapshots
 from tallyard.functions import geo
 from tallyard.operators import proximity
 from tallyard.operators.pairs import Baskets
@@ -55,6 +56,20 @@ def district_totals(readings: DataFrame, stations: DataFrame) -> DataFrame:
     return totals.select("level", *groups, "n_stations", *COUNTERS, busy_share())
 
 
+def district_availability(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per district and full hour: its stations of known state, how many are full, and their slots.
+
+    Every station counts once, with its latest usable reading, however often it reports. Stations
+    without a district share the null one.
+    """
+    snapshots = hourly_snapshots(readings).join(districts(stations), "station", "left")
+    return snapshots.groupBy("district", "snapshot_ts").agg(
+        F.count("*").alias("n_stations"),
+        F.count_if(F.col("free_slots") == 0).alias("n_full"),
+        *(F.sum(name).alias(name) for name in ("used_slots", "free_slots")),
+    )
+
+
 def full_together(readings: DataFrame, stations: DataFrame, k: int = 10) -> DataFrame:
     """Per district the ``k`` pairs of stations that are busy in the most same clock hours."""
     full_hours = located(readings).where(is_busy()).select("station", hour_of_reading()).distinct()

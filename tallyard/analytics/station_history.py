@@ -22,20 +22,16 @@ from tallyard.operators.timeline import with_neighbours
 MAX_SILENCE = 2 * clock.HOUR
 
 
-def _states(readings: DataFrame, value: Column) -> DataFrame:
-    """The states with one aggregated ``value``, each with its ``previous`` and ``next``."""
-    states = readings.groupBy("station", "ts").agg(value)
-    return with_neighbours(states, "station", HotKeys.of(readings, ["station"]))
-
-
 def _busy_states(readings: DataFrame) -> DataFrame:
-    return _states(readings, F.bool_or(is_busy()).alias("busy"))
+    """The states with their neighbours. A state is ``busy`` if any of its readings is."""
+    marked = located(readings).withColumn("busy", is_busy())
+    return with_neighbours(marked, "station", "busy", HotKeys.of(readings, ["station"]))
 
 
 def time_weighted_criticality(readings: DataFrame, max_silence: int = MAX_SILENCE) -> DataFrame:
     """Per time slot the seconds that states cover, and the share of them in which it was busy."""
     start = clock.second_number(F.col("ts"))
-    states = _busy_states(located(readings).withColumn("ts", clock.from_second_number(start)))
+    states = _busy_states(readings.withColumn("ts", clock.from_second_number(start)))
     end = F.least(clock.second_number(F.col("next.ts")), start + max_silence)
     spans = states.select("station", "busy", start.alias("start"), end.alias("end"))
 
@@ -64,7 +60,7 @@ def full_episodes(readings: DataFrame, max_silence: int = MAX_SILENCE) -> DataFr
     ts, reach = F.col("ts"), clock.seconds(max_silence)
     soon_after_previous = ts - F.col("previous.ts") <= reach
     soon_before_next = F.col("next.ts") - ts <= reach
-    busy = _busy_states(located(readings)).where("busy")
+    busy = _busy_states(readings).where("busy")
     marked = busy.select(
         "station",
         "slice",
@@ -99,6 +95,27 @@ def full_episodes(readings: DataFrame, max_silence: int = MAX_SILENCE) -> DataFr
     )
 
 
+def waiting_times(readings: DataFrame, max_silence: int = MAX_SILENCE) -> DataFrame:
+    """Per station, how many minutes it stays full, over the episodes whose end was seen.
+
+    ``expected_wait_minutes`` is what someone who finds the station full waits on average. Long
+    episodes weigh more in it than in ``mean_minutes``, because more people run into them.
+    """
+    seconds = clock.second_number(F.col("freed_ts")) - clock.second_number(F.col("start_ts"))
+    ended = full_episodes(readings, max_silence).dropna(subset="freed_ts")
+    minutes = F.col("minutes")
+    return (
+        ended.withColumn("minutes", seconds / clock.MINUTE)
+        .groupBy("station")
+        .agg(
+            F.count("*").alias("n_episodes"),
+            F.avg(minutes).alias("mean_minutes"),
+            F.max(minutes).alias("longest_minutes"),
+            F.try_divide(F.sum(minutes**2), 2 * F.sum(minutes)).alias("expected_wait_minutes"),
+        )
+    )
+
+
 def reporting_gaps(readings: DataFrame, max_silence: int = MAX_SILENCE) -> DataFrame:
     """The pauses longer than ``max_silence``. One that lasts to the newest reading has no end.
 
@@ -122,9 +139,10 @@ def reporting_gaps(readings: DataFrame, max_silence: int = MAX_SILENCE) -> DataF
 
 def timeslot_flows(readings: DataFrame, max_silence: int = MAX_SILENCE) -> DataFrame:
     """Per time slot the summed rises (``arrivals``) and falls (``departures``) of used slots."""
-    states = _states(usable(readings), F.max("used_slots").alias("used"))
+    hot_stations = HotKeys.of(readings, ["station"])
+    states = with_neighbours(usable(readings), "station", "used_slots", hot_stations)
     steps = states.where(F.col("ts") - F.col("previous.ts") <= clock.seconds(max_silence))
-    change = F.col("used") - F.col("previous.used")
+    change = F.col("used_slots") - F.col("previous.used_slots")
     flows = steps.groupBy("station", week_hour_of_reading()).agg(
         F.count("*").alias("n_steps"),
         F.sum(F.greatest(change, F.lit(0))).alias("arrivals"),

@@ -34,8 +34,10 @@ def keywords(lines: DataFrame, k: int = 10) -> DataFrame:
     counts, n_rows = _counts_per_file(lines)
     all_files = counts.select("file_name").distinct().count()
     reach = counts.groupBy("word").agg(F.count("*").alias("n_files"))
-    telling = salted_join(counts, reach.where(F.col("n_files") < all_files), ["word"], max_rows=n_rows)
-    weighted = telling.withColumn("weight", F.col("n") * F.ln(all_files / F.col("n_files")))
+    telling = reach.where(F.col("n_files") < all_files)
+    weighted = salted_join(counts, telling, ["word"], max_rows=n_rows).withColumn(
+        "weight", F.col("n") * F.ln(all_files / F.col("n_files"))
+    )
     return top_k(weighted, [F.round("weight", 6).desc(), "word"], k, per=["file_name"])
 
 
@@ -61,7 +63,9 @@ def vocabulary_sizes(lines: DataFrame) -> DataFrame:
     files = occurrences.groupBy("file_name").agg(
         F.count("word").alias("n_words"), F.hll_sketch_agg("word", SKETCH_BITS).alias("sketch")
     )
-    overall = files.agg(F.sum("n_words").alias("n_words"), F.hll_union_agg("sketch").alias("sketch"))
+    overall = files.agg(
+        F.sum("n_words").alias("n_words"), F.hll_union_agg("sketch").alias("sketch")
+    )
     return files.unionByName(overall, allowMissingColumns=True).select(
         "file_name",
         F.coalesce("n_words", F.lit(0)).alias("n_words"),

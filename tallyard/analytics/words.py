@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.words import exceeds_share_of_max, words
+from tallyard.functions.words import exceeds_share_of_max, is_word, pieces
 from tallyard.operators.ranking import rank_all, top_k
 from tallyard.workspace import materialize_measured
 
@@ -20,7 +20,7 @@ def word_order() -> list[Column]:
 
 def split_words(rows: DataFrame, text: str = "line", keep: Sequence[str] = ()) -> DataFrame:
     """One row per occurrence of a ``word`` in the ``text`` column, with the ``keep`` columns."""
-    return rows.select(*keep, F.explode(words(text)).alias("word"))
+    return rows.select(*keep, F.explode(pieces(text)).alias("word")).where(is_word(F.col("word")))
 
 
 def keep_long_words(rows: DataFrame, min_length: int) -> DataFrame:
@@ -118,7 +118,7 @@ def top_words_per_group(documents: DataFrame, group: str, text: str, k: int = 10
     A document's distinct words are listed ahead of all its words. Both counts then come from one
     aggregation, and nothing is shuffled per document.
     """
-    split = documents.select(group, words(text).alias("all"))
+    split = documents.select(group, pieces(text).alias("all"))
     split = split.withColumn("once", F.array_distinct("all")).withColumn("n_once", F.size("once"))
     listed = F.posexplode(F.concat("once", "all")).alias("place", "word")
     entries = split.select(group, "n_once", listed)
@@ -126,4 +126,4 @@ def top_words_per_group(documents: DataFrame, group: str, text: str, k: int = 10
     counts = entries.groupBy(group, "word").agg(
         F.count_if(~marks_document).alias("n"), F.count_if(marks_document).alias("n_documents")
     )
-    return top_k(counts, word_order(), k, per=[group])
+    return top_k(counts.where(is_word(F.col("word"))), word_order(), k, per=[group])

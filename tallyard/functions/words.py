@@ -3,23 +3,27 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD_CHARACTER = r"[\p{L}\p{N}_]"
-OTHER_THAN_A_TO_Z = f"[[^a-z]&&{WORD_CHARACTER}]"
+# Everything but Unicode letters, numbers and the underscore. Java's \W would split at accents too.
+SEPARATORS = r"[^\p{L}\p{N}_]+"
+LATIN_LETTER = "[a-z]"
 
-# A word is a whole run of word characters that holds one of a-z. The usual case comes first and
-# needs no Unicode tables. The last alternative consumes any other run in one step, which keeps
-# matching linear in time.
-WORD_PATTERN = (
-    f"([a-z]+{WORD_CHARACTER}*|{OTHER_THAN_A_TO_Z}+[a-z]{WORD_CHARACTER}*) ?|{WORD_CHARACTER}+"
-)
+
+def pieces(text: Column | str) -> Column:
+    """The lower-cased text, split at separators. Accents are not normalised."""
+    return F.split(F.lower(text), SEPARATORS)
+
+
+def is_word(piece: Column) -> Column:
+    """Whether a piece holds one of a-z. Most start with one, which a comparison tells faster."""
+    return piece.between("a", "z") | piece.rlike(LATIN_LETTER)
 
 
 def words(text: Column | str) -> Column:
-    """The lower-cased words of a text, in order; null for null text.
+    """The words of a text, in order; null for null text.
 
-    "Ab-c's 12 é x_1" gives ab, c, s and x_1. Accents are not normalised.
+    "Ab-c's 12 é x_1" gives ab, c, s and x_1.
     """
-    return F.array_remove(F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 1), "")
+    return F.filter(pieces(text), is_word)
 
 
 def exceeds_share_of_max(n: Column, max_n: Column, percent: Column | int) -> Column:

@@ -18,7 +18,8 @@ DEFAULT_TOP = 100
 
 
 def add_arguments(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--input_path", required=True, help="a file, folder or glob of exports")
+    parser.add_argument("--input_path", help="a file, folder or glob of exports")
+    parser.add_argument("--url", help="the same on any storage of the cluster, if no path is given")
     parser.add_argument("--output_path", help=f"where to save the list (default: {DEFAULT_OUTPUT})")
     parser.add_argument("--top", type=int, help=f"length of the list (default: {DEFAULT_TOP})")
     parser.add_argument(
@@ -31,16 +32,19 @@ def add_arguments(parser: argparse.ArgumentParser) -> None:
 @logged("product pairs")
 def run(
     spark: SparkSession,
-    input_path: str,
+    input_path: str | None = None,
     output_path: str = DEFAULT_OUTPUT,
     top: int = DEFAULT_TOP,
     id_characters: bool = False,
+    url: str | None = None,
 ) -> DataFrame:
     """Return ``rank``, ``item_a``, ``item_b`` and ``n`` of the top pairs seen more than once.
 
     They are saved in rank order, in place of an earlier run's, as lines like ``(('B1', 'B3'), 3)``.
     """
-    reviews = read_review_keys(spark, input_path)
+    if not (input_path or url):
+        raise ValueError("give input_path or url")
+    reviews = read_review_keys(spark, input_path or url)
     if id_characters:
         ranked = materialize(top_k(id_character_pairs(reviews), pair_order(), top))
     else:

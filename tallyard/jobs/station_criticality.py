@@ -28,12 +28,15 @@ class Config:
     output_results: str
     criticality_limit: float = DEFAULT_LIMIT_PERCENT
     display_amount: int = 200
+    skip_unreadable: bool = False
 
     def __post_init__(self) -> None:
         if not isinstance(self.criticality_limit, int | float):
             raise ValueError(f"criticality_limit must be a number: {self.criticality_limit!r}")
         if not isinstance(self.display_amount, int) or self.display_amount < 0:
             raise ValueError(f"display_amount must be a number of rows: {self.display_amount!r}")
+        if not isinstance(self.skip_unreadable, bool):
+            raise ValueError(f"skip_unreadable must be true or false: {self.skip_unreadable!r}")
 
     @classmethod
     def from_json(cls, text: str) -> "Config":
@@ -46,8 +49,7 @@ class Config:
 
 def add_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
-        "--config",
-        help=f"the JSON configuration (default: the {SHIPPED_CONFIG} sent with spark-submit --files)",
+        "--config", help=f"the JSON configuration (default: the {SHIPPED_CONFIG} sent with --files)"
     )
 
 
@@ -70,7 +72,9 @@ def run(spark: SparkSession, config: Config | str | None = None) -> DataFrame:
         config = load_config(spark, config)
     readings = read_register(spark, config.input_register)
     stations = read_station_list(spark, config.input_stations)
-    report = materialize(criticality_report(readings, stations, config.criticality_limit))
+    report = materialize(
+        criticality_report(readings, stations, config.criticality_limit, config.skip_unreadable)
+    )
     write_csv(report, config.output_results)
     report.show(config.display_amount)
     return report

@@ -30,7 +30,8 @@ def predict_latest_ratings(reviews: DataFrame, min_ratings: int = 3, passes: int
         mean=F.avg("score"),
     )
     mean = overall["mean"] or sum(STARS) / len(STARS)
-    hot_users, hot_products = (HotKeys.of(training, [key], overall["n"]) for key in ("basket", "item"))
+    hot_users = HotKeys.of(training, ["basket"], overall["n"])
+    hot_products = HotKeys.of(training, ["item"], overall["n"])
 
     def effect(rows: DataFrame, key: str, name: str, other: str) -> DataFrame:
         residual = F.col("score") - mean - F.col(other)

@@ -33,8 +33,9 @@ def score_reviews(reviews: DataFrame, held_out_days: int = 180) -> DataFrame:
         review_words(),
     ).withColumn("label", F.when(~F.col("held_out"), F.col("favourable").cast("double")))
     hashing = HashingTF(inputCol="words", outputCol="present", numFeatures=N_FEATURES, binary=True)
-    scaled = Normalizer(inputCol="present", outputCol="features").transform(hashing.transform(cases))
-    cases, seen = materialize_measured(scaled.drop("words", "present"), share=F.avg("label"))
+    scaling = Normalizer(inputCol="present", outputCol="features")
+    vectors = scaling.transform(hashing.transform(cases)).drop("words", "present")
+    cases, seen = materialize_measured(vectors, share=F.avg("label"))
 
     if seen["share"] in (None, 0.0, 1.0):
         probability = F.lit(0.5 if seen["share"] is None else seen["share"])

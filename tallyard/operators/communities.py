@@ -39,11 +39,9 @@ def communities(arcs: DataFrame, steps_per_level: tuple[int, ...] = (6, 4, 3)) -
         moved = salted_join(labels, moves, ["label"], max_rows=network.n_vertices)
         labels = write_and_read(moved.select("vertex", F.col("moved_to").alias("label")))
         if level + 1 < len(steps_per_level):
-            nodes = write_and_read(state.groupBy("label").sum("strength").toDF("vertex", "strength"))
-            between = _label_ends(network, labels).where(F.col("label") != F.col("other"))
-            graph = Graph(
-                between.groupBy("label", "other").sum("weight").toDF("vertex", "neighbour", "weight")
-            )
+            volumes = state.groupBy("label").sum("strength")
+            nodes = write_and_read(volumes.toDF("vertex", "strength"))
+            graph = _graph_of_communities(network, labels)
 
     inside = F.sum(F.when(F.col("label") == F.col("other"), F.col("weight")).otherwise(0))
     members = _label_ends(network, labels).groupBy("vertex", "label")
@@ -56,11 +54,19 @@ def _label_ends(graph: Graph, labels: DataFrame) -> DataFrame:
     return graph.hubs.join(near, labels.toDF("neighbour", "other"), ["neighbour"])
 
 
+def _graph_of_communities(graph: Graph, labels: DataFrame) -> Graph:
+    """One vertex per label, linked by the summed weight of the arcs between them."""
+    between = _label_ends(graph, labels).where(F.col("label") != F.col("other"))
+    arcs = between.groupBy("label", "other").sum("weight")
+    return Graph(arcs.toDF("vertex", "neighbour", "weight"))
+
+
 def _move(graph: Graph, state: DataFrame, total_weight: float, seed: tuple[int, int]) -> DataFrame:
     """One step: some vertices take the ``label`` that raises modularity most."""
     offers = graph.send(state.select("vertex", "label"))
     staying = state.select("vertex", "label", F.lit(0).alias("weight"))
-    pulls = offers.unionByName(staying).groupBy("vertex", "label").agg(F.sum("weight").alias("pull"))
+    choices = offers.unionByName(staying)
+    pulls = choices.groupBy("vertex", "label").agg(F.sum("weight").alias("pull"))
 
     # A community's volume bounds the number of vertices that it pulls at.
     volumes = state.groupBy("label").agg(F.sum("strength").alias("volume"))

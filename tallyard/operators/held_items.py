@@ -8,18 +8,24 @@ of its items. So the largest basket is never expanded, and the others only where
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.skew import HotKeys, salted_join
 from tallyard.operators.tiles import Groups, pair_side
 
 
-def mark_held(members: DataFrame, baskets: Groups, hot_items: HotKeys) -> DataFrame:
-    """Add the item's ``holder``, null if it has none, and whether this membership is ``held``."""
+def mark_held(
+    members: DataFrame, baskets: Groups, hot_items: HotKeys, may_hold: Column | None = None
+) -> DataFrame:
+    """Add the item's ``holder``, null if it has none, and whether this membership is ``held``.
+
+    With ``may_hold``, only the baskets that meet this condition become holders.
+    """
     item_key = [*baskets.keys[:-1], "item"]
+    eligible = members if may_hold is None else members.where(may_hold)
     holders = (
-        baskets.hot.join(members, baskets.large, baskets.keys)
+        baskets.hot.join(eligible, baskets.large, baskets.keys)
         .groupBy(*item_key)
         .agg(F.max(F.struct("_size", "basket"))["basket"].alias("holder"))
     )

@@ -20,9 +20,10 @@ def frequent_itemsets(baskets: Baskets, min_count: int, max_size: int) -> DataFr
     """
     found = []
     for size in range(2, max_size + 1):
+        baskets = baskets.condensed()
         items = baskets.pair_key
         occurrences = baskets.occurrences(min_count)
-        counts = occurrences.groupBy(*items).agg(F.count("*").alias("n"))
+        counts = occurrences.groupBy(*items).agg(F.sum(baskets.weight).alias("n"))
         frequent = counts.where(F.col("n") >= min_count)
         if size < max_size:
             frequent = materialize(frequent)

@@ -1,9 +1,10 @@
 """Exact counts of the item pairs that several baskets share.
 
 Listing every pair of every basket costs the square of the basket's size. Unless that work was
-measured to be small, three measures avoid it without changing any count:
+measured to be small, four measures avoid it without changing any count:
 
 * Items too rare to reach the wanted count are dropped first.
+* Equal baskets are paired only once (:mod:`tallyard.operators.copies`).
 * Very large baskets are looked up instead of expanded (:mod:`tallyard.operators.held_items`).
 * What remains is paired in tiles of bounded size (:mod:`tallyard.operators.tiles`).
 """
@@ -15,12 +16,13 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.operators.copies import originals
 from tallyard.operators.held_items import held_occurrences, mark_held
 from tallyard.operators.ranking import top_k
 from tallyard.operators.skew import HotKeys, salted_join
-from tallyard.operators.tiles import Groups, pair_side
+from tallyard.operators.tiles import Groups, pair_side, pairs_among
 from tallyard.settings import task_slots
-from tallyard.workspace import materialize, materialize_counted
+from tallyard.workspace import materialize, materialize_counted, materialize_measured
 
 PAIR = ("item_a", "item_b")
 
@@ -42,8 +44,9 @@ class Baskets:
     """Baskets of items, stored once as rows of ``basket`` and ``item``.
 
     The rows are distinct and have no nulls in these columns. ``scope`` columns, such as a year,
-    divide them into separate problems. Any further column is a value of the membership, which
-    :meth:`occurrences` carries along as ``<name>_a`` and ``<name>_b``.
+    divide them into separate problems. If there is a column ``n_copies``, a basket counts that many
+    times. Any further column is a value of the membership, which :meth:`occurrences` carries along
+    as ``<name>_a`` and ``<name>_b``.
     """
 
     def __init__(self, members: DataFrame, scope: Sequence[str] = ()):
@@ -52,6 +55,7 @@ class Baskets:
         self.basket_key = [*scope, "basket"]
         self.item_key = [*scope, "item"]
         self.pair_key = [*scope, *PAIR]
+        self.weight = F.col("n_copies") if "n_copies" in members.columns else F.lit(1)
 
     @cached_property
     def groups(self) -> Groups:
@@ -59,6 +63,7 @@ class Baskets:
 
     @property
     def n_baskets(self) -> int:
+        """The number of stored baskets."""
         return self.groups.n_groups
 
     @cached_property
@@ -67,13 +72,28 @@ class Baskets:
 
     def supports(self, at_least: int = 1) -> DataFrame:
         """Each item's ``support``: the number of baskets that hold it."""
-        supports = self.members.groupBy(*self.item_key).agg(F.count("*").alias("support"))
+        supports = self.members.groupBy(*self.item_key).agg(F.sum(self.weight).alias("support"))
         return supports.where(F.col("support") >= at_least)
 
     def restricted_to(self, items: DataFrame) -> "Baskets":
+        """The same baskets with only the given items."""
         wanted = items.select(*self.item_key)
         return Baskets(self.hot_items.join(self.members, wanted, self.item_key, "semi"), self.scope)
 
+    def condensed(self) -> "Baskets":
+        """Equal baskets merged into one with ``n_copies``, if that spares enough pairs to pay."""
+        cost = self.groups.n_rows * self.groups.settings.pairs_per_row
+        if self._is_light or self.groups.n_pairs <= cost:
+            return self
+        kept, measured = materialize_measured(
+            originals(self.members, self.scope, self.weight),
+            spared=F.sum((F.col("n_baskets") - 1) * pairs_among(F.col("n_items"))),
+        )
+        if measured["spared"] <= cost:
+            return self
+        members, weights = self.members.drop("n_copies"), kept.select(*self.basket_key, "n_copies")
+        return Baskets(self.groups.hot.join(members, weights, self.basket_key), self.scope)
+
     def occurrences(self, min_count: int = 2, where: Column | None = None) -> DataFrame:
         """One row per basket and pair ``item_a < item_b`` in it that meets ``where``.
 
@@ -88,18 +108,29 @@ class Baskets:
     def pair_counts(self, min_count: int = 2) -> DataFrame:
         """``item_a``, ``item_b`` and ``n`` of the pairs in at least ``min_count`` baskets."""
         if min_count < 2 or self._is_light:
-            return self._expanded_counts().where(F.col("n") >= min_count)
+            return self.condensed()._expanded_counts().where(F.col("n") >= min_count)
         return self._count_among(self.supports(min_count), min_count)
 
     def top_pairs(self, k: int, min_count: int = 2) -> DataFrame:
-        """Each scope's ``k`` most shared pairs, with their ``rank``.
+        """Each scope's ``k`` most shared pairs, with their ``rank``."""
+        if min_count < 2 or self._is_light:
+            counts = self.pair_counts(min_count)
+        else:
+            counts = self._count_among(self._contenders(k, min_count), min_count)
+        return top_k(counts, pair_order(), k, self.scope)
+
+    @property
+    def _is_light(self) -> bool:
+        """Whether all pairs fit in one wave of tasks, so that no pruning pass would pay off."""
+        budget = self.groups.settings.pairs_per_task * task_slots(self.members.sparkSession)
+        return self.groups.n_pairs <= budget
+
+    def _contenders(self, k: int, min_count: int) -> DataFrame:
+        """The items that can be in one of the top ``k`` pairs.
 
         The pairs of the most frequent items are counted first. Their ``k``-th count is a floor for
-        the final list, so only items with at least that support have to be paired.
+        the final list, and no pair is in more baskets than either of its items.
         """
-        if min_count < 2 or self._is_light:
-            return top_k(self.pair_counts(min_count), pair_order(), k, self.scope)
-
         supports = materialize(self.supports(min_count))
         n_leaders = 3 * isqrt(2 * k)
         leaders = top_k(supports, [F.desc("support"), "item"], n_leaders, self.scope)
@@ -109,27 +140,26 @@ class Baskets:
             supports = salted_join(supports, floors, self.scope, "left", self.groups.n_rows)
         else:
             supports = supports.withColumn("floor", floors.scalar())
-        contenders = supports.where(F.col("support") >= F.coalesce("floor", F.lit(min_count)))
-        return top_k(self._count_among(contenders, min_count), pair_order(), k, self.scope)
-
-    @property
-    def _is_light(self) -> bool:
-        """Whether all pairs fit in one wave of tasks, so that no pruning pass would pay off."""
-        budget = self.groups.settings.pairs_per_task * task_slots(self.members.sparkSession)
-        return self.groups.n_pairs <= budget
+        return supports.where(F.col("support") >= F.coalesce("floor", F.lit(min_count)))
 
     def _expanded_counts(self) -> DataFrame:
         pairs = _expand(self.members, self.groups).groupBy(*self.pair_key)
-        return pairs.agg(F.count("*").alias("n"))
+        return pairs.agg(F.sum(self.weight).alias("n"))
 
     def _count_among(self, items: DataFrame, min_count: int) -> DataFrame:
-        return self.restricted_to(items)._shared_counts().where(F.col("n") >= min_count)
+        counts = self.restricted_to(items).condensed()._shared_counts()
+        return counts.where(F.col("n") >= min_count)
 
     def _hold_back(self) -> tuple[DataFrame, DataFrame] | None:
-        """The marked members and the pairs of the listed ones, if that at least halves the work."""
+        """The marked members and the pairs of the listed ones, if that at least halves the work.
+
+        A basket with copies holds nothing back, because all of its pairs are shared.
+        """
         if self._is_light or not self.groups.n_large:
             return None
-        marked = materialize(mark_held(self.members, self.groups, self.hot_items))
+        marked = materialize(
+            mark_held(self.members, self.groups, self.hot_items, may_hold=self.weight == 1)
+        )
         listed = marked.where(~F.col("held")).drop("held")
         listed_groups = Groups.of(listed, self.basket_key)
         if 2 * listed_groups.n_pairs >= self.groups.n_pairs:
@@ -138,7 +168,7 @@ class Baskets:
 
     def _look_up(self, pairs: DataFrame, marked: DataFrame) -> DataFrame:
         distinct, n_pairs = materialize_counted(pairs.select(*self.pair_key).distinct())
-        return held_occurrences(distinct, marked, self.scope, n_pairs)
+        return _with_one_weight(held_occurrences(distinct, marked, self.scope, n_pairs))
 
     def _shared_occurrences(self, where: Column) -> DataFrame:
         """All occurrences of the pairs that meet ``where`` in two baskets or more."""
@@ -161,7 +191,7 @@ class Baskets:
             return self._expanded_counts()
         marked, listed_pairs = held_back
         same_holder = F.col("holder_a") == F.col("holder_b")
-        seen = listed_pairs.select(*self.pair_key, F.lit(1), same_holder.cast("int"))
+        seen = listed_pairs.select(*self.pair_key, self.weight, same_holder.cast("int"))
         if self.groups.n_large > 1:
             found = self._look_up(listed_pairs.where(~same_holder), marked)
             seen = seen.union(found.select(*self.pair_key, F.lit(0), F.lit(1)))
@@ -171,4 +201,9 @@ class Baskets:
 
 def _expand(members: DataFrame, groups: Groups) -> DataFrame:
     left, right = (pair_side(members, side, groups.keys) for side in "ab")
-    return groups.join(left, right, F.col("item_a") < F.col("item_b"))
+    return _with_one_weight(groups.join(left, right, F.col("item_a") < F.col("item_b")))
+
+
+def _with_one_weight(pairs: DataFrame) -> DataFrame:
+    """Both items of a pair bring their basket's ``n_copies``, if it has any. Keep it once."""
+    return pairs.withColumnRenamed("n_copies_a", "n_copies").drop("n_copies_b")

@@ -55,7 +55,7 @@ def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
 
 
 def _shareable_members(baskets: Baskets, min_size: int) -> DataFrame:
-    """Items in at least two large enough baskets, with their ``level`` and the basket's ``size``."""
+    """Items in two or more large enough baskets, with a ``level`` and the basket's ``size``."""
     sizes = baskets.groups.sizes.toDF("basket", "size").where(F.col("size") >= min_size)
     members = baskets.groups.hot.join(baskets.members, sizes, ["basket"])
     supports = members.groupBy("item").agg(F.count("*").alias("support"))
@@ -106,7 +106,8 @@ def _overlaps(candidates: DataFrame, n_candidates: int, members: DataFrame) -> D
 
     block = F.pmod(F.xxhash64("item"), n_blocks("size")).alias("block")
     arrays = members.groupBy("basket", block).agg(F.collect_list("item").alias("items"))
-    probes = candidates.withColumn("block_b", F.explode(F.sequence(F.lit(0), n_blocks("size_b") - 1)))
+    blocks_of_larger = F.sequence(F.lit(0), n_blocks("size_b") - 1)
+    probes = candidates.withColumn("block_b", F.explode(blocks_of_larger))
     probes = probes.withColumn("block_a", F.col("block_b") % n_blocks("size_a"))
     for side in "ab":
         keys = [f"basket_{side}", f"block_{side}"]

@@ -36,7 +36,7 @@ class Groups:
             F.count("*").alias("n_groups"),
             F.count_if(size > settings.tile_rows).alias("n_large"),
             F.sum(size).alias("n_rows"),
-            F.sum(size / 2 * (size - 1)).alias("n_pairs"),
+            F.sum(pairs_among(size)).alias("n_pairs"),
             F.max(size).alias("largest"),
         ).first()
         figures = {name: value or 0 for name, value in totals.asDict().items()}
@@ -81,6 +81,11 @@ class Groups:
         )
 
 
+def pairs_among(size: Column) -> Column:
+    """The number of pairs in a group, as a double, which cannot overflow."""
+    return size / 2 * (size - 1)
+
+
 def pair_side(rows: DataFrame, side: str, keys: Sequence[str] = ()) -> DataFrame:
     """Rows as side ``a`` or ``b`` of a pair: all columns but ``keys`` get that suffix."""
     return rows.toDF(*(name if name in keys else f"{name}_{side}" for name in rows.columns))

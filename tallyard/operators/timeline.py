@@ -9,34 +9,48 @@ from tallyard.operators.skew import HotKeys
 SLICE_SECONDS = clock.MINUTE
 
 
-def with_neighbours(states: DataFrame, key: str, hot: HotKeys) -> DataFrame:
-    """Add ``previous`` and ``next``: structs of the other columns of the key's adjacent states.
+def with_neighbours(rows: DataFrame, key: str, value: str, hot: HotKeys) -> DataFrame:
+    """One *state* per ``key`` and ``ts``, with the greatest ``value`` that its rows have.
 
-    ``states`` has one row per ``key`` and ``ts``. The history of a hot key is cut into short
-    slices of time that are ordered independently; ``slice`` tells a row's slice and is 0 for other
-    keys. To see across the cuts, each slice borrows the nearest state on either side.
+    ``previous`` and ``next`` are structs of the time and value of the key's adjacent states.
+
+    The rows of an ordinary key are shuffled and sorted once. The history of a hot key is cut into
+    short slices of time that are ordered independently; ``slice`` tells a state's slice and is 0
+    for other keys. To see across the cuts, each slice borrows the nearest state on either side.
     """
-    values = ["ts", *(name for name in states.columns if name not in (key, "ts"))]
-    time_slice = clock.floor_divide(clock.second_number(F.col("ts")), SLICE_SECONDS)
-    rows = states.withColumn("slice", F.when(hot.holds([key]), time_slice).otherwise(0))
-    rows = rows.withColumn("borrowed", F.lit(False))
+    rows, is_hot = rows.select(key, "ts", value), hot.holds([key])
+    placed = rows.where(~is_hot).withColumns({"slice": F.lit(0), "borrowed": F.lit(False)})
     if hot:
-        rows = rows.unionByName(_borrowed_states(rows.where(hot.holds([key])), key, values))
-
-    state = F.struct(*values)
-    in_time = Window.partitionBy(key, "slice").orderBy("ts")
-    neighbours = {"previous": F.lag(state).over(in_time), "next": F.lead(state).over(in_time)}
-    return rows.withColumns(neighbours).where(~F.col("borrowed")).drop("borrowed")
-
-
-def _borrowed_states(sliced: DataFrame, key: str, values: list[str]) -> DataFrame:
-    """For each slice, the last state before it and the first after it.
+        placed = placed.unionByName(_sliced_states(rows.where(is_hot), key, value))
+
+    in_time = Window.partitionBy(key, "slice").orderBy("ts", F.desc(value))
+    is_state = ~F.lag("ts").over(in_time).eqNullSafe(F.col("ts"))
+    neighbours = {
+        side: F.struct(*(shift(name).over(in_time).alias(name) for name in ("ts", value)))
+        for side, shift in (("previous", F.lag), ("next", F.lead))
+    }
+    return (
+        placed.withColumn("is_state", is_state)
+        .where("is_state")
+        .withColumns(neighbours)
+        .where(~F.col("borrowed"))
+        .drop("is_state", "borrowed")
+    )
+
+
+def _sliced_states(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Each slice's own states, and as ``borrowed`` the last before it and the first after it.
 
     The window here has one row per slice, so it grows with the time span and not with the data.
     """
-    state = F.struct(*values)
-    ends = sliced.groupBy(key, "slice").agg(F.min(state).alias("first"), F.max(state).alias("last"))
+    time_slice = clock.floor_divide(clock.second_number(F.col("ts")), SLICE_SECONDS)
+    own = rows.groupBy(key, "ts").agg(F.max(value).alias(value)).withColumn("slice", time_slice)
+
+    state = F.struct("ts", value)
+    ends = own.groupBy(key, "slice").agg(F.min(state).alias("first"), F.max(state).alias("last"))
     in_time = Window.partitionBy(key).orderBy("slice")
     around = F.array_compact(F.array(F.lag("last").over(in_time), F.lead("first").over(in_time)))
-    lenders = ends.select(key, "slice", around.alias("around"))
-    return lenders.select(key, "slice", F.inline("around"), F.lit(True).alias("borrowed"))
+    borrowed = ends.withColumn("around", around).select(key, "slice", F.inline("around"))
+    return own.withColumn("borrowed", F.lit(False)).unionByName(
+        borrowed.withColumn("borrowed", F.lit(True))
+    )

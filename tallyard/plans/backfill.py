@@ -21,7 +21,9 @@ def backfill_table(kind: type[IncrementalTable], rows: DataFrame, delivered_by:
     return table.read()
 
 
-def backfill_stream(kind: type[StreamJob], spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def backfill_stream(
+    kind: type[StreamJob], spark: SparkSession, data_dir: str, **options
+) -> DataFrame:
     """Run a streaming job over its whole source table, batch by batch, and return its output."""
     job = kind(spark, scratch_path(spark, kind.__name__), **options)
     return job.catch_up(replay_table(spark, data_dir, kind.source_table))

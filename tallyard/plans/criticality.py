@@ -98,6 +98,12 @@ def district_criticality_totals(spark: SparkSession, data_dir: str) -> DataFrame
     return station_areas.district_totals(_readings(spark, data_dir), _stations(spark, data_dir))
 
 
+def district_hourly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district's full stations and free slots at every full hour."""
+    readings, stations = _readings(spark, data_dir), _stations(spark, data_dir)
+    return station_areas.district_availability(readings, stations)
+
+
 def stations_full_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district's ten pairs of stations that are most often full in the same hour."""
     return station_areas.full_together(_readings(spark, data_dir), _stations(spark, data_dir))

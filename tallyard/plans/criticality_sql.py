@@ -9,6 +9,7 @@ from tallyard.plans.shared_sql import (
     slot_count,
     whole_number,
 )
+from tallyard.plans.stations_sql import STATION_HOURLY_SNAPSHOTS
 
 _SLOTS = f"""{READINGS},
 all_slots AS (
@@ -48,7 +49,8 @@ FROM slots LEFT JOIN listings ON station = id WHERE 100 * busy_rows >= 15 * tota
 
 CRITICALITY_REPORT = f"""WITH {_SLOTS}
 SELECT station, dayofweek, hour, criticality, longitude, latitude, district
-FROM all_slots LEFT JOIN stations ON station = station_id WHERE 100 * busy_rows >= 15 * total_rows"""
+FROM all_slots LEFT JOIN stations ON station = station_id
+WHERE 100 * busy_rows >= 15 * total_rows"""
 
 CRITICALITY_REPORT_SQL = CRITICALITY_REPORT
 
@@ -117,6 +119,12 @@ SELECT CASE grouping(district, dayofweek, hour)
 FROM located LEFT JOIN districts USING (station)
 GROUP BY ROLLUP (district, dayofweek, hour) HAVING total_rows > 0"""
 
+DISTRICT_HOURLY_AVAILABILITY = f"""
+SELECT (SELECT min(district) FROM stations WHERE station_id = station) AS district, snapshot_ts,
+       count(*) AS n_stations, count(*) FILTER (free_slots = 0) AS n_full,
+       sum(used_slots)::BIGINT AS used_slots, sum(free_slots)::BIGINT AS free_slots
+FROM ({STATION_HOURLY_SNAPSHOTS}) GROUP BY district, snapshot_ts"""
+
 STATIONS_FULL_TOGETHER = f"""WITH {_SLOTS},
 full_hours AS (
     SELECT DISTINCT district, station, date_trunc('hour', ts) AS clock_hour

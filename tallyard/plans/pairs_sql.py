@@ -104,7 +104,8 @@ scored AS (
     SELECT item_a, item_b, n, n / (a.n_users + b.n_users - n) AS similarity
     FROM arcs JOIN supports a ON a.item = item_a JOIN supports b ON b.item = item_b)
 SELECT item_a AS product_id,
-       row_number() OVER (PARTITION BY item_a ORDER BY similarity DESC, n DESC, item_b)::INT AS rank,
+       row_number() OVER (
+           PARTITION BY item_a ORDER BY similarity DESC, n DESC, item_b)::INT AS rank,
        item_b AS partner_id, n, similarity
 FROM scored QUALIFY rank <= 10"""
 
@@ -231,7 +232,8 @@ ranks(step, item, centrality) AS (
     SELECT step + 1, item_b, 0.15 * even + 0.85 * sum(centrality * n / strength)
     FROM ranks JOIN degrees USING (item) JOIN arcs ON item = item_a
     WHERE step < 20 GROUP BY step, item_b, even)
-SELECT item AS product_id, n_links, centrality FROM ranks JOIN degrees USING (item) WHERE step = 20"""
+SELECT item AS product_id, n_links, centrality
+FROM ranks JOIN degrees USING (item) WHERE step = 20"""
 
 PRODUCT_PAIRS_MERGE = f"""WITH {REVIEWS},
 members AS (

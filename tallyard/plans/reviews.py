@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyard.analytics import review_texts
+from tallyard.analytics import review_quality, review_texts
 from tallyard.incremental.reviews import LatestReviews
 from tallyard.jobs import ingest
 from tallyard.models.ratings import predict_latest_ratings
@@ -20,6 +20,21 @@ def reviews_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.run(spark, "reviews", files, f"{output}/table", f"{output}/quarantine")
 
 
+def review_export_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each export's numbers of unusable and repeated rows."""
+    return review_quality.export_quality(read_table(spark, data_dir, "reviews"))
+
+
+def product_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product ids that differ from the usual one only in case or spaces, and split its counts."""
+    return review_quality.product_id_variants(read_table(spark, data_dir, "reviews"))
+
+
+def product_helpful_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's three most helpful reviews, allowing for how few readers voted."""
+    return review_quality.helpful_reviews(read_table(spark, data_dir, "reviews"))
+
+
 def review_words_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 words most typical of each star rating."""
     reviews = read_texts(spark, data_dir, "reviews", "score", "review_text")

@@ -29,6 +29,42 @@ SELECT * EXCLUDE (line, f) FROM judged WHERE status = 'ok'
 UNION ALL BY NAME
 SELECT status, line AS bad_line FROM judged WHERE status <> 'ok'"""
 
+REVIEW_EXPORT_QUALITY = """WITH
+numbered AS (
+    SELECT *, user_id <> '' AND product_id <> '' AS has_keys,
+           row_number() OVER (PARTITION BY user_id, product_id ORDER BY load_date) AS place
+    FROM reviews)
+SELECT load_date, count(*) AS total_rows,
+       count(*) FILTER (has_keys IS NOT TRUE) AS no_key_rows,
+       count(*) FILTER ((score BETWEEN 1 AND 5) IS NOT TRUE) AS bad_score_rows,
+       count(*) FILTER ((helpfulness_numerator BETWEEN 0 AND helpfulness_denominator) IS NOT TRUE)
+           AS bad_vote_rows,
+       count(*) FILTER ((review_time BETWEEN 0 AND 253402300799) IS NOT TRUE) AS bad_time_rows,
+       count(*) FILTER (has_keys AND place > 1) AS repeated_rows
+FROM numbered GROUP BY load_date"""
+
+PRODUCT_ID_VARIANTS = f"""WITH {REVIEWS},
+spellings AS (SELECT product_id, count(DISTINCT user_id) AS n_users FROM keyed GROUP BY product_id)
+SELECT *, first_value(product_id) OVER code AS usual_id,
+       first_value(n_users) OVER code AS usual_n_users
+FROM spellings
+WINDOW code AS (PARTITION BY upper(trim(product_id, ' ')) ORDER BY n_users DESC, product_id)
+QUALIFY product_id <> usual_id"""
+
+PRODUCT_HELPFUL_REVIEWS = """WITH
+voted AS (
+    SELECT product_id, review_id, helpfulness_numerator AS n_helped,
+           helpfulness_denominator AS n_votes, n_votes::DOUBLE AS n, n_helped / n AS p,
+           1.96::DOUBLE AS z,
+           (p + z * z / (2 * n) - z * sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n)
+               AS helpfulness
+    FROM reviews WHERE product_id <> '' AND n_helped BETWEEN 1 AND n_votes)
+SELECT product_id,
+       row_number() OVER (
+           PARTITION BY product_id ORDER BY round(helpfulness, 9) DESC, review_id)::INT AS rank,
+       review_id, n_helped, n_votes, helpfulness
+FROM voted QUALIFY rank <= 3"""
+
 REVIEW_WORDS_BY_SCORE = f"""WITH
 occurrences AS (
     SELECT score, unnest({words_of("review_text")}) AS word
@@ -53,7 +89,8 @@ compared AS (
     LEFT JOIN counts p ON p.word = c.word AND p.quarter_start = c.quarter_start - INTERVAL 3 MONTH
     WHERE c.n >= 5 AND c.quarter_start - INTERVAL 3 MONTH IN (SELECT quarter_start FROM counts))
 SELECT quarter_start,
-       row_number() OVER (PARTITION BY quarter_start ORDER BY growth DESC, n DESC, word)::INT AS rank,
+       row_number() OVER (
+           PARTITION BY quarter_start ORDER BY growth DESC, n DESC, word)::INT AS rank,
        word, n, previous_n, growth
 FROM compared QUALIFY rank <= 20"""
 

@@ -68,6 +68,11 @@ def station_full_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_history.full_episodes(_readings(spark, data_dir))
 
 
+def station_waiting_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each station stays full, and how long someone who finds it full has to wait."""
+    return station_history.waiting_times(_readings(spark, data_dir))
+
+
 def station_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of more than two hours in which a station sent nothing."""
     return station_history.reporting_gaps(_readings(spark, data_dir))

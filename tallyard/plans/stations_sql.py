@@ -112,6 +112,16 @@ SELECT station, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_states,
             THEN max(next_ts) END AS freed_ts
 FROM numbered GROUP BY station, episode"""
 
+STATION_WAITING_TIMES = f"""WITH
+ended AS (
+    SELECT station,
+           date_diff('second', date_trunc('second', start_ts), date_trunc('second', freed_ts)) / 60
+               AS length
+    FROM ({STATION_FULL_EPISODES}) WHERE freed_ts IS NOT NULL)
+SELECT station, count(*) AS n_episodes, avg(length) AS mean_minutes, max(length) AS longest_minutes,
+       sum(length * length / 2) / nullif(sum(length), 0) AS expected_wait_minutes
+FROM ended GROUP BY station"""
+
 STATION_REPORTING_GAPS = f"""WITH {READINGS},
 times AS (SELECT DISTINCT station, date_trunc('second', ts) AS t FROM located),
 steps AS (
@@ -136,7 +146,8 @@ offers AS (
     SELECT *, date_trunc('hour', ts) + to_hours(unnest([0, 1, 2])) AS snapshot_ts FROM usable)
 SELECT station, snapshot_ts, ts AS reading_ts, used AS used_slots, free AS free_slots
 FROM offers WHERE ts <= snapshot_ts AND ts > snapshot_ts - INTERVAL 2 HOUR
-QUALIFY row_number() OVER (PARTITION BY station, snapshot_ts ORDER BY ts DESC, free, used DESC) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY station, snapshot_ts ORDER BY ts DESC, free, used DESC) = 1"""
 
 STREAM_BUSY_INCIDENTS = f"""WITH {READINGS},
 marked AS (
@@ -151,4 +162,5 @@ FROM numbered GROUP BY station, incident"""
 
 STREAM_STATION_STATUS = f"""WITH {READINGS}
 SELECT station, ts, used AS used_slots, free AS free_slots, free = 0 AS is_full
-FROM usable QUALIFY row_number() OVER (PARTITION BY station ORDER BY ts DESC, free, used DESC) = 1"""
+FROM usable
+QUALIFY row_number() OVER (PARTITION BY station ORDER BY ts DESC, free, used DESC) = 1"""

@@ -24,6 +24,9 @@ class Settings:
     pairs_per_task: int = 500_000
     """Pair work up to this amount per core is done directly, without pruning passes."""
 
+    pairs_per_row: int = 25
+    """Equal baskets are merged if that spares more pairs than this per row that has to be moved."""
+
     cell_points: int = 256
     """A map cell with more points than this is subdivided before distances are measured."""
 

@@ -37,7 +37,9 @@ class StreamJob(StoredResult):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{every_seconds} seconds")
-        options = {key: self.spark.conf.get(key, value) for key, value in STATE_STORE_DEFAULTS.items()}
+        options = {
+            key: self.spark.conf.get(key, default) for key, default in STATE_STORE_DEFAULTS.items()
+        }
         with session_options(self.spark, options):
             return writer.start()
 

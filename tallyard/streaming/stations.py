@@ -43,10 +43,10 @@ class CriticalityReportStream(TableStreamJob):
 
 
 class SlidingCriticalityStream(TableStreamJob):
-    """Keeps the periods of ``hours`` hours, starting at full hours, in which a station was critical.
+    """Keeps the periods of ``hours`` hours in which a station was critical.
 
-    Late readings correct or withdraw a period. The table is partitioned by day, so a batch
-    rewrites only the days that it has readings for.
+    A period starts at every full hour. Late readings correct or withdraw it. The table is
+    partitioned by day, so a batch rewrites only the days that it has readings for.
     """
 
     source_table = "station_readings"
@@ -63,13 +63,14 @@ class SlidingCriticalityStream(TableStreamJob):
         self.limit_percent = limit_percent
 
     def updates(self, source: DataFrame) -> DataFrame:
-        periods = located(source).groupBy("station", F.window("ts", f"{self.hours} hours", "1 hour"))
-        return periods.agg(*criticality.reading_counts()).select(
-            "station", F.col("window.start").alias("period_start"), *COUNTERS, criticality.busy_share()
-        )
+        period = F.window("ts", f"{self.hours} hours", "1 hour")
+        counts = located(source).groupBy("station", period).agg(*criticality.reading_counts())
+        start = F.col("window.start").alias("period_start")
+        return counts.select("station", start, *COUNTERS, criticality.busy_share())
 
     def merge(self, transaction: Transaction, rows: DataFrame) -> None:
-        changes = Changes.by_column(rows.withColumn("day", F.col("period_start").cast("date")), "day")
+        dated = rows.withColumn("day", F.col("period_start").cast("date"))
+        changes = Changes.by_column(dated, "day")
         critical = criticality.is_critical(self.limit_percent)
         upsert(transaction, "periods", changes, ["station", "period_start"], keep=critical)
 

@@ -13,6 +13,7 @@ TINY_THRESHOLDS = {
     "spark.tallyard.broadcast_rows": "5",
     "spark.tallyard.tile_rows": "6",
     "spark.tallyard.pairs_per_task": "1",
+    "spark.tallyard.pairs_per_row": "1",
     "spark.tallyard.cell_points": "2",
 }
 

@@ -16,7 +16,7 @@ pytest.register_assert_rewrite("tests.comparing")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     options = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn600m",
         "spark.driver.memory": "4g",
         "spark.sql.maxPlanStringLength": "100000",
         "spark.sql.shuffle.partitions": "8",

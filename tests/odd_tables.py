@@ -15,7 +15,8 @@ from tests.building import READINGS, arrow_table
 LINES = "file_name string, line_no bigint, line string"
 REVIEWS = (
     "review_id bigint, product_id string, user_id string, score int, review_time bigint, "
-    "summary string, review_text string, load_date date"
+    "summary string, review_text string, load_date date, "
+    "helpfulness_numerator int, helpfulness_denominator int"
 )
 STATIONS = (
     "station_id bigint, station_name string, longitude double, latitude double, district string"
@@ -29,6 +30,7 @@ SLOT_VALUES = (
     *("0", "0", "0", "1", "2", "3", "5", "8", "12", "20", "3", "5", "8", "12", "20", "2147483647"),
     *(None, "", "n/a", "7x", "1e3", "4294967295", "-1", " 7", "07", "+7", "7.0", "0.5", "-0"),
 )
+VOTES = ((0, 0), (1, 1), (40, 50), (0, 3), (5, 2), (None, 4), (2, None), (-1, 3), (9, 2**31 - 1))
 
 # The two weeks from this day on hold the night in which New York's clocks skip an hour.
 FIRST_DAY = datetime(2024, 2, 28)
@@ -64,7 +66,10 @@ def reviews(random: Random) -> list[tuple]:
     users = [f"U{n}" for n in range(45)] + ["u1", "U1 ", "", None]
     products = [f"P{n}" for n in range(28)] + ["p1", "P1 ", "😀", "ｚ", "", None]
     keys = [
-        (_or_hot(random, "P0", random.choice(products)), _or_hot(random, "U0", random.choice(users)))
+        (
+            _or_hot(random, "P0", random.choice(products)),
+            _or_hot(random, "U0", random.choice(users)),
+        )
         for _ in range(420)
     ]
     keys += [(f"P{n}", f"R{ring}") for ring in range(6) for n in range(ring // 2, ring // 2 + 7)]
@@ -81,6 +86,7 @@ def reviews(random: Random) -> list[tuple]:
             random.choice([_text(random, 3), None]),
             random.choice([_text(random, 25), "copied text", "copied text", "", None]),
             random.choice([date(2021, 11, 1), date(2022, 3, 1), date(2022, 12, 1)]),
+            *VOTES[number % len(VOTES)],
         )
         for number, (product, user) in enumerate(keys)
     ]
@@ -165,7 +171,8 @@ def review_csv_lines(rows: list[tuple]) -> list[tuple]:
     broken = [
         *("", " ", header, "9,P1", "9,P1,U3", "9,X77,U3,Doe, J.,0,1,5,7,s,t", ",X77,U4,,,,,,,"),
         *("9,P1,U4,n,many,1,5,7,s,t", "9,P1,U4,n,2147483648,1,5,7,s,t", "#9,P1,U4,n,0,1,5,7,s,t"),
-        *("9,P1,U4,n, 0,1,5,7,s,t", "9,P2,U4,back\\slash,+0,-1,05,7,\\,t", "9,P2,U4,n,0,1,5,7,s,t,"),
+        *("9,P1,U4,n, 0,1,5,7,s,t", "9,P2,U4,back\\slash,+0,-1,05,7,\\,t"),
+        "9,P2,U4,n,0,1,5,7,s,t,",
     ]
     return _numbered({"a.csv": [header, *lines[:300], *broken], "b.csv": [header, *lines[300:]]})
 

@@ -87,7 +87,8 @@ def test_core_numbers_equal_peeling(spark, either_size):
 def test_planted_communities_are_found_despite_a_hub(spark):
     random = Random(0)
     planted = [range(start, start + 12) for start in range(1, 61, 12)]
-    links = {pair: 3 for group in planted for pair in combinations(group, 2) if random.random() < 0.7}
+    inner = [pair for group in planted for pair in combinations(group, 2)]
+    links = {pair: 3 for pair in inner if random.random() < 0.7}
     links |= {(0, vertex): 2 for vertex in range(1, 61)}
     links |= {(a[0], b[-1]): 1 for a, b in pairwise(planted)}
 

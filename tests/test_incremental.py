@@ -104,10 +104,14 @@ def test_a_late_older_review_never_wins(spark, tmp_path):
         "summary string"
     )
     table = LatestReviews(spark, str(tmp_path))
-    table.apply(frame(spark, schema, [("U", "A", 1, 50, None, "a"), ("U", "B", 2, 50, 1, "b")]), "1")
+    first = [("U", "A", 1, 50, None, "a"), ("U", "B", 2, 50, 1, "b")]
+    table.apply(frame(spark, schema, first), "1")
     late = [("U", "A", 3, 10, 5, "older"), ("U", "A", 4, None, 5, "undated")]
     table.apply(frame(spark, schema, [*late, ("U", "B", 5, 50, 2, "same day")]), "2")
-    assert rows_of(table.read()) == [("U", "A", 1, 50, None, "a", 3), ("U", "B", 5, 50, 2, "same day", 2)]
+    assert rows_of(table.read()) == [
+        ("U", "A", 1, 50, None, "a", 3),
+        ("U", "B", 5, 50, 2, "same day", 2),
+    ]
 
 
 def test_a_late_reading_joins_incidents_across_the_end_of_a_week(spark, tmp_path):

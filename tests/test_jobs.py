@@ -6,8 +6,8 @@ from dataclasses import asdict
 
 import pytest
 
-from tallyard.cli import main
-from tallyard.jobs import word_count
+from tallyard.cli import build_parser, main
+from tallyard.jobs import station_criticality, word_count
 from tallyard.jobs.station_criticality import Config, load_config
 from tallyard.plans.catalogue import all_queries
 from tests.building import frame, output_lines, write_lines
@@ -89,6 +89,12 @@ def test_product_pairs_are_saved_in_rank_order(tmp_path, capsys):
     assert output_lines(tmp_path / "out") == ["(('1', 'P'), 4)", "(('3', 'P'), 3)"]
 
 
+def test_product_pairs_can_be_read_from_a_url(tmp_path):
+    write_lines(tmp_path / "in.csv", ["1,A,U", "2,B,U", "3,A,V", "4,B,V"])
+    run("product-pairs", url=(tmp_path / "in.csv").as_uri(), output_path=tmp_path / "out")
+    assert output_lines(tmp_path / "out") == ["(('A', 'B'), 2)"]
+
+
 def test_station_criticality_writes_the_sorted_report(tmp_path, capsys):
     stations = ["id\tname\tzone", "1\tnorth\tzone A, upper", "2\tsouth\tzone B"]
     config = Config(
@@ -97,7 +103,8 @@ def test_station_criticality_writes_the_sorted_report(tmp_path, capsys):
         output_results=str(tmp_path / "report"),
         display_amount=2,
     )
-    run("station-criticality", config=write_lines(tmp_path / "c.json", [json.dumps(asdict(config))]))
+    config_file = write_lines(tmp_path / "c.json", [json.dumps(asdict(config))])
+    run("station-criticality", config=config_file)
 
     assert output_lines(tmp_path / "report") == [
         "station,dayofweek,hour,criticality,zone",
@@ -111,6 +118,23 @@ def test_station_criticality_writes_the_sorted_report(tmp_path, capsys):
     assert len(printed_rows(capsys)) == 2
 
 
+def test_unreadable_values_can_be_left_out_of_the_report(spark, tmp_path):
+    config = Config(
+        input_register=write_lines(tmp_path / "register.tsv", REGISTER[:6]),
+        input_stations=write_lines(tmp_path / "stations.tsv", ["id\tname"]),
+        output_results=str(tmp_path / "report"),
+        skip_unreadable=True,
+    )
+    assert rows_of(station_criticality.run(spark, config)) == [(1, "Thu", "12", 0.5)]
+
+
+def test_spark_options_stand_before_the_command():
+    arguments = build_parser().parse_args(["--master=local[2]", "--conf", "a.b=c=d", "list"])
+    assert (arguments.master, arguments.conf) == ("local[2]", [("a.b", "c=d")])
+    with pytest.raises(SystemExit):
+        main(["--conf", "no value", "list"])
+
+
 def test_a_shipped_configuration_is_found(spark, tmp_path):
     with pytest.raises(ValueError, match="--files"):
         load_config(spark, None)

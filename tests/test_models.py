@@ -149,7 +149,8 @@ def test_planted_topics_are_found(spark):
     random = Random(0)
     themes = [[f"{name}{n}" for n in range(40)] for name in ("tea", "dog")]
     rows = [(n, None, "the " + " ".join(random.sample(themes[n % 2], 6))) for n in range(400)]
-    reviews = frame(spark, "review_id int, summary string, review_text string", [*rows, (400, "", "")])
+    rows.append((400, "", ""))
+    reviews = frame(spark, "review_id int, summary string, review_text string", rows)
 
     topics = learn_topics(reviews, n_topics=2, steps=15)
     names = ["".join({word[:3] for word in words}) for words in topics.leading_words]

@@ -42,7 +42,8 @@ def results(request, spark: SparkSession, folders) -> Iterator[dict[tuple[str, s
             session.conf.set(key, value)
         return QUERIES[name](session, folders[tables]).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    selected = [item for item in request.session.items if "results" in item.fixturenames]
+    cases = [item.callspec.params for item in selected]
     with ThreadPoolExecutor(max_workers=5) as pool:
         yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)

@@ -12,7 +12,8 @@ from tallyard.operators.held_items import mark_held
 from tallyard.operators.itemsets import frequent_itemsets
 from tallyard.operators.pairs import Baskets
 from tallyard.operators.similarity import similar_baskets
-from tests.building import frame
+from tallyard.session import session_options
+from tests.building import TINY_THRESHOLDS, frame
 from tests.comparing import rows_of
 
 PURCHASES = {"U1": "P1 P3 P2", "U2": "P1 P2 P2", "U3": "P4 P1 P3", "U4": "P9"}
@@ -30,6 +31,12 @@ SHAPES = {
         *small_baskets(Random(2)),
     ],
     "equal giants": [set(range(20))] * 3 + small_baskets(Random(3)),
+    "copies among giants": [
+        *[set(range(5, 20))] * 9,
+        *[set(range(60, 68))] * 2,
+        *(set(range(*span)) for span in [(70,), (15, 95, 2)]),
+        *small_baskets(Random(6)),
+    ],
 }
 
 
@@ -79,7 +86,14 @@ def test_pair_counts_with_giant_baskets(spark, tiny_thresholds, shape):
 def test_a_giant_basket_is_never_expanded(spark, tiny_thresholds):
     baskets = stored(spark, SHAPES["one giant"])
     marked = mark_held(baskets.members, baskets.groups, baskets.hot_items)
-    assert set(rows_of(marked.select(F.col("basket") == 0, "held"))) == {(True, True), (False, False)}
+    in_giant_and_held = rows_of(marked.select(F.col("basket") == 0, "held"))
+    assert set(in_giant_and_held) == {(True, True), (False, False)}
+
+
+def test_equal_baskets_are_stored_once_with_their_number(spark, tiny_thresholds):
+    baskets = [set(range(10))] * 30 + [set(range(1, 11))] + [set(range(9))] * 2
+    members = stored(spark, baskets).condensed().members
+    assert set(rows_of(members.select("basket", "n_copies"))) == {(0, 30), (30, 1), (31, 2)}
 
 
 def test_occurrences_carry_values_and_obey_a_condition(spark, tiny_thresholds):
@@ -106,9 +120,11 @@ def test_top_pairs_after_pruning_break_ties_by_item(spark, tiny_thresholds):
     assert sorted(rows_of(stored(spark, baskets).top_pairs(12))) == expected
 
 
-def test_itemsets_stop_at_their_size(spark):
-    baskets = [set(range(9))] * 2 + small_baskets(Random(4))
-    found = rows_of(frequent_itemsets(stored(spark, baskets), min_count=2, max_size=4))
+@pytest.mark.parametrize(("n_copies", "options"), [(2, {}), (40, TINY_THRESHOLDS)])
+def test_itemsets_stop_at_their_size(spark, n_copies, options):
+    baskets = [set(range(9))] * n_copies + small_baskets(Random(4))
+    with session_options(spark, options):
+        found = rows_of(frequent_itemsets(stored(spark, baskets), min_count=2, max_size=4))
     expected = shared_sets(baskets, 2, 2) | shared_sets(baskets, 3, 2) | shared_sets(baskets, 4, 2)
     assert sorted((tuple(items), n) for items, n in found) == sorted(expected.items())
 

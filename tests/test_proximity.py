@@ -57,7 +57,8 @@ def test_nearest_by_whole_metres_then_least_id(points):
 
     even = F.col("id") % 2 == 0
     found = proximity.nearest(points.where(even), points.where(~even), radius=500)
-    assert {row[0]: row[1:] for row in rows_of(found.select("id", "distance", "target"))} == expected
+    offers = rows_of(found.select("id", "distance", "target"))
+    assert {row[0]: row[1:] for row in offers} == expected
 
 
 def test_chains_join_all_that_steps_can_reach(points):

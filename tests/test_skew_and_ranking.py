@@ -71,10 +71,12 @@ def test_neighbours_are_found_across_the_slices_of_a_hot_key(spark, tiny_thresho
         key: [start + timedelta(seconds=s) for s in sorted(random.sample(range(2_000), size))]
         for key, size in (("hot", 60), ("calm", 5), ("lone", 1))
     }
-    rows = [(key, ts) for key, times in histories.items() for ts in times]
-    states = frame(spark, "key string, ts timestamp_ntz", rows)
+    rows = [(key, ts, n) for key, times in histories.items() for ts in times for n in (1, 7, 7, 3)]
+    readings = frame(spark, "key string, ts timestamp_ntz, n int", rows)
 
-    linked = with_neighbours(states, "key", HotKeys.of(states, ["key"]))
+    linked = with_neighbours(readings, "key", "n", HotKeys.of(readings, ["key"]))
+    values = linked.select(F.explode(F.array("previous.n", "n", "next.n")))
+    assert set(rows_of(values)) == {(7,), (None,)}
     found = rows_of(linked.select("key", "previous.ts", "ts", "next.ts", "slice"))
     assert Counter(row[:4] for row in found) == Counter(
         (key, *times)
