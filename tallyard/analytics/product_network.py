@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.operators import graph
 from tallyard.operators.communities import communities
 from tallyard.operators.components import connected_components
+from tallyard.operators.cores import core_numbers
+from tallyard.operators.graph import pagerank
 from tallyard.operators.pairs import Baskets, both_directions
 
 
@@ -28,19 +29,20 @@ def components(baskets: Baskets) -> DataFrame:
 
 def centrality(baskets: Baskets) -> DataFrame:
     """Every linked product with its number of links and its weighted PageRank."""
-    return graph.pagerank(_arcs(baskets)).withColumnRenamed("vertex", "product_id")
+    return pagerank(_arcs(baskets)).withColumnRenamed("vertex", "product_id")
 
 
 def cores(baskets: Baskets) -> DataFrame:
     """Every product with its number of links and its ``core`` number; both are 0 without links."""
-    numbered = _products(baskets).join(graph.core_numbers(_arcs(baskets)), "vertex", "left")
+    numbered = _products(baskets).join(core_numbers(_arcs(baskets)), "vertex", "left")
     return numbered.fillna({"n_links": 0, "core": 0}).withColumnRenamed("vertex", "product_id")
 
 
 def product_communities(baskets: Baskets) -> DataFrame:
     """Every linked product with its ``community``, named by its least product.
 
-    ``inside_share`` is the part of the product's link weight that stays in the community.
+    ``inside_share`` is the part of the product's link weight that stays in the community. The
+    large connected part is divided; a few products that are linked only to each other stay one.
     """
     found = communities(_arcs(baskets)).select("vertex", "label", "n_members", "inside_share")
     return found.toDF("product_id", "community", "n_products", "inside_share")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions import clock
+from tallyard.functions.evaluation import fields_once
 from tallyard.functions.parsing import slot_count
 
 
@@ -50,14 +51,11 @@ def located(readings: DataFrame) -> DataFrame:
 
 
 def with_slot_counts(readings: DataFrame) -> DataFrame:
-    """Turn both slot values into integers, null where they are unreadable.
-
-    Going through a one-row generator keeps later filters from parsing the text again.
-    """
+    """Turn both slot values into integers, null where they are unreadable."""
     slots = ("used_slots", "free_slots")
     counts = F.struct(*(slot_count(F.col(name)).alias(name) for name in slots))
     others = [name for name in readings.columns if name not in slots]
-    return readings.select(*others, F.inline(F.array(counts)))
+    return readings.select(*others, fields_once(counts))
 
 
 def usable(readings: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from tallyard.jobs import (
     product_pairs,
     station_criticality,
     stream,
+    superseded,
     word_count,
 )
 from tallyard.jobs.running import command_session
@@ -23,6 +24,7 @@ JOBS = {
     "ingest": ingest,
     "merge": merge,
     "stream": stream,
+    "superseded": superseded,
     "query": named_query,
 }
 

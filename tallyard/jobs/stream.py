@@ -5,6 +5,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from tallyard.jobs.running import logged
+from tallyard.sinks.folders import write_table
 from tallyard.sources.streams import read_stream
 from tallyard.streaming.base import StreamJob
 from tallyard.streaming.reviews import FirstReviewFeed, ProductPairStream
@@ -36,6 +37,7 @@ def add_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--every_seconds", type=int, help="keep running at this interval (default: catch up, stop)"
     )
+    parser.add_argument("--output_path", help="after catching up, save the result as plain Parquet")
 
 
 @logged("stream")
@@ -47,6 +49,7 @@ def run(
     stations_path: str | None = None,
     files_per_batch: int | None = None,
     every_seconds: int | None = None,
+    output_path: str | None = None,
 ) -> StreamJob:
     """Start or resume the stream, wait for its end, and return the job to read the table from."""
     options = {}
@@ -57,4 +60,6 @@ def run(
     job = STREAMS[kind](spark, table_path, **options)
     source = read_stream(spark, input_path, job.source_table, files_per_batch)
     job.start(source, every_seconds).awaitTermination()
+    if output_path is not None:
+        write_table(job.read(), output_path)
     return job

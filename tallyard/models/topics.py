@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -18,13 +19,20 @@ MAX_REVIEW_SHARE = 0.1
 
 # Online learning updates the topics from at least this many randomly drawn reviews at a time, and
 # from more if all steps together would otherwise see fewer than there are.
-MIN_REVIEWS_PER_STEP = 2_000
+MIN_REVIEWS_PER_STEP = 10_000
+
+# Every topic is taken to have seen every word this often, which keeps rare words from forming one.
+WORD_PRIOR = 0.5
+
+# How far a word's overall frequency counts against it as a topic's leading word (Sievert and
+# Shirley, "LDAvis: a method for visualizing and interpreting topics", 2014).
+COMMON_WORD_DISCOUNT = 0.6
 
 
 @dataclass(frozen=True)
 class Topics:
     leading_words: list[list[str]]
-    """Each topic's most probable words, the most probable first."""
+    """The words that best tell each topic from the others, the most telling first."""
 
     mixes: DataFrame
     """Every ``review_id`` with its ``mix``: one weight per topic, summing to 1."""
@@ -41,7 +49,7 @@ def learn_topics(
     n_topics: int = 10,
     n_words: int = 10,
     vocabulary_size: int = 5_000,
-    steps: int = 30,
+    steps: int = 20,
     seed: int = 0,
 ) -> Topics:
     """Learn topics over a bounded vocabulary, and infer the mix of every review.
@@ -63,13 +71,20 @@ def learn_topics(
         maxIter=steps,
         seed=seed,
         learningOffset=1.0,
+        topicConcentration=WORD_PRIOR,
         subsamplingRate=min(1.0, max(MIN_REVIEWS_PER_STEP / n_reviews, 1 / steps)),
     ).fit(counts)
 
-    strongest_first = (-model.topicsMatrix().toArray().T).argsort(kind="stable")
-    leading = [[vocabulary[index] for index in topic[:n_words]] for topic in strongest_first]
+    telling_first = _by_relevance(model.topicsMatrix().toArray().T)
+    leading = [[vocabulary[index] for index in topic[:n_words]] for topic in telling_first]
     inferred = model.transform(counts).select(
         "review_id", vector_to_array("topicDistribution").alias("mix")
     )
     mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(even_mix)
     return Topics(leading, inferred.withColumn("mix", mix))
+
+
+def _by_relevance(counts: np.ndarray) -> np.ndarray:
+    """For each topic's row of expected word counts, the word indexes from most to least telling."""
+    relevance = counts / counts.sum(axis=0) ** COMMON_WORD_DISCOUNT
+    return (-relevance).argsort(kind="stable")

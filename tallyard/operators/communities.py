@@ -3,65 +3,82 @@
 See Blondel et al., "Fast unfolding of communities in large networks", 2008, and Hamann et al.,
 "Distributed graph clustering using modularity and map equation", 2018. Plain label propagation
 would let a few hubs pull everything into one community; modularity discounts links to hubs.
+
+The *state* of a graph has each ``vertex`` with its ``strength`` and its community's ``label``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.components import name_groups
 from tallyard.operators.graph import Graph
 from tallyard.operators.skew import HotKeys, salted_join
-from tallyard.workspace import materialize, refresh_estimate, write_and_read
+from tallyard.workspace import materialize, write_and_read
 
 # The share of vertices that may move in one step. If all did, neighbours would swap for ever.
 MOVING_PERCENT = 70
 
 
-def communities(arcs: DataFrame, steps_per_level: tuple[int, ...] = (6, 4, 3)) -> DataFrame:
+def communities(
+    arcs: DataFrame, vertex_steps: int = 4, merging_steps: Sequence[int] = (4, 3)
+) -> DataFrame:
     """Give each ``vertex`` its community's least vertex as ``label``, its size as ``n_members``,
     and the ``inside_share`` of the vertex's link weight that stays in the community.
 
-    On each level vertices move to the neighbouring community that suits them best. The communities
-    then become the vertices of the next level.
+    First each vertex moves to the neighbouring community that suits it best. Then whole
+    communities do the same, once per entry of ``merging_steps``. At the end the vertices move
+    again, since many now fit better elsewhere.
     """
-    network = graph = Graph(arcs)
-    nodes = network.degrees.drop("n_links")
-    labels = nodes.select("vertex", F.col("vertex").alias("label"))
-    for level, steps in enumerate(steps_per_level):
-        if not graph.n_arcs:
-            break
-        state = nodes.withColumn("label", F.col("vertex"))
-        with graph:
-            for step in range(1, steps + 1):
-                state = materialize(_move(graph, state, network.total_weight, seed=(level, step)))
-                state = refresh_estimate(state, step)
-        moves = state.select(F.col("vertex").alias("label"), F.col("label").alias("moved_to"))
-        moved = salted_join(labels, moves, ["label"], max_rows=network.n_vertices)
-        labels = write_and_read(moved.select("vertex", F.col("moved_to").alias("label")))
-        if level + 1 < len(steps_per_level):
-            volumes = state.groupBy("label").sum("strength")
-            nodes = write_and_read(volumes.toDF("vertex", "strength"))
-            graph = _graph_of_communities(network, labels)
-
-    inside = F.sum(F.when(F.col("label") == F.col("other"), F.col("weight")).otherwise(0))
-    members = _label_ends(network, labels).groupBy("vertex", "label")
-    return name_groups(members.agg((inside / F.sum("weight")).alias("inside_share")))
-
-
-def _label_ends(graph: Graph, labels: DataFrame) -> DataFrame:
+    with Graph(arcs) as network:
+        alone = network.degrees.select("vertex", "strength", F.col("vertex").alias("label"))
+        state = _improve(network, alone, network.total_weight, vertex_steps, seed=0)
+        for level, steps in enumerate(merging_steps, 1):
+            state = _merge_communities(network, state, steps, seed=level)
+        state = _improve(network, state, network.total_weight, vertex_steps, seed=-1)
+
+        inside = F.sum(F.when(F.col("label") == F.col("other"), F.col("weight")).otherwise(0))
+        members = _label_ends(network, state).groupBy("vertex", "label")
+        return name_groups(members.agg((inside / F.sum("weight")).alias("inside_share")))
+
+
+def _merge_communities(network: Graph, state: DataFrame, steps: int, seed: int) -> DataFrame:
+    """Improve the graph whose vertices are the communities, and let their members follow."""
+    between = _label_ends(network, state).where(F.col("label") != F.col("other"))
+    arcs = between.groupBy("label", "other").sum("weight").toDF("vertex", "neighbour", "weight")
+    alone = _volumes(state).toDF("vertex", "strength").withColumn("label", F.col("vertex"))
+    with Graph(arcs) as graph:
+        merged = _improve(graph, alone, network.total_weight, steps, seed)
+    moves = merged.select("vertex", "label").toDF("label", "moved_to")
+    moved = salted_join(state, moves, ["label"], max_rows=network.n_vertices)
+    return write_and_read(moved.select("vertex", "strength", F.col("moved_to").alias("label")))
+
+
+def _label_ends(graph: Graph, state: DataFrame) -> DataFrame:
     """The arcs with the ``label`` of their vertex and that of their neighbour as ``other``."""
-    near = graph.hubs.join(graph.arcs, labels, ["vertex"])
-    return graph.hubs.join(near, labels.toDF("neighbour", "other"), ["neighbour"])
+    labels = state.select("vertex", "label")
+    return graph.hubs.join(graph.send(labels.toDF("vertex", "other")), labels, ["vertex"])
+
 
+def _volumes(state: DataFrame) -> DataFrame:
+    """Per ``label`` the summed strength of its vertices."""
+    return state.groupBy("label").agg(F.sum("strength").alias("volume"))
 
-def _graph_of_communities(graph: Graph, labels: DataFrame) -> Graph:
-    """One vertex per label, linked by the summed weight of the arcs between them."""
-    between = _label_ends(graph, labels).where(F.col("label") != F.col("other"))
-    arcs = between.groupBy("label", "other").sum("weight")
-    return Graph(arcs.toDF("vertex", "neighbour", "weight"))
+
+def _improve(graph: Graph, state: DataFrame, total_weight: int, steps: int, seed: int) -> DataFrame:
+    """Take several steps.
+
+    A checkpoint inherits its plan's size estimate, and every join multiplies estimates. So the last
+    state is written as a table, whose size is known.
+    """
+    for step in range(1, steps + 1):
+        moved = _move(graph, state, total_weight, seed=[seed, step])
+        state = write_and_read(moved) if step == steps else materialize(moved)
+    return state
 
 
-def _move(graph: Graph, state: DataFrame, total_weight: float, seed: tuple[int, int]) -> DataFrame:
+def _move(graph: Graph, state: DataFrame, total_weight: int, seed: list[int]) -> DataFrame:
     """One step: some vertices take the ``label`` that raises modularity most."""
     offers = graph.send(state.select("vertex", "label"))
     staying = state.select("vertex", "label", F.lit(0).alias("weight"))
@@ -69,13 +86,13 @@ def _move(graph: Graph, state: DataFrame, total_weight: float, seed: tuple[int,
     pulls = choices.groupBy("vertex", "label").agg(F.sum("weight").alias("pull"))
 
     # A community's volume bounds the number of vertices that it pulls at.
-    volumes = state.groupBy("label").agg(F.sum("strength").alias("volume"))
+    volumes, current = _volumes(state), state.withColumnRenamed("label", "current")
     large = HotKeys.from_sizes(volumes, ["label"], "volume", graph.n_vertices)
-    options = large.join(pulls, volumes, ["label"])
-    options = graph.hubs.join(options, state.withColumnRenamed("label", "current"), ["vertex"])
+    options = large.join(pulls, graph.lookup(volumes), ["label"])
+    options = graph.hubs.join(options, graph.lookup(current), ["vertex"])
 
     stays = F.col("label") == F.col("current")
-    may_move = F.pmod(F.xxhash64(F.lit(list(seed)), "vertex"), 100) < MOVING_PERCENT
+    may_move = F.pmod(F.xxhash64(F.lit(seed), "vertex"), 100) < MOVING_PERCENT
     others = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
     gain = F.col("pull") - F.col("strength") / total_weight * others
     best = F.max(F.struct(gain.alias("gain"), stays.alias("stays"), "label"))

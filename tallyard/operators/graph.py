@@ -1,7 +1,7 @@
-"""Undirected graphs for iterative algorithms, and two of those: PageRank and core numbers."""
+"""Undirected graphs for iterative algorithms, and PageRank on them."""
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.skew import HotKeys
@@ -52,6 +52,10 @@ class Graph:
     def __exit__(self, *error) -> None:
         self._placed.unpersist()
 
+    def lookup(self, values: DataFrame) -> DataFrame:
+        """A table of at most one row per vertex, marked for broadcast if the vertices are few."""
+        return F.broadcast(values) if self.has_few_vertices and not self.hubs else values
+
     def send(self, values: DataFrame) -> DataFrame:
         """Pass each vertex's row to its neighbours.
 
@@ -86,27 +90,3 @@ def pagerank(arcs: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFra
             if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
                 ranks = materialize(ranks)
     return ranks.drop("strength")
-
-
-def core_numbers(arcs: DataFrame) -> DataFrame:
-    """``n_links`` and ``core``: the greatest k for which the vertex lies in the k-core.
-
-    Starting from the degrees, each vertex repeatedly takes the h-index of its neighbours' values.
-    The values only fall, and stop at the core numbers (Lü et al., "The H-index of a network node
-    and its relation to degree and coreness", 2016). Neighbours are counted per value first, so
-    even a hub has few rows to order.
-    """
-    from_highest = Window.partitionBy("vertex").orderBy(F.desc("core"))
-    supported = F.least(F.col("core"), F.sum("n").over(from_highest))
-    with Graph(arcs) as graph:
-        cores, total = graph.degrees.select("vertex", F.col("n_links").alias("core")), graph.n_arcs
-        while total:
-            for _ in range(STEPS_PER_CHECKPOINT):
-                heard = graph.send(cores).groupBy("vertex", "core").agg(F.count("*").alias("n"))
-                levels = heard.select("vertex", supported.alias("core"))
-                cores = levels.groupBy("vertex").agg(F.max("core").alias("core"))
-            cores, metrics = materialize_measured(cores, total=F.sum("core"))
-            if metrics["total"] == total:
-                break
-            total = metrics["total"]
-    return graph.degrees.join(cores, "vertex").select("vertex", "n_links", "core")

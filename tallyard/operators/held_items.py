@@ -7,6 +7,7 @@ of its items. So the largest basket is never expanded, and the others only where
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,15 @@ from tallyard.operators.skew import HotKeys, salted_join
 from tallyard.operators.tiles import Groups, pair_side
 
 
+@dataclass(frozen=True)
+class HeldBack:
+    """All members as :func:`mark_held` gives them, and the listed ones with their baskets."""
+
+    marked: DataFrame
+    listed: DataFrame
+    listed_groups: Groups
+
+
 def mark_held(
     members: DataFrame, baskets: Groups, hot_items: HotKeys, may_hold: Column | None = None
 ) -> DataFrame:

@@ -20,7 +20,7 @@ def frequent_itemsets(baskets: Baskets, min_count: int, max_size: int) -> DataFr
     """
     found = []
     for size in range(2, max_size + 1):
-        baskets = baskets.condensed()
+        baskets = baskets.condensed(always=size == 2)
         items = baskets.pair_key
         occurrences = baskets.occurrences(min_count)
         counts = occurrences.groupBy(*items).agg(F.sum(baskets.weight).alias("n"))

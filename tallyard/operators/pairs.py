@@ -7,6 +7,8 @@ measured to be small, four measures avoid it without changing any count:
 * Equal baskets are paired only once (:mod:`tallyard.operators.copies`).
 * Very large baskets are looked up instead of expanded (:mod:`tallyard.operators.held_items`).
 * What remains is paired in tiles of bounded size (:mod:`tallyard.operators.tiles`).
+
+Pairs that are only counted travel packed in arrays (:mod:`tallyard.operators.stripes`).
 """
 
 from collections.abc import Sequence
@@ -17,12 +19,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.copies import originals
-from tallyard.operators.held_items import held_occurrences, mark_held
+from tallyard.operators.held_items import HeldBack, held_occurrences, mark_held
 from tallyard.operators.ranking import top_k
 from tallyard.operators.skew import HotKeys, salted_join
+from tallyard.operators.stripes import aggregate_pairs
 from tallyard.operators.tiles import Groups, pair_side, pairs_among
 from tallyard.settings import task_slots
-from tallyard.workspace import materialize, materialize_counted, materialize_measured
+from tallyard.workspace import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    write_and_read,
+)
 
 PAIR = ("item_a", "item_b")
 
@@ -50,7 +58,7 @@ class Baskets:
     """
 
     def __init__(self, members: DataFrame, scope: Sequence[str] = ()):
-        self.members = materialize(members)
+        self.members = write_and_read(members)
         self.scope = list(scope)
         self.basket_key = [*scope, "basket"]
         self.item_key = [*scope, "item"]
@@ -80,10 +88,13 @@ class Baskets:
         wanted = items.select(*self.item_key)
         return Baskets(self.hot_items.join(self.members, wanted, self.item_key, "semi"), self.scope)
 
-    def condensed(self) -> "Baskets":
-        """Equal baskets merged into one with ``n_copies``, if that spares enough pairs to pay."""
-        cost = self.groups.n_rows * self.groups.settings.pairs_per_row
-        if self._is_light or self.groups.n_pairs <= cost:
+    def condensed(self, always: bool = False) -> "Baskets":
+        """Equal baskets merged into one with ``n_copies``, if that spares enough pairs to pay.
+
+        With ``always``, for work that grows faster than the pairs do, any saving is enough.
+        """
+        cost = 0 if always else self.groups.n_rows * self.groups.settings.pairs_per_row
+        if self.groups.n_pairs <= cost or (self._is_light and not always):
             return self
         kept, measured = materialize_measured(
             originals(self.members, self.scope, self.weight),
@@ -143,15 +154,15 @@ class Baskets:
         return supports.where(F.col("support") >= F.coalesce("floor", F.lit(min_count)))
 
     def _expanded_counts(self) -> DataFrame:
-        pairs = _expand(self.members, self.groups).groupBy(*self.pair_key)
-        return pairs.agg(F.sum(self.weight).alias("n"))
+        n = F.sum(self.weight).alias("n")
+        return aggregate_pairs(self.members, self.groups, self.hot_items, n)
 
     def _count_among(self, items: DataFrame, min_count: int) -> DataFrame:
         counts = self.restricted_to(items).condensed()._shared_counts()
         return counts.where(F.col("n") >= min_count)
 
-    def _hold_back(self) -> tuple[DataFrame, DataFrame] | None:
-        """The marked members and the pairs of the listed ones, if that at least halves the work.
+    def _hold_back(self) -> HeldBack | None:
+        """The members with items held back from large baskets, if that at least halves the work.
 
         A basket with copies holds nothing back, because all of its pairs are shared.
         """
@@ -164,21 +175,18 @@ class Baskets:
         listed_groups = Groups.of(listed, self.basket_key)
         if 2 * listed_groups.n_pairs >= self.groups.n_pairs:
             return None
-        return marked, _expand(listed, listed_groups)
-
-    def _look_up(self, pairs: DataFrame, marked: DataFrame) -> DataFrame:
-        distinct, n_pairs = materialize_counted(pairs.select(*self.pair_key).distinct())
-        return _with_one_weight(held_occurrences(distinct, marked, self.scope, n_pairs))
+        return HeldBack(marked, listed, listed_groups)
 
     def _shared_occurrences(self, where: Column) -> DataFrame:
         """All occurrences of the pairs that meet ``where`` in two baskets or more."""
         held_back = self._hold_back()
         if held_back is None:
             return _expand(self.members, self.groups).where(where)
-        marked, listed_pairs = held_back
-        direct = listed_pairs.where(where)
-        found = self._look_up(direct.dropna(subset=["holder_a", "holder_b"]), marked)
-        return direct.drop("holder_a", "holder_b").unionByName(found.where(where))
+        direct = _expand(held_back.listed, held_back.listed_groups).where(where)
+        candidates = direct.dropna(subset=["holder_a", "holder_b"]).select(*self.pair_key)
+        candidates, n_candidates = materialize_counted(candidates.distinct())
+        found = held_occurrences(candidates, held_back.marked, self.scope, n_candidates)
+        return direct.drop("holder_a", "holder_b").unionByName(_with_one_weight(found).where(where))
 
     def _shared_counts(self) -> DataFrame:
         """Exact counts of all pairs in two baskets or more, and of some others.
@@ -189,14 +197,23 @@ class Baskets:
         held_back = self._hold_back()
         if held_back is None:
             return self._expanded_counts()
-        marked, listed_pairs = held_back
-        same_holder = F.col("holder_a") == F.col("holder_b")
-        seen = listed_pairs.select(*self.pair_key, self.weight, same_holder.cast("int"))
+        counts = aggregate_pairs(
+            held_back.listed,
+            held_back.listed_groups,
+            self.hot_items,
+            F.sum(self.weight).alias("n"),
+            F.bool_or(F.col("holder_a") == F.col("holder_b")).alias("same_holder"),
+        )
+        is_held = same_holder = F.col("same_holder")
         if self.groups.n_large > 1:
-            found = self._look_up(listed_pairs.where(~same_holder), marked)
-            seen = seen.union(found.select(*self.pair_key, F.lit(0), F.lit(1)))
-        n = F.sum("listed") + F.coalesce(F.max("held"), F.lit(0))
-        return seen.toDF(*self.pair_key, "listed", "held").groupBy(*self.pair_key).agg(n.alias("n"))
+            may_be_shared = (F.col("n") > 1) | same_holder.isNotNull()
+            counts, n_pairs = materialize_counted(counts.where(may_be_shared))
+            unknown = counts.where(~same_holder)
+            found = held_occurrences(unknown, held_back.marked, self.scope, n_pairs)
+            counts = counts.join(found.select(*self.pair_key, "basket"), self.pair_key, "left")
+            is_held = same_holder | F.col("basket").isNotNull()
+        n = F.col("n") + F.when(is_held, 1).otherwise(0)
+        return counts.select(*self.pair_key, n.alias("n"))
 
 
 def _expand(members: DataFrame, groups: Groups) -> DataFrame:

@@ -1,7 +1,8 @@
 """Finding keys that are too large for one task, and joining on them all the same."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from math import ceil, log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,23 +15,30 @@ MAX_HOT_KEYS = 5_000
 # Keys are sized from a sample in which one at the threshold shows about this often.
 SAMPLE_HITS = 200
 
+# A key's number of parts is rounded up to a power of this, so that a few set lookups tell it.
+PARTS_BASE = 8
+
+# Parts are hashed to partitions, so it takes several per partition to load them all evenly.
+MAX_PARTS_PER_PARTITION = 4
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of a table's largest keys. They steer how work is divided, never its result."""
+    """A table's largest keys. They steer how work is divided, never its result.
+
+    ``parts`` tells by a key's hash into how many parts it is split. That follows the key's size, so
+    a key just over the threshold causes only a few copies of the rows that it is joined to.
+    """
 
-    hashes: tuple[int, ...] = ()
+    parts: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> "HotKeys":
         """Look for hot keys, unless ``max_rows``, a known bound on a key's rows, rules them out."""
-        threshold = Settings.of(rows.sparkSession).hot_key_rows
-        if max_rows is not None and max_rows <= threshold:
-            return cls()
-        fraction = min(1.0, SAMPLE_HITS / threshold)
+        fraction = min(1.0, SAMPLE_HITS / Settings.of(rows.sparkSession).hot_key_rows)
         sample = rows.select(*keys).sample(fraction, seed=0)
         sizes = sample.groupBy(*keys).agg((F.count("*") / fraction).alias("_size"))
-        return cls.from_sizes(sizes, keys, "_size")
+        return cls.from_sizes(sizes, keys, "_size", max_rows)
 
     @classmethod
     def from_sizes(
@@ -40,32 +48,32 @@ class HotKeys:
         threshold = Settings.of(sizes.sparkSession).hot_key_rows
         if max_rows is not None and max_rows <= threshold:
             return cls()
-        hot = sizes.where(F.col(size) > threshold)
-        largest = hot.orderBy(F.desc(size)).limit(MAX_HOT_KEYS).select(F.xxhash64(*keys))
-        return cls(tuple(row[0] for row in largest.collect()))
+        most_parts = MAX_PARTS_PER_PARTITION * shuffle_partitions(sizes.sparkSession)
+
+        def n_parts(n_rows: float) -> int:
+            return min(PARTS_BASE ** ceil(log(n_rows / threshold, PARTS_BASE)), most_parts)
+
+        hot = sizes.where(F.col(size) > threshold).orderBy(F.desc(size)).limit(MAX_HOT_KEYS)
+        largest = hot.select(F.xxhash64(*keys), size).collect()
+        return cls({key_hash: n_parts(n_rows) for key_hash, n_rows in largest})
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.parts)
 
     def holds(self, keys: Sequence[str]) -> Column:
         """Whether a row's key is hot."""
-        if not self:
-            return F.lit(False)
-        columns = ", ".join(f"`{key}`" for key in keys)
-        return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{h}L' for h in self.hashes)})")
+        return _hash_in(keys, self.parts) if self else F.lit(False)
 
     def scatter(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add a ``_salt`` that deals the rows of each hot key out over all shuffle partitions.
+        """Add a ``_salt`` that deals the rows of each hot key out over its parts.
 
         The salt is a hash of the row, so a task that is run again sends each row the same way.
         """
-        salt = F.pmod(F.hash(*rows.columns), shuffle_partitions(rows.sparkSession))
-        return rows.withColumn("_salt", F.when(self.holds(keys), salt).otherwise(0))
+        return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), self._n_parts(keys)))
 
     def replicate(self, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Copy the rows of hot keys once for every ``_salt`` that :meth:`scatter` gives."""
-        last = F.when(self.holds(keys), shuffle_partitions(lookup.sparkSession) - 1).otherwise(0)
-        return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
+        return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._n_parts(keys) - 1)))
 
     def join(
         self, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -76,6 +84,19 @@ class HotKeys:
         copies = self.replicate(lookup, keys)
         return self.scatter(rows, keys).join(copies, [*keys, "_salt"], how).drop("_salt")
 
+    def _n_parts(self, keys: Sequence[str]) -> Column:
+        tiers = [
+            F.when(_hash_in(keys, (h for h, parts in self.parts.items() if parts == tier)), tier)
+            for tier in sorted(set(self.parts.values()))
+        ]
+        return F.coalesce(*tiers, F.lit(1))
+
+
+def _hash_in(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    """Written as SQL text, since ``isin`` makes a call to the JVM for every value."""
+    columns = ", ".join(f"`{key}`" for key in keys)
+    return F.expr(f"xxhash64({columns}) IN ({', '.join(f'{h}L' for h in hashes)})")
+
 
 def salted_join(
     rows: DataFrame,

@@ -1,4 +1,8 @@
-"""Joining a group's rows with each other, in pieces of bounded size."""
+"""Bringing a group's rows together with each other, in pieces of bounded size.
+
+A large group is cut into *blocks*, and each pair of blocks, a *tile*, is a join key of its own. So
+every two rows meet exactly once, and no task gets a whole large group.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -50,35 +54,63 @@ class Groups:
     def hot(self) -> HotKeys:
         return HotKeys.from_sizes(self.sizes, self.keys, "_size", self.largest)
 
+    def n_tasks(self, at_most: int) -> int:
+        """How many tasks the pairs call for.
+
+        Adaptive execution sizes tasks by their input, which says little about the pairs in it.
+        """
+        wanted = int(self.n_pairs / self.settings.pairs_per_task)
+        return max(task_slots(self.sizes.sparkSession), min(wanted, at_most))
+
     def join(self, left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
         """The pairs of a ``left`` and a ``right`` row of one group that meet ``condition``.
 
-        Both sides hold rows of the measured table and share no column but the keys. A large group
-        is cut into blocks on both sides, and each pair of blocks, a tile, is a join key of its
-        own. So every pair meets exactly once and no task gets a whole large group.
+        Both sides hold rows of the measured table and share no column but the keys.
         """
-        spark = left.sparkSession
-        keys = list(self.keys)
         if self.n_large:
-            left = self._to_tiles(left, own="_row", across="_column")
-            right = self._to_tiles(right, own="_column", across="_row")
-            keys += ["_row", "_column"]
+            joined = self._join_blocks(self._with_blocks(left), self._with_blocks(right))
+            return joined.where(condition).drop("_row", "_column")
+        return self._spread_join(left, right, self.keys).where(condition)
 
-        # Adaptive execution sizes tasks by their input, which says little about a join's output.
-        wanted = int(self.n_pairs / self.settings.pairs_per_task)
-        tasks = max(task_slots(spark), min(wanted, shuffle_partitions(spark)))
-        left, right = (side.repartition(tasks, *keys) for side in (left, right))
-        return left.hint("merge").join(right, keys).where(condition).drop("_row", "_column")
-
-    def _to_tiles(self, rows: DataFrame, own: str, across: str) -> DataFrame:
-        """Put each row in one block, and copy it to that block's tile with every opposite block."""
-        blocks = F.ceil(F.coalesce("_size", F.lit(1)) / self.settings.tile_rows).cast("int")
-        return (
-            self.hot.join(rows, self.large, self.keys, "left")
-            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), blocks).cast("int"))
-            .withColumn(across, F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .drop("_size")
-        )
+    def tiles(self, rows: DataFrame, element: Column, constants: Sequence[str] = ()) -> DataFrame:
+        """One row per tile, with the sorted elements of its ``left`` and its ``right`` block.
+
+        ``right`` is null where a block meets itself. ``constants`` are further columns to keep,
+        which have one value per group.
+        """
+        keys = [*self.keys, *constants]
+        elements = F.sort_array(F.collect_list(element)).alias("left")
+        if not self.n_large:
+            whole = self._spread(rows, self.keys).groupBy(*keys).agg(elements)
+            return whole.withColumn("right", F.lit(None))
+        blocks = self._with_blocks(rows).groupBy(*keys, "_block", "_n_blocks").agg(elements)
+        opposite = blocks.drop(*constants).withColumnRenamed("left", "right")
+        right = F.when(F.col("_row") != F.col("_column"), F.col("right")).alias("right")
+        return self._join_blocks(blocks, opposite).select(*keys, "left", right)
+
+    def _with_blocks(self, rows: DataFrame) -> DataFrame:
+        """Add the group's ``_n_blocks``, and the ``_block`` that the row's hash picks."""
+        n_blocks = F.ceil(F.coalesce("_size", F.lit(1)) / self.settings.tile_rows).cast("int")
+        block = F.pmod(F.xxhash64(*rows.columns), n_blocks).cast("int")
+        sized = self.hot.join(rows, self.large, self.keys, "left")
+        return sized.withColumns({"_n_blocks": n_blocks, "_block": block}).drop("_size")
+
+    def _join_blocks(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Copy each side to its block's tile with every opposite block, and join on the tiles."""
+
+        def to_tiles(side: DataFrame, own: str, across: str) -> DataFrame:
+            every_block = F.explode(F.sequence(F.lit(0), F.col("_n_blocks") - 1))
+            copied = side.withColumnRenamed("_block", own).withColumn(across, every_block)
+            return copied.drop("_n_blocks")
+
+        left, right = to_tiles(left, "_row", "_column"), to_tiles(right, "_column", "_row")
+        return self._spread_join(left, right, [*self.keys, "_row", "_column"])
+
+    def _spread(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return rows.repartition(self.n_tasks(shuffle_partitions(rows.sparkSession)), *keys)
+
+    def _spread_join(self, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return self._spread(left, keys).hint("merge").join(self._spread(right, keys), list(keys))
 
 
 def pairs_among(size: Column) -> Column:

@@ -47,6 +47,10 @@ class Snapshot:
         """Into how many hash buckets this store divides tables that have no natural partitions."""
         return self._record["n_buckets"]
 
+    @property
+    def tables(self) -> list[str]:
+        return list(self._record["tables"])
+
     def has_applied(self, delivery: str, sequence: int = 0) -> bool:
         return self._record["applied"].get(delivery, -1) >= sequence
 
@@ -59,8 +63,11 @@ class Snapshot:
 
     def folders(self) -> set[str]:
         """The paths of all version folders in use."""
-        tables = self._record["tables"]
-        return {f"{self._root.path}/{t}/{v}" for t in tables for v in self.versions(t).values()}
+        return {
+            f"{self._root.path}/{table}/{version}"
+            for table in self.tables
+            for version in self.versions(table).values()
+        }
 
     def read(self, table: str, wanted: PartitionFilter = every_partition) -> DataFrame:
         """A table's rows in the ``wanted`` partitions, whose values are given as text."""
@@ -130,11 +137,22 @@ class TableStore:
         """The newest committed state."""
         while _commit_file(self._root, self._newest + 1).exists():
             self._newest += 1
-        if self._newest:
-            record = json.loads(_commit_file(self._root, self._newest).read_text())
-        else:
-            record = {"number": 0, "n_buckets": self._n_buckets, "applied": {}, "tables": {}}
-        return Snapshot(self._root, record)
+        return self._snapshot_at(self._newest)
+
+    def superseded_folders(self) -> list[str]:
+        """The version folders that neither of the last two commits uses, for housekeeping.
+
+        Those of a commit that may still be under way are left out.
+        """
+        newest = self.snapshot()
+        in_use = newest.folders() | self._snapshot_at(newest.number - 1).folders()
+        settled = {
+            f"{self._root.path}/{table}/{name}"
+            for table in newest.tables
+            for name in (self._root / table).names("version=*")
+            if int(name.removeprefix("version=").partition("-")[0]) <= newest.number
+        }
+        return sorted(settled - in_use)
 
     @contextmanager
     def transaction(self, delivery: str, sequence: int = 0) -> Iterator[Transaction]:
@@ -156,6 +174,13 @@ class TableStore:
                 folder.remove()
         self._written = [folder for folder in self._written if folder.path in in_use]
 
+    def _snapshot_at(self, number: int) -> Snapshot:
+        if number > 0:
+            record = json.loads(_commit_file(self._root, number).read_text())
+        else:
+            record = {"number": 0, "n_buckets": self._n_buckets, "applied": {}, "tables": {}}
+        return Snapshot(self._root, record)
+
 
 def _commit_file(root: Location, number: int) -> Location:
     return root / f"_commits/{number:012d}.json"

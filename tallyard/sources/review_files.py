@@ -10,6 +10,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.functions.evaluation import fields_once
 from tallyard.functions.parsing import field, whole_number
 from tallyard.sources.text import read_lines
 from tallyard.sources.verdicts import with_verdict
@@ -39,11 +40,9 @@ def read_review_keys(spark: SparkSession, path: str) -> DataFrame:
     Both stand before any field that may be quoted, so the rest of the line is never parsed.
     """
     fields = F.split(F.substring_index("line", ",", 3), ",")
-    keys = read_lines(spark, path).select(
-        field(fields, 2).alias("user_id"), field(fields, 1).alias("product_id")
-    )
+    keys = F.struct(field(fields, 2).alias("user_id"), field(fields, 1).alias("product_id"))
     is_header = F.col("user_id").eqNullSafe("UserId") & F.col("product_id").eqNullSafe("ProductId")
-    return keys.where(~is_header)
+    return read_lines(spark, path).select(fields_once(keys)).where(~is_header)
 
 
 def check_reviews(spark: SparkSession, path: str) -> DataFrame:
@@ -58,7 +57,7 @@ def check_reviews(spark: SparkSession, path: str) -> DataFrame:
     records = (
         read_lines(spark, path)
         .where((line != "") & ~line.startswith(HEADER_START))
-        .select(line, F.inline(F.array(F.from_csv(line, text_schema, CSV_OPTIONS))))
+        .select(line, fields_once(F.from_csv(line, text_schema, CSV_OPTIONS)))
     )
     texts = {name: F.nullif(F.col(name), F.lit("")) for name in REVIEW_FIELDS}
     numbers = {

@@ -29,9 +29,9 @@ def read_texts(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
 def unpack_lines(spark: SparkSession, data_dir: str, name: str) -> str:
     """Write an archive of lines out as plain files in the shared folder and return their folder.
 
-    No job depends on which file a line is in. So the lines are packed into evenly sized files,
-    whatever the number and size of the files they came from.
+    No job depends on which file a line is in. So each task writes the lines that it reads, in
+    their stored order: nothing is shuffled, and no task has to write a huge file alone.
     """
     folder = scratch_path(spark, name)
-    read_texts(spark, data_dir, name, "line").write.text(folder)
+    read_table(spark, data_dir, name).select("line").write.text(folder)
     return folder

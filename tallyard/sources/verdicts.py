@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions.evaluation import fields_once
+
 OK = "ok"
 
 
@@ -18,8 +20,9 @@ def with_verdict(
     """
     status = F.coalesce(*(F.when(found, name) for name, found in faults.items()), F.lit(OK))
     ok = F.col("status") == OK
-    return lines.withColumn("status", status).select(
+    verdict = F.struct(
         "status",
         *(F.when(ok, value).alias(name) for name, value in values.items()),
         F.when(~ok, F.col("line")).alias("bad_line"),
     )
+    return lines.withColumn("status", status).select(fields_once(verdict))

@@ -10,10 +10,6 @@ from tallyard.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# A checkpoint inherits its plan's size estimate, and every join multiplies estimates. A written
-# table has a true size, so loops write one this often to keep planning fast.
-STEPS_PER_WRITTEN_TABLE = 4
-
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -72,8 +68,3 @@ def write_and_read(rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def refresh_estimate(rows: DataFrame, step: int) -> DataFrame:
-    """Give the state of a loop its true size every few steps."""
-    return write_and_read(rows) if step % STEPS_PER_WRITTEN_TABLE == 0 else rows

@@ -1,5 +1,6 @@
 """What keeps the jobs working on a cluster: their plans, and how they bear lost executors."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -7,11 +8,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyard.analytics.baskets import product_baskets
 from tallyard.analytics.words import word_counts
 from tallyard.plans import criticality, pairs, stations, words
 from tallyard.session import session_options
 from tallyard.settings import Settings
-from tallyard.sources.tables import read_texts
+from tallyard.sources.tables import read_table, read_texts
 from tallyard.workspace import materialize, shared_folder
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
@@ -74,6 +76,12 @@ def test_groups_are_cut_to_their_top_rows_before_the_shuffle(spark, small_tables
     assert "100, Partial" in plan
 
 
+def test_pairs_are_counted_without_shuffling_them(spark, small_tables):
+    plan = plan_of(product_baskets(read_table(spark, small_tables, "reviews")).pair_counts())
+    shuffle_keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
+    assert [re.sub(r"#\d+", "", keys) for keys in shuffle_keys] == ["item_a", "basket"]
+
+
 def test_the_share_filter_does_not_split_the_text_twice(spark):
     counts = word_counts(frame(spark, "line string", [("a a b",)]), percent_of_max=60)
     assert counts.collect() == [("a", 2)]

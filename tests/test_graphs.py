@@ -8,7 +8,8 @@ import pytest
 
 from tallyard.operators.communities import communities
 from tallyard.operators.components import connected_components
-from tallyard.operators.graph import core_numbers, pagerank
+from tallyard.operators.cores import core_numbers
+from tallyard.operators.graph import Graph, pagerank
 from tallyard.session import session_options
 from tests.building import frame
 from tests.comparing import rows_of
@@ -84,6 +85,17 @@ def test_core_numbers_equal_peeling(spark, either_size):
     assert sorted(rows_of(core_numbers(arcs_of(spark, links)))) == sorted(expected)
 
 
+def test_a_long_tail_falls_without_a_step_per_vertex(spark, monkeypatch):
+    ring = [*pairwise(range(2_000, 2_300)), (2_000, 2_299)]
+    links = hub_clique_and_tail() | dict.fromkeys([*pairwise(range(63, 1_000)), *ring], 1)
+    send, steps = Graph.send, []
+    monkeypatch.setattr(Graph, "send", lambda *arguments: steps.append(1) or send(*arguments))
+
+    found = core_numbers(arcs_of(spark, links)).select("vertex", "core")
+    assert dict(rows_of(found)) == peeled_cores(links)
+    assert len(steps) < 100
+
+
 def test_planted_communities_are_found_despite_a_hub(spark):
     random = Random(0)
     planted = [range(start, start + 12) for start in range(1, 61, 12)]

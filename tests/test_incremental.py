@@ -65,6 +65,9 @@ def test_a_store_removes_only_its_own_superseded_versions(spark, tmp_path):
     assert versions == ["version=1", "version=3", "version=4"]
     assert rows_of(later_run.snapshot().read("numbers")) == [(4, 0)]
 
+    (tmp_path / "numbers" / "version=5-unfinished").mkdir()
+    assert later_run.superseded_folders() == [str(*(tmp_path / "numbers").glob("version=1-*"))]
+
 
 def test_a_late_load_rewrites_only_its_days(spark, tmp_path):
     saturday, loaded = SUNDAY - timedelta(days=1), date(2024, 3, 9)

@@ -162,9 +162,12 @@ def test_ingest_stores_readings_by_day_and_a_rerun_replaces_both_outputs(spark,
 
 def test_merge_takes_a_delivery_once(spark, tmp_path, caplog):
     frame(spark, "line string", [("to be or not to be",)]).write.parquet(str(tmp_path / "day1"))
+    paths = {"input_path": tmp_path / "day1", "table_path": tmp_path / "counts"}
     for _ in range(2):
-        run("merge", "word_counts", input_path=tmp_path / "day1", table_path=tmp_path / "counts")
+        run("merge", "word_counts", output_path=tmp_path / "out", **paths)
     assert caplog.text.count("merged before") == 1
+    saved = spark.read.parquet(str(tmp_path / "out")).select("word", "n")
+    assert dict(rows_of(saved)) == {"to": 2, "be": 2, "or": 1, "not": 1}
 
 
 def test_stream_needs_the_station_list_for_the_report(tmp_path):

@@ -32,6 +32,12 @@ def test_only_hot_keys_are_dealt_out(skewed):
     assert set(salts.values()) == {1}
 
 
+def test_a_key_is_split_according_to_its_size(spark, tiny_thresholds):
+    sizes = frame(spark, "key string, n bigint", [("calm", 25), ("warm", 26), ("huge", 10**12)])
+    copies = HotKeys.from_sizes(sizes, ["key"], "n").replicate(sizes, ["key"])
+    assert dict(rows_of(copies.groupBy("key").count())) == {"calm": 1, "warm": 8, "huge": 32}
+
+
 def test_a_known_bound_spares_the_search(skewed):
     assert not HotKeys.of(skewed, ["key"], max_rows=25)
 
