@@ -3,6 +3,8 @@
 They go through Hadoop's file system API, so they work on any storage that the cluster can reach.
 """
 
+import fnmatch
+
 from pyspark.sql import SparkSession
 
 
@@ -25,9 +27,12 @@ class Location:
         return self._system.isFile(self._hadoop_path)
 
     def names(self, pattern: str = "*") -> list[str]:
-        """The sorted names of the folder's entries that match a glob pattern."""
-        entries = self._system.globStatus((self / pattern)._hadoop_path) or []
-        return sorted(entry.getPath().getName() for entry in entries)
+        """The sorted names of the folder's entries that match a glob pattern.
+
+        The folder's own path is taken literally. A missing folder has no entries.
+        """
+        entries = self._system.listStatus(self._hadoop_path) if self.exists() else []
+        return sorted(fnmatch.filter([entry.getPath().getName() for entry in entries], pattern))
 
     def read_text(self) -> str:
         stream = self._system.open(self._hadoop_path)

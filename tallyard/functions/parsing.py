@@ -43,6 +43,20 @@ def clock_time(text: Column) -> Column:
     return F.when(text.rlike(CLOCK_TIME), text.try_cast("timestamp_ntz"))
 
 
+def typed(text: Column, data_type: str) -> Column:
+    """Text read strictly as ``string``, ``int``, ``bigint``, ``double`` or ``timestamp_ntz``."""
+    match data_type:
+        case "string":
+            return text
+        case "int" | "bigint":
+            return whole_number(text, data_type)
+        case "double":
+            return decimal_number(text)
+        case "timestamp_ntz":
+            return clock_time(text)
+    raise ValueError(f"cannot read text as {data_type}")
+
+
 def field(fields: Column, index: int) -> Column:
     """One field of a split line, counted from 0; null if it is empty or absent."""
     return F.nullif(F.get(fields, index), F.lit(""))

@@ -29,6 +29,8 @@ def run(
 
     Readings are partitioned by ``reading_date``. The quarantine has ``status`` and ``bad_line``.
     """
+    if table_path.rstrip("/") == quarantine_path.rstrip("/"):
+        raise ValueError("the table and the quarantine need different folders")
     checked = READERS[kind](spark, input_path)
     ok = F.col("status") == OK
     rows = checked.where(ok).drop("status", "bad_line")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.shares import hash_draw
 from tallyard.operators.pairs import Baskets
+from tallyard.operators.ranking import top_k
 from tallyard.workspace import materialize
 
 # A product closer than this to the mean of all differs from it only by rounding noise.
@@ -50,5 +51,22 @@ def product_vectors(baskets: Baskets, size: int = 32, steps: int = 4, seed: int
     return baskets.supports().join(vectors, "item").toDF("product_id", "n_users", "vector")
 
 
+def related_products(vectors: DataFrame, product_id: str | int, k: int = 10) -> DataFrame:
+    """The ``k`` other products with the greatest cosine ``similarity`` to one, in a single scan.
+
+    A product without a vector has none.
+    """
+    is_given = F.col("product_id") == product_id
+    given = vectors.where(is_given).select("vector").scalar()
+    others = vectors.where(~is_given).withColumn("given", given)
+    scored = others.select("product_id", _dot(F.col("vector"), F.col("given")).alias("similarity"))
+    return top_k(scored, [F.desc("similarity"), "product_id"], k).dropna()
+
+
+def _dot(left: Column, right: Column) -> Column:
+    products = F.zip_with(left, right, lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
 def _length(vector: Column) -> Column:
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
+    return F.sqrt(_dot(vector, vector))

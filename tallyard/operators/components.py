@@ -8,7 +8,7 @@ long chain takes only logarithmically many. Any division of the links is correct
 simply split over several tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -20,6 +20,8 @@ from tallyard.operators.skew import salted_join
 from tallyard.settings import Settings
 from tallyard.workspace import materialize_counted, materialize_measured
 
+Chunks = Iterator[pd.DataFrame]
+
 
 def connected_components(
     vertices: DataFrame, links: DataFrame, scope: Sequence[str] = ()
@@ -84,38 +86,46 @@ def _local_roots(links: DataFrame, scope: Sequence[str], seed: int) -> DataFrame
     )
     links_at_once = Settings.of(links.sparkSession).pairs_per_task
     schema = links.select(*scope, *PAIR).toDF(*scope, "vertex", "root").schema
-    rooted = drawn.mapInPandas(_contractor(list(scope), links_at_once), schema.simpleString())
+    rooted = drawn.mapInPandas(_root_finder(list(scope), links_at_once), schema.simpleString())
     in_order = F.sort_array(F.collect_set(F.struct(draw("root").alias("draw"), "root")))
     return rooted.groupBy(*scope, "vertex").agg(in_order["root"].alias("roots"))
 
 
-def _contractor(scope: list[str], links_at_once: int):
-    """A task's work: the first-drawn connected vertex for each one, a bounded chunk at a time."""
+def _root_finder(scope: list[str], links_at_once: int) -> Callable[[Chunks], Chunks]:
+    """A task's work: the first-drawn connected vertex for each one, a bounded chunk at a time.
 
-    def find_roots(links: pd.DataFrame) -> pd.DataFrame:
-        names = ["draw", *scope, "vertex"]
-        sides = [links[[f"draw_{s}", *scope, f"item_{s}"]].set_axis(names, axis=1) for s in "ab"]
-        ends = pd.concat(sides, ignore_index=True)
-        numbers = ends.groupby(names).ngroup().to_numpy()
-        vertices = ends.iloc[np.unique(numbers, return_index=True)[1], 1:]
+    The functions are nested so that they are sent by value, and executors need not import them.
+    """
 
-        parent = np.arange(len(vertices))
-        a, b = numbers.reshape(2, -1)
+    def least_connected(a: np.ndarray, b: np.ndarray, n_vertices: int) -> np.ndarray:
+        """For each vertex number, the least one that links from ``a`` to ``b`` connect it with."""
+        parent = np.arange(n_vertices)
         while (a != b).any():
+            # Hang each root under the least root it is linked to, then flatten the trees.
             np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
             while (parent[parent] != parent).any():
                 parent = parent[parent]
             a, b = parent[a], parent[b]
-        return vertices.assign(root=vertices["vertex"].to_numpy()[parent])
+        return parent
+
+    def roots_of(links: pd.DataFrame) -> pd.DataFrame:
+        names = ["draw", *scope, "vertex"]
+        sides = [links[[f"draw_{s}", *scope, f"item_{s}"]].set_axis(names, axis=1) for s in "ab"]
+        ends = pd.concat(sides, ignore_index=True)
+        # Vertices are numbered in the order of their draws.
+        numbers = ends.groupby(names).ngroup().to_numpy()
+        vertices = ends.iloc[np.unique(numbers, return_index=True)[1]].drop(columns="draw")
+        roots = least_connected(*numbers.reshape(2, -1), len(vertices))
+        return vertices.assign(root=vertices["vertex"].to_numpy()[roots])
 
-    def contract(batches):
+    def find_roots(batches: Chunks) -> Chunks:
         waiting = []
         for batch in batches:
             waiting.append(batch)
             if sum(map(len, waiting)) >= links_at_once:
-                yield find_roots(pd.concat(waiting))
+                yield roots_of(pd.concat(waiting))
                 waiting = []
         if waiting:
-            yield find_roots(pd.concat(waiting))
+            yield roots_of(pd.concat(waiting))
 
-    return contract
+    return find_roots

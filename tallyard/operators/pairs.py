@@ -34,6 +34,9 @@ from tallyard.workspace import (
 
 PAIR = ("item_a", "item_b")
 
+# Dropping rare items means rewriting all baskets, which pays only if under this share is left.
+PRUNING_PAYS_BELOW = 0.9
+
 
 def pair_order() -> list[Column]:
     """Most shared first, ties in the order of the items."""
@@ -120,14 +123,14 @@ class Baskets:
         """``item_a``, ``item_b`` and ``n`` of the pairs in at least ``min_count`` baskets."""
         if min_count < 2 or self._is_light:
             return self.condensed()._expanded_counts().where(F.col("n") >= min_count)
-        return self._count_among(self.supports(min_count), min_count)
+        return self._pruned(self.supports(min_count))._counts(min_count)
 
     def top_pairs(self, k: int, min_count: int = 2) -> DataFrame:
         """Each scope's ``k`` most shared pairs, with their ``rank``."""
         if min_count < 2 or self._is_light:
             counts = self.pair_counts(min_count)
         else:
-            counts = self._count_among(self._contenders(k, min_count), min_count)
+            counts = self._pruned(self._contenders(k, min_count))._counts(min_count)
         return top_k(counts, pair_order(), k, self.scope)
 
     @property
@@ -145,7 +148,8 @@ class Baskets:
         supports = materialize(self.supports(min_count))
         n_leaders = 3 * isqrt(2 * k)
         leaders = top_k(supports, [F.desc("support"), "item"], n_leaders, self.scope)
-        first_list = top_k(self._count_among(leaders, min_count), pair_order(), k, self.scope)
+        leading_pairs = self.restricted_to(leaders)._counts(min_count)
+        first_list = top_k(leading_pairs, pair_order(), k, self.scope)
         floors = first_list.where(F.col("rank") == k).select(*self.scope, F.col("n").alias("floor"))
         if self.scope:
             supports = salted_join(supports, floors, self.scope, "left", self.groups.n_rows)
@@ -157,9 +161,14 @@ class Baskets:
         n = F.sum(self.weight).alias("n")
         return aggregate_pairs(self.members, self.groups, self.hot_items, n)
 
-    def _count_among(self, items: DataFrame, min_count: int) -> DataFrame:
-        counts = self.restricted_to(items).condensed()._shared_counts()
-        return counts.where(F.col("n") >= min_count)
+    def _pruned(self, supports: DataFrame) -> "Baskets":
+        """The baskets with only the items in ``supports``, unless these are nearly all there is."""
+        supports, measured = materialize_measured(supports, n_rows=F.sum("support"))
+        pays = (measured["n_rows"] or 0) < PRUNING_PAYS_BELOW * self.groups.n_rows
+        return self.restricted_to(supports) if pays else self
+
+    def _counts(self, min_count: int) -> DataFrame:
+        return self.condensed()._shared_counts().where(F.col("n") >= min_count)
 
     def _hold_back(self) -> HeldBack | None:
         """The members with items held back from large baskets, if that at least halves the work.

@@ -36,7 +36,8 @@ def similar_baskets(
     threshold = Fraction(min_similarity).limit_denominator(10_000)
 
     members = materialize(_shareable_members(baskets, max(min_size, min_shared)))
-    candidates, n_candidates = materialize_counted(_candidates(members, threshold, min_shared))
+    prefixes = materialize(_prefixes(members, baskets.groups.largest, threshold, min_shared))
+    candidates, n_candidates = materialize_counted(_candidates(prefixes, threshold))
     overlaps = _overlaps(candidates, n_candidates, members)
 
     shared = F.col("n_shared")
@@ -65,8 +66,8 @@ def _shareable_members(baskets: Baskets, min_size: int) -> DataFrame:
     return baskets.hot_items.join(members, levels, ["item"])
 
 
-def _candidates(members: DataFrame, threshold: Fraction, min_shared: int) -> DataFrame:
-    """Pairs of baskets that may be similar, the smaller as side ``a``.
+def _prefixes(members: DataFrame, largest: int, threshold: Fraction, min_shared: int) -> DataFrame:
+    """The members that could be the rarest shared item of two similar baskets.
 
     ``rest`` counts a basket's items from a level on. At their rarest shared item it bounds what
     two baskets can share.
@@ -77,12 +78,15 @@ def _candidates(members: DataFrame, threshold: Fraction, min_shared: int) -> Dat
         .agg(F.count("*").alias("n"))
         .select("basket", "level", F.sum("n").over(from_commonest).alias("rest"))
     )
-    rest, size = F.col("rest"), F.col("size")
-    placed = members.join(rests, ["basket", "level"]).drop("level")
-    prefixes = materialize(placed.where((rest >= min_shared) & _reaches(rest, size, threshold)))
+    rest = F.col("rest")
+    placed = salted_join(members, rests, ["basket", "level"], max_rows=largest).drop("level")
+    return placed.where((rest >= min_shared) & _reaches(rest, F.col("size"), threshold))
 
+
+def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of baskets that may be similar, the smaller as side ``a``."""
     share_of_both = threshold / (1 + threshold)
-    as_smaller = prefixes.where(_reaches(rest, size * 2, share_of_both))
+    as_smaller = prefixes.where(_reaches(F.col("rest"), F.col("size") * 2, share_of_both))
     size_a, size_b = F.col("size_a"), F.col("size_b")
     in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("basket_a") < F.col("basket_b")))
     met = Groups.of(prefixes, ["item"]).join(

@@ -1,9 +1,10 @@
 """Finding keys that are too large for one task, and joining on them all the same."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from math import ceil, log
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,3 +108,17 @@ def salted_join(
 ) -> DataFrame:
     """Find the hot keys of ``rows`` and join on them. ``rows`` should be cheap to read twice."""
     return HotKeys.of(rows, keys, max_rows).join(rows, lookup, keys, how)
+
+
+def thin_repeats(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch of rows, without a shuffle.
+
+    On a stream ``distinct`` has no partial step, and sends all copies of a row to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

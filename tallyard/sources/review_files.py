@@ -18,7 +18,7 @@ from tallyard.sources.verdicts import with_verdict
 HEADER_START = "Id,ProductId,UserId"
 
 # The fields of an export in file order, with the names and types they get in the table.
-REVIEW_FIELDS = {
+REVIEW_SCHEMA = {
     "review_id": "bigint",
     "product_id": "string",
     "user_id": "string",
@@ -53,16 +53,16 @@ def check_reviews(spark: SparkSession, path: str) -> DataFrame:
     skipped, empty fields are null, and nothing is trimmed.
     """
     line = F.col("line")
-    text_schema = ", ".join(f"{name} string" for name in (*REVIEW_FIELDS, "misshapen"))
+    text_schema = ", ".join(f"{name} string" for name in (*REVIEW_SCHEMA, "misshapen"))
     records = (
         read_lines(spark, path)
         .where((line != "") & ~line.startswith(HEADER_START))
         .select(line, fields_once(F.from_csv(line, text_schema, CSV_OPTIONS)))
     )
-    texts = {name: F.nullif(F.col(name), F.lit("")) for name in REVIEW_FIELDS}
+    texts = {name: F.nullif(F.col(name), F.lit("")) for name in REVIEW_SCHEMA}
     numbers = {
         name: whole_number(texts[name], data_type)
-        for name, data_type in REVIEW_FIELDS.items()
+        for name, data_type in REVIEW_SCHEMA.items()
         if data_type != "string"
     }
     unreadable = [texts[name].isNotNull() & number.isNull() for name, number in numbers.items()]

@@ -5,30 +5,42 @@ start without a header are read in the standard order. Further header lines are
 they stand, because files are often joined end to end.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.functions.parsing import (
-    DECIMAL_NUMBER,
-    clock_time,
-    decimal_number,
-    field,
-    whole_number,
-)
+from tallyard.functions.parsing import DECIMAL_NUMBER, clock_time, field, typed, whole_number
 from tallyard.sources.text import first_line, read_lines
 from tallyard.sources.verdicts import with_verdict
 
-# The standard headers.
-REGISTER_COLUMNS = ("station", "used_slots", "free_slots", "timestamp")
-STATION_COLUMNS = ("id", "name", "longitude", "latitude", "district")
+# The standard headers in file order, with each field's type. Slot values stay text, since
+# unreadable ones have a meaning further on.
+REGISTER_SCHEMA = {
+    "station": "bigint",
+    "used_slots": "string",
+    "free_slots": "string",
+    "timestamp": "timestamp_ntz",
+}
+STATION_SCHEMA = {
+    "id": "bigint",
+    "name": "string",
+    "longitude": "double",
+    "latitude": "double",
+    "district": "string",
+}
+
+# The fields that have another name in the tables.
+COLUMN_NAMES = {"timestamp": "ts", "id": "station_id", "name": "station_name"}
+
+Fields = dict[str, Column]
 
 
 def read_register(spark: SparkSession, path: str) -> DataFrame:
     """One reading per line. What is missing or unreadable is null; extra fields are ignored."""
-    records, fields = _read_records(spark, path, REGISTER_COLUMNS, required=REGISTER_COLUMNS)
-    return records.select(*(value.alias(name) for name, value in _reading_values(fields).items()))
+    records, fields = _read_records(spark, path, REGISTER_SCHEMA, required=REGISTER_SCHEMA)
+    values = _typed_columns(fields, REGISTER_SCHEMA)
+    return records.select(*(value.alias(name) for name, value in values.items()))
 
 
 def check_register(spark: SparkSession, path: str) -> DataFrame:
@@ -37,8 +49,8 @@ def check_register(spark: SparkSession, path: str) -> DataFrame:
     ``bad_shape``: not as many fields as the header. ``bad_station``: no 64-bit integer.
     ``bad_time``: no valid time. Otherwise ``ok``.
     """
-    records, fields = _read_records(spark, path, REGISTER_COLUMNS, required=REGISTER_COLUMNS)
-    values = _reading_values(fields)
+    records, fields = _read_records(spark, path, REGISTER_SCHEMA, required=REGISTER_SCHEMA)
+    values = _typed_columns(fields, REGISTER_SCHEMA)
     faults = {
         "bad_shape": F.size("fields") != len(fields),
         "bad_station": values["station"].isNull(),
@@ -49,7 +61,7 @@ def check_register(spark: SparkSession, path: str) -> DataFrame:
 
 def read_station_list(spark: SparkSession, path: str) -> DataFrame:
     """``station_id``, ``station_name`` and whatever other columns the list has, as written."""
-    records, fields = _read_records(spark, path, STATION_COLUMNS, required=("id", "name"))
+    records, fields = _read_records(spark, path, STATION_SCHEMA, required=("id", "name"))
     return records.select(
         whole_number(fields.pop("id")).alias("station_id"),
         fields.pop("name").alias("station_name"),
@@ -63,14 +75,8 @@ def check_station_list(spark: SparkSession, path: str) -> DataFrame:
     ``bad_shape``: not as many fields as the header. ``bad_station``: the id is no 64-bit integer.
     ``bad_number``: a coordinate is given but is no decimal number. Otherwise ``ok``.
     """
-    records, fields = _read_records(spark, path, STATION_COLUMNS, required=STATION_COLUMNS)
-    values = {
-        "station_id": whole_number(fields["id"]),
-        "station_name": fields["name"],
-        "longitude": decimal_number(fields["longitude"]),
-        "latitude": decimal_number(fields["latitude"]),
-        "district": fields["district"],
-    }
+    records, fields = _read_records(spark, path, STATION_SCHEMA, required=STATION_SCHEMA)
+    values = _typed_columns(fields, STATION_SCHEMA)
 
     def unreadable(name: str) -> Column:
         return fields[name].isNotNull() & values[name].isNull()
@@ -89,8 +95,8 @@ def infer_register_types(lines: DataFrame) -> DataFrame:
     Unlike a reader's schema inference this judges each file apart, all in one pass, and so shows
     which files would widen a column.
     """
-    records, fields = _split_records(lines, REGISTER_COLUMNS)
-    cells = records.select("file_name", *(fields[name].alias(name) for name in REGISTER_COLUMNS))
+    records, fields = _split_records(lines, REGISTER_SCHEMA)
+    cells = records.select("file_name", *(fields[name].alias(name) for name in REGISTER_SCHEMA))
     value = F.col("value")
     misfits = {
         "int": whole_number(value, "int").isNull(),
@@ -103,7 +109,7 @@ def infer_register_types(lines: DataFrame) -> DataFrame:
         for name, misfit in misfits.items()
     ]
     return (
-        cells.unpivot("file_name", list(REGISTER_COLUMNS), "column_name", "value")
+        cells.unpivot("file_name", list(REGISTER_SCHEMA), "column_name", "value")
         .groupBy("file_name", "column_name")
         .agg(
             F.coalesce(*fitting, F.lit("string")).alias("inferred_type"),
@@ -114,26 +120,23 @@ def infer_register_types(lines: DataFrame) -> DataFrame:
 
 
 def _read_records(
-    spark: SparkSession, path: str, standard: Sequence[str], required: Sequence[str]
-) -> tuple[DataFrame, dict[str, Column]]:
+    spark: SparkSession, path: str, standard: Collection[str], required: Collection[str]
+) -> tuple[DataFrame, Fields]:
     """Split files by their own header if it has the ``required`` names, else by the standard."""
     names = first_line(spark, path).split("\t")
     header = names if set(required) <= set(names) else standard
     return _split_records(read_lines(spark, path), header)
 
 
-def _split_records(lines: DataFrame, header: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
+def _split_records(lines: DataFrame, header: Collection[str]) -> tuple[DataFrame, Fields]:
     """The lines that are neither empty nor the header, and their fields by name."""
     records = lines.where(~F.col("line").isin("", "\t".join(header)))
     fields = {name: field(F.col("fields"), index) for index, name in enumerate(header)}
     return records.withColumn("fields", F.split("line", "\t")), fields
 
 
-def _reading_values(fields: dict[str, Column]) -> dict[str, Column]:
-    """Slot values stay text, since unreadable ones have a meaning further on."""
+def _typed_columns(fields: Fields, schema: Mapping[str, str]) -> Fields:
     return {
-        "station": whole_number(fields["station"]),
-        "used_slots": fields["used_slots"],
-        "free_slots": fields["free_slots"],
-        "ts": clock_time(fields["timestamp"]),
+        COLUMN_NAMES.get(name, name): typed(fields[name], data_type)
+        for name, data_type in schema.items()
     }

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyard.analytics.baskets import keyed_reviews
 from tallyard.incremental.pairs import ProductPairCounts
+from tallyard.operators.skew import thin_repeats
 from tallyard.sources.streams import STREAM_SCHEMAS
 from tallyard.streaming.base import StreamJob, TableStreamJob
 
@@ -15,7 +16,7 @@ class FirstReviewFeed(StreamJob):
     source_table = "reviews"
 
     def writer(self, source: DataFrame) -> DataStreamWriter:
-        firsts = keyed_reviews(source).select("user_id", "product_id").dropDuplicates()
+        firsts = thin_repeats(keyed_reviews(source).select("user_id", "product_id")).distinct()
         return firsts.writeStream.format("parquet").option("path", f"{self.path}/feed")
 
     def read(self) -> DataFrame:

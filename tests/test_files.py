@@ -93,9 +93,10 @@ def test_a_partitioned_table_is_replaced_whole(spark, tmp_path):
     assert rows_of(stored) == [(3, 2)]
 
 
+@pytest.mark.parametrize("folder", ["plain", "draft [2]"])
 @pytest.mark.parametrize("target", ["", "notes.txt"])
-def test_other_files_are_never_replaced(spark, tmp_path, target):
-    write_lines(tmp_path / "notes.txt", ["keep me"])
+def test_other_files_are_never_replaced(spark, tmp_path, folder, target):
+    write_lines(tmp_path / folder / "notes.txt", ["keep me"])
     with pytest.raises(FileExistsError):
-        write_text(frame(spark, "line string", [("new",)]), str(tmp_path / target))
-    assert (tmp_path / "notes.txt").read_text() == "keep me\n"
+        write_text(frame(spark, "line string", [("new",)]), str(tmp_path / folder / target))
+    assert (tmp_path / folder / "notes.txt").read_text() == "keep me\n"

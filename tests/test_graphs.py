@@ -96,6 +96,18 @@ def test_a_long_tail_falls_without_a_step_per_vertex(spark, monkeypatch):
     assert len(steps) < 100
 
 
+def test_lowering_chains_early_changes_no_core_number(spark, monkeypatch):
+    random = Random(1)
+    links = {
+        tuple(sorted(random.sample(range(start, start + 60), 2))): 1
+        for start in range(0, 1_200, 60)
+        for _ in range(50 + start // 6)
+    }
+    monkeypatch.setattr("tallyard.operators.cores.STEPS_PER_CHAIN_SEARCH", 2)
+    found = core_numbers(arcs_of(spark, links)).select("vertex", "core")
+    assert dict(rows_of(found)) == peeled_cores(links)
+
+
 def test_planted_communities_are_found_despite_a_hub(spark):
     random = Random(0)
     planted = [range(start, start + 12) for start in range(1, 61, 12)]

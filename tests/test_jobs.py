@@ -160,6 +160,11 @@ def test_ingest_stores_readings_by_day_and_a_rerun_replaces_both_outputs(spark,
     assert rows_of(spark.read.parquet(str(tmp_path / "bad"))) == [("bad_shape", "cut off")]
 
 
+def test_the_quarantine_cannot_take_the_place_of_the_table(tmp_path):
+    with pytest.raises(ValueError, match="different folders"):
+        run("ingest", "reviews", input_path=tmp_path, table_path="out", quarantine_path="out/")
+
+
 def test_merge_takes_a_delivery_once(spark, tmp_path, caplog):
     frame(spark, "line string", [("to be or not to be",)]).write.parquet(str(tmp_path / "day1"))
     paths = {"input_path": tmp_path / "day1", "table_path": tmp_path / "counts"}

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.analytics.baskets import memberships
 from tallyard.analytics.readings import is_busy, located
 from tallyard.models import forecasts
-from tallyard.models.embeddings import product_vectors
+from tallyard.models.embeddings import product_vectors, related_products
 from tallyard.models.ratings import predict_latest_ratings
 from tallyard.models.sentiment import score_reviews
 from tallyard.models.station_types import cluster_stations
@@ -173,3 +174,19 @@ def test_products_of_one_shelf_are_close_without_sharing_a_user(spark):
     assert all(np.linalg.norm(vector) == pytest.approx(1) for vector in vectors.values())
     elsewhere = [vectors[100] @ vectors[item] for shelf in shelves[1:] for item in shelf]
     assert vectors[100] @ vectors[101] > max(elsewhere) + 0.3
+    assert {item // 100 for _, item, _ in rows_of(related_products(found, 100))} == {1}
+    assert related_products(found, 999).isEmpty()
+
+
+def test_vectors_tell_a_users_hidden_product_from_those_of_others(spark, medium_tables):
+    members = as_pandas(memberships(read_table(spark, medium_tables, "reviews")).distinct())
+    members = members.sort_values(["basket", "item"]).sample(frac=1, random_state=0)
+    is_hidden = members.groupby("basket").cumcount() == 2
+    known, hidden = members[~is_hidden], members[is_hidden]
+    baskets = Baskets(frame(spark, "basket string, item string", known.itertuples(index=False)))
+
+    vectors = as_pandas(product_vectors(baskets)).set_index("product_id")["vector"]
+    tastes = known.join(vectors, "item", "inner").groupby("basket")["vector"].sum()
+    hidden = hidden.join(vectors, "item", "inner")
+    fits = np.stack(tastes[hidden["basket"]]) @ np.stack(hidden["vector"]).T
+    assert (fits.diagonal()[:, None] > fits).mean() >= 0.7

@@ -83,6 +83,29 @@ def test_pair_counts_with_giant_baskets(spark, tiny_thresholds, shape):
     assert as_counts(stored(spark, SHAPES[shape]).pair_counts()) == shared_sets(SHAPES[shape], 2, 2)
 
 
+def test_random_shapes_give_exact_counts_in_every_scope(spark, tiny_thresholds):
+    random = Random(7)
+
+    def shape() -> list[set[int]]:
+        sizes = random.choices([1, 2, 3, 5, 8, 12, 50], k=random.randint(1, 12))
+        baskets = [set(random.sample(range(120), size)) for size in sizes]
+        return baskets + [set(random.sample(range(120), 9))] * random.choice([0, 2, 30])
+
+    cases = [shape() for _ in range(40)]
+    rows = [
+        (case, number, item)
+        for case, baskets in enumerate(cases)
+        for number, basket in enumerate(baskets)
+        for item in basket
+    ]
+    found = Baskets(frame(spark, "shape int, basket int, item int", rows), ["shape"]).pair_counts()
+    assert as_counts(found) == {
+        (case, *pair): n
+        for case, baskets in enumerate(cases)
+        for pair, n in shared_sets(baskets, 2, 2).items()
+    }
+
+
 def test_a_giant_basket_is_never_expanded(spark, tiny_thresholds):
     baskets = stored(spark, SHAPES["one giant"])
     marked = mark_held(baskets.members, baskets.groups, baskets.hot_items)

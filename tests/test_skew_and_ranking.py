@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyard.operators.ranking import rank_all, top_k
-from tallyard.operators.skew import HotKeys, salted_join
+from tallyard.operators.skew import HotKeys, salted_join, thin_repeats
 from tallyard.operators.tiles import Groups, pair_side
 from tallyard.operators.timeline import with_neighbours
 from tallyard.session import session_options
@@ -49,6 +49,12 @@ def test_salted_join_equals_a_plain_one(spark, skewed, how):
     assert_same_rows(salted_join(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
 
 
+def test_thinning_keeps_every_row_but_few_of_its_copies(spark):
+    rows = spark.range(30_000, numPartitions=1).select(F.least("id", F.lit(9)).alias("key"))
+    kept = Counter(key for (key,) in rows_of(thin_repeats(rows)))
+    assert kept == dict.fromkeys(range(9), 1) | {9: 3}
+
+
 def test_tiles_give_each_pair_once_and_share_out_a_large_group(skewed):
     left, right = (pair_side(skewed, side, ["key"]) for side in "ab")
     pairs = Groups.of(skewed, ["key"]).join(left, right, F.col("value_a") < F.col("value_b"))

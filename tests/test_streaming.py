@@ -9,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from tallyard.jobs import stream
 from tallyard.session import session_options
-from tallyard.sources.streams import replay_table
+from tallyard.sources.streams import read_stream, replay_table
 from tallyard.streaming.base import TableStreamJob
+from tallyard.streaming.stations import BusyIncidentStream
 from tests.building import READINGS, arrow_table, frame
 from tests.comparing import rows_of
 
@@ -98,6 +99,22 @@ def test_late_and_unusable_readings_leave_the_status(spark, tmp_path):
     assert feed.deliver((1, "1", "8", NOON - hour), (1, "0", "0", NOON + hour)) == status
 
 
+def test_a_running_stream_joins_incidents_when_a_late_file_arrives(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "busy_incidents", READINGS)
+    early, between, late = (NOON + timedelta(hours=hours) for hours in range(3))
+    assert len(feed.deliver((1, "9", "0", early), (1, "9", "0", late))) == 2
+
+    job = BusyIncidentStream(spark, str(feed.table))
+    running = job.start(read_stream(spark, str(feed.arrivals), job.source_table), every_seconds=1)
+    try:
+        arrival = frame(spark, READINGS, [(1, "9", "0", between)])
+        arrival.write.mode("append").parquet(str(feed.arrivals))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(job.read()) == [(1, early, late, 3)]
+
+
 def test_a_stored_table_is_replayed_in_several_batches(spark, small_tables):
     sizes = []
     source = replay_table(spark, small_tables, "reviews")
