@@ -22,7 +22,7 @@ MOVING_PERCENT = 70
 
 
 def communities(
-    arcs: DataFrame, vertex_steps: int = 4, merging_steps: Sequence[int] = (4, 3)
+    arcs: DataFrame, vertex_steps: int = 6, merging_steps: Sequence[int] = (4, 3)
 ) -> DataFrame:
     """Give each ``vertex`` its community's least vertex as ``label``, its size as ``n_members``,
     and the ``inside_share`` of the vertex's link weight that stays in the community.
