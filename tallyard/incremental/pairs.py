@@ -12,8 +12,8 @@ from tallyard.operators.pairs import PAIR
 from tallyard.operators.skew import HotKeys, salted_join
 from tallyard.operators.tiles import Groups, pair_side
 from tallyard.sinks.merges import BUCKET, Changes, read_counts, upsert, with_bucket
-from tallyard.sinks.store import Transaction, every_partition
-from tallyard.workspace import materialize, materialize_counted
+from tallyard.sinks.store import Transaction
+from tallyard.workspace import materialize, materialize_counted, write_and_read
 
 
 class ProductPairCounts(IncrementalTable):
@@ -23,9 +23,9 @@ class ProductPairCounts(IncrementalTable):
     together: ``baskets``, and ``pairs``, which also keeps the pairs that occurred once.
 
     Very large baskets have items ``held`` back (:mod:`tallyard.operators.held_items`), so that
-    their pairs are never stored wholesale. A pair's ``n_listed`` counts the baskets in which
-    neither item is held; the rest of ``n`` is looked up. An item is released for good as soon as a
-    larger basket has it.
+    their pairs are never stored wholesale. A pair is stored once some basket lists both its items,
+    and from then on its ``n`` is exact. An item is released for good as soon as a larger basket
+    has it.
     """
 
     def merge(self, transaction: Transaction, rows: DataFrame) -> None:
@@ -69,27 +69,26 @@ def _decide_held(members: DataFrame, groups: Groups) -> DataFrame:
 
 
 def _merge_pairs(transaction: Transaction, members: DataFrame, groups: Groups) -> None:
-    """Add the newly listed pairs to the stored ones, and look all up among the held items."""
-    added = Changes.by_hash(_newly_listed_pairs(members, groups), PAIR, transaction)
-    involves_holders = groups.n_large or not members.where("was_held").isEmpty()
-    touched = every_partition if involves_holders else added.touches
+    """Add each pair's new occurrences to its stored count, or else to the old ones just found."""
+    found = _count(_newly_listed(members, groups))
+    if groups.n_large:
+        found = materialize(found)
+        found = found.unionByName(_count(_held(transaction, members, groups, found)))
+    changes = Changes.by_hash(found, PAIR, transaction)
 
-    counts = added.rows
+    rows = changes.rows.withColumn("n", F.lit(None).cast("bigint"))
     if transaction.has_table("pairs"):
-        stored = transaction.read("pairs", touched).select(*counts.columns)
-        listed = stored.withColumns({"n": F.col("n_listed"), "n_before": F.col("n_listed")})
-        counts = _summed(counts.unionByName(listed))
-    if groups.n_large:
-        counts, n_pairs = materialize_counted(counts)
-        marked = members.select("basket", "item", "is_new", "held")
-        found = _count(held_occurrences(counts, marked, (), n_pairs), listed=F.lit(False))
-        counts = _summed(counts.unionByName(with_bucket(found, PAIR, transaction)))
-    stamped = counts.withColumn("commit", F.lit(transaction.number))
-    transaction.rewrite("pairs", stamped, BUCKET, touched)
+        stored = transaction.read("pairs", changes.touches).select(*PAIR, BUCKET, "n")
+        rows = rows.unionByName(stored, allowMissingColumns=True).fillna({"n_new": 0})
+    n_before = F.coalesce(F.max("n"), F.sum("n_old"))
+    merged = rows.groupBy(*PAIR, BUCKET).agg(
+        n_before.alias("n_before"), (n_before + F.sum("n_new")).alias("n")
+    )
+    changes.replace(transaction, "pairs", merged.withColumn("commit", F.lit(transaction.number)))
 
 
-def _newly_listed_pairs(members: DataFrame, groups: Groups) -> DataFrame:
-    """Count the pairs that new and released items form with their basket's listed items."""
+def _newly_listed(members: DataFrame, groups: Groups) -> DataFrame:
+    """The occurrences that new and released items form with their basket's listed items."""
     listed = members.where(~F.col("held")).select(
         "basket", "item", "is_new", F.expr("is_new OR was_held").alias("joins")
     )
@@ -98,18 +97,30 @@ def _newly_listed_pairs(members: DataFrame, groups: Groups) -> DataFrame:
         pair_side(listed, "b", ["basket"]),
         ~F.col("joins_b") | (F.col("item_a") < F.col("item_b")),
     )
-    in_order = met.withColumns({"item_a": F.least(*PAIR), "item_b": F.greatest(*PAIR)})
-    return _count(in_order, listed=F.lit(True))
+    return met.withColumns({"item_a": F.least(*PAIR), "item_b": F.greatest(*PAIR)})
+
 
+def _held(
+    transaction: Transaction, members: DataFrame, groups: Groups, newly_listed: DataFrame
+) -> DataFrame:
+    """The held occurrences of the pairs that the delivery may change.
 
-def _count(occurrences: DataFrame, listed: Column) -> DataFrame:
+    These are the newly listed pairs, and the stored ones with an item that a large basket gained.
+    """
+    pairs = newly_listed.select(*PAIR)
+    if transaction.has_table("pairs"):
+        stored = transaction.read("pairs").select(*PAIR)
+        gains = groups.hot.join(members.where("is_new"), groups.large, ["basket"], "semi")
+        gained = write_and_read(gains.select("item").distinct())
+        for side in PAIR:
+            pairs = pairs.unionByName(salted_join(stored, gained.toDF(side), [side], "semi"))
+    pairs, n_pairs = materialize_counted(pairs.distinct())
+    return held_occurrences(pairs, members.select("basket", "item", "is_new", "held"), (), n_pairs)
+
+
+def _count(occurrences: DataFrame) -> DataFrame:
+    """Per pair how many of the occurrences came with the delivery, and how many are older."""
+    is_new = F.col("is_new_a") | F.col("is_new_b")
     return occurrences.groupBy(*PAIR).agg(
-        F.count_if(listed).alias("n_listed"),
-        F.count_if(~F.col("is_new_a") & ~F.col("is_new_b")).alias("n_before"),
-        F.count("*").alias("n"),
+        F.count_if(is_new).alias("n_new"), F.count_if(~is_new).alias("n_old")
     )
-
-
-def _summed(counts: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("n_listed", "n_before", "n"))
-    return counts.groupBy(*PAIR, BUCKET).agg(*sums)

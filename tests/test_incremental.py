@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date, datetime, timedelta
 from itertools import combinations
+from random import Random
 
 import pytest
 
@@ -129,15 +130,33 @@ def test_a_late_reading_joins_incidents_across_the_end_of_a_week(spark, tmp_path
     assert rows_of(table.read()) == [(1, old, old, 1), (1, start, end, 3)]
 
 
-def test_pair_counts_stay_exact_while_giant_baskets_overtake_each_other(
-    spark, tmp_path, tiny_thresholds
-):
-    deliveries = [
+def random_deliveries(random: Random) -> list[dict[str, list[int]]]:
+    """Twenty shops that share no user or product. In each, some baskets grow in leaps."""
+    return [
+        {
+            f"{shop}-{user}": random.sample(range(shop, shop + 40), random.choice([1, 2, 3, 9, 15]))
+            for shop in range(0, 800, 40)
+            for user in random.sample(range(5), 2)
+        }
+        for _ in range(4)
+    ]
+
+
+GROWING_BASKETS = {
+    "by hand": [
         {"a": range(10), "b": range(8, 12), "small": (1, 2, 11)},
         {"b": range(5, 22), "small": (20, 2), "new": (1, 20, 21)},
         {"a": range(15, 35), "small": (30,)},
         {"new": (2, 30)},
-    ]
+    ],
+    "at random": random_deliveries(Random(0)),
+}
+
+
+@pytest.mark.parametrize("deliveries", GROWING_BASKETS.values(), ids=GROWING_BASKETS)
+def test_pair_counts_stay_exact_while_giant_baskets_overtake_each_other(
+    spark, tmp_path, tiny_thresholds, deliveries
+):
     table, baskets, before = ProductPairCounts(spark, str(tmp_path), n_buckets=3), {}, Counter()
     for number, delivery in enumerate(deliveries):
         rows = [(user, f"P{n:02d}") for user, products in delivery.items() for n in products]
