@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.analytics.baskets import memberships
@@ -11,7 +11,7 @@ from tallyard.operators.held_items import held_occurrences, mark_held
 from tallyard.operators.pairs import PAIR
 from tallyard.operators.skew import HotKeys, salted_join
 from tallyard.operators.tiles import Groups, pair_side
-from tallyard.sinks.merges import BUCKET, Changes, read_counts, upsert, with_bucket
+from tallyard.sinks.merges import BUCKET, Changes, read_counts, upsert
 from tallyard.sinks.store import Transaction
 from tallyard.workspace import materialize, materialize_counted, write_and_read
 

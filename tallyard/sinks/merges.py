@@ -14,10 +14,6 @@ from tallyard.workspace import materialize_measured
 BUCKET = "bucket"
 
 
-def with_bucket(rows: DataFrame, keys: Sequence[str], store: Snapshot) -> DataFrame:
-    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), store.n_buckets).cast("int"))
-
-
 @dataclass(frozen=True)
 class Changes:
     """Incoming rows, computed once, and the partitions that they touch."""
@@ -28,13 +24,16 @@ class Changes:
 
     @classmethod
     def by_column(cls, rows: DataFrame, partition_by: str) -> "Changes":
+        """Changes to a table that is partitioned by a column of few values, such as a date."""
         values = F.collect_set(partition_by).cast("array<string>")
         stored, seen = materialize_measured(rows, values=values)
         return cls(stored, partition_by, frozenset(seen["values"]))
 
     @classmethod
     def by_hash(cls, rows: DataFrame, keys: Sequence[str], store: Snapshot) -> "Changes":
-        return cls.by_column(with_bucket(rows, keys, store), BUCKET)
+        """Changes to a table that is divided into buckets by the hash of ``keys``."""
+        bucket = F.pmod(F.xxhash64(*keys), store.n_buckets).cast("int")
+        return cls.by_column(rows.withColumn(BUCKET, bucket), BUCKET)
 
     def touches(self, partition: str) -> bool:
         return partition in self.partitions

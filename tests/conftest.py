@@ -11,19 +11,26 @@ from tests.building import TINY_THRESHOLDS
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# The tests run thousands of tiny jobs, so these options keep the fixed cost of each one low.
+SESSION_OPTIONS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn600m",
+    "spark.driver.memory": "4g",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.maxPlanStringLength": "100000",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    options = {
-        "spark.buffer.pageSize": "2m",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn600m",
-        "spark.driver.memory": "4g",
-        "spark.sql.maxPlanStringLength": "100000",
-        "spark.sql.shuffle.partitions": "8",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-    }
+    options = SESSION_OPTIONS | {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
     with SparkSession.builder.master("local[*]").config(map=options).getOrCreate() as session:
         session.sparkContext.setLogLevel("ERROR")
         yield session

@@ -15,7 +15,7 @@ from tallyard.models import forecasts
 from tallyard.models.embeddings import product_vectors, related_products
 from tallyard.models.ratings import predict_latest_ratings
 from tallyard.models.sentiment import score_reviews
-from tallyard.models.station_types import cluster_stations
+from tallyard.models.station_types import cluster_stations, day_profiles
 from tallyard.models.topics import learn_topics
 from tallyard.operators.pairs import Baskets
 from tallyard.plans import reviews as review_queries
@@ -146,6 +146,14 @@ def test_planted_station_types_are_found_and_numbered_by_least_station(spark):
     assert all(0 < distance < 0.6 for *_, distance in found)
 
 
+def test_four_station_types_explain_most_of_the_differences(spark, medium_tables):
+    readings = read_table(spark, medium_tables, "station_readings")
+    found = as_pandas(cluster_stations(readings))
+    profiles = np.stack(as_pandas(day_profiles(readings))["profile"])
+    assert set(found["cluster"]) == {0, 1, 2, 3}
+    assert (found["distance"] ** 2).sum() <= 0.5 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
+
+
 def test_planted_topics_are_found(spark):
     random = Random(0)
     themes = [[f"{name}{n}" for n in range(40)] for name in ("tea", "dog")]
