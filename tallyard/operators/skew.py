@@ -110,6 +110,15 @@ def salted_join(
     return HotKeys.of(rows, keys, max_rows).join(rows, lookup, keys, how)
 
 
+def look_up(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join to a stored table of narrow rows: by broadcast if it counts few, or else with salt."""
+    if lookup.count() <= Settings.of(rows.sparkSession).broadcast_rows:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
+
 def thin_repeats(rows: DataFrame) -> DataFrame:
     """Drop the repeats within each Arrow batch of rows, without a shuffle.
 

@@ -4,6 +4,7 @@ Each field can be set per session as ``spark.tallyard.<field>``.
 """
 
 from dataclasses import dataclass, fields
+from math import ceil
 
 from pyspark.sql import SparkSession
 
@@ -46,3 +47,13 @@ def task_slots(spark: SparkSession) -> int:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def bytes_per_task(spark: SparkSession) -> int:
+    """``spark.sql.files.maxPartitionBytes``: how much data the cluster wants in one task."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def tasks_for(spark: SparkSession, n_bytes: int) -> int:
+    """Enough tasks for this much data, and for all cores."""
+    return max(task_slots(spark), ceil(n_bytes / bytes_per_task(spark)))

@@ -6,9 +6,13 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyard.filesystem import Location
+from tallyard.session import session_options
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing reads the shuffle files that led to it.
+DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -64,6 +68,27 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def write_and_read(rows: DataFrame) -> DataFrame:
     """Cut lineage with a Parquet table, which is compact and can be read column by column."""
-    path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    return _stored_at(rows, scratch_path(rows.sparkSession, "table"))
+
+
+class Scratch(OwnFolder):
+    """A ``with`` block's own tables in the shared folder, which are removed when the block ends."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, shared_folder(spark), "scratch")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *exception) -> None:
+        self.remove()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`write_and_read`, for rows that are not read after the block."""
+        return _stored_at(rows, f"{self.path}/{uuid.uuid4().hex}")
+
+
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
+    with session_options(rows.sparkSession, DROP_SHUFFLE_FILES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
