@@ -20,6 +20,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._hadoop_path)
 
