@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.pairs import PAIR
-from tallyard.operators.skew import salted_join
+from tallyard.operators.skew import look_up, salted_join
 from tallyard.settings import Settings
-from tallyard.workspace import materialize_counted, materialize_measured
+from tallyard.workspace import materialize, materialize_measured
 
 Chunks = Iterator[pd.DataFrame]
 
@@ -62,11 +62,11 @@ def component_labels(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 def name_groups(labelled: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Replace each ``label`` by the least ``vertex`` that has it, and add ``n_members``."""
-    labelled, n_vertices = materialize_counted(labelled)
+    labelled = materialize(labelled)
     groups = labelled.groupBy(*scope, "label").agg(
         F.min("vertex").alias("least"), F.count("*").alias("n_members")
     )
-    named = salted_join(labelled, groups, [*scope, "label"], max_rows=n_vertices)
+    named = look_up(labelled, materialize(groups), [*scope, "label"])
     return named.drop("label").withColumnRenamed("least", "label")
 
 

@@ -113,7 +113,11 @@ def salted_join(
 def look_up(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join to a stored table of narrow rows: by broadcast if it counts few, or else with salt."""
+    """Join to a stored table of narrow rows: by broadcast if it counts few, or else with salt.
+
+    Spark can split a skewed join by itself only if neither side is an aggregate on the join keys,
+    which is another reason to store such a lookup first.
+    """
     if lookup.count() <= Settings.of(rows.sparkSession).broadcast_rows:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return salted_join(rows, lookup, keys, how)
