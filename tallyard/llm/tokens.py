@@ -14,10 +14,10 @@ from tokenizers import Tokenizer
 from tallyard.llm.arrays import Ragged
 
 # Texts are encoded so many bytes at a time. The more there are, the more of their words repeat.
-ENCODE_BYTES = 1 << 22
+ENCODE_BYTES = 1 << 21
 
 # A task forgets the words that it has encoded when they take more memory than about this.
-MEMO_BYTES = 1 << 27
+MEMO_BYTES = 80 << 20
 MEMO_ENTRY_BYTES = 150
 
 # The letters of ASCII and Latin-1.

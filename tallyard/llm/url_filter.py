@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.operators.skew import salted_join
+from tallyard.operators.skew import look_up
 from tallyard.workspace import Scratch, write_and_read
 
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -84,7 +84,7 @@ def judge_urls(
     ).withColumn("shape", _shape(options.max_depth))
 
     templates = _learn_templates(parsed.select("host", "shape", "row.unwanted"), options)
-    judged = salted_join(parsed, templates, ["host", "shape"]).withColumn("rule", _longest(rules))
+    judged = look_up(parsed, templates, ["host", "shape"]).withColumn("rule", _longest(rules))
     is_rejected = (F.col("n_labelled") > 0) & (F.col("purity") >= options.min_purity)
     added = {
         "host": F.col("host"),
@@ -138,24 +138,23 @@ def _learn_templates(examples: DataFrame, options: TemplateOptions) -> DataFrame
     with Scratch(examples.sparkSession) as scratch:
         shapes = scratch.store(counted.withColumn("template", F.lit("")))
         average = F.try_divide(F.sum("n_unwanted"), F.sum("n_labelled"))
-        n_shapes, depth, prior = shapes.agg(F.count("*"), F.max(F.size("shape")), average).first()
+        depth, prior = shapes.agg(F.max(F.size("shape")), average).first()
         for level in range(depth or 0):
             placed = shapes.withColumn("segment", F.get("shape", level))
-            names = _merge_branches(placed.where("segment IS NOT NULL"), options, n_shapes)
-            named = salted_join(placed, names, ["host", "template", "segment"], "left", n_shapes)
+            names = _merge_branches(placed.where("segment IS NOT NULL"), options, scratch)
+            named = look_up(placed, names, ["host", "template", "segment"], "left")
             longer = named.withColumn("template", F.concat_ws("/", "template", "name"))
             shapes = scratch.store(longer.select(shapes.columns))
 
-        totals = shapes.groupBy("host", "template").agg(*_totals())
+        totals = scratch.store(shapes.groupBy("host", "template").agg(*_totals()))
         smoothed = F.col("n_unwanted") + options.prior_weight * (prior or 0.0)
         purity = F.try_divide(smoothed, F.col("n_labelled") + options.prior_weight).alias("purity")
-        shapes = shapes.select("host", "shape", "template")
-        judged = salted_join(shapes, totals, ["host", "template"], max_rows=n_shapes)
+        judged = look_up(shapes.select("host", "shape", "template"), totals, ["host", "template"])
         template = F.coalesce(F.nullif("template", F.lit("")), F.lit("/")).alias("template")
         return write_and_read(judged.select("host", "shape", template, "n_labelled", purity))
 
 
-def _merge_branches(placed: DataFrame, options: TemplateOptions, n_shapes: int) -> DataFrame:
+def _merge_branches(placed: DataFrame, options: TemplateOptions, scratch: Scratch) -> DataFrame:
     """The ``name`` that each ``segment`` below a template gets.
 
     It is ``*`` for the siblings that do not stand out, ``{first..last}`` for those that stand out
@@ -163,7 +162,7 @@ def _merge_branches(placed: DataFrame, options: TemplateOptions, n_shapes: int)
     """
     parent = ["host", "template"]
     branches = placed.groupBy(*parent, "segment").agg(*_totals())
-    parents = placed.groupBy(*parent).agg(*_totals("all"))
+    parents = scratch.store(placed.groupBy(*parent).agg(*_totals("all")))
     n, total = F.col("n_labelled").cast("double"), F.col("all_labelled")
     share, usual = F.try_divide("n_unwanted", n), F.try_divide("all_unwanted", total)
     # The test for two proportions, between a branch and its siblings, without any division.
@@ -171,11 +170,10 @@ def _merge_branches(placed: DataFrame, options: TemplateOptions, n_shapes: int)
     differs = n * total * (share - usual) ** 2 > options.min_z**2 * variance
     band = F.least(F.floor(share * options.n_bands), F.lit(options.n_bands - 1))
     kind = F.when((n >= options.min_support) & differs, band).otherwise(-1).alias("kind")
-    compared = salted_join(branches, parents, parent, max_rows=n_shapes)
-    kinds = compared.select(*parent, "segment", kind)
+    kinds = scratch.store(look_up(branches, parents, parent).select(*parent, "segment", kind))
 
     first, last = F.min("segment"), F.max("segment")
     merged = F.when(F.col("kind") < 0, "*").otherwise(F.format_string("{%s..%s}", first, last))
     name = F.when(first == last, first).otherwise(merged).alias("name")
-    names = kinds.groupBy(*parent, "kind").agg(name)
-    return salted_join(kinds, names, [*parent, "kind"], max_rows=n_shapes).drop("kind")
+    names = scratch.store(kinds.groupBy(*parent, "kind").agg(name))
+    return look_up(kinds, names, [*parent, "kind"]).drop("kind")

@@ -73,7 +73,7 @@ def near_duplicate_vectors(
             (F.col("n_copies") - 1 + F.coalesce("n_others", F.lit(0))).alias("n_links"),
             F.coalesce("label", "original").alias("label"),
         )
-        judged = salted_join(vectors, outcomes, ["vector"], max_rows=n_vectors)
+        judged = salted_join(vectors, scratch.store(outcomes), ["vector"], max_rows=n_vectors)
         result = everyone.join(judged, "vec_id", "left").select(
             "vec_id",
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
