@@ -27,6 +27,10 @@ PairFilter = Callable[[Column, Column], Column]
 # A larger set is never small. This bounds the table of costs, and the subsets of one row.
 MAX_BOUNDARY = 1_000
 
+# A subset is a row that is shuffled and sorted on both sides of a join, whereas a scanned entry is
+# only compared inside one. So a subset costs about as much as this many entries.
+SUBSET_COST = 25
+
 
 def overlapping_pairs(
     postings: DataFrame,
@@ -59,7 +63,7 @@ def cheapest_boundary(sizes: DataFrame) -> int:
     A set of ``size`` elements costs a row per subset, or the ``n_met`` list entries that it scans.
     """
     size = F.col("size")
-    saving = F.sum(F.col("n_met") - size * (size - 1) / 2)
+    saving = F.sum(F.col("n_met") - SUBSET_COST * size * (size - 1) / 2)
     by_size = sizes.where(size <= MAX_BOUNDARY).groupBy("size").agg(saving).collect()
     boundaries, savings = zip((0, 0), *sorted(by_size))
     return max(zip(accumulate(savings), boundaries))[1]

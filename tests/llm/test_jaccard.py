@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from tallyard.llm.jaccard import drop_near_duplicates, near_duplicate_groups
-from tallyard.llm.overlap_join import cheapest_boundary
+from tallyard.llm.overlap_join import SUBSET_COST, cheapest_boundary
 from tallyard.llm.queries import shingle_duplicates
 from tallyard.llm.queries_sql import SHINGLE_DUPLICATES
 from tests.building import frame
@@ -63,7 +63,9 @@ def test_groups_equal_brute_force(request, spark, n_words, percent, boundary):
 
 
 def test_the_boundary_lies_where_subsets_stop_being_cheaper(spark):
-    sizes = frame(spark, "size long, n_met long", [(2, 50), (4, 5), (6, 400), (50, 60), (5_000, 9)])
+    scans = {2: 50, 4: 5, 6: 400, 50: 60, 5_000: 9}
+    rows = [(size, SUBSET_COST * worth) for size, worth in scans.items()]
+    sizes = frame(spark, "size long, n_met long", rows)
     assert cheapest_boundary(sizes) == 6
     assert cheapest_boundary(sizes.where("size = 50")) == 0
 
