@@ -11,6 +11,8 @@ Shingles are compared by 64-bit hashes. For two documents of 10,000 words, the c
 changes their intersection at all is below one in 10^11.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from tallyard.llm.arrays import Ragged, scramble
 from tallyard.llm.batches import Batches, in_portions
 from tallyard.llm.inputs import one_per_id
+from tallyard.llm.lone_shingles import count_lone
 from tallyard.llm.overlap_join import overlapping_pairs
 from tallyard.llm.words import shingle_hashes, word_hashes
 from tallyard.operators.components import component_labels, name_groups
@@ -27,7 +30,7 @@ from tallyard.workspace import Scratch, write_and_read
 
 # Lone shingles are first counted in a range of hashes that is this many times the share that a
 # partner may lack. Most documents have too many there already; the others are then counted in full.
-SCREENED_SHARE = 1.6
+SCREENED_SHARE = 3
 
 # The documents of a longer inverted list are tried on its most typical one before they are paired.
 CROWD = 8
@@ -50,10 +53,12 @@ def near_duplicate_groups(
     texts = one_per_id(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", "text")
 
     with Scratch(docs.sparkSession) as scratch:
-        share = SCREENED_SHARE * max(100 - percent, 1) / 100
-        outlines = scratch.store(_shingle_sets(texts, n_words, share))
+        share = min(SCREENED_SHARE * max(100 - percent, 1) / 100, 1.0)
+        outlines = scratch.store(_outlines(texts, n_words, share))
         members = scratch.store(_with_originals(outlines))
-        candidates = scratch.store(_candidates(members, outlines, percent))
+        n_shingles = members.agg(F.sum("n_shingles")).first()[0] or 0
+        lone = count_lone(outlines, int(share * n_shingles))
+        candidates = scratch.store(_candidates(members, lone, percent))
         candidate_texts = look_up(texts, candidates, ["doc_id"], "left_semi")
         join = _SelfJoin(scratch.store(_shingle_sets(candidate_texts, n_words)), percent, scratch)
         groups = name_groups(component_labels(join.links(boundary)))
@@ -72,29 +77,40 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -
     return look_up(docs, later, ["doc_id"], "left_anti").select(docs.columns)
 
 
-def _shingle_sets(texts: DataFrame, n_words: int, share: float = 1.0) -> DataFrame:
-    """Each set's size and ``digest``, and its ``shingles`` in the lowest share of all hashes."""
-    highest = np.uint64(min(int(share * 2**64), 2**64 - 1))
+def _map_sets(
+    texts: DataFrame, n_words: int, describe: Callable[[Ragged], dict], schema: str
+) -> DataFrame:
+    """Each ``doc_id`` with its ``n_shingles``, and the columns that describe its set of hashes."""
 
     def shingle(batches: Batches) -> Batches:
         for batch in in_portions(batches, "text"):
             words, _ = word_hashes(Ragged.of_bytes(batch["text"]))
             sets, _ = shingle_hashes(words, n_words).tally()
-            rehashed = Ragged(scramble(sets.values), sets.offsets)
-            sums = np.column_stack((sets.sums(), rehashed.sums()))
-            low = (sets.values <= highest).nonzero()[0]
-            listed = Ragged(sets.values[low].view(np.int64), low.searchsorted(sets.offsets))
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_shingles": sets.lengths,
-                    "digest": pa.array(map(bytes, sums), pa.binary()),
-                    "shingles": listed.to_list(),
-                }
-            )
-
-    schema = "doc_id long, n_shingles long, digest binary, shingles array<long>"
-    return texts.select("doc_id", F.col("text").cast("binary")).mapInArrow(shingle, schema)
+            sizes = {"doc_id": batch["doc_id"], "n_shingles": sets.lengths}
+            yield pa.record_batch(sizes | describe(sets))
+
+    texts = texts.select("doc_id", F.col("text").cast("binary"))
+    return texts.mapInArrow(shingle, f"doc_id long, n_shingles long, {schema}")
+
+
+def _outlines(texts: DataFrame, n_words: int, share: float) -> DataFrame:
+    """A ``digest`` of each whole set, and its ``shingles`` in the lowest share of all hashes."""
+    highest = np.uint64(min(int(share * 2**64), 2**64 - 1))
+
+    def outline(sets: Ragged) -> dict:
+        sums = np.column_stack((sets.sums(), Ragged(scramble(sets.values), sets.offsets).sums()))
+        low = (sets.values <= highest).nonzero()[0]
+        screened = Ragged(sets.values[low], low.searchsorted(sets.offsets))
+        return {"digest": pa.array(map(bytes, sums), pa.binary()), "shingles": screened.to_binary()}
+
+    return _map_sets(texts, n_words, outline, "digest binary, shingles binary")
+
+
+def _shingle_sets(texts: DataFrame, n_words: int) -> DataFrame:
+    def listed(sets: Ragged) -> dict:
+        return {"shingles": Ragged(sets.values.view(np.int64), sets.offsets).to_list()}
+
+    return _map_sets(texts, n_words, listed, "shingles array<long>")
 
 
 def _with_originals(outlines: DataFrame) -> DataFrame:
@@ -106,12 +122,8 @@ def _with_originals(outlines: DataFrame) -> DataFrame:
     return members.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("original"))
 
 
-def _candidates(members: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+def _candidates(members: DataFrame, lone: DataFrame, percent: int) -> DataFrame:
     """The originals that their lone shingles do not rule out."""
-    entries = outlines.select("doc_id", F.explode("shingles").alias("shingle"))
-    first = F.min("doc_id").alias("doc_id")
-    owners = entries.groupBy("shingle").agg(first, F.count("*").alias("n"))
-    lone = owners.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("n_lone"))
     originals = members.where("doc_id = original AND n_shingles > 1").join(lone, "doc_id", "left")
     most_shared = F.col("n_shingles") - F.coalesce("n_lone", F.lit(0))
     return originals.where(100 * most_shared >= percent * F.col("n_shingles")).select("doc_id")
