@@ -55,7 +55,7 @@ def near_duplicate_groups(
     with Scratch(docs.sparkSession) as scratch:
         share = min(SCREENED_SHARE * max(100 - percent, 1) / 100, 1.0)
         outlines = scratch.store(_outlines(texts, n_words, share))
-        members = scratch.store(_with_originals(outlines))
+        members = scratch.store(_with_originals(outlines, scratch))
         n_shingles = members.agg(F.sum("n_shingles")).first()[0] or 0
         lone = count_lone(outlines, int(share * n_shingles))
         candidates = scratch.store(_candidates(members, lone, percent))
@@ -113,12 +113,12 @@ def _shingle_sets(texts: DataFrame, n_words: int) -> DataFrame:
     return _map_sets(texts, n_words, listed, "shingles array<long>")
 
 
-def _with_originals(outlines: DataFrame) -> DataFrame:
+def _with_originals(outlines: DataFrame, scratch: Scratch) -> DataFrame:
     """Each document with its ``original``: the first with the same set, unless that is empty."""
     members = outlines.drop("shingles")
     equal = members.where("n_shingles > 0").groupBy("digest")
     copied = equal.agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    members = salted_join(members, copied, ["digest"], "left", members.count())
+    members = look_up(members, scratch.store(copied), ["digest"], "left")
     return members.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("original"))
 
 
@@ -141,8 +141,8 @@ class _SelfJoin:
     def links(self, boundary: int | None) -> DataFrame:
         postings = self._postings()
         in_crowds = self._verified(self._with_most_typical(postings))
-        labels = component_labels(in_crowds).withColumnRenamed("vertex", "doc_id")
-        labelled = postings.drop("typicality").join(labels, "doc_id", "left")
+        labels = self.scratch.store(component_labels(in_crowds).toDF("doc_id", "label"))
+        labelled = look_up(postings.drop("typicality"), labels, ["doc_id"], "left")
         labelled = self.scratch.store(labelled.withColumn("label", F.coalesce("label", "doc_id")))
         pairs = overlapping_pairs(labelled, self._promising, self.n_sets, self.scratch, boundary)
         return in_crowds.unionByName(self._verified(pairs))
@@ -150,7 +150,7 @@ class _SelfJoin:
     def _shared_rarest_first(self, sets: DataFrame) -> DataFrame:
         """The sets that share enough, with their ``shared`` shingles and their mean frequency."""
         entries = sets.select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
-        frequencies = entries.groupBy("shingle").count().where("count > 1")
+        frequencies = self.scratch.store(entries.groupBy("shingle").count().where("count > 1"))
         counted = salted_join(entries, frequencies, ["shingle"], max_rows=self.n_sets)
         listed = counted.groupBy("doc_id", "n_shingles").agg(
             F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared"),
@@ -172,8 +172,7 @@ class _SelfJoin:
         posting = F.struct("typicality", "doc_id", "n_shingles", "n_left")
         entries = postings.select("shingle", posting.alias("a"))
         lists = entries.groupBy("shingle").agg(F.max("a").alias("b"), F.count("*").alias("n"))
-        crowds = lists.where(F.col("n") > CROWD)
-        met = salted_join(entries, crowds, ["shingle"], max_rows=self.n_sets)
+        met = look_up(entries, self.scratch.store(lists.where(F.col("n") > CROWD)), ["shingle"])
         met = met.where("a.doc_id != b.doc_id").where(self._promising(F.col("a"), F.col("b")))
         return met.select("a.doc_id", "b.doc_id").toDF("item_a", "item_b").distinct()
 

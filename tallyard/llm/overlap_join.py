@@ -16,7 +16,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.operators.skew import salted_join
+from tallyard.operators.skew import look_up, salted_join
 from tallyard.workspace import Scratch
 
 log = logging.getLogger(__name__)
@@ -44,7 +44,7 @@ def overlapping_pairs(
     Sets with the same ``label`` are known to belong together and are not paired. ``boundary``, the
     size of the largest small set, is chosen by cost unless it is given.
     """
-    postings = scratch.store(_undecided(postings, n_sets))
+    postings = scratch.store(_undecided(postings, scratch))
     sizes = scratch.store(
         postings.groupBy("doc_id").agg(F.count("*").alias("size"), F.sum("n_met").alias("n_met"))
     )
@@ -52,7 +52,7 @@ def overlapping_pairs(
         boundary = cheapest_boundary(sizes)
         log.info("sets of up to %d elements are joined by their subsets", boundary)
     classes = sizes.select("doc_id", (F.col("size") > boundary).alias("is_large"))
-    postings = postings.join(classes, "doc_id")
+    postings = look_up(postings, classes, ["doc_id"])
     among_small = _by_subsets(postings.where(~F.col("is_large")), promising, n_sets)
     return among_small.unionByName(_by_inverted_lists(postings, promising, n_sets))
 
@@ -69,7 +69,7 @@ def cheapest_boundary(sizes: DataFrame) -> int:
     return max(zip(accumulate(savings), boundaries))[1]
 
 
-def _undecided(postings: DataFrame, n_sets: int) -> DataFrame:
+def _undecided(postings: DataFrame, scratch: Scratch) -> DataFrame:
     """The postings of the lists that hold more than one label.
 
     Those with their list's commonest label are ``settled``: they need not meet each other. So a
@@ -82,7 +82,7 @@ def _undecided(postings: DataFrame, n_sets: int) -> DataFrame:
     n_strangers = F.col("n_entries") - F.col("most.count")
     settled = F.col("label") == F.col("most.label")
     n_met = F.when(settled, n_strangers).otherwise(F.col("n_entries") - 1)
-    mixed = salted_join(postings, lists.where(n_strangers > 0), ["shingle"], max_rows=n_sets)
+    mixed = look_up(postings, scratch.store(lists.where(n_strangers > 0)), ["shingle"])
     return mixed.select(*postings.columns, settled.alias("settled"), n_met.alias("n_met"))
 
 
