@@ -9,6 +9,7 @@ simply split over several tasks.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from math import inf
 
 import numpy as np
 import pandas as pd
@@ -35,19 +36,24 @@ def connected_components(
     return name_groups(labelled.withColumn("label", F.coalesce("label", "vertex")), scope)
 
 
-def component_labels(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each linked ``vertex`` with a ``label``: one vertex that stands for its whole component."""
+def component_labels(
+    links: DataFrame, scope: Sequence[str] = (), max_links: float = inf
+) -> DataFrame:
+    """Each linked ``vertex`` with a ``label``: one vertex that stands for its whole component.
+
+    ``max_links`` is a known bound on the number of links, which can spare steps.
+    """
     merges = []
     while True:
         # The second step under one order sweeps up the stars that the first leaves behind.
         roots, seen = materialize_measured(
-            _local_roots(links, scope, seed=len(merges) // 2),
+            _local_roots(links, scope, max_links, seed=len(merges) // 2),
             n_vertices=F.count("*"),
-            n_split=F.count_if(F.size("roots") > 1),
+            n_links=F.sum(F.size("roots") - 1),
         )
         leader = F.col("roots")[0]
         merges.append((roots.select(*scope, "vertex", leader.alias("label")), seen["n_vertices"]))
-        if not seen["n_split"]:
+        if not (max_links := seen["n_links"]):
             break
         followers = F.explode(F.slice("roots", 2, F.size("roots")))
         links = roots.select(*scope, leader.alias("item_a"), followers.alias("item_b")).distinct()
@@ -70,21 +76,26 @@ def name_groups(labelled: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return named.drop("label").withColumnRenamed("least", "label")
 
 
-def _local_roots(links: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
+def _local_roots(links: DataFrame, scope: Sequence[str], max_links: float, seed: int) -> DataFrame:
     """Per ``vertex`` the ``roots`` it got in the tasks that saw it, in the order of ``seed``.
 
     The links are sorted within each task, so that a task that is run again gives the same roots.
+    Once no more are left than a task takes at a time, one task finishes them.
     """
 
     def draw(vertex: str) -> Column:
         return F.xxhash64(F.lit(seed), vertex)
 
     first_end = F.least(*map(draw, PAIR)).alias("first_end")
-    placed = links.select(*scope, *PAIR, first_end).hint("rebalance", *scope, "first_end")
+    links_at_once = Settings.of(links.sparkSession).pairs_per_task
+    placed = links.select(*scope, *PAIR, first_end)
+    if max_links <= links_at_once:
+        placed = placed.repartition(1)
+    else:
+        placed = placed.hint("rebalance", *scope, "first_end")
     drawn = placed.sortWithinPartitions(*scope, "first_end", *PAIR).select(
         *scope, *PAIR, draw("item_a").alias("draw_a"), draw("item_b").alias("draw_b")
     )
-    links_at_once = Settings.of(links.sparkSession).pairs_per_task
     schema = links.select(*scope, *PAIR).toDF(*scope, "vertex", "root").schema
     rooted = drawn.mapInPandas(_root_finder(list(scope), links_at_once), schema.simpleString())
     in_order = F.sort_array(F.collect_set(F.struct(draw("root").alias("draw"), "root")))
