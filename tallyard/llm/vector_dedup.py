@@ -64,8 +64,8 @@ def near_duplicate_vectors(
         blocks = scratch.store(_sorted_blocks(originals, grid, block_rows))
         found = scratch.store(_join_blocks(blocks, grid, ceil(n_originals / block_rows)))
 
-        links = found.where("original != root").select("original", "root").distinct()
-        groups = name_groups(component_labels(links.toDF("item_a", "item_b")))
+        links = found.where("original != root").select("original", "root").toDF("item_a", "item_b")
+        groups = name_groups(component_labels(links.distinct(), max_links=found.count()))
         linked = found.groupBy("original").agg(F.sum("n_others").alias("n_others"))
         linked = linked.join(groups.withColumnRenamed("vertex", "original"), "original")
         outcomes = originals.join(linked, "original", "left").select(
