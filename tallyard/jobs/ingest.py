@@ -10,6 +10,7 @@ from tallyard.sinks.folders import write_table
 from tallyard.sources.review_files import check_reviews
 from tallyard.sources.station_files import check_register, check_station_list
 from tallyard.sources.verdicts import OK
+from tallyard.workspace import Scratch
 
 READERS = {"reviews": check_reviews, "register": check_register, "stations": check_station_list}
 
@@ -31,14 +32,16 @@ def run(
     """
     if table_path.rstrip("/") == quarantine_path.rstrip("/"):
         raise ValueError("the table and the quarantine need different folders")
-    checked = READERS[kind](spark, input_path)
     ok = F.col("status") == OK
-    rows = checked.where(ok).drop("status", "bad_line")
-    if kind == "register":
-        dated = rows.withColumn("reading_date", F.col("ts").cast("date"))
-        table = write_table(dated, table_path, partition_by="reading_date")
-    else:
-        table = write_table(rows, table_path)
-    quarantine = write_table(checked.where(~ok).select("status", "bad_line"), quarantine_path)
+    with Scratch(spark) as scratch:
+        # Parsed once, so both outputs also come from the same state of the input.
+        checked = scratch.store(READERS[kind](spark, input_path))
+        rows = checked.where(ok).drop("status", "bad_line")
+        if kind == "register":
+            dated = rows.withColumn("reading_date", F.col("ts").cast("date"))
+            table = write_table(dated, table_path, partition_by="reading_date")
+        else:
+            table = write_table(rows, table_path)
+        quarantine = write_table(checked.where(~ok).select("status", "bad_line"), quarantine_path)
     stored = table.withColumn("status", F.lit(OK)).unionByName(quarantine, allowMissingColumns=True)
     return stored.select(*checked.columns)

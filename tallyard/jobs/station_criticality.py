@@ -29,14 +29,16 @@ class Config:
     criticality_limit: float = DEFAULT_LIMIT_PERCENT
     display_amount: int = 200
     skip_unreadable: bool = False
+    columns_by_header: bool = False
 
     def __post_init__(self) -> None:
         if not isinstance(self.criticality_limit, int | float):
             raise ValueError(f"criticality_limit must be a number: {self.criticality_limit!r}")
         if not isinstance(self.display_amount, int) or self.display_amount < 0:
             raise ValueError(f"display_amount must be a number of rows: {self.display_amount!r}")
-        if not isinstance(self.skip_unreadable, bool):
-            raise ValueError(f"skip_unreadable must be true or false: {self.skip_unreadable!r}")
+        for switch in ("skip_unreadable", "columns_by_header"):
+            if not isinstance(getattr(self, switch), bool):
+                raise ValueError(f"{switch} must be true or false: {getattr(self, switch)!r}")
 
     @classmethod
     def from_json(cls, text: str) -> "Config":
@@ -70,8 +72,8 @@ def run(spark: SparkSession, config: Config | str | None = None) -> DataFrame:
     """Write the report in place of an earlier run's, show its first rows and return it."""
     if not isinstance(config, Config):
         config = load_config(spark, config)
-    readings = read_register(spark, config.input_register)
-    stations = read_station_list(spark, config.input_stations)
+    readings = read_register(spark, config.input_register, config.columns_by_header)
+    stations = read_station_list(spark, config.input_stations, config.columns_by_header)
     report = materialize(
         criticality_report(readings, stations, config.criticality_limit, config.skip_unreadable)
     )

@@ -31,7 +31,12 @@ REVIEW_SCHEMA = {
     "review_text": "string",
 }
 
-CSV_OPTIONS = {"quote": '"', "escape": '"', "columnNameOfCorruptRecord": "misshapen"}
+CSV_OPTIONS = {"quote": '"', "escape": '"'}
+
+# A field is quoted, or runs to the next comma. Only lines of ten such reach the CSV parser, which
+# would fail the whole job on one with very many.
+FIELD = '(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+WELL_SHAPED = rf"\A{FIELD}(?:,{FIELD}){{{len(REVIEW_SCHEMA) - 1}}}\z"
 
 
 def read_review_keys(spark: SparkSession, path: str) -> DataFrame:
@@ -53,11 +58,13 @@ def check_reviews(spark: SparkSession, path: str) -> DataFrame:
     skipped, empty fields are null, and nothing is trimmed.
     """
     line = F.col("line")
-    text_schema = ", ".join(f"{name} string" for name in (*REVIEW_SCHEMA, "misshapen"))
+    text_schema = ", ".join(f"{name} string" for name in REVIEW_SCHEMA)
+    parsed = F.from_csv(F.when(F.col("well_shaped"), line), text_schema, CSV_OPTIONS)
     records = (
         read_lines(spark, path)
         .where((line != "") & ~line.startswith(HEADER_START))
-        .select(line, fields_once(F.from_csv(line, text_schema, CSV_OPTIONS)))
+        .withColumn("well_shaped", line.rlike(WELL_SHAPED))
+        .select(line, "well_shaped", fields_once(parsed))
     )
     texts = {name: F.nullif(F.col(name), F.lit("")) for name in REVIEW_SCHEMA}
     numbers = {
@@ -67,7 +74,7 @@ def check_reviews(spark: SparkSession, path: str) -> DataFrame:
     }
     unreadable = [texts[name].isNotNull() & number.isNull() for name, number in numbers.items()]
     faults = {
-        "bad_shape": F.col("misshapen").isNotNull(),
+        "bad_shape": ~F.col("well_shaped"),
         "bad_number": reduce(or_, unreadable),
         "no_key": texts["product_id"].isNull() | texts["user_id"].isNull(),
     }

@@ -1,8 +1,8 @@
 """Tab-separated, unquoted files of station readings (the register) and of the station list.
 
-All files of one input have the same columns, found by the names in their first line. Files that
-start without a header are read in the standard order. Further header lines are skipped wherever
-they stand, because files are often joined end to end.
+Files are read in the standard layout, whatever their first lines say. With ``by_header``, each
+file's own first line names its columns instead, if it has the names that are needed. Header lines
+are skipped wherever they stand, because files are often joined end to end.
 """
 
 from collections.abc import Collection, Mapping
@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.parsing import DECIMAL_NUMBER, clock_time, field, typed, whole_number
-from tallyard.sources.text import first_line, read_lines
+from tallyard.operators.skew import look_up
+from tallyard.sources.text import first_lines, read_lines, read_lines_with_files
 from tallyard.sources.verdicts import with_verdict
+from tallyard.workspace import materialize
 
 # The standard headers in file order, with each field's type. Slot values stay text, since
 # unreadable ones have a meaning further on.
@@ -36,32 +38,32 @@ COLUMN_NAMES = {"timestamp": "ts", "id": "station_id", "name": "station_name"}
 Fields = dict[str, Column]
 
 
-def read_register(spark: SparkSession, path: str) -> DataFrame:
+def read_register(spark: SparkSession, path: str, by_header: bool = False) -> DataFrame:
     """One reading per line. What is missing or unreadable is null; extra fields are ignored."""
-    records, fields = _read_records(spark, path, REGISTER_SCHEMA, required=REGISTER_SCHEMA)
+    records, fields = _read_records(spark, path, REGISTER_SCHEMA, by_header)
     values = _typed_columns(fields, REGISTER_SCHEMA)
     return records.select(*(value.alias(name) for name, value in values.items()))
 
 
-def check_register(spark: SparkSession, path: str) -> DataFrame:
+def check_register(spark: SparkSession, path: str, by_header: bool = False) -> DataFrame:
     """Type the readings strictly, giving each line the first ``status`` that applies.
 
     ``bad_shape``: not as many fields as the header. ``bad_station``: no 64-bit integer.
     ``bad_time``: no valid time. Otherwise ``ok``.
     """
-    records, fields = _read_records(spark, path, REGISTER_SCHEMA, required=REGISTER_SCHEMA)
+    records, fields = _read_records(spark, path, REGISTER_SCHEMA, by_header)
     values = _typed_columns(fields, REGISTER_SCHEMA)
     faults = {
-        "bad_shape": F.size("fields") != len(fields),
+        "bad_shape": F.size("fields") != F.col("width"),
         "bad_station": values["station"].isNull(),
         "bad_time": values["ts"].isNull(),
     }
     return with_verdict(records, values, faults)
 
 
-def read_station_list(spark: SparkSession, path: str) -> DataFrame:
+def read_station_list(spark: SparkSession, path: str, by_header: bool = False) -> DataFrame:
     """``station_id``, ``station_name`` and whatever other columns the list has, as written."""
-    records, fields = _read_records(spark, path, STATION_SCHEMA, required=("id", "name"))
+    records, fields = _read_records(spark, path, STATION_SCHEMA, by_header, required=("id", "name"))
     return records.select(
         whole_number(fields.pop("id")).alias("station_id"),
         fields.pop("name").alias("station_name"),
@@ -69,20 +71,20 @@ def read_station_list(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def check_station_list(spark: SparkSession, path: str) -> DataFrame:
+def check_station_list(spark: SparkSession, path: str, by_header: bool = False) -> DataFrame:
     """Type the station list strictly, giving each line the first ``status`` that applies.
 
     ``bad_shape``: not as many fields as the header. ``bad_station``: the id is no 64-bit integer.
     ``bad_number``: a coordinate is given but is no decimal number. Otherwise ``ok``.
     """
-    records, fields = _read_records(spark, path, STATION_SCHEMA, required=STATION_SCHEMA)
+    records, fields = _read_records(spark, path, STATION_SCHEMA, by_header)
     values = _typed_columns(fields, STATION_SCHEMA)
 
     def unreadable(name: str) -> Column:
         return fields[name].isNotNull() & values[name].isNull()
 
     faults = {
-        "bad_shape": F.size("fields") != len(fields),
+        "bad_shape": F.size("fields") != F.col("width"),
         "bad_station": values["station_id"].isNull(),
         "bad_number": unreadable("longitude") | unreadable("latitude"),
     }
@@ -120,12 +122,31 @@ def infer_register_types(lines: DataFrame) -> DataFrame:
 
 
 def _read_records(
-    spark: SparkSession, path: str, standard: Collection[str], required: Collection[str]
+    spark: SparkSession,
+    path: str,
+    standard: Collection[str],
+    by_header: bool,
+    required: Collection[str] = (),
 ) -> tuple[DataFrame, Fields]:
-    """Split files by their own header if it has the ``required`` names, else by the standard."""
-    names = first_line(spark, path).split("\t")
-    header = names if set(required) <= set(names) else standard
-    return _split_records(read_lines(spark, path), header)
+    """The records with the ``width`` that they should have, and their fields by name."""
+    if not by_header:
+        records, fields = _split_records(read_lines(spark, path), standard)
+        return records.withColumn("width", F.lit(len(standard))), fields
+
+    names, usual = F.split("header", "\t"), "\t".join(standard)
+    lacking = F.array_except(F.lit(list(required or standard)), F.split("line", "\t"))
+    header = F.when(F.size(lacking) == 0, F.col("line")).otherwise(usual).alias("header")
+    headers = materialize(first_lines(spark, path).select("file", header))
+    places = headers.select(F.posexplode(names)).groupBy("col").agg(F.min("pos").alias("pos"))
+    columns = [row["col"] for row in places.orderBy("pos", "col").collect()] or standard
+
+    lines = look_up(read_lines_with_files(spark, path), headers, ["file"])
+    records = lines.where(~F.col("line").isin("", usual, F.col("header")))
+    fields = {
+        name: F.nullif(F.get("fields", F.array_position(names, name).cast("int") - 1), F.lit(""))
+        for name in columns
+    }
+    return records.withColumns({"fields": F.split("line", "\t"), "width": F.size(names)}), fields
 
 
 def _split_records(lines: DataFrame, header: Collection[str]) -> tuple[DataFrame, Fields]:

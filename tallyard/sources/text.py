@@ -26,7 +26,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.repartition(slots) if 2 * lines.rdd.getNumPartitions() <= slots else lines
 
 
-def first_line(spark: SparkSession, path: str) -> str:
-    """The first line with any content in one of the files; empty if there is none."""
-    row = _scan(spark, path).where(F.col("line") != "").first()
-    return row["line"] if row else ""
+def read_lines_with_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every ``line`` with the ``file`` that it is in."""
+    return _scan(spark, path).select("line", F.col("_metadata.file_path").alias("file"))
+
+
+def first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file`` that has any content, with the first ``line`` of it."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = _scan(spark, path).select("line", "_metadata.file_path", place)
+    filled = lines.toDF("line", "file", "place").where(F.col("line") != "")
+    return filled.groupBy("file").agg(F.min_by("line", "place").alias("line"))

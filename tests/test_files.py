@@ -62,22 +62,50 @@ def test_an_unclosed_quote_does_not_swallow_the_next_line(spark, tmp_path):
     assert rows_of(checked.select("status", "review_id")) == [("bad_shape", None), ("ok", 2)]
 
 
+def test_a_line_of_very_many_commas_harms_no_other(spark, tmp_path):
+    commas = "," * 25_000
+    lines = [commas, f'a"b{commas}"c', f'2,P,U,n,0,1,5,99,s,"{commas}{2 * chr(34) * 9_000}"']
+    checked = check_reviews(spark, write_lines(tmp_path / "a.csv", lines))
+    assert rows_of(checked.select("status", "review_id")) == [("bad_shape", None)] * 2 + [("ok", 2)]
+
+
+@pytest.mark.parametrize("padded", [0, 1], ids=["odd file first", "odd file last"])
+def test_an_odd_header_affects_no_other_line(spark, tmp_path, padded):
+    def folder(name: str, *files: list[str]) -> str:
+        # Spark reads the larger file first.
+        for number, lines in enumerate(files):
+            write_lines(tmp_path / name / f"{number}.tsv", lines + [""] * 500 * (number == padded))
+        return str(tmp_path / name)
+
+    header, row = "station\tused_slots\tfree_slots\ttimestamp", f"4\t7\t0\t{NOON}"
+    checked = check_register(spark, folder("tab", [f"{header}\t", row], [header, row]))
+    assert rows_of(checked.select("status")) == [("bad_shape",), ("ok",), ("ok",)]
+
+    swapped = folder("swapped", ["station\tfree_slots\tused_slots\ttimestamp", row], [header, row])
+    assert rows_of(read_register(spark, swapped).dropna()) == [(4, "7", "0", NOON)] * 2
+    by_header = read_register(spark, swapped, by_header=True)
+    assert rows_of(by_header) == [(4, "0", "7", NOON), (4, "7", "0", NOON)]
+
+    stations = read_station_list(spark, folder("short", ["id\tname"], ["1\tnorth\t2.1\t41.3\tA"]))
+    assert rows_of(stations.dropna()) == [(1, "north", "2.1", "41.3", "A")]
+
+
 def test_register_columns_are_found_by_name(spark, tmp_path):
     header = "station\ttimestamp\tgateway\tused_slots\tfree_slots"
     path = write_lines(tmp_path / "a.tsv", ["", header, f"4\t{NOON}\tg1\t7\tn/a", header])
-    assert rows_of(read_register(spark, path)) == [(4, "7", "n/a", NOON)]
-    assert rows_of(check_register(spark, path)) == [("ok", 4, "7", "n/a", NOON, None)]
+    assert rows_of(read_register(spark, path, by_header=True)) == [(4, "7", "n/a", NOON)]
+    assert rows_of(check_register(spark, path, by_header=True)) == [("ok", 4, "7", "n/a", NOON, None)]
 
 
 def test_only_the_first_line_can_name_the_columns(spark, tmp_path):
     lines = [f"4\t7\t1\t{NOON}", "timestamp\tfree_slots\tused_slots\tstation"]
-    checked = check_register(spark, write_lines(tmp_path / "a.tsv", lines))
+    checked = check_register(spark, write_lines(tmp_path / "a.tsv", lines), by_header=True)
     assert rows_of(checked.select("status", "ts")) == [("bad_station", None), ("ok", NOON)]
 
 
 def test_other_station_columns_pass_through(spark, tmp_path):
     path = write_lines(tmp_path / "a.tsv", ["zone\tid\tname", "A\t1\tnorth", "\tnew-2"])
-    stations = read_station_list(spark, path)
+    stations = read_station_list(spark, path, by_header=True)
     assert stations.columns == ["station_id", "station_name", "zone"]
     assert rows_of(stations) == [(1, "north", "A"), (None, None, None)]
 

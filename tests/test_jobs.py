@@ -102,6 +102,7 @@ def test_station_criticality_writes_the_sorted_report(tmp_path, capsys):
         input_stations=write_lines(tmp_path / "stations.tsv", stations),
         output_results=str(tmp_path / "report"),
         display_amount=2,
+        columns_by_header=True,
     )
     config_file = write_lines(tmp_path / "c.json", [json.dumps(asdict(config))])
     run("station-criticality", config=config_file)
@@ -124,6 +125,7 @@ def test_unreadable_values_can_be_left_out_of_the_report(spark, tmp_path):
         input_stations=write_lines(tmp_path / "stations.tsv", ["id\tname"]),
         output_results=str(tmp_path / "report"),
         skip_unreadable=True,
+        columns_by_header=True,
     )
     assert rows_of(station_criticality.run(spark, config)) == [(1, "Thu", "12", 0.5)]
 
