@@ -30,6 +30,10 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files below the folder."""
+        return self._system.getContentSummary(self._hadoop_path).getLength()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the folder's entries that match a glob pattern.
 

@@ -1,7 +1,5 @@
 """Stored baskets and product pair counts."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,88 +7,131 @@ from tallyard.analytics.baskets import memberships
 from tallyard.incremental.base import IncrementalTable
 from tallyard.operators.held_items import held_occurrences, mark_held
 from tallyard.operators.pairs import PAIR
-from tallyard.operators.skew import HotKeys, salted_join
+from tallyard.operators.skew import HotKeys, look_up
 from tallyard.operators.tiles import Groups, pair_side
-from tallyard.sinks.merges import BUCKET, Changes, read_counts, upsert
+from tallyard.sinks.layers import LAYER, append
 from tallyard.sinks.store import Transaction
-from tallyard.workspace import materialize, materialize_counted, write_and_read
+from tallyard.workspace import Scratch
+
+# The states of a membership, in the only order in which it can pass through them.
+LONE, HELD, LISTED = range(3)
 
 
 class ProductPairCounts(IncrementalTable):
     """The pairs that several users share, with ``n`` and ``n_before`` the latest delivery.
 
-    A delivery pairs only its new products with their users' others. Two tables are committed
-    together: ``baskets``, and ``pairs``, which also keeps the pairs that occurred once.
+    A delivery pairs only its new products with their users' others, and writes only what changes
+    (:mod:`tallyard.sinks.layers`). Three tables are committed together: ``baskets``, ``pairs``, and
+    ``items``, which tells whether a product has a second user.
 
-    Very large baskets have items ``held`` back (:mod:`tallyard.operators.held_items`), so that
-    their pairs are never stored wholesale. A pair is stored once some basket lists both its items,
-    and from then on its ``n`` is exact. An item is released for good as soon as a larger basket
-    has it.
+    A product is *lone*, and in no pair, until it has one. Very large baskets also have items *held*
+    back (:mod:`tallyard.operators.held_items`) until a larger basket has them. A pair is stored
+    once some basket *lists* both its items, and from then on its ``n`` is exact.
     """
 
     def merge(self, transaction: Transaction, rows: DataFrame) -> None:
-        arrivals = Changes.by_hash(memberships(rows).distinct(), ["basket"], transaction)
-        involved = Changes.by_column(_involved_members(transaction, arrivals), BUCKET)
-        groups = Groups.of(involved.rows, ["basket"])
-        members = _decide_held(involved.rows, groups)
-
-        changed = members.where("is_new OR held != was_held").drop("is_new", "was_held")
-        upsert(transaction, "baskets", replace(involved, rows=changed), ["basket", "item"])
-        _merge_pairs(transaction, members, groups)
+        with Scratch(self.spark) as scratch:
+            arrivals = scratch.store(memberships(rows).distinct())
+            items = scratch.store(_arriving_items(transaction, arrivals))
+            involved = scratch.store(_involved_members(transaction, arrivals, items, scratch))
+            lone = involved.where("is_lone AND is_new").withColumn("state", F.lit(LONE))
+            shared = involved.where("NOT is_lone")
+            groups = Groups.of(shared, ["basket"])
+            members = _decide_held(shared, groups, scratch)
+
+            gains = _pair_changes(transaction, members, groups, scratch)
+            append(transaction, "pairs", gains, _sums)
+            placed = members.withColumn("state", F.when(F.col("held"), HELD).otherwise(LISTED))
+            changed = placed.where("is_new OR state != old_state").drop("held").unionByName(lone)
+            append(transaction, "baskets", changed.select("basket", "item", "state"), _last_states)
+            append(transaction, "items", items.drop("lone_user"), _outer_users)
 
     def read(self) -> DataFrame:
-        counts = read_counts(self.store.snapshot(), "pairs", ["n"])
-        return counts.where(F.col("n") > 1).select(*PAIR, "n_before", "n")
+        snapshot = self.store.snapshot()
+        latest = F.when(F.col(LAYER) == snapshot.number, F.col("n_new")).otherwise(0)
+        counts = snapshot.read("pairs").groupBy(*PAIR)
+        totals = counts.agg(F.sum(F.col("n") - latest).alias("n_before"), F.sum("n").alias("n"))
+        return totals.where(F.col("n") > 1)
+
+
+def _sums(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(*PAIR).agg(F.sum("n").alias("n"), F.sum("n_new").alias("n_new"))
+
+
+def _last_states(members: DataFrame) -> DataFrame:
+    return members.groupBy("basket", "item").agg(F.max("state").alias("state"))
+
 
+def _outer_users(items: DataFrame) -> DataFrame:
+    """Each item's least and greatest user, which differ as soon as it has two."""
+    return items.groupBy("item").agg(F.min("low").alias("low"), F.max("high").alias("high"))
 
-def _involved_members(transaction: Transaction, arrivals: Changes) -> DataFrame:
-    """The baskets that get a delivery or hold items back, with ``is_new`` and ``was_held``."""
-    members = arrivals.rows.withColumns({"is_new": F.lit(True), "held": F.lit(False)})
+
+def _arriving_items(transaction: Transaction, arrivals: DataFrame) -> DataFrame:
+    """The delivery's items with their outer users, and the ``lone_user`` that one had before."""
+    items = _outer_users(arrivals.select("item", "basket", "basket").toDF("item", "low", "high"))
+    stored = transaction.read("items") if transaction.has_table("items") else items.limit(0)
+    earlier = _outer_users(stored).toDF("item", "old_low", "old_high")
+    return items.join(earlier, "item", "left").select(
+        "item",
+        F.least("low", "old_low").alias("low"),
+        F.greatest("high", "old_high").alias("high"),
+        F.when(F.col("old_low") == F.col("old_high"), F.col("old_low")).alias("lone_user"),
+    )
+
+
+def _involved_members(
+    transaction: Transaction, arrivals: DataFrame, items: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """The baskets that get a delivery, had one of its items to themselves, or hold items back."""
+    members = arrivals.withColumn("state", F.lit(None).cast("int"))
     if transaction.has_table("baskets"):
-        holding = transaction.read("baskets").where("held").select("basket", BUCKET).distinct()
-        holders = Changes.by_column(holding, BUCKET)
-        buckets = arrivals.partitions | holders.partitions
-        near = transaction.read("baskets", lambda bucket: bucket in buckets)
-        users = arrivals.rows.select("basket").union(holders.rows.select("basket")).distinct()
-        stored = salted_join(near, users, ["basket"], "semi")
-        members = members.unionByName(stored.withColumn("is_new", F.lit(False)))
-    return members.groupBy("basket", "item", BUCKET).agg(
-        F.bool_and("is_new").alias("is_new"), F.bool_or("held").alias("was_held")
+        stored = transaction.read("baskets").drop(LAYER)
+        holders = stored.where(F.col("state") == HELD).select("basket")
+        users = holders.union(arrivals.select("basket")).union(items.select("lone_user"))
+        users = scratch.store(users.distinct())
+        members = members.unionByName(look_up(stored, users, ["basket"], "semi"))
+    members = _last_states(members).withColumnRenamed("state", "old_state")
+    shared = items.where("low != high").select("item", F.lit(True).alias("is_shared"))
+    old_state = F.coalesce("old_state", F.lit(LONE))
+    return look_up(members, shared, ["item"], "left").select(
+        *members.columns,
+        F.isnull("old_state").alias("is_new"),
+        (old_state < LISTED).alias("was_unpaired"),
+        ((old_state == LONE) & F.isnull("is_shared")).alias("is_lone"),
     )
 
 
-def _decide_held(members: DataFrame, groups: Groups) -> DataFrame:
+def _decide_held(members: DataFrame, groups: Groups, scratch: Scratch) -> DataFrame:
     """Add ``held``. A membership whose pairs are in the stored counts stays listed."""
     if not groups.n_large:
         return members.withColumn("held", F.lit(False))
     marked = mark_held(members, groups, HotKeys.of(members, ["item"], groups.n_groups))
-    held = F.col("held") & (F.col("is_new") | F.col("was_held"))
-    return materialize(marked.drop("holder").withColumn("held", held))
+    return scratch.store(marked.drop("holder").withColumn("held", F.expr("held AND was_unpaired")))
 
 
-def _merge_pairs(transaction: Transaction, members: DataFrame, groups: Groups) -> None:
-    """Add each pair's new occurrences to its stored count, or else to the old ones just found."""
+def _pair_changes(
+    transaction: Transaction, members: DataFrame, groups: Groups, scratch: Scratch
+) -> DataFrame:
+    """What ``n`` gains: the new occurrences, and for a pair that is not stored yet the old ones."""
     found = _count(_newly_listed(members, groups))
     if groups.n_large:
-        found = materialize(found)
-        found = found.unionByName(_count(_held(transaction, members, groups, found)))
-    changes = Changes.by_hash(found, PAIR, transaction)
-
-    rows = changes.rows.withColumn("n", F.lit(None).cast("bigint"))
+        found = scratch.store(found)
+        both = found.unionByName(_count(_held(transaction, members, groups, found, scratch)))
+        found = both.groupBy(*PAIR).agg(*(F.sum(name).alias(name) for name in ("n_new", "n_old")))
     if transaction.has_table("pairs"):
-        stored = transaction.read("pairs", changes.touches).select(*PAIR, BUCKET, "n")
-        rows = rows.unionByName(stored, allowMissingColumns=True).fillna({"n_new": 0})
-    n_before = F.coalesce(F.max("n"), F.sum("n_old"))
-    merged = rows.groupBy(*PAIR, BUCKET).agg(
-        n_before.alias("n_before"), (n_before + F.sum("n_new")).alias("n")
-    )
-    changes.replace(transaction, "pairs", merged.withColumn("commit", F.lit(transaction.number)))
+        found = scratch.store(found)
+        doubtful = found.where("n_old > 0").select(*PAIR)
+        stored = look_up(transaction.read("pairs").select(*PAIR), doubtful, PAIR, "semi").distinct()
+        found = found.join(stored.withColumn("counted", F.lit(0)), list(PAIR), "left")
+        found = found.withColumn("n_old", F.coalesce("counted", "n_old"))
+    return found.selectExpr(*PAIR, "n_old + n_new AS n", "n_new").where("n > 0")
 
 
 def _newly_listed(members: DataFrame, groups: Groups) -> DataFrame:
     """The occurrences that new and released items form with their basket's listed items."""
     listed = members.where(~F.col("held")).select(
-        "basket", "item", "is_new", F.expr("is_new OR was_held").alias("joins")
+        "basket", "item", "is_new", F.col("was_unpaired").alias("joins")
     )
     met = groups.join(
         pair_side(listed.where("joins"), "a", ["basket"]),
@@ -101,21 +142,22 @@ def _newly_listed(members: DataFrame, groups: Groups) -> DataFrame:
 
 
 def _held(
-    transaction: Transaction, members: DataFrame, groups: Groups, newly_listed: DataFrame
+    transaction: Transaction, members: DataFrame, groups: Groups, listed: DataFrame, scratch: Scratch
 ) -> DataFrame:
     """The held occurrences of the pairs that the delivery may change.
 
     These are the newly listed pairs, and the stored ones with an item that a large basket gained.
     """
-    pairs = newly_listed.select(*PAIR)
+    pairs = listed.select(*PAIR)
     if transaction.has_table("pairs"):
         stored = transaction.read("pairs").select(*PAIR)
         gains = groups.hot.join(members.where("is_new"), groups.large, ["basket"], "semi")
-        gained = write_and_read(gains.select("item").distinct())
+        gained = scratch.store(gains.select("item").distinct())
         for side in PAIR:
-            pairs = pairs.unionByName(salted_join(stored, gained.toDF(side), [side], "semi"))
-    pairs, n_pairs = materialize_counted(pairs.distinct())
-    return held_occurrences(pairs, members.select("basket", "item", "is_new", "held"), (), n_pairs)
+            pairs = pairs.unionByName(look_up(stored, gained.toDF(side), [side], "semi"))
+    pairs = scratch.store(pairs.distinct())
+    marked = members.select("basket", "item", "is_new", "held")
+    return held_occurrences(pairs, marked, (), pairs.count())
 
 
 def _count(occurrences: DataFrame) -> DataFrame:

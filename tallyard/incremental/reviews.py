@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyard.analytics.baskets import keyed_reviews
 from tallyard.incremental.base import IncrementalTable
-from tallyard.sinks.merges import BUCKET, Changes
+from tallyard.sinks.layers import append
 from tallyard.sinks.store import Transaction
 
 KEY = ("user_id", "product_id")
@@ -15,22 +15,21 @@ KEPT = ("review_id", "review_time", "score", "summary")
 class LatestReviews(IncrementalTable):
     """Per user and product the review with the greatest time, then id, and ``n_reviews``.
 
-    A missing time counts as the earliest. Which delivery brought a review does not matter.
+    A missing time counts as the earliest. Which delivery brought a review does not matter. A
+    delivery writes only its own winners, which meet the earlier ones when the table is read.
     """
 
     def merge(self, transaction: Transaction, rows: DataFrame) -> None:
-        incoming = _latest(keyed_reviews(rows).withColumn("n_reviews", F.lit(1)), *KEY)
-        changes = Changes.by_hash(incoming, KEY, transaction)
-        both = changes.stored(transaction, "reviews").unionByName(changes.rows)
-        changes.replace(transaction, "reviews", _latest(both, BUCKET, *KEY))
+        incoming = _latest(keyed_reviews(rows).withColumn("n_reviews", F.lit(1)))
+        append(transaction, "reviews", incoming, _latest)
 
     def read(self) -> DataFrame:
-        return self.store.snapshot().read("reviews").drop(BUCKET)
+        return _latest(self.store.snapshot().read("reviews"))
 
 
-def _latest(reviews: DataFrame, *keys: str) -> DataFrame:
-    winners = reviews.groupBy(*keys).agg(
+def _latest(reviews: DataFrame) -> DataFrame:
+    winners = reviews.groupBy(*KEY).agg(
         F.max_by(F.struct(*KEPT), F.struct("review_time", "review_id")).alias("review"),
         F.sum("n_reviews").alias("n_reviews"),
     )
-    return winners.select(*keys, "review.*", "n_reviews")
+    return winners.select(*KEY, "review.*", "n_reviews")

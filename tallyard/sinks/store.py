@@ -69,6 +69,19 @@ class Snapshot:
             for version in self.versions(table).values()
         }
 
+    def paths(self, table: str) -> dict[str, str]:
+        """The folder of each partition of a table."""
+        column = self._record["tables"].get(table, {}).get("partition_by")
+        return {
+            value: f"{self._root.path}/{table}/{version}/{column}={value}"
+            for value, version in self.versions(table).items()
+        }
+
+    def sizes(self, table: str) -> dict[str, int]:
+        """The bytes in each partition of a table."""
+        spark = self._root.spark
+        return {value: Location(spark, path).size() for value, path in self.paths(table).items()}
+
     def read(self, table: str, wanted: PartitionFilter = every_partition) -> DataFrame:
         """A table's rows in the ``wanted`` partitions, whose values are given as text."""
         if not self.has_table(table):
@@ -76,11 +89,7 @@ class Snapshot:
         entry = self._record["tables"][table]
         spark, base = self._root.spark, f"{self._root.path}/{table}"
         schema = StructType.fromJson(entry["schema"])
-        paths = [
-            f"{base}/{version}/{entry['partition_by']}={value}"
-            for value, version in entry["versions"].items()
-            if wanted(value)
-        ]
+        paths = [path for value, path in self.paths(table).items() if wanted(value)]
         if not paths:
             return spark.createDataFrame([], schema).limit(0)
         stored = spark.read.schema(schema).option("basePath", base).parquet(*paths)
@@ -95,12 +104,21 @@ class Transaction(Snapshot):
         self.written: list[OwnFolder] = []
 
     def rewrite(
-        self, table: str, rows: DataFrame, partition_by: str, replaced: PartitionFilter
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str,
+        replaced: PartitionFilter,
+        gather: bool = True,
     ) -> None:
-        """Put ``rows`` in place of the ``replaced`` partitions, leaving all others untouched."""
+        """Put ``rows`` in place of the ``replaced`` partitions, leaving all others untouched.
+
+        With ``gather`` the rows are shuffled by partition first, so that each gets few files.
+        """
         folder = OwnFolder(self._root.spark, f"{self._root.path}/{table}", f"version={self.number}")
         self.written.append(folder)
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(folder.path)
+        placed = rows.hint("rebalance", partition_by) if gather else rows
+        placed.write.partitionBy(partition_by).parquet(folder.path)
 
         values = [name.partition("=")[2] for name in folder.names(f"{partition_by}=*")]
         strays = [value for value in values if not replaced(value)]

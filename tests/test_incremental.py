@@ -7,11 +7,13 @@ from random import Random
 
 import pytest
 
+from tallyard.filesystem import Location
 from tallyard.incremental.pairs import ProductPairCounts
 from tallyard.incremental.reviews import LatestReviews
 from tallyard.incremental.stations import BusyIncidents, DailyOccupancy, TimeslotCounts
 from tallyard.incremental.words import WordCounts
 from tallyard.sinks.store import TableStore, Transaction, every_partition
+from tallyard.workspace import shared_folder
 from tests.building import READINGS, frame
 from tests.comparing import rows_of
 
@@ -130,6 +132,36 @@ def test_a_late_reading_joins_incidents_across_the_end_of_a_week(spark, tmp_path
     assert rows_of(table.read()) == [(1, old, old, 1), (1, start, end, 3)]
 
 
+def test_small_deliveries_never_rewrite_the_history(spark, tmp_path):
+    def reviews(first: int, last: int):
+        columns = ("STRING(id % 20000)", "'P'", "id", "id", "5", "md5(STRING(id))")
+        names = ("user_id", "product_id", "review_id", "review_time", "score", "summary")
+        return spark.range(first, last).selectExpr(*columns).toDF(*names)
+
+    LatestReviews(spark, str(tmp_path)).apply(reviews(0, 20_000), "history")
+    for first in range(20_000, 20_210, 30):
+        table = LatestReviews(spark, str(tmp_path))
+        table.apply(reviews(first, first + 30), str(first))
+
+    ever_written = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "reviews"))
+    assert ever_written.count() <= 20_000 + 2 * 210
+    assert len(table.store.snapshot().versions("reviews")) < 8
+    totals = table.read().selectExpr("count(*)", "sum(n_reviews)", "count_if(review_id >= 20000)")
+    assert rows_of(totals) == [(20_000, 20_210, 210)]
+
+
+def test_products_are_paired_only_once_a_second_user_has_them(spark, tmp_path):
+    schema, shared = "user_id string, product_id string", Location(spark, shared_folder(spark))
+    table, before = ProductPairCounts(spark, str(tmp_path)), set(shared.names())
+    table.apply(frame(spark, schema, [(f"U{n // 900}", f"P{n}") for n in range(9_000)]), "1")
+    assert table.store.snapshot().read("pairs").isEmpty()
+
+    table.apply(frame(spark, schema, [("new", "P1"), ("new", "P2")]), "2")
+    assert table.store.snapshot().read("pairs").count() == 1
+    assert rows_of(table.read()) == [("P1", "P2", 1, 2)]
+    assert set(shared.names()) <= before
+
+
 def random_deliveries(random: Random) -> list[dict[str, list[int]]]:
     """Twenty shops that share no user or product. In each, some baskets grow in leaps."""
     return [
@@ -155,9 +187,10 @@ GROWING_BASKETS = {
 
 @pytest.mark.parametrize("deliveries", GROWING_BASKETS.values(), ids=GROWING_BASKETS)
 def test_pair_counts_stay_exact_while_giant_baskets_overtake_each_other(
-    spark, tmp_path, tiny_thresholds, deliveries
+    spark, tmp_path, tiny_thresholds, monkeypatch, deliveries
 ):
-    table, baskets, before = ProductPairCounts(spark, str(tmp_path), n_buckets=3), {}, Counter()
+    monkeypatch.setattr("tallyard.sinks.layers.FOLD_FACTOR", 0)
+    table, baskets, before = ProductPairCounts(spark, str(tmp_path)), {}, Counter()
     for number, delivery in enumerate(deliveries):
         rows = [(user, f"P{n:02d}") for user, products in delivery.items() for n in products]
         table.apply(frame(spark, "user_id string, product_id string", rows), str(number))
