@@ -5,15 +5,9 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.analytics.baskets import (
-    first_reviewed,
-    latest_per_membership,
-    memberships,
-    timed_memberships,
-)
+from tallyard.analytics.baskets import first_reviewed, latest_per_membership, timed_memberships
 from tallyard.analytics.review_texts import is_rated
 from tallyard.functions import clock
-from tallyard.functions.shares import hash_draw
 from tallyard.operators.itemsets import frequent_itemsets
 from tallyard.operators.pairs import PAIR, Baskets, both_directions
 from tallyard.operators.ranking import top_k
@@ -126,19 +120,10 @@ def frequent_sets(
     )
 
 
-def frequent_pair_estimates(
-    reviews: DataFrame, one_in: int = 1_000, hits: int = 1_000
-) -> DataFrame:
-    """The pairs that at least ``one_in`` of all users share, each with an ``estimate`` of them.
+def frequent_pairs(baskets: Baskets, one_in: int = 1_000) -> DataFrame:
+    """The pairs that several users and at least ``one_in`` of all users share, with their ``n``.
 
-    Users are drawn at random, enough for a pair at the threshold to be seen ``hits`` times; the
-    relative standard error is then at most 1 / sqrt(hits). Up to ``one_in * hits`` users all are
-    drawn and the counts are exact. The list is cut at three quarters of the threshold, so that
-    chance neither loses a pair above it nor admits one below half of it.
+    Only products that reach this share themselves are paired. However many users there are, those
+    are at most ``one_in`` times the mean basket, so counting exactly is cheap enough.
     """
-    members = memberships(reviews)
-    n_users = members.agg(F.hll_sketch_estimate(F.hll_sketch_agg("basket"))).first()[0]
-    rate = min(1.0, one_in * hits / max(n_users, 1))
-    baskets = Baskets(members.where(hash_draw("basket") <= rate).distinct())
-    counts = baskets.pair_counts(max(2, ceil(0.75 * baskets.n_baskets / one_in)))
-    return counts.select(*PAIR, F.round(F.col("n") / rate).cast("bigint").alias("estimate"))
+    return baskets.pair_counts(max(2, ceil(baskets.n_baskets / one_in)))

@@ -20,7 +20,7 @@ NOISE_LEVEL = 1e-12
 
 
 def product_vectors(baskets: Baskets, size: int = 32, steps: int = 4, seed: int = 0) -> DataFrame:
-    """``product_id``, ``n_users`` and a unit ``vector`` for each product that shares a basket.
+    """``product_id``, ``n_users`` and a unit ``vector`` per product; null if it shares no basket.
 
     The dot product of two vectors is their cosine similarity. Vectors point away from the mean of
     all, which mirrors only the best sellers that every walk passes.
@@ -48,7 +48,7 @@ def product_vectors(baskets: Baskets, size: int = 32, steps: int = 4, seed: int
         .withColumn("length", _length(F.col("direction")))
         .select("item", F.transform("direction", lambda value: value / F.col("length")))
     )
-    return baskets.supports().join(vectors, "item").toDF("product_id", "n_users", "vector")
+    return baskets.supports().join(vectors, "item", "left").toDF("product_id", "n_users", "vector")
 
 
 def related_products(vectors: DataFrame, product_id: str | int, k: int = 10) -> DataFrame:

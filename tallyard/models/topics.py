@@ -1,33 +1,50 @@
-"""What reviews talk about, by latent Dirichlet allocation."""
+"""What reviews talk about, by latent Dirichlet allocation.
 
+The model is fitted by expectation maximization (Asuncion et al., "On smoothing and inference for
+topic models", 2009), and every step reads every review. Words are hashed to a fixed number of
+features, so all of them count while the model's size does not follow the vocabulary's.
+"""
+
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.analytics.words import count_words, word_order
+from tallyard.analytics.words import count_words
 from tallyard.models.sentiment import review_words
-from tallyard.workspace import materialize, materialize_counted
+from tallyard.operators.ranking import top_k
+from tallyard.operators.skew import look_up
+from tallyard.settings import shuffle_partitions
+from tallyard.workspace import Scratch, write_and_read
+
+# Tasks carry this module's functions, so executors do not have to have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A word must be in this many reviews to be learnt, and in at most this share to tell topics apart.
 MIN_REVIEWS = 3
 MAX_REVIEW_SHARE = 0.1
 
-# Online learning updates the topics from at least this many randomly drawn reviews at a time, and
-# from more if all steps together would otherwise see fewer than there are.
-MIN_REVIEWS_PER_STEP = 10_000
+# Every topic is taken to have seen every feature, and every review every topic, this often.
+WORD_PRIOR = 0.01
+TOPIC_PRIOR = 0.1
 
-# Every topic is taken to have seen every word this often, which keeps rare words from forming one.
-WORD_PRIOR = 0.5
+# How often a review's mix is refined while the topics stay as they are.
+MIX_STEPS = 8
 
 # How far a word's overall frequency counts against it as a topic's leading word (Sievert and
 # Shirley, "LDAvis: a method for visualizing and interpreting topics", 2014).
 COMMON_WORD_DISCOUNT = 0.6
 
+# So few reviews are worked on at a time that their arrays stay in the cache.
+REVIEWS_AT_ONCE = 500
+
+Batches = Iterator[pa.RecordBatch]
+
 
 @dataclass(frozen=True)
 class Topics:
@@ -48,43 +65,96 @@ def learn_topics(
     reviews: DataFrame,
     n_topics: int = 10,
     n_words: int = 10,
-    vocabulary_size: int = 5_000,
+    n_features: int = 1 << 17,
     steps: int = 20,
     seed: int = 0,
 ) -> Topics:
-    """Learn topics over a bounded vocabulary, and infer the mix of every review.
+    """Learn topics from all reviews, and infer the mix of each.
 
-    A review without any known word gets an even mix.
+    A review without any telling word gets an even mix.
     """
-    texts, n_reviews = materialize_counted(reviews.select("review_id", review_words()))
-    reach = count_words(texts.select(F.explode(F.array_distinct("words")).alias("word")))
-    telling = reach.where(F.col("n").between(MIN_REVIEWS, MAX_REVIEW_SHARE * n_reviews))
-    vocabulary = [row["word"] for row in telling.orderBy(*word_order()).take(vocabulary_size)]
-    even_mix = F.lit([1 / n_topics] * n_topics)
-    if not vocabulary:
-        return Topics([[]] * n_topics, texts.select("review_id", even_mix.alias("mix")))
-
-    counting = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    counts = materialize(counting.transform(texts).drop("words"))
-    model = LDA(
-        k=n_topics,
-        maxIter=steps,
-        seed=seed,
-        learningOffset=1.0,
-        topicConcentration=WORD_PRIOR,
-        subsamplingRate=min(1.0, max(MIN_REVIEWS_PER_STEP / n_reviews, 1 / steps)),
-    ).fit(counts)
-
-    telling_first = _by_relevance(model.topicsMatrix().toArray().T)
-    leading = [[vocabulary[index] for index in topic[:n_words]] for topic in telling_first]
-    inferred = model.transform(counts).select(
-        "review_id", vector_to_array("topicDistribution").alias("mix")
-    )
-    mix = F.when(F.array_max("mix") > 0, F.col("mix")).otherwise(even_mix)
-    return Topics(leading, inferred.withColumn("mix", mix))
-
-
-def _by_relevance(counts: np.ndarray) -> np.ndarray:
-    """For each topic's row of expected word counts, the word indexes from most to least telling."""
-    relevance = counts / counts.sum(axis=0) ** COMMON_WORD_DISCOUNT
-    return (-relevance).argsort(kind="stable")
+    texts = reviews.select("review_id", review_words())
+    feature = F.pmod(F.xxhash64("word"), F.lit(n_features)).cast("int").alias("feature")
+    with Scratch(reviews.sparkSession) as scratch:
+        texts = scratch.store(texts)
+        reach = count_words(texts.select(F.explode(F.array_distinct("words")).alias("word")))
+        telling = reach.where(F.col("n").between(MIN_REVIEWS, MAX_REVIEW_SHARE * texts.count()))
+        telling = scratch.store(telling.select("word", "n", feature))
+        uses = texts.select("review_id", F.explode_outer("words").alias("word"))
+        hashed = look_up(uses, telling, ["word"], "left")
+        spread = hashed.repartition(shuffle_partitions(reviews.sparkSession), "review_id")
+        features = F.sort_array(F.collect_list("feature")).alias("features")
+        bags = write_and_read(spread.groupBy("review_id").agg(features))
+
+        counts = np.random.default_rng(seed).gamma(2.0, size=(n_topics, n_features))
+        for _ in range(0 if telling.isEmpty() else steps):
+            counts = _expected_counts(bags, _probabilities(counts))
+        leading = _leading_words(telling, counts, n_words)
+    return Topics(leading, _mixes(bags, _probabilities(counts)))
+
+
+def _probabilities(counts: np.ndarray) -> np.ndarray:
+    """For each topic, a row of how likely it is to use each feature."""
+    totals = counts.sum(axis=1, keepdims=True) + WORD_PRIOR * counts.any(axis=0).sum()
+    return ((counts + WORD_PRIOR) / totals).astype(np.float32)
+
+
+def _portions(batches: Batches) -> Batches:
+    for batch in batches:
+        for first in range(0, len(batch), REVIEWS_AT_ONCE):
+            yield batch.slice(first, REVIEWS_AT_ONCE)
+
+
+def _infer(bags: pa.Array, topics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each topic's weight in each review, and its share of each use of a word."""
+    lengths = bags.value_lengths().to_numpy()
+    starts = (lengths.cumsum() - lengths)[lengths > 0]
+    likelihoods = topics.take(bags.flatten().to_numpy(), axis=1)
+    weights = np.full((len(topics), len(bags)), TOPIC_PRIOR, np.float32)
+    for _ in range(MIX_STEPS):
+        shares = likelihoods * weights.repeat(lengths, axis=1)
+        shares /= shares.sum(axis=0)
+        weights[:, lengths > 0] = np.add.reduceat(shares, starts, axis=1) + TOPIC_PRIOR
+    return weights / weights.sum(axis=0, dtype=float), shares
+
+
+def _expected_counts(bags: DataFrame, topics: np.ndarray) -> np.ndarray:
+    """One step: how often each topic is expected to have used each feature, over all reviews."""
+
+    def count(batches: Batches) -> Batches:
+        counts = np.zeros(topics.shape)
+        for batch in _portions(batches):
+            features = batch["features"].flatten().to_numpy()
+            for own, shares in zip(counts, _infer(batch["features"], topics)[1].astype(float)):
+                np.add.at(own, features, shares)
+        cells = np.flatnonzero(counts)
+        yield pa.record_batch({"cell": cells, "n": counts.flat[cells]})
+
+    partial = bags.select("features").mapInArrow(count, "cell long, n double")
+    cells, totals = partial.groupBy("cell").sum("n").toArrow().columns
+    counts = np.zeros(topics.shape)
+    counts.flat[cells.to_numpy()] = totals.to_numpy()
+    return counts
+
+
+def _mixes(bags: DataFrame, topics: np.ndarray) -> DataFrame:
+    def infer(batches: Batches) -> Batches:
+        for batch in _portions(batches):
+            mixes = _infer(batch["features"], topics)[0].T.tolist()
+            yield pa.record_batch({"review_id": batch["review_id"], "mix": mixes})
+
+    return bags.mapInArrow(infer, f"review_id {dict(bags.dtypes)['review_id']}, mix array<double>")
+
+
+def _leading_words(words: DataFrame, counts: np.ndarray, n_words: int) -> list[list[str]]:
+    """A word belongs to the topics as its feature does, and weighs by its own ``n`` reviews."""
+    shares = ((counts + WORD_PRIOR) / (counts + WORD_PRIOR).sum(axis=0)).astype(np.float32)
+
+    @F.arrow_udf("array<double>")
+    def topic_shares(features: pa.Array) -> pa.Array:
+        return pa.array(shares[:, features.to_numpy()].T.tolist())
+
+    spread = words.select("*", F.posexplode(topic_shares("feature")).alias("topic", "share"))
+    relevance = F.col("share") * F.pow("n", 1 - COMMON_WORD_DISCOUNT)
+    rows = sorted(top_k(spread, [relevance.desc(), "word"], n_words, ["topic"]).collect())
+    return [[row["word"] for row in rows if row["topic"] == n] for n in range(len(counts))]

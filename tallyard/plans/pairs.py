@@ -101,8 +101,9 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product pairs that one user in a thousand has, with estimated counts."""
-    return product_pairs.frequent_pair_estimates(_reviews(spark, data_dir))
+    """The product pairs that one user in a thousand has. The estimates are exact counts."""
+    pairs = product_pairs.frequent_pairs(_baskets(spark, data_dir))
+    return pairs.withColumnRenamed("n", "estimate")
 
 
 def similar_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:

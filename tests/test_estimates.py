@@ -9,7 +9,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyard.analytics.product_pairs import frequent_pair_estimates
+from tallyard.analytics.baskets import product_baskets
+from tallyard.analytics.product_pairs import frequent_pairs
 from tallyard.analytics.readings import fill_quantiles
 from tallyard.analytics.text_files import vocabulary_sizes
 from tallyard.analytics.timeslot_reports import sample_estimate
@@ -84,14 +85,11 @@ def test_copies_of_a_reading_are_sampled_independently_and_repeatably(spark, tmp
         assert estimate() == first
 
 
-@pytest.mark.parametrize(("hits", "tolerance"), [(1_000, 0), (300, 0.2)], ids=["all", "sampled"])
-def test_frequent_pairs_are_estimated_from_whole_users(spark, hits, tolerance):
-    every = {("A", "B"): 3, ("C", "D"): 19, ("E", "F"): 50}
-    rows = [(f"U{n}", f"own{n}") for n in range(15_000)]
-    for pair, step in every.items():
-        rows += [(f"U{n}", product) for n in range(0, 15_000, step) for product in pair * 2]
-    reviews = frame(spark, "user_id string, product_id string", rows)
-
-    found = frequent_pair_estimates(reviews, one_in=20, hits=hits)
-    estimates = dict(rows_of(found.select(F.concat("item_a", "item_b"), "estimate")))
-    assert estimates == pytest.approx({"AB": 5_000, "CD": 790}, rel=tolerance)
+def test_frequent_pairs_reach_down_to_the_threshold_and_no_further(spark):
+    counts = {"AB": 900, "CD": 6, "EF": 5, "GH": 2, "IJ": 1}
+    rows = [(f"U{n}", f"own{n}") for n in range(6_000 - sum(counts.values()))]
+    for pair, n_users in counts.items():
+        rows += [(f"{pair}{n}", item) for n in range(n_users) for item in pair * 2]
+    baskets = product_baskets(frame(spark, "user_id string, product_id string", rows))
+    assert rows_of(frequent_pairs(baskets)) == [("A", "B", 900), ("C", "D", 6)]
+    assert frequent_pairs(baskets, one_in=10**6).count() == 4

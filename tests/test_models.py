@@ -169,6 +169,20 @@ def test_planted_topics_are_found(spark):
     assert all(mix[names.index(("tea", "dog")[n % 2])] > 0.5 for n, mix in mixes.items())
 
 
+def test_a_topic_of_rare_words_is_found_beside_thousands_of_commoner_ones(spark):
+    random = Random(0)
+    common = [f"usual{n}" for n in range(5_200)] * 25
+    rare = [f"rare{n}" for n in range(300)] * 20
+    rows = []
+    for words in (common, rare):
+        random.shuffle(words)
+        rows += [" ".join(words[start : start + 60]) for start in range(0, len(words), 60)]
+    numbered = [(n, None, text) for n, text in enumerate(rows)]
+    reviews = frame(spark, "review_id int, summary string, review_text string", numbered)
+    leading = learn_topics(reviews, steps=15).leading_words
+    assert any(all(word.startswith("rare") for word in words) for words in leading)
+
+
 def test_products_of_one_shelf_are_close_without_sharing_a_user(spark):
     random = Random(0)
     shelves = [range(start, start + 20) for start in (100, 200, 300)]
@@ -177,8 +191,8 @@ def test_products_of_one_shelf_are_close_without_sharing_a_user(spark):
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
 
     found = product_vectors(Baskets(frame(spark, "basket int, item int", rows)))
-    vectors = {item: np.array(vector) for item, _, vector in rows_of(found)}
-    assert 999 not in vectors
+    vectors = {item: np.array(vector) for item, _, vector in rows_of(found.dropna())}
+    assert rows_of(found.where("vector IS NULL")) == [(999, 1, None)]
     assert all(np.linalg.norm(vector) == pytest.approx(1) for vector in vectors.values())
     elsewhere = [vectors[100] @ vectors[item] for shelf in shelves[1:] for item in shelf]
     assert vectors[100] @ vectors[101] > max(elsewhere) + 0.3
