@@ -7,7 +7,7 @@ would let a few hubs pull everything into one community; modularity discounts li
 The *state* of a graph has each ``vertex`` with its ``strength`` and its community's ``label``.
 """
 
-from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,44 +15,48 @@ from pyspark.sql import functions as F
 from tallyard.operators.components import name_groups
 from tallyard.operators.graph import Graph
 from tallyard.operators.skew import HotKeys, salted_join
-from tallyard.workspace import materialize, write_and_read
+from tallyard.workspace import Scratch, write_and_read
 
 # The share of vertices that may move in one step. If all did, neighbours would swap for ever.
 MOVING_PERCENT = 70
 
+# Moving ends once modularity has risen by no more than this within so many steps.
+MIN_RISE = 0.001
+PATIENCE = 2
 
-def communities(
-    arcs: DataFrame, vertex_steps: int = 6, merging_steps: Sequence[int] = (4, 3)
-) -> DataFrame:
+Improved = tuple[DataFrame, float]
+
+
+def communities(arcs: DataFrame) -> DataFrame:
     """Give each ``vertex`` its community's least vertex as ``label``, its size as ``n_members``,
     and the ``inside_share`` of the vertex's link weight that stays in the community.
 
-    First each vertex moves to the neighbouring community that suits it best. Then whole
-    communities do the same, once per entry of ``merging_steps``. At the end the vertices move
-    again, since many now fit better elsewhere.
+    Each vertex moves to the neighbouring community that suits it best, for as long as modularity
+    rises. Then whole communities do the same. The two take turns until merging brings nothing.
     """
     with Graph(arcs) as network:
-        alone = network.degrees.select("vertex", "strength", F.col("vertex").alias("label"))
-        state = _improve(network, alone, network.total_weight, vertex_steps, seed=0)
-        for level, steps in enumerate(merging_steps, 1):
-            state = _merge_communities(network, state, steps, seed=level)
-        state = _improve(network, state, network.total_weight, vertex_steps, seed=-1)
+        state = network.degrees.select("vertex", "strength", F.col("vertex").alias("label"))
+        for turn in count():
+            state, _ = _improve(network, state, network.total_weight, seed=2 * turn)
+            state, rise = _merge_communities(network, state, seed=2 * turn + 1)
+            if rise <= MIN_RISE:
+                break
 
         inside = F.sum(F.when(F.col("label") == F.col("other"), F.col("weight")).otherwise(0))
         members = _label_ends(network, state).groupBy("vertex", "label")
         return name_groups(members.agg((inside / F.sum("weight")).alias("inside_share")))
 
 
-def _merge_communities(network: Graph, state: DataFrame, steps: int, seed: int) -> DataFrame:
+def _merge_communities(network: Graph, state: DataFrame, seed: int) -> Improved:
     """Improve the graph whose vertices are the communities, and let their members follow."""
     between = _label_ends(network, state).where(F.col("label") != F.col("other"))
     arcs = between.groupBy("label", "other").sum("weight").toDF("vertex", "neighbour", "weight")
     alone = _volumes(state).toDF("vertex", "strength").withColumn("label", F.col("vertex"))
     with Graph(arcs) as graph:
-        merged = _improve(graph, alone, network.total_weight, steps, seed)
+        merged, rise = _improve(graph, alone, network.total_weight, seed)
     moves = merged.select("vertex", "label").toDF("label", "moved_to")
     moved = salted_join(state, moves, ["label"], max_rows=network.n_vertices)
-    return write_and_read(moved.select("vertex", "strength", F.col("moved_to").alias("label")))
+    return write_and_read(moved.selectExpr("vertex", "strength", "moved_to AS label")), rise
 
 
 def _label_ends(graph: Graph, state: DataFrame) -> DataFrame:
@@ -66,20 +70,31 @@ def _volumes(state: DataFrame) -> DataFrame:
     return state.groupBy("label").agg(F.sum("strength").alias("volume"))
 
 
-def _improve(graph: Graph, state: DataFrame, total_weight: int, steps: int, seed: int) -> DataFrame:
-    """Take several steps.
+def _improve(graph: Graph, state: DataFrame, total_weight: int, seed: int) -> Improved:
+    """The best state before no vertex wants to move or modularity stalls, and by how much it rose.
 
-    A checkpoint inherits its plan's size estimate, and every join multiplies estimates. So the last
-    state is written as a table, whose size is known.
+    A checkpoint inherits its plan's size estimate, and every join multiplies estimates. So states
+    are written as tables, whose sizes are known.
     """
-    for step in range(1, steps + 1):
-        moved = _move(graph, state, total_weight, seed=[seed, step])
-        state = write_and_read(moved) if step == steps else materialize(moved)
-    return state
+    states, fits = [], []
+    with Scratch(state.sparkSession) as scratch:
+        for step in count():
+            moved = scratch.store(_move(graph, state, total_weight, seed=[seed, step]))
+            fit, n_restless = moved.agg(F.sum("fit"), F.count_if("restless")).first()
+            states.append(state)
+            fits.append((fit or 0) / max(total_weight, 1))
+            stalls = step >= PATIENCE and max(fits) <= max(fits[:-PATIENCE]) + MIN_RISE
+            if stalls or not n_restless:
+                return write_and_read(states[fits.index(max(fits))]), max(fits) - fits[0]
+            state = moved.select(state.columns)
 
 
 def _move(graph: Graph, state: DataFrame, total_weight: int, seed: list[int]) -> DataFrame:
-    """One step: some vertices take the ``label`` that raises modularity most."""
+    """One step: some vertices take the ``label`` that raises modularity most.
+
+    Before the step, a ``restless`` vertex had a better place, and the sum of ``fit`` was the total
+    weight times the modularity, but for a constant.
+    """
     offers = graph.send(state.select("vertex", "label"))
     staying = state.select("vertex", "label", F.lit(0).alias("weight"))
     choices = offers.unionByName(staying)
@@ -95,6 +110,10 @@ def _move(graph: Graph, state: DataFrame, total_weight: int, seed: list[int]) ->
     may_move = F.pmod(F.xxhash64(F.lit(seed), "vertex"), 100) < MOVING_PERCENT
     others = F.col("volume") - F.when(stays, F.col("strength")).otherwise(0)
     gain = F.col("pull") - F.col("strength") / total_weight * others
-    best = F.max(F.struct(gain.alias("gain"), stays.alias("stays"), "label"))
-    allowed = options.where(stays | may_move)
-    return allowed.groupBy("vertex", "strength").agg(best["label"].alias("label"))
+    choice = F.when(stays | may_move, F.struct(gain.alias("gain"), stays.alias("stays"), "label"))
+    fit = F.max(F.when(stays, gain))
+    return options.groupBy("vertex", "strength").agg(
+        F.max(choice)["label"].alias("label"),
+        fit.alias("fit"),
+        (F.max(gain) > fit).alias("restless"),
+    )

@@ -5,8 +5,6 @@ values only fall, and stop at the core numbers (Lü et al., "The H-index of a ne
 relation to degree and coreness", 2016).
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,34 +12,56 @@ from tallyard.operators.components import component_labels
 from tallyard.operators.graph import STEPS_PER_CHECKPOINT, Graph
 from tallyard.operators.pairs import PAIR
 from tallyard.operators.skew import salted_join
-from tallyard.workspace import materialize_measured, write_and_read
+from tallyard.settings import Settings
+from tallyard.workspace import write_and_read
 
 # Most graphs settle sooner than this. One that does not is searched for long chains this often.
 STEPS_PER_CHAIN_SEARCH = 10 * STEPS_PER_CHECKPOINT
 
+# While more than this share of the vertices fall, picking out their neighbours would save nothing.
+BUSY_SHARE = 0.05
+
 
 def core_numbers(arcs: DataFrame) -> DataFrame:
-    """``n_links`` and ``core``: the greatest k for which the ``vertex`` lies in the k-core."""
+    """``n_links`` and ``core``: the greatest k for which the ``vertex`` lies in the k-core.
+
+    Once few values still fall, only their neighbours are updated. A graph whose arcs one task could
+    take is always swept whole, which needs fewer jobs.
+    """
     with Graph(arcs) as graph:
-        cores, total = graph.degrees.select("vertex", F.col("n_links").alias("core")), graph.n_arcs
-        for step in count(1):
-            cores = _h_indexes(graph, cores)
-            if step % STEPS_PER_CHECKPOINT == 0:
-                cores, measured = materialize_measured(cores, total=F.sum("core"))
-                if measured["total"] in (total, None):
-                    break
-                total = measured["total"]
-            if step % STEPS_PER_CHAIN_SEARCH == 0:
-                cores = _lower_chains(graph, cores)
-    return graph.degrees.join(cores, "vertex").select("vertex", "n_links", "core")
-
-
-def _h_indexes(graph: Graph, cores: DataFrame) -> DataFrame:
-    """Per vertex the greatest k for which k neighbours have a value of at least k.
+        is_small = graph.n_arcs <= Settings.of(arcs.sparkSession).pairs_per_task
+        state = graph.degrees.selectExpr("vertex", "n_links AS core", "true AS fell")
+        n_fallen, n_steps = graph.n_vertices, 0
+        while n_fallen:
+            lowered = state.drop("fell")
+            if n_steps >= STEPS_PER_CHAIN_SEARCH:
+                lowered, n_steps = _lower_chains(graph, lowered), 0
+            if is_small or not n_steps or n_fallen > BUSY_SHARE * graph.n_vertices:
+                for _ in range(STEPS_PER_CHECKPOINT):
+                    lowered, n_steps = _h_indexes(graph.send(lowered)), n_steps + 1
+            else:
+                lowered, n_steps = _h_indexes(_heard_near_fallen(graph, state)), n_steps + 1
+            compared = state.join(graph.lookup(lowered.toDF("vertex", "new")), "vertex", "left")
+            updates = ("vertex", "least(core, new) AS core", "new < core AS fell")
+            state = write_and_read(compared.selectExpr(*updates))
+            n_fallen = state.where("fell").count()
+    return graph.degrees.join(state, "vertex").select("vertex", "n_links", "core")
+
+
+def _heard_near_fallen(graph: Graph, state: DataFrame) -> DataFrame:
+    """Each ``vertex`` next to one that ``fell``, with the ``core`` of each of its neighbours."""
+    affected = graph.send(state.where("fell").select("vertex")).select("vertex").distinct()
+    asked = graph.send(affected.withColumn("asker", F.col("vertex")))
+    answers = graph.hubs.join(asked, graph.lookup(state), ["vertex"])
+    return answers.select(F.col("asker").alias("vertex"), "core")
+
+
+def _h_indexes(received: DataFrame) -> DataFrame:
+    """Per vertex the greatest k for which k neighbours have sent a value of at least k.
 
     Neighbours are counted per value first, so even a hub has few rows to order.
     """
-    heard = graph.send(cores).groupBy("vertex", "core").agg(F.count("*").alias("n"))
+    heard = received.groupBy("vertex", "core").agg(F.count("*").alias("n"))
     from_highest = Window.partitionBy("vertex").orderBy(F.desc("core"))
     levels = heard.select("vertex", F.least("core", F.sum("n").over(from_highest)).alias("core"))
     return levels.groupBy("vertex").agg(F.max("core").alias("core"))

@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from tallyard.operators import communities as louvain
 from tallyard.operators.communities import communities
 from tallyard.operators.components import connected_components
 from tallyard.operators.cores import core_numbers
@@ -122,3 +123,21 @@ def test_planted_communities_are_found_despite_a_hub(spark):
     assert [len(names) for names in labels] == [1] * 5
     assert len(set.union(*labels)) == 5
     assert all(members[vertex][1] > 0.7 for vertex in range(1, 61))
+
+
+def test_communities_keep_moving_for_as_long_as_they_need(spark, monkeypatch):
+    random = Random(0)
+    planted = [range(start, start + 150) for start in range(0, 450, 150)]
+    inner = [pair for group in planted for pair in combinations(group, 2)]
+    links = {pair: 1 for pair in inner if random.random() < 0.1}
+    links |= {tuple(sorted(random.sample(range(450), 2))): 1 for _ in range(300)}
+    move, steps = louvain._move, []
+
+    def counted_move(*arguments, seed):
+        steps.append(seed[1])
+        return move(*arguments, seed)
+
+    monkeypatch.setattr(louvain, "_move", counted_move)
+    found = communities(arcs_of(spark, links)).select("vertex", "label")
+    assert dict(rows_of(found)) == {vertex: group[0] for group in planted for vertex in group}
+    assert max(steps) > 6
