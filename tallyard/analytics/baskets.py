@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions import clock
 from tallyard.operators.pairs import Baskets
-from tallyard.operators.skew import salted_join
+from tallyard.operators.skew import HotKeys
 
 
 def has_keys() -> Column:
@@ -58,7 +58,10 @@ def order_baskets(lineitem: DataFrame) -> Baskets:
 
 def customer_baskets(orders: DataFrame, lineitem: DataFrame) -> Baskets:
     buyers = orders.select("o_orderkey", "o_custkey").toDF("order", "basket").dropna()
-    purchases = salted_join(_order_lines(lineitem), buyers, ["order"])
+    lines = _order_lines(lineitem)
+    hot = HotKeys.of(lines, ["order"])
+    # Equal rows would all get the same salt.
+    purchases = hot.join(lines.distinct() if hot else lines, buyers, ["order"])
     return Baskets(purchases.select("basket", "item").distinct())
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyard.analytics.readings import is_busy, week_hour_of_reading, with_calendar
 from tallyard.functions.parsing import slot_count
-from tallyard.operators.skew import HotKeys
+from tallyard.operators.skew import HotKeys, bundle_copies, unbundle_copies
 
 DEFAULT_LIMIT_PERCENT = 15
 TIMESLOT_KEY = ("station", "week_hour")
@@ -61,9 +61,10 @@ def with_listings(slots: DataFrame, stations: DataFrame) -> DataFrame:
     hot = HotKeys.of(listings, ["station"])
     if not hot:
         return slots.join(listings, "station", "left")
-    dealt = hot.scatter(listings, ["station"]).withColumn("_listed", F.lit(True))
+    dealt = hot.scatter(bundle_copies(listings), ["station"])
     joined = hot.replicate(slots, ["station"]).join(dealt, ["station", "_salt"], "left")
-    return joined.where(F.col("_listed") | ~hot.holds(["station"])).drop("_salt", "_listed")
+    is_listed = F.col("_n_copies").isNotNull()
+    return unbundle_copies(joined.where(is_listed | ~hot.holds(["station"]))).drop("_salt")
 
 
 def report_columns(rows: DataFrame) -> DataFrame:

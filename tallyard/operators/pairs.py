@@ -37,6 +37,9 @@ PAIR = ("item_a", "item_b")
 # Dropping rare items means rewriting all baskets, which pays only if under this share is left.
 PRUNING_PAYS_BELOW = 0.9
 
+# Counting the leading items' pairs first rules others out only if the supports are this uneven.
+MIN_LEAD_OVER_MEAN = 4
+
 
 def pair_order() -> list[Column]:
     """Most shared first, ties in the order of the items."""
@@ -128,10 +131,14 @@ class Baskets:
     def top_pairs(self, k: int, min_count: int = 2) -> DataFrame:
         """Each scope's ``k`` most shared pairs, with their ``rank``."""
         if min_count < 2 or self._is_light:
-            counts = self.pair_counts(min_count)
+            return top_k(self.pair_counts(min_count), pair_order(), k, self.scope)
+        supports = self.supports(min_count)
+        n_rows, lead = supports.agg(F.sum("support"), F.max("support") / F.avg("support")).first()
+        if (lead or 0) >= MIN_LEAD_OVER_MEAN:
+            pruned = self._pruned(materialize(self._contenders(k, min_count)))
         else:
-            counts = self._pruned(self._contenders(k, min_count))._counts(min_count)
-        return top_k(counts, pair_order(), k, self.scope)
+            pruned = self._pruned(supports, n_rows or 0)
+        return top_k(pruned._counts(min_count), pair_order(), k, self.scope)
 
     @property
     def _is_light(self) -> bool:
@@ -161,10 +168,11 @@ class Baskets:
         n = F.sum(self.weight).alias("n")
         return aggregate_pairs(self.members, self.groups, self.hot_items, n)
 
-    def _pruned(self, supports: DataFrame) -> "Baskets":
+    def _pruned(self, supports: DataFrame, n_rows: int | None = None) -> "Baskets":
         """The baskets with only the items in ``supports``, unless these are nearly all there is."""
-        supports, measured = materialize_measured(supports, n_rows=F.sum("support"))
-        pays = (measured["n_rows"] or 0) < PRUNING_PAYS_BELOW * self.groups.n_rows
+        if n_rows is None:
+            n_rows = supports.agg(F.sum("support")).first()[0] or 0
+        pays = n_rows < PRUNING_PAYS_BELOW * self.groups.n_rows
         return self.restricted_to(supports) if pays else self
 
     def _counts(self, min_count: int) -> DataFrame:

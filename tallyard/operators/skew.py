@@ -69,6 +69,7 @@ class HotKeys:
         """Add a ``_salt`` that deals the rows of each hot key out over its parts.
 
         The salt is a hash of the row, so a task that is run again sends each row the same way.
+        Equal rows stay together; merge them first, or see :func:`bundle_copies`.
         """
         return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), self._n_parts(keys)))
 
@@ -123,6 +124,21 @@ def look_up(
     return salted_join(rows, lookup, keys, how)
 
 
+def bundle_copies(rows: DataFrame) -> DataFrame:
+    """Equal rows as numbered bundles of a bounded ``_n_copies``, which a salt can tell apart."""
+    size = Settings.of(rows.sparkSession).tile_rows
+    counted = rows.groupBy(*(rows[place] for place in range(len(rows.columns))))
+    counted = counted.agg(F.count("*").alias("_n_copies"))
+    bundles = counted.withColumn("_bundle", F.expr(f"explode(sequence(_n_copies, 1, -{size}))"))
+    return bundles.withColumn("_n_copies", F.least("_bundle", F.lit(size)))
+
+
+def unbundle_copies(bundles: DataFrame) -> DataFrame:
+    """Undo :func:`bundle_copies`. A row that an outer join left without a bundle appears once."""
+    copies = bundles.withColumn("_bundle", F.explode_outer(F.sequence(F.lit(1), "_n_copies")))
+    return copies.drop("_bundle", "_n_copies")
+
+
 def thin_repeats(rows: DataFrame) -> DataFrame:
     """Drop the repeats within each Arrow batch of rows, without a shuffle.
 

@@ -4,8 +4,8 @@ A *stripe* is an item with a list of the greater items in its basket (Lin and Dy
 text processing with MapReduce", 2010). Stripes are shuffled by their item. So all occurrences of a
 pair reach one task, packed in arrays, and only the pairs that the caller keeps ever leave it.
 
-The stripes of a hot item would swamp a task. They are unpacked where they arise instead, and since
-their pairs repeat often, little is left of them after the partial aggregation.
+The stripes of an item with very many partners would swamp a task. They are unpacked where they
+arise instead, aggregated there, and then shuffled by the whole pair.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -47,10 +47,25 @@ def aggregate_pairs(
         .select("*", F.posexplode("left").alias("place", "a"))
         .withColumns({"partners": _greater_partners(baskets), **spelled_out("a")})
     )
-    spark, is_hot = members.sparkSession, hot_items.holds(stripe_key)
+    heavy = heavy_items(members, baskets, hot_items)
+    spark, is_hot = members.sparkSession, heavy.holds(stripe_key)
     most_tasks = max(COUNTING_TASKS_PER_SLOT * task_slots(spark), shuffle_partitions(spark))
     usual = aggregated(stripes.where(~is_hot).repartition(baskets.n_tasks(most_tasks), *stripe_key))
-    return usual.unionByName(aggregated(stripes.where(is_hot))) if hot_items else usual
+    return usual.unionByName(aggregated(stripes.where(is_hot))) if heavy else usual
+
+
+def heavy_items(members: DataFrame, baskets: Groups, hot_items: HotKeys) -> HotKeys:
+    """The items whose stripes are too much for a task, by their number or by their lengths.
+
+    A stripe weighs one row, and one more for every ``pairs_per_row`` items of its basket.
+    """
+    per_row = baskets.settings.pairs_per_row
+    if baskets.largest <= per_row:
+        return hot_items
+    item_key = [*baskets.keys[:-1], "item"]
+    sized = baskets.hot.join(members, baskets.sizes, baskets.keys)
+    loads = sized.groupBy(*item_key).agg(F.sum(1 + F.col("_size") / per_row).alias("load"))
+    return HotKeys.from_sizes(loads, item_key, "load", baskets.n_groups + baskets.n_rows // per_row)
 
 
 def _greater_partners(baskets: Groups) -> Column:

@@ -9,7 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyard.operators.ranking import rank_all, top_k
-from tallyard.operators.skew import HotKeys, salted_join, thin_repeats
+from tallyard.operators.skew import (
+    HotKeys,
+    bundle_copies,
+    salted_join,
+    thin_repeats,
+    unbundle_copies,
+)
+from tallyard.operators.stripes import heavy_items
 from tallyard.operators.tiles import Groups, pair_side
 from tallyard.operators.timeline import with_neighbours
 from tallyard.session import session_options
@@ -49,6 +56,23 @@ def test_salted_join_equals_a_plain_one(spark, skewed, how):
     assert_same_rows(salted_join(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
 
 
+def test_bundles_let_equal_rows_be_dealt_out(spark, tiny_thresholds):
+    rows = frame(spark, "key string, value int", [("hot", 1)] * 190 + [("calm", None)])
+    dealt = HotKeys.of(rows, ["key"]).scatter(bundle_copies(rows), ["key"])
+    restored = unbundle_copies(dealt)
+    assert_same_rows(restored.drop("_salt"), rows)
+    assert max(n for _, n in rows_of(restored.groupBy("_salt").count())) < 190 / 3
+
+
+def test_an_item_in_a_few_large_baskets_is_heavy(spark, tiny_thresholds):
+    rows = [(n, item) for n in range(1, 4) for item in (0, *range(100 * n, 100 * n + 15))]
+    members = frame(spark, "basket int, item int", rows)
+    by_baskets = HotKeys.of(members, ["item"])
+    heavy = heavy_items(members, Groups.of(members, ["basket"]), by_baskets)
+    assert not by_baskets
+    assert rows_of(members.where(heavy.holds(["item"]))) == [(1, 0), (2, 0), (3, 0)]
+
+
 def test_thinning_keeps_every_row_but_few_of_its_copies(spark):
     rows = spark.range(30_000, numPartitions=1).select(F.least("id", F.lit(9)).alias("key"))
     kept = Counter(key for (key,) in rows_of(thin_repeats(rows)))
