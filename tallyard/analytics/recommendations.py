@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyard.analytics.baskets import first_reviewed
 from tallyard.operators.pairs import Baskets, both_directions
-from tallyard.operators.ranking import top_k
+from tallyard.operators.ranking import rank_all, top_k
 from tallyard.workspace import materialize
 
 
@@ -34,8 +34,8 @@ def hit_rates(reviews: DataFrame, k: int = 5) -> DataFrame:
     """How often a list of ``k`` products foresees a user's newest one, per ``method``.
 
     The newest product of every user with two or more is hidden; of equally new ones, the greatest
-    id. ``pairs`` is :func:`recommend` on the rest. ``best_sellers`` offers everyone the products
-    with the most users, and is the yardstick to beat.
+    id. ``pairs`` is :func:`recommend` on the rest. ``best_sellers`` offers the products with the
+    most users, and is the yardstick to beat. Neither offers what the user is known to have.
     """
     firsts = materialize(first_reviewed(reviews))
     users = firsts.groupBy("basket").agg(
@@ -46,12 +46,8 @@ def hit_rates(reviews: DataFrame, k: int = 5) -> DataFrame:
 
     offered = recommend(known, k).select("user_id", "product_id", "rank")
     trials = hidden.join(offered.toDF("basket", "item", "rank"), ["basket", "item"], "left")
-    leaders = known.supports().orderBy(F.desc("support"), "item").limit(k)
-    best_sellers = leaders.agg(F.collect_list("item")).scalar()
-    hits = {
-        "pairs": F.col("rank").isNotNull(),
-        "best_sellers": F.array_contains(best_sellers, F.col("item")),
-    }
+    trials = trials.join(_best_seller_places(known, hidden), "basket", "left")
+    hits = {"pairs": F.col("rank").isNotNull(), "best_sellers": F.col("place") <= k}
     return (
         trials.withColumns(hits)
         .unpivot([], list(hits), "method", "hit")
@@ -59,3 +55,13 @@ def hit_rates(reviews: DataFrame, k: int = 5) -> DataFrame:
         .agg(F.count("*").alias("n_users"), F.count_if("hit").alias("n_hits"))
         .withColumn("hit_rate", F.col("n_hits") / F.col("n_users"))
     )
+
+
+def _best_seller_places(known: Baskets, hidden: DataFrame) -> DataFrame:
+    """Each hidden product's ``place`` among the best sellers that its user does not have."""
+    ranks = rank_all(known.supports(), [F.desc("support"), "item"]).select("item", "rank")
+    wanted = known.hot_items.join(hidden, ranks.toDF("item", "wanted"), ["item"]).drop("item")
+    owned = known.hot_items.join(known.members, ranks, ["item"])
+    place = F.col("wanted") - F.count_if(F.col("rank") < F.col("wanted"))
+    compared = known.groups.hot.join(owned, wanted, ["basket"])
+    return compared.groupBy("basket", "wanted").agg(place.alias("place"))

@@ -12,9 +12,10 @@ from tallyard.analytics.criticality import (
     timeslot_counts,
     timeslots,
 )
-from tallyard.analytics.readings import hour_of_reading, is_busy, is_empty, located, with_calendar
+from tallyard.analytics.readings import hour_of_reading, is_busy, located, with_calendar
 from tallyard.analytics.station_history import hourly_snapshots
 from tallyard.functions import geo
+from tallyard.functions.parsing import slot_count
 from tallyard.operators import proximity
 from tallyard.operators.pairs import Baskets
 from tallyard.workspace import materialize
@@ -102,8 +103,10 @@ def rebalancing_moves(
     """Each critical slot with the nearest ``destination`` in reach for its surplus, if any.
 
     That is a station which at the same time is often empty, by the same limit, and not critical.
+    Only a reported 0 shows it empty: an unreadable value means a faulty sensor, not a shortage.
     """
-    points = _slot_points(readings, stations, F.avg(is_empty().cast("int")).alias("emptiness"))
+    emptiness = F.count_if(slot_count(F.col("used_slots")) == 0) / F.count("*")
+    points = _slot_points(readings, stations, emptiness.alias("emptiness"))
     critical = is_critical(limit_percent)
     runs_empty = ~critical & (F.col("emptiness") >= limit_percent / 100)
     found = _nearest_for_slots(points, critical, runs_empty, radius_m)

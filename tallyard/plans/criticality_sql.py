@@ -149,10 +149,14 @@ SELECT station, dayofweek, hour, criticality, alternative, distance_m
 FROM slots LEFT JOIN options USING (station, dayofweek, hour) WHERE criticality >= 0.15"""
 
 STATION_REBALANCING_MOVES = f"""WITH {_SLOTS}, {_DISTANCES},
+shortages AS (
+    SELECT station, dayofweek, hour FROM located GROUP BY ALL
+    HAVING 100 * count(*) FILTER (busy) < 15 * count(*)
+       AND 100 * count(*) FILTER (used = 0) >= 15 * count(*)),
 options AS (
     SELECT d.station, dayofweek, hour, other AS destination, round(metres)::INT AS distance_m
-    FROM distances d JOIN slots ON slots.station = other
-    WHERE round(metres) <= 2000 AND criticality < 0.15 AND 100 * empty_rows >= 15 * total_rows
+    FROM distances d JOIN shortages ON shortages.station = other
+    WHERE round(metres) <= 2000
     QUALIFY row_number() OVER (
         PARTITION BY d.station, dayofweek, hour ORDER BY round(metres), other) = 1)
 SELECT station, dayofweek, hour, criticality, destination, distance_m

@@ -125,7 +125,9 @@ trials AS (
     FROM hidden LEFT JOIN recommended USING (user_id, product_id)
     UNION ALL
     SELECT 'best_sellers',
-           product_id IN (SELECT item FROM supports ORDER BY n_users DESC, item LIMIT 5)
+           product_id IN (SELECT item FROM supports
+                          WHERE item NOT IN (SELECT item FROM members WHERE basket = user_id)
+                          ORDER BY n_users DESC, item LIMIT 5)
     FROM hidden)
 SELECT method, count(*) AS n_users, count(*) FILTER (hit) AS n_hits, avg(hit::INT) AS hit_rate
 FROM trials GROUP BY method"""
