@@ -61,7 +61,8 @@ def near_duplicate_groups(
         candidates = scratch.store(_candidates(members, lone, percent))
         candidate_texts = look_up(texts, candidates, ["doc_id"], "left_semi")
         join = _SelfJoin(scratch.store(_shingle_sets(candidate_texts, n_words)), percent, scratch)
-        groups = name_groups(component_labels(join.links(boundary)))
+        links = join.links(boundary)
+        groups = name_groups(component_labels(links, max_links=links.count()))
 
         labels = groups.select(F.col("vertex").alias("original"), "label")
         grouped = look_up(members, labels, ["original"], "left")
@@ -141,7 +142,8 @@ class _SelfJoin:
     def links(self, boundary: int | None) -> DataFrame:
         postings = self._postings()
         in_crowds = self._verified(self._with_most_typical(postings))
-        labels = self.scratch.store(component_labels(in_crowds).toDF("doc_id", "label"))
+        labels = component_labels(in_crowds, max_links=in_crowds.count())
+        labels = self.scratch.store(labels.toDF("doc_id", "label"))
         labelled = look_up(postings.drop("typicality"), labels, ["doc_id"], "left")
         labelled = self.scratch.store(labelled.withColumn("label", F.coalesce("label", "doc_id")))
         pairs = overlapping_pairs(labelled, self._promising, self.n_sets, self.scratch, boundary)
