@@ -142,13 +142,13 @@ def _newly_listed(members: DataFrame, groups: Groups) -> DataFrame:
 
 
 def _held(
-    transaction: Transaction, members: DataFrame, groups: Groups, listed: DataFrame, scratch: Scratch
+    transaction: Transaction, members: DataFrame, groups: Groups, found: DataFrame, scratch: Scratch
 ) -> DataFrame:
     """The held occurrences of the pairs that the delivery may change.
 
     These are the newly listed pairs, and the stored ones with an item that a large basket gained.
     """
-    pairs = listed.select(*PAIR)
+    pairs = found.select(*PAIR)
     if transaction.has_table("pairs"):
         stored = transaction.read("pairs").select(*PAIR)
         gains = groups.hot.join(members.where("is_new"), groups.large, ["basket"], "semi")
