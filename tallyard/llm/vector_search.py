@@ -1,6 +1,6 @@
 """Exact search for the highest inner products, term at a time.
 
-Vectors are sparse: ``terms`` lists where they are not zero, and ``weights`` has their integer values
+Vectors are sparse: ``terms`` lists where they are not zero, and ``weights`` has the integers
 there. The candidates are divided into shards and the queries into blocks, both of bounded size.
 For each block and shard, a task inverts the shard into a posting list per term. Every query adds
 its terms' weighted postings into a dense array of scores, and the best of all shards are merged.
@@ -72,7 +72,7 @@ def top_inner_products(
 
 
 def _bundles(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-    """The vectors in ``n_own`` lists, each sorted by id and sent to all tiles that it is part of."""
+    """The vectors in ``n_own`` lists, each sorted by id and sent to all of its tiles."""
     listed = F.sort_array(F.collect_list(F.struct("vec_id", "terms", "weights"))).alias(f"in_{own}")
     bundles = vectors.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).alias(own)).agg(listed)
     sent = bundles.withColumn(other, F.expr(f"explode(sequence(0L, {n_other - 1}L))"))
@@ -88,9 +88,9 @@ def _best_in_shard(
     """For each query its id, and the ids and scores of its best candidates in the shard."""
     query_ids, query_terms, query_weights = _unpack(block)
     vec_ids, terms, weights = _unpack(shard)
-    longest = int(query_terms.lengths.max())
+    bound = _largest(weights) * _largest(query_weights) * int(query_terms.lengths.max())
     # Where a sum might not fit 64 bits, Python's unbounded integers take over.
-    exact = np.int64 if _largest(weights) * _largest(query_weights) * longest <= LONG.max else object
+    exact = np.int64 if bound <= LONG.max else object
 
     by_term = terms.values.argsort(kind="stable")
     bounds = run_bounds(terms.values[by_term])
