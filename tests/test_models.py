@@ -207,7 +207,7 @@ def test_vectors_tell_a_users_hidden_product_from_those_of_others(spark, medium_
     known, hidden = members[~is_hidden], members[is_hidden]
     baskets = Baskets(frame(spark, "basket string, item string", known.itertuples(index=False)))
 
-    vectors = as_pandas(product_vectors(baskets)).set_index("product_id")["vector"]
+    vectors = as_pandas(product_vectors(baskets).dropna()).set_index("product_id")["vector"]
     tastes = known.join(vectors, "item", "inner").groupby("basket")["vector"].sum()
     hidden = hidden.join(vectors, "item", "inner")
     fits = np.stack(tastes[hidden["basket"]]) @ np.stack(hidden["vector"]).T
