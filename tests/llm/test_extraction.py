@@ -65,9 +65,11 @@ def test_references_spaces_and_broken_markup():
 def test_odd_rows_each_get_a_text(spark):
     deep = "<div>" * 20_000 + f"<p>{FIRST}" * 3_000
     rows = [(1, None), (2, ""), (3, "<<<"), (None, f"<p>{FIRST} 😀"), (5, deep), (2, "")]
-    pages = documents(spark, [(*row, "old") for row in rows], "page_id long, html string, text string")
+    schema = "page_id long, html string, text string"
+    pages = documents(spark, [(*row, "old") for row in rows], schema)
     found = extract_pages(pages).select("page_id", "text", "n_chars").collect()
-    texts = [(None, f"{FIRST} 😀"), (1, ""), (2, ""), (2, ""), (3, ""), (5, "\n".join([FIRST] * 3_000))]
+    texts = [(None, f"{FIRST} 😀"), (1, ""), (2, ""), (2, ""), (3, "")]
+    texts.append((5, "\n".join([FIRST] * 3_000)))
     found.sort(key=lambda row: row.page_id or 0)
     assert list(map(tuple, found)) == [(page_id, text, len(text)) for page_id, text in texts]
     assert extract_pages(frame(spark, "html string", [])).collect() == []

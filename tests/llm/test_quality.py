@@ -32,7 +32,8 @@ def test_boosting_learns_a_curved_border_despite_wrong_labels():
 
 
 def test_statistics_of_a_worked_text():
-    found = text_statistics(Ragged.of_bytes(pa.array(["", "The cat cat\nThe cat cat", None, "cat"])))
+    texts = pa.array(["", "The cat cat\nThe cat cat", None, "cat"])
+    found = text_statistics(Ragged.of_bytes(texts))
     assert all(values[0] == values[2] == 0 for values in found.values())
     expected = {
         "upper_case_share": 2 / 23,

@@ -26,7 +26,8 @@ from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, prose
 BYTES, WORDS = ("byte_bpe_50k.json", 0), ("word_bpe_49k.json", 1)
 
 # Bits of text at which cutting into words could go wrong.
-AWKWARD = [*"aZs'.,|<> \n\t09é×÷ÿÀßİΣ\u0301\u0338\u00a0\u2003\x85\x1c😀", "'ll", "the", "<|endoftext|>"]
+AWKWARD = [*"aZs'.,|<> \n\t09é×÷ÿÀßİΣ\u0301\u0338\u00a0\u2003\x85\x1c😀"]
+AWKWARD += ["'ll", "the", "<|endoftext|>"]
 
 vocabulary_of = cache(Vocabulary.load)
 encoder_of = cache(Encoder)
@@ -88,7 +89,8 @@ def test_balancing_places_every_token_in_the_fewest_sequences(lengths):
 def test_the_cheapest_sequence_wins_and_not_the_emptiest():
     # Before the last document, one sequence has 6 tokens that cost 42, and one 7 that cost 32.
     assert attention_cost(6, 1) == 42 and attention_cost(4, 1) + attention_cost(3, 1) == 32
-    placed = [(piece.length, piece.sequence, piece.offset) for piece in balance([3, 6, 2, 4], 10, 1)]
+    pieces = balance([3, 6, 2, 4], capacity=10, break_even=1)
+    placed = [(piece.length, piece.sequence, piece.offset) for piece in pieces]
     assert placed == [(6, 0, 0), (4, 1, 0), (3, 1, 4), (2, 1, 7)]
 
 
@@ -152,7 +154,8 @@ def test_stored_ids_come_back_in_order(spark, store):
     assert found == list(zip(texts, starts, map(len, ids), map(as_bytes, ids)))
     short = [row for row in stored if 20 < row.n_tokens < 200]
     assert sum(row.n_bytes for row in short) < sum(2 * row.n_tokens for row in short)
-    assert read_tokens(spark, str(folder), f"doc_id = {stored[77].doc_id}").collect() == [stored[77]]
+    one = stored[77]
+    assert read_tokens(spark, str(folder), f"doc_id = {one.doc_id}").collect() == [one]
 
 
 def test_a_store_is_never_overwritten(spark, store):

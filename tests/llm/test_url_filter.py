@@ -53,7 +53,8 @@ def test_pure_templates_are_rejected_with_their_unlabelled_urls(spark, tiny_thre
         "http://d.test/0123456789abcdef01/x" + "/y" * 5_000: ("/{id}/x/**", "allow"),
     }
     urls = frame(spark, URLS, [*labelled, *((url, None) for url in expected)])
-    judged = judge_urls(urls, [Rule("allow", "a.test", "/search/777")], TemplateOptions(max_depth=2))
+    rules = [Rule("allow", "a.test", "/search/777")]
+    judged = judge_urls(urls, rules, TemplateOptions(max_depth=2))
     found = {row.url: row for row in judged.where("unwanted IS NULL").collect()}
     assert {url: (row.template, row.verdict) for url, row in found.items()} == expected
     # 62 of all 200 labelled URLs are unwanted, so the prior adds 0.62 of two URLs.

@@ -54,7 +54,8 @@ def test_distant_intervals_are_skipped():
 
 def test_search_equals_brute_force(spark):
     # Few different values give many ties and zeros.
-    vectors = dict(enumerate((np.random.default_rng(0).integers(-1, 2, (150, 4)) / 3).tolist(), -20))
+    thirds = np.random.default_rng(0).integers(-1, 2, (150, 4)) / 3
+    vectors = dict(enumerate(thirds.tolist(), -20))
     vectors |= {200: [], 201: [0.0] * 4, 210: [0.5] * 9, 211: [3e9, -3e9], 220: [3e9, 3e9]}
     whole = {key: [math.floor(1_024 * x) for x in vector] for key, vector in vectors.items()}
     expected = []
