@@ -86,7 +86,8 @@ def test_an_odd_header_affects_no_other_line(spark, tmp_path, padded):
     by_header = read_register(spark, swapped, by_header=True)
     assert rows_of(by_header) == [(4, "0", "7", NOON), (4, "7", "0", NOON)]
 
-    stations = read_station_list(spark, folder("short", ["id\tname"], ["1\tnorth\t2.1\t41.3\tA"]))
+    short = folder("short", ["id\tname"], ["1\tnorth\t2.1\t41.3\tA"])
+    stations = read_station_list(spark, short)
     assert rows_of(stations.dropna()) == [(1, "north", "2.1", "41.3", "A")]
 
 

@@ -132,5 +132,6 @@ def test_phrases_stay_within_a_line(spark):
 
 
 def test_a_line_counts_once_for_a_pair_of_long_words(spark):
-    lines = frame(spark, "line string", [("milk or rice, rice",), ("Rice or milk",), ("rice cake",)])
+    rows = [("milk or rice, rice",), ("Rice or milk",), ("rice cake",)]
+    lines = frame(spark, "line string", rows)
     assert rows_of(phrases.top_line_pairs(lines)) == [(1, "milk", "rice", 2)]
