@@ -3,10 +3,14 @@
 After Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora" (2011). Prose is
 long, rich in stop words and poor in links, which decides many blocks by themselves. The ambiguous
 ones, mostly short, then take after their nearest decided neighbours. Markup that says what it
-holds, such as ``<nav>``, ``class="ad"`` or ``<article>``, is believed.
+holds, such as ``<nav>``, ``class="ad"`` or ``<article>``, is believed, unless a class or id would
+rule out the page's only story.
 """
 
+import re
 import string
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import inf
 from typing import NamedTuple
@@ -21,6 +25,13 @@ from tallyard.llm.words import STOP_WORDS
 # Elements that are meant for running text, unlike those that only lay a page out.
 TEXT_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 
+# Headings over readers' comments, in the languages of the stop words, with an optional count.
+COMMENTS_HEADING = re.compile(
+    r"(?P<before>\d+ )?(?:(?:reader )?comments?|responses?|repl(?:y|ies)|kommentare?|commentaires?"
+    r"|comentarios?)(?P<after> \(\d+\))?:?",
+    re.IGNORECASE,
+)
+
 # A block is content (True), boilerplate (False) or still ambiguous (None).
 Label = bool | None
 
@@ -69,6 +80,9 @@ class Neighbour(NamedTuple):
 def main_blocks(html: str, rules: BlockRules = BlockRules()) -> list[Block]:
     """The blocks of a page's main text, in page order."""
     blocks = [block for block in split_blocks(html) if not _is_furniture(block)]
+    wrapper = _misnamed_wrapper(blocks, rules)
+    blocks = [block for block in blocks if block.context.suspect in (0, wrapper)]
+    blocks = list(_without_comments(blocks, rules))
     article = _marked_article(blocks, rules)
     blocks = article or blocks
     labels = [rules.classify(block, bool(article)) for block in blocks]
@@ -123,6 +137,48 @@ def _is_furniture(block: Block) -> bool:
     return context.in_furniture or context.in_form or context.in_header and not is_headline
 
 
+def _misnamed_wrapper(blocks: list[Block], rules: BlockRules) -> int:
+    """The suspect element, such as ``class="content-sidebar-wrap"``, that holds the story, or 0.
+
+    It needs a main heading and content, and the rest of the page must show no sign of a story.
+    """
+    titled = {block.context.suspect for block in blocks if block.context.block_tag == "h1"}
+    if not titled or 0 in titled:
+        return 0
+    amounts = Counter()
+    for block in blocks:
+        is_content, context = rules.classify(block, in_article=False), block.context
+        if not context.suspect and (is_content or context.article):
+            return 0
+        if is_content and context.suspect in titled:
+            amounts[context.suspect] += len(block.text)
+    return max(amounts, key=amounts.get, default=0)
+
+
+def _without_comments(blocks: list[Block], rules: BlockRules) -> Iterator[Block]:
+    """Once a story has begun, skip from a heading over comments to the end of its element."""
+    comments_depth, has_begun = inf, False
+    for previous, block in zip([None, *blocks], blocks):
+        tag = block.context.block_tag
+        if tag == "h1":
+            comments_depth, has_begun = inf, False
+        elif block.shared_depth < comments_depth:
+            comments_depth = inf
+        if tag not in HEADINGS:
+            has_begun |= len(block.text) >= rules.long_chars
+        elif has_begun and _opens_comments(block, previous):
+            comments_depth = min(comments_depth, block.context.depth - 1)
+        if comments_depth == inf:
+            yield block
+
+
+def _opens_comments(heading: Block, previous: Block) -> bool:
+    """Unlike a part of the story with the same title, it gives a count or stands apart."""
+    match = COMMENTS_HEADING.fullmatch(heading.text)
+    stands_apart = heading.shared_depth < previous.context.depth - 1 and not heading.context.article
+    return bool(match and (match["before"] or match["after"] or stands_apart))
+
+
 def _marked_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
     """The blocks that the markup calls the article, unless they are only teasers beside it."""
     titled = {block.context.article for block in blocks if block.context.block_tag == "h1"} - {0}

@@ -58,6 +58,9 @@ class Context(NamedTuple):
     in_header: bool = False
     in_form: bool = False
     in_furniture: bool = False
+    suspect: int = 0
+    """The number of the innermost element that only its class or id marks as furniture."""
+
     in_link: bool = False
     is_unread: bool = False
 
@@ -88,6 +91,7 @@ class _BlockParser(HTMLParser):
         self._open = [Context()]
         self._n_open = Counter()
         self._n_articles = 0
+        self._n_suspects = 0
         self._pieces = []
         self._after_break = False
         self._least_depth = 0
@@ -129,7 +133,7 @@ class _BlockParser(HTMLParser):
             linked = "".join(data for data, context in pieces if context.in_link)
             link_density = len("".join(linked.split())) / (len(text) - text.count(" "))
             contexts = (context for data, context in pieces if data.strip())
-            context = min(contexts, key=lambda context: context.in_furniture)
+            context = min(contexts, key=lambda context: (context.in_furniture, context.suspect))
             self.blocks.append(Block(text, link_density, context, self._least_depth))
             self._least_depth = self._open[-1].depth
 
@@ -147,9 +151,11 @@ class _BlockParser(HTMLParser):
         words = _naming_words(attributes) if attributes and not is_page else frozenset()
         # An article inside another is a reader's comment or a teaser.
         is_nested = tag == "article" and outer.article > 0
-        is_furniture = tag in FURNITURE_TAGS or role in FURNITURE_ROLES or words & FURNITURE_WORDS
+        is_furniture = tag in FURNITURE_TAGS or role in FURNITURE_ROLES
+        is_suspect = not words.isdisjoint(FURNITURE_WORDS)
         is_hidden = "hidden" in attributes or HIDING_STYLE.search(attributes.get("style", ""))
         self._n_articles += tag == "article"
+        self._n_suspects += is_suspect
         # Some sites wrap the whole page in a form or a layout element, or forget to close one.
         starts_afresh = is_main or tag == "article"
         return Context(
@@ -160,7 +166,8 @@ class _BlockParser(HTMLParser):
             in_main=outer.in_main or is_main,
             in_header=tag == "header" or "header" in words or outer.in_header and not starts_afresh,
             in_form=tag == "form" or outer.in_form and not starts_afresh,
-            in_furniture=bool(is_furniture or is_nested or outer.in_furniture and not is_main),
+            in_furniture=is_furniture or is_nested or outer.in_furniture and not is_main,
+            suspect=self._n_suspects if is_suspect else 0 if is_main else outer.suspect,
             in_link=outer.in_link or tag == "a" and "href" in attributes,
             is_unread=bool(outer.is_unread or tag in UNREAD_TAGS or is_hidden and not is_page),
         )

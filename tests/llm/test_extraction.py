@@ -32,6 +32,12 @@ LAYOUTS = {
     "cluttered article": f"""<article>{STORY}<div class="ad">{OTHER}</div><p hidden>{OTHER}</p>
         <div><h3>Read on</h3>{LINKS}</div><form><p>{OTHER}<button>Send</button></form>
         <section><article><p>{OTHER}</article></section></article>""",
+    "misnamed wrapper": f"""<div class="content-sidebar-wrap"><div>{STORY}</div>
+        <div class="sidebar"><p>{OTHER}</div></div><div><p>All rights reserved.</div>""",
+    "misnamed article": f"""<main><article class="post comments-open">{STORY}
+        <div class="comments"><p>{OTHER}</div></article></main>""",
+    "unmarked comments": f"<div>{STORY}</div><div><h3>Comments</h3><div><p>{OTHER}</div></div>",
+    "counted comments": f"<article>{STORY}<h2>2 Kommentare</h2><p>{OTHER}<p>Thanks!</article>",
 }
 
 
@@ -45,6 +51,22 @@ def test_the_story_is_found_in_any_layout(layout):
     assert texts_of(f"<!DOCTYPE html><html>{head}{LAYOUTS[layout]}") == STORY_TEXT
 
 
+def test_a_notice_with_a_title_does_not_displace_a_short_story():
+    notice = f"<div class='cookie-notice'><h1>Your choices</h1><p>{OTHER}</div>"
+    assert texts_of(f"{notice}<article><p>Just this.</article>") == ["Just this."]
+    assert texts_of(f"<div class='ad'><p>{OTHER}</div>") == []
+
+
+def test_a_story_keeps_its_own_headings_about_comments():
+    page = f"<h1>Syntax</h1><h4>3 comments</h4><p>{FIRST}<h2>Comments</h2><p>{SECOND}"
+    assert texts_of(page)[-3:] == [FIRST, "Comments", SECOND]
+
+
+def test_a_story_goes_on_after_a_box_of_comments():
+    page = f"<article><p>{FIRST}<div><h3>Comments (1)</h3><p>{OTHER}</div><p>{SECOND}</article>"
+    assert texts_of(page) == [FIRST, SECOND]
+
+
 def test_short_blocks_take_after_their_neighbours():
     page = f"{LINKS}<p>Lost{LINKS}<div>{FIRST}</div><div>Kept</div><div>{SECOND}</div>"
     assert texts_of(page) == [FIRST, "Kept", SECOND]
