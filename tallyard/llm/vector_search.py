@@ -20,7 +20,13 @@ from tallyard.llm.inputs import finite_vectors
 from tallyard.operators.ranking import top_k
 from tallyard.settings import task_slots
 
-LONG = np.iinfo(np.int64)
+INT, LONG = np.iinfo(np.int32), np.iinfo(np.int64)
+
+# A term in this share of a shard is listed for all its rows, which spares looking each one up.
+FULL_LIST_SHARE = 0.25
+
+# The rows of a shard that have a term, and their weights for it.
+PostingList = tuple[np.ndarray | slice, np.ndarray]
 
 
 def quantize(embeddings: DataFrame, scale: float = 1_024) -> DataFrame:
@@ -47,10 +53,10 @@ def top_inner_products(
 ) -> DataFrame:
     """For each ``query_id`` the ``rank``, ``vec_id`` and ``score`` of its ``k`` best candidates.
 
-    Both inputs are sparse vectors with unique ids, as from :func:`quantize`. Ties go to the smaller
-    ``vec_id``, and with ``skip_own`` a query's own id is no candidate. If there are fewer than
-    ``k``, all are returned, also those that share no term with the query and so score 0. Scores
-    are exact, but stop at the limits of a long.
+    Both inputs are sparse vectors with unique ids and terms, as from :func:`quantize`. Ties go to
+    the smaller ``vec_id``, and with ``skip_own`` a query's own id is no candidate. If there are
+    fewer than ``k``, all are returned, also those that share no term with the query and so score
+    0. Scores are exact, but stop at the limits of a long.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -88,25 +94,39 @@ def _best_in_shard(
     """For each query its id, and the ids and scores of its best candidates in the shard."""
     query_ids, query_terms, query_weights = _unpack(block)
     vec_ids, terms, weights = _unpack(shard)
-    bound = _largest(weights) * _largest(query_weights) * int(query_terms.lengths.max())
-    # Where a sum might not fit 64 bits, Python's unbounded integers take over.
-    exact = np.int64 if bound <= LONG.max else object
-
-    by_term = terms.values.argsort(kind="stable")
-    bounds = run_bounds(terms.values[by_term])
-    lists = (Ragged(x[by_term], bounds) for x in (terms.owners(), weights.values.astype(exact)))
-    postings = dict(zip(terms.values[by_term[bounds[:-1]]].tolist(), zip(*lists)))
+    bound = _largest(weights) * _largest(query_weights) * int(query_terms.lengths.max(initial=1))
+    # The narrowest type that holds every sum. Beyond 64 bits, Python's unbounded integers.
+    exact = np.int32 if bound <= INT.max else np.int64 if bound <= LONG.max else object
+    postings = _invert(terms, weights.values.astype(exact))
 
     for query_id, own_terms, own_weights in zip(query_ids, query_terms, query_weights):
         scores = np.zeros(len(vec_ids), exact)
         for term, weight in zip(own_terms.tolist(), own_weights.tolist()):
             if term in postings:
                 rows, values = postings[term]
-                np.add.at(scores, rows, weight * values)
-        rivals = ((vec_ids != query_id) | (not skip_own)).nonzero()[0]
-        scores = scores[rivals].clip(LONG.min, LONG.max).astype(np.int64)
-        best = _highest(scores, k)
-        yield np.full(len(best), query_id), vec_ids[rivals[best]], scores[best]
+                scores[rows] += weight * values
+        if exact is object:
+            scores = scores.clip(LONG.min, LONG.max).astype(np.int64)
+        best = _highest(scores, k + skip_own)
+        if skip_own:
+            best = best[vec_ids[best] != query_id][:k]
+        yield np.full(len(best), query_id), vec_ids[best], scores[best].astype(np.int64)
+
+
+def _invert(terms: Ragged, weights: np.ndarray) -> dict[int, PostingList]:
+    n_rows = len(terms.lengths)
+
+    def posting_list(rows: np.ndarray, values: np.ndarray) -> PostingList:
+        if len(rows) < FULL_LIST_SHARE * n_rows:
+            return rows, values
+        for_all_rows = np.zeros(n_rows, values.dtype)
+        for_all_rows[rows] = values
+        return slice(None), for_all_rows
+
+    by_term = terms.values.argsort(kind="stable")
+    bounds = run_bounds(terms.values[by_term])
+    lists = (Ragged(x[by_term], bounds) for x in (terms.owners(), weights))
+    return dict(zip(terms.values[by_term[bounds[:-1]]].tolist(), map(posting_list, *lists)))
 
 
 def _unpack(vectors: pa.StructArray) -> tuple[np.ndarray, Ragged, Ragged]:
@@ -115,12 +135,11 @@ def _unpack(vectors: pa.StructArray) -> tuple[np.ndarray, Ragged, Ragged]:
 
 
 def _largest(weights: Ragged) -> int:
-    return max(int(weights.values.max(initial=0)), -int(weights.values.min(initial=0)))
+    return max(int(weights.values.max(initial=1)), -int(weights.values.min(initial=0)))
 
 
 def _highest(scores: np.ndarray, k: int) -> np.ndarray:
-    """The places of the ``k`` highest scores, found without sorting. Ties go to the first."""
-    if len(scores) <= k:
-        return np.arange(len(scores))
+    """The places of the ``k`` highest scores, the weakest last. Ties go to the first."""
+    k = min(k, len(scores))
     limit = np.partition(scores, -k)[-k]
     return np.concatenate(((scores > limit).nonzero()[0], (scores == limit).nonzero()[0]))[:k]
