@@ -54,14 +54,7 @@ class Grid:
         matrix, norms = scaled_matrix(vectors, len(self.axes))
         n_others, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
         whole = slice(0, len(a)), slice(len(ids) - len(b), len(ids))
-        for left, right in self.close_leaves(matrix / norms @ self.axes, *whole):
-            cosines = matrix[left] @ matrix[right].T
-            cosines /= norms[left] * norms[right].T
-            is_link = cosines >= self.min_cosine
-            if not is_link.any():
-                continue
-            rows, columns = (np.triu(is_link, 1) if left == right else is_link).nonzero()
-            rows, columns = rows + left.start, columns + right.start
+        for rows, columns in self._links(matrix, norms, *whole):
             np.add.at(n_others, rows, n_copies[columns])
             np.add.at(n_others, columns, n_copies[rows])
             roots = _merged(roots, rows, columns)
@@ -81,6 +74,25 @@ class Grid:
             for x, y in parts:
                 yield from self.close_leaves(points, x, y)
 
+    def _links(
+        self, matrix: np.ndarray, norms: np.ndarray, a: slice, b: slice
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Leaf by leaf, the linked rows of two intervals, the earlier of each pair first.
+
+        Single precision rules most rows out, with a margin above its greatest possible error.
+        """
+        units = matrix / norms
+        rough = units.astype(np.float32)
+        rough_limit = self.min_cosine - (len(self.axes) + 4) * float(np.finfo(np.float32).eps)
+        for left, right in self.close_leaves(units @ self.axes, a, b):
+            estimates = rough[left] @ rough[right].T
+            if estimates.max() >= rough_limit:
+                near = (estimates.max(axis=1) >= rough_limit).nonzero()[0] + left.start
+                cosines = matrix[near] @ matrix[right].T / (norms[near] * norms[right].T)
+                rows, columns = (cosines >= self.min_cosine).nonzero()
+                rows, columns = near[rows], columns + right.start
+                yield rows[rows < columns], columns[rows < columns]
+
     def _halves(self, interval: slice) -> list[slice]:
         if interval.stop - interval.start <= self.leaf_rows:
             return [interval]

@@ -45,6 +45,16 @@ def test_odd_vectors_have_defined_links(spark):
     assert sorted(map(tuple, found.collect())) == linked + alone
 
 
+def test_cosines_closer_to_the_limit_than_single_precision_tells(spark):
+    # Each pair lies in a plane of its own, which is askew to the coordinates.
+    planes = np.linalg.qr(np.random.default_rng(0).normal(size=(64, 64)))[0].reshape(32, 2, 64)
+    vectors = []
+    for (x, y), cosine in zip(planes, [0.95 + 1e-12, 0.95 - 1e-12] * 16):
+        vectors += [x.tolist(), (cosine * x + math.sqrt(1 - cosine**2) * y).tolist()]
+    found = near_duplicate_vectors(frame(spark, EMBEDDINGS, enumerate(vectors)), leaf_rows=1)
+    assert [row.n_links for row in found.orderBy("vec_id").collect()] == [1, 1, 0, 0] * 16
+
+
 def test_distant_intervals_are_skipped():
     points, whole = np.linspace(-1, 1, 64)[:, None], slice(0, 64)
     leaves = list(Grid(np.eye(1), 0.95, leaf_rows=8).close_leaves(points, whole, whole))
