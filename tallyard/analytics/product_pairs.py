@@ -73,7 +73,8 @@ def follow_ups(reviews: DataFrame, within_days: int = 90, min_count: int = 2) ->
     """How many users first review ``next_item`` soon after ``first_item``, and their mean delay."""
     delay = F.abs(F.col("t_b") - F.col("t_a"))
     soon = delay.between(1, within_days * clock.DAY)
-    close = Baskets(first_reviewed(reviews)).occurrences(min_count, where=soon)
+    period = F.floor(F.col("t") / (max(within_days, 1) * clock.DAY))
+    close = Baskets(first_reviewed(reviews)).occurrences(min_count, where=soon, band=period)
     return (
         close.groupBy(
             F.expr("IF(t_a < t_b, item_a, item_b)").alias("first_item"),

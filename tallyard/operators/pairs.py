@@ -40,6 +40,10 @@ PRUNING_PAYS_BELOW = 0.9
 # Counting the leading items' pairs first rules others out only if the supports are this uneven.
 MIN_LEAD_OVER_MEAN = 4
 
+# Of the pairs within three adjacent bands, about a third are formed. So bands pay for shuffling
+# each member three times while those pairs are fewer than this many times all pairs.
+MAX_BAND_PAIRS = 1.5
+
 
 def pair_order() -> list[Column]:
     """Most shared first, ties in the order of the items."""
@@ -111,16 +115,23 @@ class Baskets:
         members, weights = self.members.drop("n_copies"), kept.select(*self.basket_key, "n_copies")
         return Baskets(self.groups.hot.join(members, weights, self.basket_key), self.scope)
 
-    def occurrences(self, min_count: int = 2, where: Column | None = None) -> DataFrame:
+    def occurrences(
+        self, min_count: int = 2, where: Column | None = None, band: Column | None = None
+    ) -> DataFrame:
         """One row per basket and pair ``item_a < item_b`` in it that meets ``where``.
 
         The rows are complete for every pair with at least ``min_count`` of them. Those of rarer
         pairs may be missing, so callers aggregate and then apply ``min_count``.
+
+        ``band`` gives each member an integer, such as a period, that differs by at most one
+        wherever ``where`` holds. Members that are further apart then need not meet at all.
         """
         where = F.lit(True) if where is None else where
-        if min_count < 2 or self._is_light:
+        if self._is_light:
             return _expand(self.members, self.groups).where(where)
-        return self.restricted_to(self.supports(min_count))._shared_occurrences(where)
+        if min_count < 2:
+            return _expand(self.members, self.groups, band).where(where)
+        return self.restricted_to(self.supports(min_count))._shared_occurrences(where, band)
 
     def pair_counts(self, min_count: int = 2) -> DataFrame:
         """``item_a``, ``item_b`` and ``n`` of the pairs in at least ``min_count`` baskets."""
@@ -194,12 +205,12 @@ class Baskets:
             return None
         return HeldBack(marked, listed, listed_groups)
 
-    def _shared_occurrences(self, where: Column) -> DataFrame:
+    def _shared_occurrences(self, where: Column, band: Column | None) -> DataFrame:
         """All occurrences of the pairs that meet ``where`` in two baskets or more."""
         held_back = self._hold_back()
         if held_back is None:
-            return _expand(self.members, self.groups).where(where)
-        direct = _expand(held_back.listed, held_back.listed_groups).where(where)
+            return _expand(self.members, self.groups, band).where(where)
+        direct = _expand(held_back.listed, held_back.listed_groups, band).where(where)
         candidates = direct.dropna(subset=["holder_a", "holder_b"]).select(*self.pair_key)
         candidates, n_candidates = materialize_counted(candidates.distinct())
         found = held_occurrences(candidates, held_back.marked, self.scope, n_candidates)
@@ -233,9 +244,17 @@ class Baskets:
         return counts.select(*self.pair_key, n.alias("n"))
 
 
-def _expand(members: DataFrame, groups: Groups) -> DataFrame:
-    left, right = (pair_side(members, side, groups.keys) for side in "ab")
-    return _with_one_weight(groups.join(left, right, F.col("item_a") < F.col("item_b")))
+def _expand(members: DataFrame, groups: Groups, band: Column | None = None) -> DataFrame:
+    """The pairs within each group, or only those in adjacent bands if these are clearly fewer."""
+    left = right = members
+    if band is not None:
+        nearby = members.withColumn("_band", F.explode(F.sequence(band - 1, band + 1)))
+        bands = Groups.of(nearby, [*groups.keys, "_band"])
+        if bands.n_pairs < MAX_BAND_PAIRS * groups.n_pairs:
+            left, right, groups = members.withColumn("_band", band), nearby, bands
+    left, right = pair_side(left, "a", groups.keys), pair_side(right, "b", groups.keys)
+    pairs = groups.join(left, right, F.col("item_a") < F.col("item_b"))
+    return _with_one_weight(pairs.drop("_band"))
 
 
 def _with_one_weight(pairs: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 This is prefix filtering (Xiao et al., "Efficient similarity joins for near duplicate detection",
 2008). With the elements ordered from rare to common, two similar sets must meet in an element that
 has many others behind it in both. So only sets that share a rare element are compared, and an
-element that nearly every set has brings up no candidate. The result is exact.
+element that nearly every set has brings up no candidate. Where many sets are equal, one of each
+kind is compared and its results are passed on to the others. The result is exact.
 """
 
 from fractions import Fraction
@@ -11,10 +12,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyard.operators.copies import originals, trace_copies
 from tallyard.operators.pairs import Baskets
 from tallyard.operators.skew import salted_join
-from tallyard.operators.tiles import Groups, pair_side
-from tallyard.settings import Settings
+from tallyard.operators.tiles import Groups, pair_side, pairs_among
+from tallyard.settings import Settings, shuffle_partitions, task_slots
 from tallyard.workspace import materialize, materialize_counted
 
 # Elements are ordered by a level that rises with their frequency. There are only some ten thousand
@@ -34,21 +36,62 @@ def similar_baskets(
     if not 0 < min_similarity <= 1:
         raise ValueError(f"min_similarity must be above 0 and at most 1, got {min_similarity}")
     threshold = Fraction(min_similarity).limit_denominator(10_000)
+    min_size = max(min_size, min_shared)
+    search = _similar_through_originals if _has_many_copies(baskets, min_size) else _similar
+    return search(baskets, threshold, min_shared, min_size).select(
+        F.least("basket_a", "basket_b").alias("basket_a"),
+        F.greatest("basket_a", "basket_b").alias("basket_b"),
+        "n_shared",
+        "n_either",
+        (F.col("n_shared") / F.col("n_either")).alias("similarity"),
+    )
+
 
-    members = materialize(_shareable_members(baskets, max(min_size, min_shared)))
+def _similar(baskets: Baskets, threshold: Fraction, min_shared: int, min_size: int) -> DataFrame:
+    members = materialize(_shareable_members(baskets, min_size))
     prefixes = materialize(_prefixes(members, baskets.groups.largest, threshold, min_shared))
     candidates, n_candidates = materialize_counted(_candidates(prefixes, threshold))
     overlaps = _overlaps(candidates, n_candidates, members)
 
     shared = F.col("n_shared")
     either = F.col("size_a") + F.col("size_b") - shared
-    return overlaps.where((shared >= min_shared) & _reaches(shared, either, threshold)).select(
-        F.least("basket_a", "basket_b").alias("basket_a"),
-        F.greatest("basket_a", "basket_b").alias("basket_b"),
-        shared,
-        either.alias("n_either"),
-        (shared / either).alias("similarity"),
-    )
+    similar = overlaps.where((shared >= min_shared) & _reaches(shared, either, threshold))
+    return similar.select("basket_a", "basket_b", shared, either.alias("n_either"))
+
+
+def _has_many_copies(baskets: Baskets, min_size: int) -> bool:
+    """Whether comparing equal baskets item by item would take more than one wave of tasks."""
+    kinds = originals(baskets.members, (), F.lit(1)).where(F.col("n_items") >= min_size)
+    work = kinds.agg(F.sum(pairs_among(F.col("n_baskets")) * F.col("n_items"))).first()[0] or 0
+    return work > baskets.groups.settings.pairs_per_task * task_slots(kinds.sparkSession)
+
+
+def _similar_through_originals(
+    baskets: Baskets, threshold: Fraction, min_shared: int, min_size: int
+) -> DataFrame:
+    """Compare the originals, each also with itself, and put all their copies in their places."""
+    copies = materialize(trace_copies(baskets.members, min_size))
+    firsts = copies.where("basket = original")
+    distinct = Baskets(baskets.groups.hot.join(baskets.members, firsts, ["basket"], "semi"))
+    with_itself = distinct.groups.sizes.select("basket", "basket", "_size", "_size")
+    pairs = _similar(distinct, threshold, min_shared, min_size).union(with_itself)
+
+    lists = materialize(_copy_lists(copies))
+    for side in "ab":
+        pairs = salted_join(materialize(pairs), pair_side(lists, side), [f"basket_{side}"])
+    pairs = pairs.repartition(shuffle_partitions(pairs.sparkSession), "copies_a", "copies_b")
+    for side in "ab":
+        pairs = pairs.withColumn(f"basket_{side}", F.explode(f"copies_{side}"))
+    return pairs.where("n_shared < n_either OR basket_a < basket_b")
+
+
+def _copy_lists(copies: DataFrame) -> DataFrame:
+    """Each original ``basket`` with its ``copies``, itself included, in lists of a tile's size."""
+    list_size = Settings.of(copies.sparkSession).tile_rows
+    counts = copies.groupBy("original").agg(F.ceil(F.count("*") / list_size).alias("n_lists"))
+    counted = salted_join(copies, counts, ["original"])
+    lists = counted.groupBy("original", F.pmod(F.xxhash64("basket"), "n_lists").alias("number"))
+    return lists.agg(F.sort_array(F.collect_list("basket"))).drop("number").toDF("basket", "copies")
 
 
 def _reaches(part: Column, whole: Column, share: Fraction) -> Column:

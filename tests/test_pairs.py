@@ -164,3 +164,37 @@ def test_no_similar_pair_is_missed(spark, tiny_thresholds, threshold, min_shared
     ]
     similar = similar_baskets(stored(spark, baskets), threshold, min_shared)
     assert sorted(rows_of(similar.drop("similarity"))) == expected
+
+
+def test_copies_inherit_the_partners_of_their_original(spark, tiny_thresholds):
+    baskets = [set(range(6))] * 40 + [set(range(1, 8))] * 9 + [set(range(5))] + [{1, 2}] * 5
+    baskets += [set(range(20, 26))] * 2 + [set(range(30, 36))]
+    Random(0).shuffle(baskets)
+    expected = [
+        (a, b, len(left & right), len(left | right))
+        for (a, left), (b, right) in combinations(enumerate(baskets), 2)
+        if len(left & right) >= max(3, 0.5 * len(left | right))
+    ]
+    similar = similar_baskets(stored(spark, baskets), 0.5, min_shared=3)
+    assert sorted(rows_of(similar.drop("similarity"))) == expected
+
+
+@pytest.mark.parametrize("shape", ["overlapping giants", "equal giants"])
+def test_bands_lose_no_close_pair(spark, tiny_thresholds, shape):
+    random = Random(0)
+    times = [{item: random.randrange(200) for item in sorted(basket)} for basket in SHAPES[shape]]
+    expected = Counter(
+        (a, b) for at in times for a, b in combinations(at, 2) if abs(at[a] - at[b]) <= 20
+    )
+    rows = [(number, *member) for number, at in enumerate(times) for member in at.items()]
+    close = Baskets(frame(spark, "basket int, item int, t int", rows)).occurrences(
+        where=F.expr("abs(t_a - t_b) <= 20"), band=F.expr("t DIV 20")
+    )
+    counts = close.groupBy("item_a", "item_b").count().where("count > 1")
+    shared = sorted((*pair, n) for pair, n in expected.items() if n > 1)
+    assert shared and sorted(rows_of(counts)) == shared
+
+
+def test_members_of_distant_bands_never_meet(spark, tiny_thresholds):
+    met = stored(spark, [set(range(50))]).occurrences(min_count=1, band=F.col("item"))
+    assert sorted(rows_of(met.select("item_a", "item_b"))) == [(n, n + 1) for n in range(49)]
