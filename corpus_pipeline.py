@@ -5,13 +5,18 @@ passages are cut, which would hide them. The mix comes after both, so that its d
 survive. Every stage is a function of ``(spark, docs, sf_dir)``; ``sf_dir`` holds the tables.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyard.jobs.running import command_session
 from tallyard.llm import queries
 from tallyard.llm.jaccard import drop_near_duplicates
 from tallyard.llm.mixing import mix_documents, weights_in_turn
 from tallyard.llm.quality import keep_good
 from tallyard.llm.repeats import remove_repeats
+from tallyard.llm.stages import run_stages
 from tallyard.sources.tables import read_table
 from tallyard.workspace import Scratch, write_and_read
 
@@ -59,3 +64,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = scratch.store(stage(spark, docs, sf_dir))
         return write_and_read(pack(spark, docs, sf_dir))
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Keep each stage's table in a folder, and go on after the last one that is finished there."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data_dir", required=True, help="the folder of <table>.parquet")
+    parser.add_argument("--output_dir", required=True, help="the folder for the stages' tables")
+    parser.add_argument("--master", help="the cluster, if spark-submit does not name it")
+    arguments = parser.parse_args(argv)
+    with command_session("tallyard corpus", arguments.master, {}) as spark:
+        run_stages(spark, STAGES, arguments.data_dir, arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()
