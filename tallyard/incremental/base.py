@@ -22,9 +22,9 @@ class StoredResult(ABC):
 class IncrementalTable(StoredResult):
     """A stored result that takes in deliveries without rereading earlier ones."""
 
-    def __init__(self, spark: SparkSession, path: str, n_buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.store = TableStore(spark, path, n_buckets)
+        self.store = TableStore(spark, path)
 
     def apply(self, rows: DataFrame, delivery: str, sequence: int = 0) -> bool:
         """Merge in the rows of a named delivery; return False if it is in already.

@@ -16,7 +16,8 @@ from tallyard.analytics.criticality import (
 from tallyard.analytics.readings import is_busy, located
 from tallyard.functions import clock
 from tallyard.incremental.base import IncrementalTable
-from tallyard.sinks.merges import Changes, add_counts, read_counts
+from tallyard.sinks.layers import add_counts, read_counts
+from tallyard.sinks.merges import Changes
 from tallyard.sinks.store import Transaction
 from tallyard.workspace import materialize_measured
 
@@ -25,8 +26,7 @@ class TimeslotCounts(IncrementalTable):
     """The reading counts of all time slots."""
 
     def merge(self, transaction: Transaction, rows: DataFrame) -> None:
-        changes = Changes.by_hash(timeslot_counts(rows), ["station"], transaction)
-        add_counts(transaction, "counts", changes, COUNTERS)
+        add_counts(transaction, "counts", timeslot_counts(rows), COUNTERS)
 
     def read(self, limit_percent: float = DEFAULT_LIMIT_PERCENT) -> DataFrame:
         """The slots that ``entered``, ``left`` or ``stayed`` on the critical list with the latest

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallyard.analytics.words import word_counts
 from tallyard.incremental.base import IncrementalTable
-from tallyard.sinks.merges import Changes, add_counts, read_counts
+from tallyard.sinks.layers import add_counts, read_counts
 from tallyard.sinks.store import Transaction
 
 
@@ -12,8 +12,7 @@ class WordCounts(IncrementalTable):
     """Each ``word`` with its count ``n``, and ``n_before`` the latest delivery of lines."""
 
     def merge(self, transaction: Transaction, rows: DataFrame) -> None:
-        changes = Changes.by_hash(word_counts(rows), ["word"], transaction)
-        add_counts(transaction, "counts", changes, ["n"])
+        add_counts(transaction, "counts", word_counts(rows), ["n"])
 
     def read(self) -> DataFrame:
         return read_counts(self.store.snapshot(), "counts", ["n"]).select("word", "n_before", "n")

@@ -4,12 +4,12 @@ What a delivery writes then follows its own size, not the table's. Layers of sim
 into one now and then, so there are only logarithmically many, and a row is rewritten as seldom.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.sinks.store import Transaction
+from tallyard.sinks.store import Snapshot, Transaction
 
 LAYER = "layer"
 
@@ -30,6 +30,25 @@ def append(
     _write(transaction, table, rows, [str(transaction.number)])
 
 
+def add_counts(
+    transaction: Transaction, table: str, rows: DataFrame, counters: Sequence[str]
+) -> None:
+    """Add the incoming ``counters`` to the stored ones; all other columns are the key."""
+    append(transaction, table, rows, lambda layers: _sums(layers, counters))
+
+
+def read_counts(store: Snapshot, table: str, counters: Sequence[str]) -> DataFrame:
+    """A table of counters, each with ``<name>_before``: its value before the latest delivery."""
+    is_latest = F.col(LAYER) == store.number
+    earlier = {f"{name}_before": F.when(is_latest, 0).otherwise(F.col(name)) for name in counters}
+    return _sums(store.read(table).withColumns(earlier).drop(LAYER), [*counters, *earlier])
+
+
+def _sums(rows: DataFrame, counters: Sequence[str]) -> DataFrame:
+    keys = [name for name in rows.columns if name not in counters]
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counters))
+
+
 def _due_for_folding(sizes: dict[str, int]) -> list[str]:
     layers = sorted(sizes, key=int)
     for place, oldest in enumerate(layers):

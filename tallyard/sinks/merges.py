@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from tallyard.sinks.store import Snapshot, Transaction
 from tallyard.workspace import materialize_measured
 
-BUCKET = "bucket"
-
 
 @dataclass(frozen=True)
 class Changes:
@@ -29,12 +27,6 @@ class Changes:
         stored, seen = materialize_measured(rows, values=values)
         return cls(stored, partition_by, frozenset(seen["values"]))
 
-    @classmethod
-    def by_hash(cls, rows: DataFrame, keys: Sequence[str], store: Snapshot) -> "Changes":
-        """Changes to a table that is divided into buckets by the hash of ``keys``."""
-        bucket = F.pmod(F.xxhash64(*keys), store.n_buckets).cast("int")
-        return cls.by_column(rows.withColumn(BUCKET, bucket), BUCKET)
-
     def touches(self, partition: str) -> bool:
         return partition in self.partitions
 
@@ -64,27 +56,3 @@ def upsert(
     unchanged = stored.join(changes.rows.alias("new"), same, "anti")
     incoming = changes.rows if keep is None else changes.rows.where(keep)
     changes.replace(transaction, table, unchanged.unionByName(incoming))
-
-
-def add_counts(
-    transaction: Transaction, table: str, changes: Changes, counters: Sequence[str]
-) -> None:
-    """Add the incoming ``counters`` to the stored ones; all other columns are the key."""
-    keys = [name for name in changes.rows.columns if name not in counters]
-    stored = changes.stored(transaction, table)
-    both = stored.withColumns({f"{name}_before": F.col(name) for name in counters}).unionByName(
-        changes.rows.withColumns({f"{name}_before": F.lit(0) for name in counters})
-    )
-    sums = [F.sum(name).alias(name) for name in both.columns if name not in keys]
-    merged = both.groupBy(*keys).agg(*sums).withColumn("commit", F.lit(transaction.number))
-    changes.replace(transaction, table, merged)
-
-
-def read_counts(store: Snapshot, table: str, counters: Sequence[str]) -> DataFrame:
-    """A table of counters, each with ``<name>_before``: its value before the latest delivery."""
-    rewritten = F.col("commit") == store.number
-    earlier = {
-        f"{name}_before": F.when(rewritten, F.col(f"{name}_before")).otherwise(F.col(name))
-        for name in counters
-    }
-    return store.read(table).withColumns(earlier).drop("commit", BUCKET)

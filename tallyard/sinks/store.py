@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyard.filesystem import Location
-from tallyard.settings import task_slots
 from tallyard.workspace import OwnFolder
 
 PartitionFilter = Callable[[str], bool]
@@ -42,11 +41,6 @@ class Snapshot:
         """The number of commits up to this one."""
         return self._record["number"]
 
-    @property
-    def n_buckets(self) -> int:
-        """Into how many hash buckets this store divides tables that have no natural partitions."""
-        return self._record["n_buckets"]
-
     @property
     def tables(self) -> list[str]:
         return list(self._record["tables"])
@@ -139,14 +133,10 @@ class Transaction(Snapshot):
 
 
 class TableStore:
-    """A folder of tables that are committed together.
-
-    ``n_buckets`` counts only when the store is created; the default is one per task slot.
-    """
+    """A folder of tables that are committed together."""
 
-    def __init__(self, spark: SparkSession, path: str, n_buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self._root = Location(spark, path.rstrip("/"))
-        self._n_buckets = n_buckets or task_slots(spark)
         self._written: list[OwnFolder] = []
         commits = (self._root / "_commits").names("*.json")
         self._newest = int(commits[-1].removesuffix(".json")) if commits else 0
@@ -196,7 +186,7 @@ class TableStore:
         if number > 0:
             record = json.loads(_commit_file(self._root, number).read_text())
         else:
-            record = {"number": 0, "n_buckets": self._n_buckets, "applied": {}, "tables": {}}
+            record = {"number": 0, "applied": {}, "tables": {}}
         return Snapshot(self._root, record)
 
 

@@ -8,13 +8,17 @@ from tallyard.analytics.criticality import COUNTERS, DEFAULT_LIMIT_PERCENT, TIME
 from tallyard.analytics.readings import located, usable
 from tallyard.analytics.station_history import latest_reading
 from tallyard.incremental.stations import BusyIncidents
-from tallyard.sinks.merges import BUCKET, Changes, upsert
+from tallyard.sinks.layers import append
+from tallyard.sinks.merges import Changes, upsert
 from tallyard.sinks.store import Transaction
 from tallyard.streaming.base import TableStreamJob
 
 
 class CriticalityReportStream(TableStreamJob):
-    """Keeps the criticality report current. A slot that falls below the limit leaves it again."""
+    """Keeps the criticality report current. A slot that falls below the limit leaves it again.
+
+    The table is partitioned by weekday, so a batch rewrites only those that it has readings for.
+    """
 
     source_table = "station_readings"
 
@@ -34,12 +38,13 @@ class CriticalityReportStream(TableStreamJob):
 
     def merge(self, transaction: Transaction, rows: DataFrame) -> None:
         listed = criticality.with_listings(rows, self.stations)
-        changes = Changes.by_hash(listed, ["station"], transaction)
+        placed = listed.withColumn("_weekday", F.coalesce("dayofweek", F.lit("unknown")))
+        changes = Changes.by_column(placed, "_weekday")
         critical = criticality.is_critical(self.limit_percent)
         upsert(transaction, "report", changes, TIMESLOT_KEY, keep=critical)
 
     def read(self) -> DataFrame:
-        return criticality.report_columns(self.store.snapshot().read("report").drop(BUCKET))
+        return criticality.report_columns(self.store.snapshot().read("report").drop("_weekday"))
 
 
 class SlidingCriticalityStream(TableStreamJob):
@@ -93,12 +98,16 @@ class StationStatusStream(TableStreamJob):
     source_table = "station_readings"
 
     def updates(self, source: DataFrame) -> DataFrame:
-        latest = usable(source).groupBy("station").agg(latest_reading())
-        status = latest.select("station", "latest.ts", "latest.used_slots", "latest.free_slots")
-        return status.withColumn("is_full", F.col("free_slots") == 0)
+        return _status(usable(source))
 
     def merge(self, transaction: Transaction, rows: DataFrame) -> None:
-        upsert(transaction, "status", Changes.by_hash(rows, ["station"], transaction), ["station"])
+        append(transaction, "status", rows.hint("rebalance"), _status)
 
     def read(self) -> DataFrame:
-        return self.store.snapshot().read("status").drop(BUCKET)
+        return _status(self.store.snapshot().read("status"))
+
+
+def _status(readings: DataFrame) -> DataFrame:
+    latest = readings.groupBy("station").agg(latest_reading())
+    status = latest.select("station", "latest.ts", "latest.used_slots", "latest.free_slots")
+    return status.withColumn("is_full", F.col("free_slots") == 0)

@@ -1,9 +1,10 @@
 """Running word counts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyard.analytics.words import word_counts
-from tallyard.sinks.merges import BUCKET, Changes, upsert
+from tallyard.sinks.layers import append
 from tallyard.sinks.store import Transaction
 from tallyard.streaming.base import TableStreamJob
 
@@ -21,7 +22,12 @@ class WordCountStream(TableStreamJob):
         return word_counts(source, min_length=self.min_length)
 
     def merge(self, transaction: Transaction, rows: DataFrame) -> None:
-        upsert(transaction, "counts", Changes.by_hash(rows, ["word"], transaction), ["word"])
+        append(transaction, "counts", rows.hint("rebalance"), _newest)
 
     def read(self) -> DataFrame:
-        return self.store.snapshot().read("counts").drop(BUCKET)
+        return _newest(self.store.snapshot().read("counts"))
+
+
+def _newest(counts: DataFrame) -> DataFrame:
+    """A running count only grows, so the greatest one is the newest."""
+    return counts.groupBy("word").agg(F.max("n").alias("n"))

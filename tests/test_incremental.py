@@ -150,6 +150,22 @@ def test_small_deliveries_never_rewrite_the_history(spark, tmp_path):
     assert rows_of(totals) == [(20_000, 20_210, 210)]
 
 
+def test_a_few_new_words_never_rewrite_the_vocabulary(spark, tmp_path):
+    vocabulary = spark.range(20_000).selectExpr("concat('w', id) AS line")
+    WordCounts(spark, str(tmp_path)).apply(vocabulary, "history")
+    for number in range(7):
+        table = WordCounts(spark, str(tmp_path))
+        table.apply(lines(spark, "w1 w1 new"), str(number))
+
+    ever_written = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "counts"))
+    assert ever_written.count() <= 20_000 + 2 * 14
+    assert len(table.store.snapshot().versions("counts")) < 8
+    assert rows_of(table.read().where("n != n_before")) == [("new", 6, 7), ("w1", 13, 15)]
+
+    table.apply(lines(spark, ""), "wordless")
+    assert table.read().where("n = n_before").count() == 20_001
+
+
 def test_products_are_paired_only_once_a_second_user_has_them(spark, tmp_path):
     schema, shared = "user_id string, product_id string", Location(spark, shared_folder(spark))
     table, before = ProductPairCounts(spark, str(tmp_path)), set(shared.names())

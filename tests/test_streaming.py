@@ -99,6 +99,18 @@ def test_late_and_unusable_readings_leave_the_status(spark, tmp_path):
     assert feed.deliver((1, "1", "8", NOON - hour), (1, "0", "0", NOON + hour)) == status
 
 
+def test_the_status_is_the_same_after_its_layers_are_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyard.sinks.layers.FOLD_FACTOR", 0)
+    feed, later = Feed(spark, tmp_path, "station_status", READINGS), NOON + timedelta(hours=1)
+    feed.deliver((1, "8", "1", NOON), (2, "8", "1", NOON))
+    feed.deliver((1, "9", "0", NOON), (2, "3", "6", later))
+    assert feed.deliver((3, "4", "5", NOON)) == [
+        (1, NOON, 9, 0, True),
+        (2, later, 3, 6, False),
+        (3, NOON, 4, 5, False),
+    ]
+
+
 def test_a_running_stream_joins_incidents_when_a_late_file_arrives(spark, tmp_path):
     feed = Feed(spark, tmp_path, "busy_incidents", READINGS)
     early, between, late = (NOON + timedelta(hours=hours) for hours in range(3))
