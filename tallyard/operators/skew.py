@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions.names import literal_column
 from tallyard.settings import Settings, shuffle_partitions
 
 # Only the largest keys are split. Any other key then holds under 1/MAX_HOT_KEYS of the rows.
@@ -71,7 +72,7 @@ class HotKeys:
         The salt is a hash of the row, so a task that is run again sends each row the same way.
         Equal rows stay together; merge them first, or see :func:`bundle_copies`.
         """
-        return rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), self._n_parts(keys)))
+        return rows.withColumn("_salt", F.pmod(_row_hash(rows), self._n_parts(keys)))
 
     def replicate(self, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Copy the rows of hot keys once for every ``_salt`` that :meth:`scatter` gives."""
@@ -94,6 +95,16 @@ class HotKeys:
         return F.coalesce(*tiers, F.lit(1))
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """Spark does not hash maps and variants, so columns that hold any count by their text."""
+
+    def hashable(name: str, kind: str) -> Column:
+        column = literal_column(name)
+        return column.cast("string") if "map<" in kind or "variant" in kind else column
+
+    return F.hash(*(hashable(name, kind) for name, kind in rows.dtypes))
+
+
 def _hash_in(keys: Sequence[str], hashes: Iterable[int]) -> Column:
     """Written as SQL text, since ``isin`` makes a call to the JVM for every value."""
     columns = ", ".join(f"`{key}`" for key in keys)
