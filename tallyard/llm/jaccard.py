@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions.names import columns_of
 from tallyard.llm.arrays import Ragged, scramble
 from tallyard.llm.batches import Batches, in_portions
 from tallyard.llm.inputs import one_per_id
@@ -75,7 +76,7 @@ def drop_near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -
     docs = one_per_id(docs, "doc_id", "text")
     groups = near_duplicate_groups(docs, n_words, percent)
     later = groups.where("doc_id != component_id").select("doc_id")
-    return look_up(docs, later, ["doc_id"], "left_anti").select(docs.columns)
+    return look_up(docs, later, ["doc_id"], "left_anti").select(columns_of(docs))
 
 
 def _map_sets(

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.functions.names import columns_of
 from tallyard.llm import windows
 from tallyard.llm.arrays import Ragged, run_bounds
 from tallyard.llm.batches import PACKETS, Batches, in_portions, map_buckets, to_packets
@@ -74,10 +75,10 @@ def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
 
     A document of which nothing remains stays, with an empty text.
     """
-    rows = docs.select("doc_id", "text", F.struct(*docs.drop("text").columns).alias("row"))
+    rows = docs.select("doc_id", "text", F.struct(*columns_of(docs.drop("text"))).alias("row"))
     shortened = find_repeats(rows, min_length).withColumn("text", text_outside("text", "spans"))
     shortened = shortened.select("text", "row.*")
-    return shortened.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return shortened.withColumn("n_chars", F.length("text").cast("long")).select(columns_of(docs))
 
 
 def bytes_outside(text: str, spans: str) -> Column:

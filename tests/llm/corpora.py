@@ -37,7 +37,9 @@ def edited(text: str, seed: int, n_edits: int) -> str:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("unrelated") for name in CLASHING})
+    """Also adds names that look like paths, and a map, which Spark cannot hash or compare."""
+    texts = {name: F.lit("unrelated") for name in (*CLASHING, "meta.url", "row.text", "a`b")}
+    return rows.withColumns(texts | {"tags": F.create_map(F.lit("kind"), F.lit(1))})
 
 
 def documents(spark: SparkSession, rows: list[tuple], schema: str = DOCUMENTS) -> DataFrame:
