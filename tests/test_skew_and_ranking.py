@@ -120,3 +120,9 @@ def test_neighbours_are_found_across_the_slices_of_a_hot_key(spark, tiny_thresho
         for times in zip([None, *history], history, [*history[1:], None])
     )
     assert len({row[4] for row in found if row[0] == "hot"}) > 20
+
+
+def test_rows_with_maps_and_dotted_names_are_scattered(spark, tiny_thresholds):
+    rows = spark.range(500).selectExpr("0 AS key", "map('n', id) AS tags", "'x' AS `meta.url`")
+    scattered = HotKeys.of(rows, ["key"]).scatter(rows, ["key"])
+    assert scattered.select("_salt").distinct().count() > 8
