@@ -25,6 +25,9 @@ INT, LONG = np.iinfo(np.int32), np.iinfo(np.int64)
 # A term in this share of a shard is listed for all its rows, which spares looking each one up.
 FULL_LIST_SHARE = 0.25
 
+# Blocks and shards hold about so many entries at most, however wide the vectors are.
+BUNDLE_ENTRIES = 1 << 21
+
 # The rows of a shard that have a term, and their weights for it.
 PostingList = tuple[np.ndarray | slice, np.ndarray]
 
@@ -60,9 +63,9 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    n_blocks = max(1, ceil(queries.count() / block_rows))
+    n_blocks = _n_bundles(queries, block_rows)
     for_all_cores = task_slots(queries.sparkSession) / n_blocks
-    n_shards = ceil(max(for_all_cores, candidates.count() / block_rows))
+    n_shards = max(ceil(for_all_cores), _n_bundles(candidates, block_rows))
 
     def search(batches: Batches) -> Batches:
         for batch in batches:
@@ -77,6 +80,11 @@ def top_inner_products(
     return top_k(best, [F.desc("score"), "vec_id"], k, per=["query_id"])
 
 
+def _n_bundles(vectors: DataFrame, block_rows: int) -> int:
+    n_rows, n_entries = vectors.agg(F.count("*"), F.sum(F.size("terms"))).first()
+    return ceil(max(n_rows / block_rows, (n_entries or 1) / BUNDLE_ENTRIES))
+
+
 def _bundles(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
     """The vectors in ``n_own`` lists, each sorted by id and sent to all of its tiles."""
     listed = F.sort_array(F.collect_list(F.struct("vec_id", "terms", "weights"))).alias(f"in_{own}")
