@@ -29,6 +29,13 @@ from tallyard.workspace import Scratch, write_and_read
 # Spark splits an interval of blocks into so many parts at each level.
 FAN_OUT = 16
 
+# A block holds at most so many numbers, however wide the vectors are, or else a single vector.
+BLOCK_CELLS = 1 << 21
+
+# The principal axes are sought among so many directions, which so many passes turn towards them.
+N_DIRECTIONS = 64
+N_PASSES = 3
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
@@ -58,9 +65,10 @@ def near_duplicate_vectors(
         originals = scratch.store(equal.toDF("vector", "original", "n_copies"))
         sizes = originals.agg(F.count("*"), F.sum("n_copies"), F.max(F.size("vector"))).first()
         n_originals, n_vectors, width = (size or 1 for size in sizes)
-        grid = Grid(_principal_axes(originals, width, n_axes), min_cosine, leaf_rows)
+        grid = Grid(principal_axes(originals, width, n_axes), min_cosine, leaf_rows)
         # A small table is still divided among all cores.
-        block_rows = min(block_rows, ceil(n_originals / (2 * task_slots(embeddings.sparkSession))))
+        for_all_cores = ceil(n_originals / (2 * task_slots(embeddings.sparkSession)))
+        block_rows = min(block_rows, _most_rows(width), for_all_cores)
         blocks = scratch.store(_sorted_blocks(originals, grid, block_rows))
         found = scratch.store(_join_blocks(blocks, grid, ceil(n_originals / block_rows)))
 
@@ -82,25 +90,45 @@ def near_duplicate_vectors(
         return write_and_read(result.withColumn("kept", F.col("vec_id") == F.col("component_id")))
 
 
-def _principal_axes(vectors: DataFrame, width: int, n_axes: int) -> np.ndarray:
-    """As columns, the directions in which the unit vectors spread most. All of them count."""
+def _most_rows(width: int) -> int:
+    return max(BLOCK_CELLS // width, 1)
+
+
+def principal_axes(vectors: DataFrame, width: int, n_axes: int) -> np.ndarray:
+    """As orthonormal columns, the directions in which the unit vectors spread most.
+
+    Subspace iteration over all vectors finds them in memory that grows with the width, not with its
+    square. If there are as many directions as components, the first pass is already exact.
+    """
+    n_directions = min(width, max(N_DIRECTIONS, n_axes))
+    axes, _ = np.linalg.qr(np.random.default_rng(0).normal(size=(width, n_directions)))
+    for _ in range(1 if n_directions == width else N_PASSES):
+        axes = np.linalg.svd(_times_scatter(vectors, axes), full_matrices=False)[0]
+    return axes[:, :n_axes]
+
+
+def _times_scatter(vectors: DataFrame, axes: np.ndarray) -> np.ndarray:
+    """The scatter matrix of the unit vectors times ``axes``, without forming that matrix."""
+    width, n_directions = axes.shape
 
     def sum_products(batches: Batches) -> Batches:
-        products = np.zeros((width + 1, width + 1))
+        # A column of ones on either side also yields the sums and the number of rows.
+        products = np.zeros((width + 1, n_directions + 1))
         for batch in batches:
-            matrix, norms = scaled_matrix(batch["vector"], width)
-            with_ones = np.hstack((matrix, norms)) / norms
-            products += with_ones.T @ with_ones
-        if products.any():
-            yield pa.record_batch({"cell": np.arange(products.size), "value": products.ravel()})
+            for start in range(0, len(batch), _most_rows(width)):
+                portion = batch["vector"].slice(start, _most_rows(width))
+                matrix, norms = scaled_matrix(portion, width)
+                left, right = (np.hstack((x, norms)) / norms for x in (matrix, matrix @ axes))
+                products += left.T @ right
+        cells = np.flatnonzero(products)
+        yield pa.record_batch({"cell": cells, "value": products.flat[cells]})
 
     partial = vectors.select("vector").mapInArrow(sum_products, "cell long, value double")
     cells, values = partial.groupBy("cell").sum("value").toArrow().columns
-    products = np.zeros((width + 1, width + 1))
+    products = np.zeros((width + 1, n_directions + 1))
     products.flat[cells.to_numpy()] = values.to_numpy()
-    sums, n_rows = products[-1, :-1], max(products[-1, -1], 1)
-    _, axes = np.linalg.eigh(products[:-1, :-1] - np.outer(sums, sums) / n_rows)
-    return axes[:, ::-1][:, :n_axes]
+    n_rows = max(products[-1, -1], 1)
+    return products[:-1, :-1] - np.outer(products[:-1, -1], products[-1, :-1]) / n_rows
 
 
 def _sorted_blocks(originals: DataFrame, grid: Grid, block_rows: int) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from tallyard.llm import queries, queries_sql
 from tallyard.llm.grid_order import Grid
-from tallyard.llm.vector_dedup import near_duplicate_vectors
+from tallyard.llm.vector_dedup import near_duplicate_vectors, principal_axes
 from tallyard.llm.vector_search import quantize, top_inner_products
 from tests.building import frame
 from tests.comparing import assert_same_table, run_sql
@@ -55,6 +55,31 @@ def test_cosines_closer_to_the_limit_than_single_precision_tells(spark):
     assert [row.n_links for row in found.orderBy("vec_id").collect()] == [1, 1, 0, 0] * 16
 
 
+def test_a_few_very_wide_vectors_link_like_any_others(spark):
+    # The covariance matrix of this width would take 3 GB in every task.
+    wide = [1.0] * 20_000
+    rows = enumerate([[1.0, 0.0], [1.0, 0.1], [0.0, 1.0], wide, [*wide[1:], -1.0]])
+    found = near_duplicate_vectors(frame(spark, EMBEDDINGS, rows)).orderBy("vec_id").collect()
+    assert [(row.n_links, row.component_id) for row in found] == [
+        (1, 0),
+        (1, 0),
+        (0, 2),
+        (1, 3),
+        (1, 3),
+    ]
+
+
+@pytest.mark.parametrize("width", [6, 300])
+def test_the_axes_are_those_of_the_covariance_matrix(spark, width):
+    spread = np.concatenate((np.ones(width - 2), [20, 40]))
+    vectors = 5 + np.random.default_rng(0).normal(size=(400, width)) * spread
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = np.linalg.eigh(np.cov(units.T))[1][:, [-1, -2]]
+    axes = principal_axes(frame(spark, "vector array<double>", zip(vectors.tolist())), width, 2)
+    assert np.allclose(abs(axes.T @ expected), np.eye(2), atol=1e-3)
+    assert np.allclose(axes.T @ axes, np.eye(2), atol=1e-12)
+
+
 def test_distant_intervals_are_skipped():
     points, whole = np.linspace(-1, 1, 64)[:, None], slice(0, 64)
     leaves = list(Grid(np.eye(1), 0.95, leaf_rows=8).close_leaves(points, whole, whole))
@@ -80,6 +105,22 @@ def test_search_equals_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_search_among_wide_sparse_vectors_in_bundles_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr("tallyard.llm.vector_search.BUNDLE_ENTRIES", 3_000)
+    random = np.random.default_rng(0)
+    # Terms range from rare to universal.
+    is_present = random.random((300, 400)) < np.linspace(0, 1, 400) ** 8
+    matrix = random.integers(-9, 10, (300, 400)) * is_present
+    expected = [
+        (query, rank, other, scores[other])
+        for query, scores in enumerate(matrix @ matrix.T)
+        for rank, other in enumerate((-scores).argsort(kind="stable")[:3], 1)
+    ]
+    sparse = quantize(frame(spark, EMBEDDINGS, enumerate(matrix.astype(float).tolist())), scale=1)
+    found = top_inner_products(sparse, sparse, k=3, skip_own=False)
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_few_candidates_are_all_returned_and_scores_saturate(spark):
     sparse = quantize(frame(spark, EMBEDDINGS, [(1, [1e30]), (2, [-1e30]), (3, [0.0, 1.0])]))
     found = top_inner_products(sparse.where("vec_id = 1"), sparse, skip_own=False)
