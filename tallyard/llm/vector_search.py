@@ -88,7 +88,9 @@ def _n_bundles(vectors: DataFrame, block_rows: int) -> int:
 def _bundles(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
     """The vectors in ``n_own`` lists, each sorted by id and sent to all of its tiles."""
     listed = F.sort_array(F.collect_list(F.struct("vec_id", "terms", "weights"))).alias(f"in_{own}")
-    bundles = vectors.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(n_own)).alias(own)).agg(listed)
+    dealt = vectors.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n_own)))
+    # Listing before the shuffle would keep all that a task reads in its memory.
+    bundles = dealt.repartition(n_own, own).groupBy(own).agg(listed)
     sent = bundles.withColumn(other, F.expr(f"explode(sequence(0L, {n_other - 1}L))"))
     # Tiles take little space for their work, so Spark must not merge their partitions by size.
     n_tasks = min(n_own * n_other, 16 * task_slots(vectors.sparkSession))
