@@ -12,6 +12,7 @@ own share:
 Hashes only decide where bytes are compared, so the result is exact.
 """
 
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -61,9 +62,8 @@ def find_repeats(docs: DataFrame, min_length: int = 100, max_group: int = 1_000)
     with Scratch(docs.sparkSession) as scratch:
         places = scratch.store(_shared_places(texts, min_length, n_tasks))
         segments = scratch.store(_cut_segments(by_document(texts, places, "inner"), min_length))
-        sizes = segments.groupBy("key").count()
-        hot_keys = scratch.store(sizes.where(F.col("count") > max_group).select("key"))
-        firsts = _first_runs(_split_hot_keys(segments, hot_keys, min_length), min_length, n_tasks)
+        segments = _split_hot_keys(segments, min_length, max_group, scratch)
+        firsts = _first_runs(segments, min_length, n_tasks)
         spans = write_and_read(_spans(by_document(places, firsts, "left"), min_length))
 
     found = by_document(docs.drop("spans"), spans, "left")
@@ -161,17 +161,31 @@ def _cut_segments(placed_texts: DataFrame, length: int) -> DataFrame:
     return placed_texts.mapInArrow(cut, SEGMENTS)
 
 
-def _split_hot_keys(segments: DataFrame, hot_keys: DataFrame, length: int) -> DataFrame:
-    """Key the windows around a very common phrase by all their bytes, which scatters them."""
+def _split_hot_keys(
+    segments: DataFrame, length: int, max_group: int, scratch: Scratch
+) -> DataFrame:
+    """Key the windows around a very common phrase by more of their bytes, which scatters them.
+
+    A segment is cut into a few parts, and only a part whose key is still too common is cut again.
+    """
+    settled = []
+    for part_size in windows.part_sizes(length):
+        sizes = segments.groupBy("key").count()
+        hot_keys = scratch.store(sizes.where(F.col("count") > max_group).select("key"))
+        if hot_keys.isEmpty():
+            break
+        settled.append(look_up(segments, hot_keys, ["key"], "left_anti"))
+        crowded = look_up(segments, hot_keys, ["key"], "left_semi")
+        segments = scratch.store(_split_segments(crowded, length, part_size))
+    return reduce(DataFrame.unionByName, settled, segments)
+
 
+def _split_segments(segments: DataFrame, length: int, part_size: int) -> DataFrame:
     def split(batches: Batches) -> Batches:
-        for batch in in_portions(batches, "text", COMBINE_BYTES // length):
-            yield from windows.single_windows(batch, length).to_batches()
+        for batch in in_portions(batches, "text"):
+            yield from windows.split_segments(batch, length, part_size).to_batches()
 
-    if hot_keys.isEmpty():
-        return segments
-    scattered = look_up(segments, hot_keys, ["key"], "left_semi").mapInArrow(split, SEGMENTS)
-    return look_up(segments, hot_keys, ["key"], "left_anti").unionByName(scattered)
+    return segments.mapInArrow(split, SEGMENTS)
 
 
 def _first_runs(segments: DataFrame, length: int, n_tasks: int) -> DataFrame:

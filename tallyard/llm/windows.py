@@ -38,6 +38,9 @@ TILE = 1 << 15
 CUT_BYTES = 1 << 22
 SORT_BYTES = 1 << 20
 
+# The segments of a key that stays too common are cut into at most so many parts again.
+SPLIT_WAYS = 4
+
 
 def locate_segments(doc_ids: np.ndarray, texts: Ragged, length: int) -> np.ndarray:
     """The ``PLACE`` of every segment of the texts. Each window lies in exactly one."""
@@ -45,7 +48,7 @@ def locate_segments(doc_ids: np.ndarray, texts: Ragged, length: int) -> np.ndarr
     has_windows = ends > texts.starts
     if not has_windows.any():
         return np.zeros(0, PLACE)
-    changes, keys = _key_changes(texts.values, length)
+    changes, _, keys = _key_changes(texts.values, length)
     cuts = np.concatenate((changes, texts.starts[has_windows], ends[has_windows]))
     cuts.sort(kind="stable")
     starts, sizes = cuts[:-1], np.diff(cuts)
@@ -61,8 +64,8 @@ def locate_segments(doc_ids: np.ndarray, texts: Ragged, length: int) -> np.ndarr
     return places
 
 
-def _key_changes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows at which another substring becomes the leftmost least one, and its hash."""
+def _key_changes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows where another substring becomes the leftmost least one, its start and hash."""
     low_half = np.uint64(0xFFFFFFFF)
     numbers = np.arange(TILE + length, dtype=np.uint64)
     found = []
@@ -81,7 +84,7 @@ def _key_changes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]
         found.append((base + changes, base + anchors, hashes[anchors].view(np.int64)))
     changes, anchors, keys = map(np.concatenate, zip(*found))
     uncut = run_bounds(anchors)[:-1]
-    return changes[uncut], keys[uncut]
+    return changes[uncut], anchors[uncut], keys[uncut]
 
 
 def occurs_again(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -107,14 +110,34 @@ def cut_segments(texts: Ragged, places: Ragged, length: int) -> Iterator[pa.Tabl
         yield earliest_copies(pa.table({**columns, "text": text}))
 
 
-def single_windows(segments: pa.RecordBatch, length: int) -> pa.Table:
-    """Every window of the segments as a segment of its own, keyed by a hash of all its bytes."""
+def part_sizes(length: int) -> list[int]:
+    """The most windows in a part after each :func:`split_segments`, from the first down to one."""
+    sizes = [1]
+    while sizes[0] * SPLIT_WAYS**2 <= length:
+        sizes.insert(0, sizes[0] * SPLIT_WAYS)
+    return sizes
+
+
+def split_segments(segments: pa.RecordBatch, length: int, part_size: int) -> pa.Table:
+    """The segments in parts of up to ``part_size`` windows, keyed by the bytes that those share.
+
+    A window's *lead* is the number of bytes before its least substring. Parts end where the lead is
+    a multiple of ``part_size``, so equal windows still have equal keys, wherever they stand.
+    """
     texts = Ragged.of_bytes(segments["text"])
-    positions, doc_ids, starts = _windows_of(segments, texts, length)
-    lengths = np.full(len(positions), length)
-    keys = hash_spans(texts.values, positions, lengths).view(np.int64)
-    text = cut_out(texts.values, positions, lengths)
-    return earliest_copies(pa.table([keys, doc_ids, starts, text], segments.schema.names))
+    changes, anchors, _ = _key_changes(texts.values, length)
+    anchors = anchors[changes.searchsorted(texts.starts, "right") - 1]
+    last_starts = texts.offsets[1:] - length
+    lowest, highest = (anchors - last_starts) // part_size, (anchors - texts.starts) // part_size
+    rows = np.arange(len(texts)).repeat(highest - lowest + 1)
+    shared = anchors[rows] - ranges(lowest, highest - lowest + 1) * part_size
+    keys = hash_spans(texts.values, shared, np.full(len(rows), length - part_size + 1))
+
+    first = np.maximum(shared - part_size + 1, texts.starts[rows])
+    text = cut_out(texts.values, first, np.minimum(shared, last_starts[rows]) - first + length)
+    starts = (segments["start"].to_numpy()[rows] + first - texts.starts[rows]).astype(np.int32)
+    columns = [keys.view(np.int64), segments["doc_id"].to_numpy()[rows], starts, text]
+    return earliest_copies(pa.table(columns, ["key", "doc_id", "start", "text"]))
 
 
 def earliest_copies(segments: pa.Table) -> pa.Table:

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyard.llm import repeats
 from tallyard.llm.arrays import Ragged
 from tallyard.llm.queries import repeated_passages
 from tallyard.llm.repeats import find_repeats, remove_repeats
@@ -72,6 +73,25 @@ def test_spans_equal_brute_force(spark, tiny_thresholds, length, max_group):
     assert spans_of(found) == spans_by_brute_force(dict(zip(ids, texts)), length)
 
 
+def test_a_common_line_is_split_without_a_row_per_window(spark, monkeypatch):
+    line = prose(3, 14)
+    texts = {seed: f"{prose(seed, 25)} {line} {prose(seed + 500, 25)}" for seed in range(10, 310)}
+    first_runs, searched = repeats._first_runs, []
+
+    def counted(segments, *arguments):
+        sizes = segments.groupBy("key").count()
+        searched.append(sizes.selectExpr("sum(count)", "max(count)").first())
+        return first_runs(segments, *arguments)
+
+    monkeypatch.setattr(repeats, "_first_runs", counted)
+    for max_group in (1_000, 30):
+        found = find_repeats(documents(spark, list(texts.items())), 100, max_group)
+        assert spans_of(found) == spans_by_brute_force(texts, 100)
+    (n_whole, largest_whole), (n_split, largest_split) = searched
+    assert largest_split <= 30 < largest_whole
+    assert n_split <= 5 * n_whole
+
+
 def test_a_repeat_needs_the_full_length_within_one_document(spark):
     a, b, c = (prose(seed, 40).replace("é", "e")[:100] for seed in range(3))
     rows = [a, f"<{a}>", b[:99], f"{b[:99]}!", c[:50], c[50:], c, "z" * 100, "y" * 101]
