@@ -1,7 +1,8 @@
 """Forecasts for stations, learnt from all but the last seven dates and made for those.
 
 Readings are first summed up per station and clock hour. A station's rows are then bounded by the
-calendar, however much it sends, so its averages can be taken in windows.
+calendar, however much it sends, so its averages can be taken in windows. The number of tasks
+follows the number of rows, so more stations do not make a task larger.
 """
 
 import numpy as np
@@ -12,6 +13,7 @@ from tallyard.analytics.criticality import COUNTERS, reading_counts
 from tallyard.analytics.readings import hour_of_reading, located, usable
 from tallyard.analytics.station_history import latest_reading
 from tallyard.functions import clock
+from tallyard.settings import sized_for, tasks_for_rows
 from tallyard.workspace import materialize_measured
 
 TEST_DAYS = 7
@@ -25,22 +27,26 @@ BUSY_LEVELS = (
 )
 
 
-def _station_hours(readings: DataFrame, *aggregates: Column) -> DataFrame:
-    """Aggregates per station and hour, with calendar features and ``is_test``."""
-    hour = F.col("hour_number")
-    hours, seen = materialize_measured(
-        readings.groupBy("station", hour_of_reading()).agg(*aggregates), last=F.max(hour)
-    )
+def _station_hours(
+    readings: DataFrame, max_rows: int, *aggregates: Column
+) -> tuple[DataFrame, int]:
+    """Aggregates per station and hour, with calendar features and ``is_test``.
+
+    Also gives the number of tasks they call for. ``max_rows`` is a bound on the number of readings.
+    """
+    spark, hour = readings.sparkSession, F.col("hour_number")
+    with sized_for(spark, max_rows):
+        hours = readings.groupBy("station", hour_of_reading()).agg(*aggregates)
+        hours, seen = materialize_measured(hours, last=F.max(hour), n_rows=F.count("*"))
     first_test_day = (seen["last"] or 0) // 24 - TEST_DAYS + 1
-    return hours.withColumns(
-        {
-            "hour_start": clock.from_hour_number(hour),
-            "week_hour": clock.hour_of_week(hour),
-            "day_hour": F.pmod(hour, 24),
-            "weekend": clock.day_number(clock.hour_of_week(hour)) > 5,
-            "is_test": hour >= first_test_day * 24,
-        }
-    )
+    features = {
+        "hour_start": clock.from_hour_number(hour),
+        "week_hour": clock.hour_of_week(hour),
+        "day_hour": F.pmod(hour, 24),
+        "weekend": clock.day_number(clock.hour_of_week(hour)) > 5,
+        "is_test": hour >= first_test_day * 24,
+    }
+    return hours.withColumns(features), tasks_for_rows(spark, seen["n_rows"])
 
 
 def _learnt(value: str) -> Column:
@@ -54,13 +60,22 @@ def busy_forecast(readings: DataFrame) -> DataFrame:
     It is the station's earlier busy share at that time of the week, shrunk step by step towards
     its share on such days, its overall share and the network's. A new station gets the network's.
     """
-    hours = _station_hours(located(readings), *reading_counts())
-    busy, total = (F.sum(F.coalesce(_learnt(n), F.lit(0))) for n in ("busy_rows", "total_rows"))
-    estimate = F.coalesce(hours.agg(F.try_divide(busy, total)).scalar(), F.lit(0.5))
+    hours, n_tasks = _station_hours(located(readings), readings.count(), *reading_counts())
+    learnt = {name: F.sum(F.coalesce(_learnt(name), F.lit(0))) for name in COUNTERS}
+    network = hours.agg(F.try_divide(learnt["busy_rows"], learnt["total_rows"])).scalar()
+
+    # Each hour of the week comes once in the test week, so one row holds it and all its history.
+    tested = [F.max(F.when(F.col("is_test"), F.col(n))).alias(n) for n in ("hour_start", *COUNTERS)]
+    by_station = hours.repartition(n_tasks, "station")
+    week = by_station.groupBy("station", "weekend", "day_hour", "week_hour").agg(
+        *tested, *(summed.alias(f"learnt_{name}") for name, summed in learnt.items())
+    )
+    busy, total = F.sum("learnt_busy_rows"), F.sum("learnt_total_rows")
+    estimate = F.coalesce(network, F.lit(0.5))
     for keys, prior in BUSY_LEVELS:
         group = Window.partitionBy(*keys)
         estimate = (busy.over(group) + prior * estimate) / (total.over(group) + prior)
-    forecast = hours.withColumn("probability", estimate).where("is_test")
+    forecast = week.withColumn("probability", estimate).where(F.isnotnull("hour_start"))
     return forecast.select("station", "hour_start", *COUNTERS, "probability")
 
 
@@ -71,7 +86,8 @@ def free_slots_forecast(readings: DataFrame) -> DataFrame:
     The change from the previous hour is a linear regression on three things: the usual change at
     that time, how far the station was from its usual level, and where its last reading pointed.
     """
-    hours = _station_hours(usable(readings), F.avg("free_slots").alias("actual"), latest_reading())
+    actual = F.avg("free_slots").alias("actual")
+    hours, n_tasks = _station_hours(usable(readings), readings.count(), actual, latest_reading())
     usual = F.avg(_learnt("actual")).over(Window.partitionBy("station", "weekend", "day_hour"))
     in_time = Window.partitionBy("station").orderBy("hour_number")
     before = F.lag(F.struct("hour_number", "actual", "usual", "latest.free_slots")).over(in_time)
@@ -82,7 +98,8 @@ def free_slots_forecast(readings: DataFrame) -> DataFrame:
         "drift": F.col("before.free_slots") - previous,
     }
     cases = (
-        hours.withColumn("usual", usual)
+        hours.repartition(n_tasks, "station")
+        .withColumn("usual", usual)
         .withColumn("before", before)
         .where(F.col("before.hour_number") == F.col("hour_number") - 1)
         .select(

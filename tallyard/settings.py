@@ -3,11 +3,14 @@
 Each field can be set per session as ``spark.tallyard.<field>``.
 """
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, fields
 from math import ceil
 
 from pyspark.sql import SparkSession
 
+from tallyard.session import session_options
+
 PREFIX = "spark.tallyard."
 
 
@@ -28,6 +31,9 @@ class Settings:
     pairs_per_row: int = 25
     """Equal baskets are merged if that spares more pairs than this per row that has to be moved."""
 
+    rows_per_task: int = 1_000_000
+    """Rows that were counted beforehand are grouped or sorted in tasks of about this many."""
+
     cell_points: int = 256
     """A map cell with more points than this is subdivided before distances are measured."""
 
@@ -57,3 +63,23 @@ def bytes_per_task(spark: SparkSession) -> int:
 def tasks_for(spark: SparkSession, n_bytes: int) -> int:
     """Enough tasks for this much data, and for all cores."""
     return max(task_slots(spark), ceil(n_bytes / bytes_per_task(spark)))
+
+
+def tasks_for_rows(spark: SparkSession, n_rows: float) -> int:
+    """Enough tasks to hold this many rows in memory, and for all cores."""
+    return max(task_slots(spark), ceil(n_rows / Settings.of(spark).rows_per_task))
+
+
+def sized_for(spark: SparkSession, n_rows: float) -> AbstractContextManager[None]:
+    """Give the scans and shuffles that run in a ``with`` block enough tasks for this many rows.
+
+    Spark sizes tasks by compressed bytes, and narrow rows take many times that in a hash table.
+    Unlike ``repartition``, this keeps the partial aggregates that protect against hot keys.
+    """
+    n_tasks = tasks_for_rows(spark, n_rows)
+    options = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.minPartitionNum": str(n_tasks),
+        "spark.sql.shuffle.partitions": str(n_tasks),
+    }
+    return session_options(spark, options if n_tasks > task_slots(spark) else {})

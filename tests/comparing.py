@@ -37,6 +37,11 @@ def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=place)
 
 
+def most_rows_per_task(rows: DataFrame) -> int:
+    sizes = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    return max(size for _, size in sizes.collect())
+
+
 def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)

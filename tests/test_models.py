@@ -20,9 +20,10 @@ from tallyard.models.topics import learn_topics
 from tallyard.operators.pairs import Baskets
 from tallyard.plans import reviews as review_queries
 from tallyard.plans import stations as station_queries
+from tallyard.session import session_options
 from tallyard.sources.tables import read_table
 from tests.building import READINGS, frame
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, most_rows_per_task, rows_of
 
 MONDAY = datetime(2024, 2, 26)
 RATINGS = "review_id bigint, user_id string, product_id string, score int, review_time bigint"
@@ -132,6 +133,22 @@ def test_free_slots_forecast_ignores_its_own_hour_and_later_ones(spark):
     assert_same_rows(plain, changed)
 
 
+@pytest.mark.parametrize("forecast", [forecasts.busy_forecast, forecasts.free_slots_forecast])
+def test_more_stations_do_not_make_a_forecast_task_larger(spark, forecast):
+    n_hours = 14 * 24
+    readings = spark.range(400 * n_hours).selectExpr(
+        f"id DIV {n_hours} AS station",
+        "'5' AS used_slots",
+        "STRING(nullif(pmod(hash(id), 4), 0)) AS free_slots",
+        f"TIMESTAMP_NTZ '{MONDAY}' + id % {n_hours} * INTERVAL '1' HOUR AS ts",
+    )
+    expected = forecast(readings).toArrow()
+    with session_options(spark, {"spark.tallyard.rows_per_task": str(10 * n_hours)}):
+        found = forecast(readings)
+    assert most_rows_per_task(found) <= 25 * 7 * 24
+    assert_same_rows(found, expected)
+
+
 def test_planted_station_types_are_found_and_numbered_by_least_station(spark):
     random = Random(0)
     rows = [
