@@ -1,12 +1,14 @@
 """Undirected graphs for iterative algorithms, and PageRank on them."""
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.operators.adjacency import Adjacency, Messages
 from tallyard.operators.skew import HotKeys
 from tallyard.settings import Settings, shuffle_partitions
-from tallyard.workspace import materialize, materialize_measured
+from tallyard.workspace import materialize, materialize_measured, write_and_read
 
 ARCS_PER_TASK = 15_000
 STEPS_PER_CHECKPOINT = 5
@@ -19,12 +21,12 @@ class Graph:
 
     Inside a ``with`` block the arcs stay partitioned and sorted, so that a step moves only the
     vertices' values. The arcs of a hub are dealt out over all partitions. They rest on a
-    checkpoint, from which a lost partition is rebuilt.
+    stored table, from which a lost partition is rebuilt.
     """
 
     def __init__(self, arcs: DataFrame):
         settings = Settings.of(arcs.sparkSession)
-        self.arcs = materialize(arcs)
+        self.arcs = write_and_read(arcs)
         self.degrees, size = materialize_measured(
             self.arcs.groupBy("vertex").agg(
                 F.count("*").alias("n_links"), F.sum("weight").alias("strength")
@@ -74,19 +76,27 @@ class Graph:
 def pagerank(arcs: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """``n_links`` and the weighted PageRank, ``centrality``, after exactly ``steps`` updates.
 
-    A vertex's degrees are summed up again from what it receives, which spares a join per step.
+    What travels is a vertex's *share*: its centrality per unit of link weight.
     """
-    with Graph(arcs) as graph:
-        even = 1 / max(graph.n_vertices, 1)
-        received = F.sum(F.col("centrality") * F.col("weight") / F.col("strength"))
-        update = (
-            F.count("*").alias("n_links"),
-            F.sum("weight").alias("strength"),
-            ((1 - damping) * even + damping * received).alias("centrality"),
-        )
-        ranks = graph.degrees.withColumn("centrality", F.lit(even))
-        for step in range(1, steps + 1):
-            ranks = graph.send(ranks).groupBy("vertex").agg(*update)
-            if step % STEPS_PER_CHECKPOINT == 0 or step == steps:
-                ranks = materialize(ranks)
-    return ranks.drop("strength")
+    graph = Graph(arcs)
+    even = 1 / max(graph.n_vertices, 1)
+
+    def next_shares(shares: np.ndarray, heard: Messages) -> np.ndarray:
+        received = np.bincount(heard.receivers, heard.values * heard.weights, len(shares))
+        strengths = np.bincount(heard.receivers, heard.weights, len(shares))
+        return ((1 - damping) * even + damping * received) / strengths
+
+    def mean_shares(told: Messages) -> Messages:
+        receivers, places = np.unique(told.receivers, return_inverse=True)
+        sums = np.bincount(places, told.values * told.weights)
+        weights = np.bincount(places, told.weights)
+        return Messages(receivers, sums / np.where(weights == 0, 1, weights), weights)
+
+    shares = graph.degrees.select("vertex", (even / F.col("strength")).alias("value"))
+    weighted = graph.arcs.select("vertex", "neighbour", F.col("weight").cast("double"))
+    with Adjacency(weighted, graph.n_arcs, graph.hubs) as lists:
+        for done in range(0, steps, STEPS_PER_CHECKPOINT):
+            n_steps = min(STEPS_PER_CHECKPOINT, steps - done)
+            shares = materialize(lists.iterate(shares, next_shares, mean_shares, n_steps))
+    centrality = (F.col("value") * F.col("strength")).alias("centrality")
+    return graph.degrees.join(shares, "vertex").select("vertex", "n_links", centrality)

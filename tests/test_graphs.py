@@ -1,7 +1,9 @@
 """Graph operators against their textbook definitions."""
 
 from collections import Counter, defaultdict
+from contextlib import suppress
 from itertools import combinations, pairwise
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -79,6 +81,38 @@ def test_pagerank_equals_power_iteration(spark, either_size):
     assert dict(rows_of(found)) == pytest.approx(ranks)
 
 
+def dense_links() -> Links:
+    random = Random(0)
+    return {tuple(sorted(random.sample(range(2_000), 2))): 1 for _ in range(60_000)}
+
+
+def shuffle_files(spark) -> dict[Path, int]:
+    """The size of each shuffle file, but for those that Spark is just cleaning up."""
+    sizes = {}
+    for folder in spark.sparkContext._jsc.sc().env().blockManager().getLocalDiskDirs():
+        for file in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+    return sizes
+
+
+def with_shuffled_bytes(spark, monkeypatch, algorithm, links: Links) -> tuple[list[tuple], int]:
+    """An algorithm's rows if the vertices are too many to broadcast, and how much it shuffles."""
+    monkeypatch.setattr("tallyard.workspace.DROP_SHUFFLE_FILES", {})
+    before = shuffle_files(spark)
+    with session_options(spark, {"spark.tallyard.broadcast_rows": "5"}):
+        found = algorithm(arcs_of(spark, links))
+    n_bytes = sum(size for file, size in shuffle_files(spark).items() if file not in before)
+    return rows_of(found), n_bytes
+
+
+def test_pagerank_steps_shuffle_far_less_than_the_arcs(spark, monkeypatch):
+    links = dense_links()
+    rows, n_bytes = with_shuffled_bytes(spark, monkeypatch, pagerank, links)
+    assert sum(centrality for _, _, centrality in rows) == pytest.approx(1)
+    assert n_bytes < 45 * len(links)
+
+
 def test_core_numbers_equal_peeling(spark, either_size):
     links = hub_clique_and_tail()
     around = adjacency(links)
