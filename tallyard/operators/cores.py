@@ -5,66 +5,65 @@ values only fall, and stop at the core numbers (Lü et al., "The H-index of a ne
 relation to degree and coreness", 2016).
 """
 
-from pyspark.sql import DataFrame, Window
+from math import isqrt
+
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.operators.adjacency import Adjacency, Messages
 from tallyard.operators.components import component_labels
 from tallyard.operators.graph import STEPS_PER_CHECKPOINT, Graph
 from tallyard.operators.pairs import PAIR
 from tallyard.operators.skew import salted_join
-from tallyard.settings import Settings
 from tallyard.workspace import write_and_read
 
 # Most graphs settle sooner than this. One that does not is searched for long chains this often.
 STEPS_PER_CHAIN_SEARCH = 10 * STEPS_PER_CHECKPOINT
 
-# While more than this share of the vertices fall, picking out their neighbours would save nothing.
-BUSY_SHARE = 0.05
-
 
 def core_numbers(arcs: DataFrame) -> DataFrame:
-    """``n_links`` and ``core``: the greatest k for which the ``vertex`` lies in the k-core.
-
-    Once few values still fall, only their neighbours are updated. A graph whose arcs one task could
-    take is always swept whole, which needs fewer jobs.
-    """
-    with Graph(arcs) as graph:
-        is_small = graph.n_arcs <= Settings.of(arcs.sparkSession).pairs_per_task
-        state = graph.degrees.selectExpr("vertex", "n_links AS core", "true AS fell")
-        n_fallen, n_steps = graph.n_vertices, 0
-        while n_fallen:
-            lowered = state.drop("fell")
+    """``n_links`` and ``core``: the greatest k for which the ``vertex`` lies in the k-core."""
+    graph = Graph(arcs)
+    # A k-core has at least k * k arcs.
+    bound = F.least("n_links", F.lit(isqrt(graph.n_arcs))).cast("int")
+    state = graph.degrees.select("vertex", bound.alias("value"))
+    is_settled, n_steps = not graph.n_vertices, 0
+    with Adjacency(graph.arcs.select("vertex", "neighbour"), graph.n_arcs, graph.hubs) as lists:
+        while not is_settled:
             if n_steps >= STEPS_PER_CHAIN_SEARCH:
-                lowered, n_steps = _lower_chains(graph, lowered), 0
-            if is_small or not n_steps or n_fallen > BUSY_SHARE * graph.n_vertices:
-                for _ in range(STEPS_PER_CHECKPOINT):
-                    lowered, n_steps = _h_indexes(graph.send(lowered)), n_steps + 1
-            else:
-                lowered, n_steps = _h_indexes(_heard_near_fallen(graph, state)), n_steps + 1
-            compared = state.join(graph.lookup(lowered.toDF("vertex", "new")), "vertex", "left")
-            updates = ("vertex", "least(core, new) AS core", "new < core AS fell")
-            state = write_and_read(compared.selectExpr(*updates))
-            n_fallen = state.where("fell").count()
-    return graph.degrees.join(state, "vertex").select("vertex", "n_links", "core")
-
-
-def _heard_near_fallen(graph: Graph, state: DataFrame) -> DataFrame:
-    """Each ``vertex`` next to one that ``fell``, with the ``core`` of each of its neighbours."""
-    affected = graph.send(state.where("fell").select("vertex")).select("vertex").distinct()
-    asked = graph.send(affected.withColumn("asker", F.col("vertex")))
-    answers = graph.hubs.join(asked, graph.lookup(state), ["vertex"])
-    return answers.select(F.col("asker").alias("vertex"), "core")
-
-
-def _h_indexes(received: DataFrame) -> DataFrame:
-    """Per vertex the greatest k for which k neighbours have sent a value of at least k.
-
-    Neighbours are counted per value first, so even a hub has few rows to order.
+                with graph:
+                    lowered = _lower_chains(graph, state.toDF("vertex", "core"))
+                state, n_steps = lowered.toDF("vertex", "value"), 0
+            swept = write_and_read(_h_indexes(lists, state, STEPS_PER_CHECKPOINT))
+            state, n_steps = swept.drop("changed"), n_steps + STEPS_PER_CHECKPOINT
+            is_settled = not swept.where("changed").count()
+    core = F.col("value").cast("bigint").alias("core")
+    return graph.degrees.join(state, "vertex").select("vertex", "n_links", core)
+
+
+def _h_indexes(lists: Adjacency, state: DataFrame, steps: int) -> DataFrame:
+    """In each step a vertex takes the greatest k for which k neighbours have a value of at least k.
+
+    Neighbours are counted per value, up to the vertex's own, so nothing has to be ordered. The
+    functions are nested so that they are sent by value, and executors need not import them.
     """
-    heard = received.groupBy("vertex", "core").agg(F.count("*").alias("n"))
-    from_highest = Window.partitionBy("vertex").orderBy(F.desc("core"))
-    levels = heard.select("vertex", F.least("core", F.sum("n").over(from_highest)).alias("core"))
-    return levels.groupBy("vertex").agg(F.max("core").alias("core"))
+
+    def lower(cores: np.ndarray, heard: Messages) -> np.ndarray:
+        ends = (cores + 1).cumsum(dtype=np.int64)
+        starts = ends - cores - 1
+        levels = starts[heard.receivers] + np.minimum(heard.values, cores[heard.receivers])
+        below = np.concatenate(([0], np.bincount(levels, heard.weights, ends[-1]).cumsum()))
+        at_least = below[ends].repeat(cores + 1) - below[:-1]
+        is_reached = at_least >= np.arange(ends[-1]) - starts.repeat(cores + 1)
+        return np.add.reduceat(is_reached, starts, dtype=np.int64) - 1
+
+    def count_equal(told: Messages) -> Messages:
+        keys = told.receivers.astype(np.int64) << 32 | told.values
+        keys, counts = np.unique(keys, return_counts=True)
+        return Messages(keys >> 32, keys & 0xFFFFFFFF, counts)
+
+    return lists.iterate(state, lower, count_equal, steps)
 
 
 def _lower_chains(graph: Graph, cores: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from random import Random
 import pytest
 
 from tallyard.operators import communities as louvain
+from tallyard.operators.adjacency import Adjacency
 from tallyard.operators.communities import communities
 from tallyard.operators.components import connected_components
 from tallyard.operators.cores import core_numbers
@@ -120,11 +121,25 @@ def test_core_numbers_equal_peeling(spark, either_size):
     assert sorted(rows_of(core_numbers(arcs_of(spark, links)))) == sorted(expected)
 
 
+def test_core_number_steps_shuffle_far_less_than_the_arcs(spark, monkeypatch):
+    links = dense_links()
+    rows, n_bytes = with_shuffled_bytes(spark, monkeypatch, core_numbers, links)
+    assert {vertex: core for vertex, _, core in rows} == peeled_cores(links)
+    assert n_bytes < 45 * len(links)
+
+
 def test_a_long_tail_falls_without_a_step_per_vertex(spark, monkeypatch):
     ring = [*pairwise(range(2_000, 2_300)), (2_000, 2_299)]
     links = hub_clique_and_tail() | dict.fromkeys([*pairwise(range(63, 1_000)), *ring], 1)
     send, steps = Graph.send, []
     monkeypatch.setattr(Graph, "send", lambda *arguments: steps.append(1) or send(*arguments))
+    iterate = Adjacency.iterate
+
+    def counted_iterate(lists, values, update, combine, n_steps):
+        steps.extend([1] * n_steps)
+        return iterate(lists, values, update, combine, n_steps)
+
+    monkeypatch.setattr(Adjacency, "iterate", counted_iterate)
 
     found = core_numbers(arcs_of(spark, links)).select("vertex", "core")
     assert dict(rows_of(found)) == peeled_cores(links)
