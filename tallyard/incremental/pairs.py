@@ -1,6 +1,6 @@
 """Stored baskets and product pair counts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyard.analytics.baskets import memberships
@@ -8,7 +8,8 @@ from tallyard.incremental.base import IncrementalTable
 from tallyard.operators.held_items import held_occurrences, mark_held
 from tallyard.operators.pairs import PAIR
 from tallyard.operators.skew import HotKeys, look_up
-from tallyard.operators.tiles import Groups, pair_side
+from tallyard.operators.tiles import Groups, pair_side, pairs_among
+from tallyard.settings import sized_for, tasks_for_rows
 from tallyard.sinks.layers import LAYER, append
 from tallyard.sinks.store import Transaction
 from tallyard.workspace import Scratch
@@ -39,8 +40,9 @@ class ProductPairCounts(IncrementalTable):
             groups = Groups.of(shared, ["basket"])
             members = _decide_held(shared, groups, scratch)
 
-            gains = _pair_changes(transaction, members, groups, scratch)
-            append(transaction, "pairs", gains, _sums)
+            gains, max_gains = _pair_changes(transaction, members, groups, scratch)
+            with sized_for(gains.sparkSession, max_gains):
+                append(transaction, "pairs", gains, _sums)
             placed = members.withColumn("state", F.when(F.col("held"), HELD).otherwise(LISTED))
             changed = placed.where("is_new OR state != old_state").drop("held").unionByName(lone)
             append(transaction, "baskets", changed.select("basket", "item", "state"), _last_states)
@@ -49,13 +51,22 @@ class ProductPairCounts(IncrementalTable):
     def read(self) -> DataFrame:
         snapshot = self.store.snapshot()
         latest = F.when(F.col(LAYER) == snapshot.number, F.col("n_new")).otherwise(0)
-        counts = snapshot.read("pairs").groupBy(*PAIR)
+        counts = _by_pair(snapshot.read("pairs"))
         totals = counts.agg(F.sum(F.col("n") - latest).alias("n_before"), F.sum("n").alias("n"))
         return totals.where(F.col("n") > 1)
 
 
+def _by_pair(layers: DataFrame) -> GroupedData:
+    """Stored pairs, grouped in tasks of bounded size.
+
+    A pair has one row per layer at most, so summing before the shuffle would only fill memory.
+    """
+    n_tasks = tasks_for_rows(layers.sparkSession, layers.count())
+    return layers.repartition(n_tasks, *PAIR).groupBy(*PAIR)
+
+
 def _sums(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(*PAIR).agg(F.sum("n").alias("n"), F.sum("n_new").alias("n_new"))
+    return _by_pair(pairs).agg(F.sum("n").alias("n"), F.sum("n_new").alias("n_new"))
 
 
 def _last_states(members: DataFrame) -> DataFrame:
@@ -112,20 +123,36 @@ def _decide_held(members: DataFrame, groups: Groups, scratch: Scratch) -> DataFr
 
 def _pair_changes(
     transaction: Transaction, members: DataFrame, groups: Groups, scratch: Scratch
-) -> DataFrame:
-    """What ``n`` gains: the new occurrences, and for a pair that is not stored yet the old ones."""
-    found = _count(_newly_listed(members, groups))
-    if groups.n_large:
-        found = scratch.store(found)
-        both = found.unionByName(_count(_held(transaction, members, groups, found, scratch)))
-        found = both.groupBy(*PAIR).agg(*(F.sum(name).alias(name) for name in ("n_new", "n_old")))
+) -> tuple[DataFrame, float]:
+    """What ``n`` gains: the new occurrences, and for a pair that is not stored yet the old ones.
+
+    Also gives a bound on the number of pairs that gain.
+    """
+    max_gains = _n_newly_listed(members)
+    n_stored = transaction.read("pairs").count() if transaction.has_table("pairs") else 0
+    with sized_for(members.sparkSession, max_gains + (n_stored if groups.n_large else 0)):
+        found = _count(_newly_listed(members, groups))
+        if groups.n_large:
+            found = scratch.store(found)
+            both = found.unionByName(_count(_held(transaction, members, groups, found, scratch)))
+            found = both.groupBy(*PAIR).agg(*(F.sum(n).alias(n) for n in ("n_new", "n_old")))
+        if transaction.has_table("pairs"):
+            found = scratch.store(found)
     if transaction.has_table("pairs"):
-        found = scratch.store(found)
+        max_gains, stored = found.count(), transaction.read("pairs").select(*PAIR)
         doubtful = found.where("n_old > 0").select(*PAIR)
-        stored = look_up(transaction.read("pairs").select(*PAIR), doubtful, PAIR, "semi").distinct()
+        with sized_for(stored.sparkSession, max_gains + n_stored):
+            stored = scratch.store(look_up(stored, doubtful, PAIR, "semi").distinct())
         found = found.join(stored.withColumn("counted", F.lit(0)), list(PAIR), "left")
         found = found.withColumn("n_old", F.coalesce("counted", "n_old"))
-    return found.selectExpr(*PAIR, "n_old + n_new AS n", "n_new").where("n > 0")
+    return found.selectExpr(*PAIR, "n_old + n_new AS n", "n_new").where("n > 0"), max_gains
+
+
+def _n_newly_listed(members: DataFrame) -> float:
+    """How many rows :func:`_newly_listed` gives, from the sizes of the baskets alone."""
+    gained = pairs_among(F.count("*")) - pairs_among(F.count_if(~F.col("was_unpaired")))
+    baskets = members.where(~F.col("held")).groupBy("basket").agg(gained.alias("gained"))
+    return baskets.agg(F.sum("gained")).first()[0] or 0
 
 
 def _newly_listed(members: DataFrame, groups: Groups) -> DataFrame:

@@ -12,10 +12,11 @@ from tallyard.incremental.pairs import ProductPairCounts
 from tallyard.incremental.reviews import LatestReviews
 from tallyard.incremental.stations import BusyIncidents, DailyOccupancy, TimeslotCounts
 from tallyard.incremental.words import WordCounts
+from tallyard.session import session_options
 from tallyard.sinks.store import TableStore, Transaction, every_partition
 from tallyard.workspace import shared_folder
 from tests.building import READINGS, frame
-from tests.comparing import rows_of
+from tests.comparing import most_rows_per_task, rows_of
 
 SUNDAY = datetime(2024, 3, 3)
 LOADED_READINGS = f"{READINGS}, load_date date"
@@ -178,6 +179,19 @@ def test_products_are_paired_only_once_a_second_user_has_them(spark, tmp_path):
     assert set(shared.names()) <= before
 
 
+def test_pairs_are_merged_and_read_in_tasks_of_bounded_size(spark, tmp_path):
+    table, products = ProductPairCounts(spark, str(tmp_path)), [f"P{n:03d}" for n in range(150)]
+    with session_options(spark, {"spark.tallyard.rows_per_task": "1000"}):
+        for users in ("ab", "cd"):
+            rows = [(user, product) for user in users for product in products]
+            table.apply(frame(spark, "user_id string, product_id string", rows), users)
+        counts = table.read()
+    files = table.store.snapshot().read("pairs").selectExpr("input_file_name()")
+    assert max(Counter(rows_of(files)).values()) <= 1_200
+    assert most_rows_per_task(counts) <= 1_200
+    assert rows_of(counts) == [(*pair, 2, 4) for pair in combinations(products, 2)]
+
+
 def random_deliveries(random: Random) -> list[dict[str, list[int]]]:
     """Twenty shops that share no user or product. In each, some baskets grow in leaps."""
     return [
